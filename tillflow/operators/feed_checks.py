@@ -1,0 +1,60 @@
+"""Checks on feed rows before they are stored."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tillflow.functions.measures import sum_or_zero
+from tillflow.functions.time import date_of
+from tillflow.operators.cleaning import is_complete, parse_event_time
+from tillflow.schemas import EVENT_FIELDS, FEED_COLUMNS, FEED_POSITION
+
+
+def incomplete_rows(feed: DataFrame) -> DataFrame:
+    """The rows that cleaning drops, with a flag for each reason."""
+    return (
+        parse_event_time(feed)
+        .where(~is_complete())
+        .select(
+            *FEED_POSITION,
+            F.isnull("user_id").alias("no_user"),
+            F.isnull("event_type").alias("no_event_type"),
+            F.isnull("product_id").alias("no_product"),
+            F.isnull("timestamp_text").alias("no_timestamp"),
+            (F.isnotnull("timestamp_text") & F.isnull("timestamp")).alias("bad_timestamp"),
+        )
+    )
+
+
+def broken_rules(quarantine: DataFrame) -> DataFrame:
+    """One row for each ``field`` of a quarantined row that breaks a rule, with the ``reason``."""
+    notes = quarantine.withColumn("note", F.explode(F.split("violations", ",")))
+    return notes.select(
+        *FEED_POSITION,
+        F.substring_index("note", ":", 1).alias("field"),
+        F.substring_index("note", ":", -1).alias("reason"),
+    )
+
+
+def column_profile(feed: DataFrame) -> DataFrame:
+    """Rows, nulls, exact distinct values and longest text of each field, per landing date."""
+    # Adding 0 turns -0.0 into 0.0, so that the two have the same text.
+    texts = (
+        (F.col(name) if kind == "string" else (F.col(name) + 0).cast("string")).alias(name)
+        for name, kind in FEED_COLUMNS.items()
+    )
+    is_text = F.col("field").isin([name for name, kind in FEED_COLUMNS.items() if kind == "string"])
+    return (
+        feed.select(date_of("landed_at").alias("landed_date"), *texts)
+        .unpivot("landed_date", list(EVENT_FIELDS), "field", "value")
+        .groupBy("landed_date", "field", "value")
+        .agg(F.count("*").alias("rows"))
+        .groupBy("landed_date", "field")
+        .agg(
+            F.sum("rows").alias("row_count"),
+            sum_or_zero(F.when(F.isnull("value"), F.col("rows"))).alias("null_count"),
+            F.count("value").alias("distinct_count"),
+            F.max(F.when(is_text, F.length("value"))).alias("max_length"),
+        )
+    )
