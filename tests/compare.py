@@ -2,17 +2,15 @@
 
 from __future__ import annotations
 
-import importlib
 import inspect
 import math
 import os
-import pkgutil
 from collections.abc import Callable
 
 import duckdb
 import pyarrow as pa
 
-from tillflow import plans
+from tillflow.plans import all_jobs
 from tillflow.sources.tables import TABLES
 
 # Ids that the store makes up. SQL can't predict them; they only have to be unique.
@@ -21,13 +19,11 @@ GENERATED_IDS = {"stream_events_table": "event_id", "stream_purchases_table": "p
 
 def jobs_with_sql() -> dict[str, tuple[Callable, str]]:
     """Every job that has a ``*_SQL`` constant beside it."""
-    found = {}
-    for info in pkgutil.iter_modules(plans.__path__):
-        module = importlib.import_module(f"{plans.__name__}.{info.name}")
-        for name, job in inspect.getmembers(module, inspect.isfunction):
-            if job.__module__ == module.__name__ and hasattr(module, f"{name.upper()}_SQL"):
-                found[name] = (job, getattr(module, f"{name.upper()}_SQL"))
-    return found
+    stated = {
+        name: (job, getattr(inspect.getmodule(job), f"{name.upper()}_SQL", None))
+        for name, job in all_jobs().items()
+    }
+    return {name: (job, sql) for name, (job, sql) in stated.items() if sql}
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:

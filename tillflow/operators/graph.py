@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.operators.ordered import group_min, group_sum, scan
@@ -28,26 +28,31 @@ def connected_components(links: DataFrame) -> DataFrame:
         .select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root"))
         .distinct()
     )
-    while True:
+    while not _are_stars(edges):
         # Large stars: each node hands its greater neighbours over to its least one.
         both_ways = edges.select(F.inline(F.array(link(node, root), link(root, node))))
-        moved = Observation()
         edges = materialize(
             scan(both_ways, ["root"], ["node"], least=group_min(node))
             .where(node > root)
-            .select("node", F.least(least, root).alias("root"), (least < root).alias("moved"))
-            .observe(moved, F.count_if("moved").alias("links"))
+            .select("node", F.least(least, root).alias("root"))
+            .distinct()
         )
         # Small stars: each node ties itself and its lesser neighbours to the least of them.
-        merged = Observation()
         edges = materialize(
             scan(edges, ["node"], ["root"], least=group_min(root))
-            .groupBy(F.when(root == least, node).otherwise(root).alias("node"), least.alias("root"))
-            .agg(F.bool_or(root != least).alias("moved"))
-            .observe(merged, F.count_if("moved").alias("links"))
-        ).drop("moved")
-        if not moved.get["links"] and not merged.get["links"]:
-            return edges
+            .select(F.when(root == least, node).otherwise(root).alias("node"), least.alias("root"))
+            .distinct()
+        )
+    return edges
+
+
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every node has one root, which has none itself."""
+    ends = edges.unpivot([], ["node", "root"], "role", "member")
+    roles = ends.groupBy("member").agg(
+        F.count("*").alias("links"), F.bool_or(F.col("role") == "node").alias("has_root")
+    )
+    return roles.where("has_root AND links > 1").isEmpty()
 
 
 def page_rank(

@@ -7,3 +7,24 @@ given a store or folder of their own; ``data_dir`` is only read.
 Where SQL can state a job's result, a ``*_SQL`` constant in DuckDB's dialect stands beside the job.
 It documents the result, and the tests hold the job to it.
 """
+
+from __future__ import annotations
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+
+def all_jobs() -> dict[str, Callable[..., DataFrame]]:
+    """Every job in this package, by name."""
+    jobs = {}
+    for found in pkgutil.iter_modules(__path__):
+        module = importlib.import_module(f"{__name__}.{found.name}")
+        for name, function in inspect.getmembers(module, inspect.isfunction):
+            is_public = function.__module__ == module.__name__ and not name.startswith("_")
+            if is_public and "data_dir" in inspect.signature(function).parameters:
+                jobs[name] = function
+    return jobs

@@ -35,6 +35,25 @@ def local_session(
     return builder.config(map=options).getOrCreate()
 
 
+def for_small_files(spark: SparkSession) -> SparkSession:
+    """A session like ``spark``, tuned for folders of very many small files.
+
+    By default Spark starts a task for each file that it looks up, and packs no more than 32 files
+    into a task that reads them. Settings that the caller has made win over the ones here.
+    """
+    settings = {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism,
+        "spark.sql.files.openCostInBytes": "256k",
+        **spark.conf.getAll,
+    }
+    tuned = spark.newSession()
+    inherited = tuned.conf.getAll
+    for name, value in settings.items():
+        if inherited.get(name) != value:
+            tuned.conf.set(name, value)
+    return tuned
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply ``settings`` within the block and put the earlier values back afterwards."""

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tillflow.filesystem import Location
 from tillflow.functions.csv import CSV_OPTIONS
 from tillflow.schemas import EVENT_FIELDS, STORED_COLUMNS, ddl
+from tillflow.session import for_small_files
 
 EVENTS_PER_FILE = 100
 
@@ -42,7 +43,8 @@ def export_events(events: DataFrame, folder: str, events_per_file: int = EVENTS_
 def read_exported_events(spark: SparkSession, folder: str) -> DataFrame:
     """The events that ``export_events`` wrote, unchanged but for empty text, which becomes null."""
     return (
-        spark.read.schema(ddl(STORED_COLUMNS))
+        for_small_files(spark)
+        .read.schema(ddl(STORED_COLUMNS))
         .options(**_EXPORT_OPTIONS, multiLine=True, recursiveFileLookup=True)
         .csv(folder)
     )

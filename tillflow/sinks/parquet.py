@@ -1,6 +1,6 @@
 """Parquet tables that a crash or a replayed batch cannot corrupt.
 
-Spark writes each load to a hidden folder, which is then renamed to ``version=<n>``. A small
+Spark writes each load to a folder of its own, which is then renamed to ``version=<n>``. A small
 receipt travels with it and says which loads the table holds. Nothing is overwritten or deleted:
 a replacement is a new version that readers start from. Like Spark's own checkpoints, this needs
 a file system that renames atomically, and one writer per table at a time.
@@ -14,7 +14,7 @@ from collections.abc import Collection
 from dataclasses import asdict, dataclass, field
 from datetime import date
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.filesystem import Location
@@ -94,24 +94,25 @@ class ParquetTable:
 
     def _add_version(self, rows: DataFrame, load: Load | None, replaces: bool) -> None:
         before = self._latest()
-        rows = self._conformed(rows, before.next_id)
-        ids = Observation()
-        if self.spec.id_column:
-            rows = rows.observe(ids, F.max(self.spec.id_column).alias("highest"))
-        pending = self.folder / f"_pending-{uuid.uuid4().hex}"
-        rows.write.partitionBy(*self.partition_columns).parquet(pending.path)
-
-        highest_id = ids.get["highest"] if self.spec.id_column else None
+        pending = self.folder / f"pending-{uuid.uuid4().hex}"
+        self._conformed(rows, before.next_id).write.partitionBy(*self.partition_columns).parquet(pending.path)
         receipt = _Receipt(
             version=before.version + 1,
             first_live=before.version + 1 if replaces else before.first_live,
-            next_id=max(before.next_id, (highest_id or 0) + 1),
+            next_id=max(before.next_id, self._highest_id(pending) + 1),
             loads={**before.loads, load.writer: load.batch_no} if load else before.loads,
         )
         (pending / "_receipt.json").write_text(json.dumps(asdict(receipt)))
         pending.move_to(self._version(receipt.version))
         self._receipt = receipt
 
+    def _highest_id(self, folder: Location) -> int:
+        if not self.spec.id_column:
+            return 0
+        ids = self.spark.read.schema(ddl({self.spec.id_column: "bigint"})).parquet(folder.path)
+        highest = ids.orderBy(F.desc(self.spec.id_column)).first()
+        return highest[0] if highest else 0
+
     def _conformed(self, rows: DataFrame, next_id: int) -> DataFrame:
         """``rows`` in the table's shape. Rows without an id get one above all earlier ids."""
         rows = stamp_load_time(rows, self.spec)

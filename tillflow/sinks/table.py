@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from typing import NamedTuple, Protocol
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 
 from tillflow.schemas import TableSpec
@@ -50,3 +53,20 @@ class Table(Protocol):
 class Store(Protocol):
     def table(self, spec: TableSpec) -> Table:
         """The table that ``spec`` describes, empty if it is new."""
+
+
+def for_each_table(
+    shares: Sequence[tuple[Table, DataFrame]], write: Callable[[Table, DataFrame], None]
+) -> None:
+    """Write each table's rows at the same time, since a small write mostly waits.
+
+    The writes inherit the caller's job group, so stopping a stream cancels them. A failure is
+    raised once all of them have ended.
+    """
+    with ThreadPoolExecutor(len(shares)) as pool:
+        calls = [
+            pool.submit(inheritable_thread_target(rows.sparkSession)(write), table, rows)
+            for table, rows in shares
+        ]
+    for call in calls:
+        call.result()

@@ -17,6 +17,13 @@ from tillflow.workspace import cached, new_folder
 
 BatchWriter = Callable[[DataFrame, Load], None]
 
+_STREAM_SETTINGS = {
+    # An idle stream would list its whole folder a hundred times a second.
+    "spark.sql.streaming.pollingDelay": "100ms",
+    # A batch is cached only for the moment that it takes to write it.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
+}
+
 # For state that grows with the data: keep it off the heap, and upload only what each batch changed.
 LARGE_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -87,7 +94,7 @@ class Job:
                 write(batch, load)
 
         try:
-            with session_settings(stream.sparkSession, settings or {}):
+            with session_settings(stream.sparkSession, {**_STREAM_SETTINGS, **(settings or {})}):
                 self.queries[name] = (
                     stream.writeStream.outputMode(mode)
                     .option("checkpointLocation", self.checkpoint(name))
