@@ -8,14 +8,15 @@ sample that places the cuts only decides how the work is spread.
 
 from __future__ import annotations
 
-import operator
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tillflow.functions.logic import same_values
+from tillflow.functions.logic import all_of, any_of, same_values
+from tillflow.functions.measures import sum_or_zero
+from tillflow.functions.time import FEED_TIME_FORMAT
 from tillflow.session import shuffle_partitions
 
 # Groups with fewer rows than this setting are never cut.
@@ -26,13 +27,17 @@ _MIN_SLICE_ROWS = 250_000
 _MAX_CUTS = 16_384
 _SAMPLED_ROWS_PER_SLICE = 32
 
+_EARLIER_ROWS = (Window.unboundedPreceding, -1)
+_ALL_ROWS = (Window.unboundedPreceding, Window.unboundedFollowing)
+
 
 @dataclass(frozen=True, eq=False)
 class Carried:
     """A window function whose value can be carried from slice to slice.
 
-    ``over`` applies it within a window, ``summary`` reduces a slice to one value given the rows'
-    positions, and ``combine`` joins a row's result with that of the other slices.
+    ``over`` applies it within a window. ``summary`` reduces a slice to one value, given the rows'
+    positions. ``combine`` joins a row's result within its slice with the result of ``over`` across
+    the slices' summaries, which is null in a group that wasn't cut.
     """
 
     value: Column
@@ -41,6 +46,14 @@ class Carried:
     combine: Callable[[Column, Column], Column]
 
 
+@dataclass(frozen=True, eq=False)
+class _Cuts:
+    """A sorted array of ``count`` structs: the keys and order values at which slices begin."""
+
+    positions: Column
+    count: int
+
+
 def previous(value: Column) -> Carried:
     """``value`` in the row before. It must not be null; wrap it in a struct if it can be."""
     return Carried(value, lambda v, window: F.lag(v).over(window), F.max_by, F.coalesce)
@@ -53,7 +66,12 @@ def following(value: Column) -> Carried:
 
 def sum_before(value: Column) -> Carried:
     """The sum over the group's earlier rows, 0 without any."""
-    return _sum_through(value, -1)
+    return Carried(
+        value,
+        lambda v, window: F.coalesce(F.sum(v).over(window.rowsBetween(*_EARLIER_ROWS)), F.lit(0)),
+        lambda v, _: F.sum(v),
+        lambda in_slice, carried: in_slice + F.coalesce(carried, F.lit(0)),
+    )
 
 
 def rows_before() -> Carried:
@@ -61,39 +79,33 @@ def rows_before() -> Carried:
     return sum_before(F.lit(1))
 
 
-def group_sum(value: Column) -> Carried:
-    """The sum over the whole group."""
-    return _sum_through(value, Window.unboundedFollowing)
-
-
 def max_before(value: Column) -> Carried:
     """The greatest value among the group's earlier rows, null without any."""
-    return _extreme_through(value, -1, F.max, F.greatest)
-
-
-def group_min(value: Column) -> Carried:
-    """The least value in the whole group."""
-    return _extreme_through(value, Window.unboundedFollowing, F.min, F.least)
+    return Carried(
+        value, lambda v, window: F.max(v).over(window.rowsBetween(*_EARLIER_ROWS)), lambda v, _: F.max(v), F.greatest
+    )
 
 
-def group_max(value: Column) -> Carried:
-    """The greatest value in the whole group."""
-    return _extreme_through(value, Window.unboundedFollowing, F.max, F.greatest)
+def group_sum(value: Column) -> Carried:
+    """The sum over the whole group, 0 without values."""
+    return _over_whole_group(value, sum_or_zero)
 
 
-def _sum_through(value: Column, last_row: int) -> Carried:
-    def over(v: Column, window: WindowSpec) -> Column:
-        frame = window.rowsBetween(Window.unboundedPreceding, last_row)
-        return F.coalesce(F.sum(v).over(frame), F.lit(0))
+def group_min(value: Column) -> Carried:
+    return _over_whole_group(value, F.min)
 
-    return Carried(value, over, lambda v, _: F.sum(v), operator.add)
 
+def group_max(value: Column) -> Carried:
+    return _over_whole_group(value, F.max)
 
-def _extreme_through(value: Column, last_row: int, pick: Callable, combine: Callable) -> Carried:
-    def over(v: Column, window: WindowSpec) -> Column:
-        return pick(v).over(window.rowsBetween(Window.unboundedPreceding, last_row))
 
-    return Carried(value, over, lambda v, _: pick(v), combine)
+def _over_whole_group(value: Column, aggregate: Callable[[Column], Column]) -> Carried:
+    return Carried(
+        value,
+        lambda v, window: aggregate(v).over(window.rowsBetween(*_ALL_ROWS)),
+        lambda v, _: aggregate(v),
+        lambda in_slice, carried: F.coalesce(carried, in_slice),
+    )
 
 
 def scan(
@@ -111,8 +123,8 @@ def scan(
 
     sliced = _number_slices(rows, cuts, keys, order)
     across = Window.partitionBy(*keys).orderBy("_slice")
-    from_other_slices = (
-        sliced.where("_is_cut")
+    carried = (
+        sliced.where(_borders_on_cut(cuts, keys))
         .groupBy(*keys, "_slice")
         .agg(*(c.summary(c.value, F.struct(*order)).alias(name) for name, c in results.items()))
         .withColumns({name: c.over(F.col(name), across) for name, c in results.items()})
@@ -120,21 +132,21 @@ def scan(
     within = Window.partitionBy(*keys, "_slice").orderBy(*order)
     local = sliced.withColumns({name: c.over(c.value, within) for name, c in results.items()})
     joined = local.alias("own").join(
-        F.broadcast(from_other_slices).alias("others"),
-        same_values("own", "others", [*keys, "_slice"]),
+        F.broadcast(carried).alias("carried"),
+        same_values("own", "carried", [*keys, "_slice"]),
         "left",
     )
     return joined.select(
         *(f"own.{name}" for name in rows.columns),
         *(
-            c.combine(F.col(f"own.{name}"), F.col(f"others.{name}")).alias(name)
+            c.combine(F.col(f"own.{name}"), F.col(f"carried.{name}")).alias(name)
             for name, c in results.items()
         ),
     )
 
 
-def _find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame | None:
-    """The oversized groups, each with the sorted positions ``_cuts``; None if there is none."""
+def _find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> _Cuts | None:
+    """Cut every group after each slice's worth of its sampled rows; None if no group has that many."""
     spark = rows.sparkSession
     smallest = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(_MIN_SLICE_ROWS)))
     total = rows.count()
@@ -143,37 +155,34 @@ def _find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Da
     slice_rows = max(smallest, total // min(2 * shuffle_partitions(spark), _MAX_CUTS))
     step = min(_SAMPLED_ROWS_PER_SLICE, slice_rows)
     cuts = (
-        rows.select(*keys, F.struct(*order).alias("_position"))
+        rows.select(*keys, *order)
         .sample(step / slice_rows, seed=0)
-        .withColumn("_rank", F.row_number().over(Window.partitionBy(*keys).orderBy("_position")))
+        .withColumn("_rank", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
         .where(F.col("_rank") % step == 0)
-        .groupBy(*keys)
-        .agg(F.sort_array(F.collect_list("_position")).alias("_cuts"))
-        .where(F.size("_cuts") > 0)
-        .toArrow()
+        .agg(F.collect_list(F.struct(*keys, *order)).alias("cuts"))
     )
-    # As literal rows the cuts are the same for every reader and every retried task.
-    return spark.createDataFrame(cuts) if cuts.num_rows else None
+    # Passing through JSON makes one literal of them, the same for every reader and retried task.
+    options = {"timestampNTZFormat": FEED_TIME_FORMAT}
+    text, count = cuts.select(F.to_json("cuts", options), F.size("cuts")).first()
+    positions = F.sort_array(F.from_json(F.lit(text), cuts.schema["cuts"].dataType, options))
+    return _Cuts(positions, count) if count else None
 
 
-def _number_slices(
-    rows: DataFrame, cuts: DataFrame, keys: Sequence[str], order: Sequence[str]
-) -> DataFrame:
-    """Add ``_slice``, the number of the group's cuts at or before the row, by binary search."""
-    if keys:
-        located = (
-            rows.alias("own")
-            .join(F.broadcast(cuts).alias("cuts"), same_values("own", "cuts", keys), "left")
-            .select("own.*", "_cuts")
-        )
-    else:
-        located = rows.withColumn("_cuts", cuts.scalar())
-    located = located.withColumn("_slice", F.lit(0))
-    for bit in reversed(range(_MAX_CUTS.bit_length())):
-        probe = F.col("_slice") + (1 << bit)
-        passed = F.get("_cuts", probe - 1) <= F.struct(*order)
-        located = located.withColumn("_slice", F.when(passed, probe).otherwise(F.col("_slice")))
-    return located.withColumn("_is_cut", F.col("_cuts").isNotNull()).drop("_cuts")
+def _number_slices(rows: DataFrame, cuts: _Cuts, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add ``_slice``, the number of cuts at or before the row, by binary search."""
+
+    def advance(passed: Column, stride: Column) -> Column:
+        is_passed = F.get(cuts.positions, passed + stride - 1) <= F.struct(*keys, *order)
+        return F.when(is_passed, passed + stride).otherwise(passed)
+
+    strides = [1 << bit for bit in reversed(range(cuts.count.bit_length()))]
+    return rows.withColumn("_slice", F.aggregate(F.lit(strides), F.lit(0), advance))
+
+
+def _borders_on_cut(cuts: _Cuts, keys: Sequence[str]) -> Column:
+    """Whether the row's group was cut, in which case one of its cuts begins or ends the row's slice."""
+    neighbours = (F.get(cuts.positions, F.col("_slice") + offset) for offset in (-1, 0))
+    return any_of(all_of(cut[key].eqNullSafe(F.col(key)) for key in keys) for cut in neighbours)
 
 
 def top_per_group(

@@ -102,7 +102,8 @@ WITH {rules.CLEAN_FEED},
 verdicts AS (
     SELECT file_id, line_no, unnest([
         {{field: 'product_category', reason: 'missing', broken: product_category IS NULL}},
-        {{field: 'session_id', reason: 'not_uuid', broken: session_id !~ '{rules.UUID}'}},
+        {{field: 'session_id', reason: 'not_uuid',
+          broken: NOT regexp_full_match(session_id, '{rules.UUID}')}},
         {_LENGTH_RULES}, {_RANGE_RULES}], recursive := true)
     FROM clean)
 SELECT file_id, line_no, field, reason FROM verdicts WHERE broken

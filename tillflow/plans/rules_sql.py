@@ -29,9 +29,9 @@ def cents(number: str) -> str:
 
 def fields_of(line: str) -> str:
     """The list of a CSV line's fields, empty ones as null."""
-    return f"""[
-        nullif(CASE WHEN field LIKE '"%"' THEN replace(field[2:-2], '""', '"') ELSE field END, '')
-        FOR field IN regexp_extract_all({line} || ',', '("(?:[^"]|"")*"|[^,]*),', 1)]"""
+    return rf"""[
+        nullif(if(field[1] = '"', regexp_replace(field[2:], '"("?)', '\1', 'g'), field), '')
+        FOR field IN regexp_extract_all({line} || ',', '("(?:[^"]|"")*"?|[^,]*),', 1)]"""
 
 
 def typed(name: str, text: str) -> str:
@@ -71,7 +71,7 @@ clean AS (
            AND greatest(length(user_id), length(event_type), length(product_category)) <= 50
            AND length(product_id) <= 100
            AND coalesce(length(device) <= 20, true) AND coalesce(length(country) <= 10, true)
-           AND coalesce(session_id ~ '{UUID}', true)
+           AND coalesce(regexp_full_match(session_id, '{UUID}'), true)
            AND (product_price IS NULL OR {cents("product_price")} IS NOT NULL)
            AND (total_amount IS NULL OR {cents("total_amount")} IS NOT NULL) AS fits
     FROM (SELECT * REPLACE ({event_time("timestamp")} AS timestamp) FROM {feed})

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.functions.draws import Draws
 from tillflow.operators.ordered import group_sum, rows_before, scan, sum_before
-from tillflow.schemas import EVENT_FIELDS, EVENT_TYPES
+from tillflow.schemas import EVENT_FIELDS, EVENT_TYPES, ddl
+from tillflow.sources.tables import TABLES
 from tillflow.workspace import materialize
 
 # What load-test events are drawn from. Ranges include both ends.
@@ -20,6 +21,23 @@ COUNTRIES = tuple("AR AU BR CA DE ES FR GB IN IT JP KE MX NA NG NL PL SE US ZA".
 
 MILLISECONDS_BETWEEN_EVENTS = 10
 
+# A catalog of 106 products for trials without one of your own: id prefix, category, product count.
+SAMPLE_FAMILIES = (
+    ("Laptop", "Electronics", 10),
+    ("Phone", "Electronics", 10),
+    ("Shirt", "Clothing", 15),
+    ("Pants", "Clothing", 15),
+    ("Sofa", "Home", 8),
+    ("Lamp", "Home", 8),
+    ("Novel", "Books", 20),
+    ("Shoe", "Sports", 12),
+    ("Racket", "Sports", 8),
+)
+
+
+def sample_families(spark: SparkSession) -> DataFrame:
+    return spark.createDataFrame(list(SAMPLE_FAMILIES), ddl(TABLES["product_families"]))
+
 
 def product_catalog(families: DataFrame) -> DataFrame:
     """One row per product: its family's columns, ``product_no`` from 0 and ``product_id``."""
@@ -38,7 +56,7 @@ def invent_events(slots: DataFrame, families: DataFrame, seed: int = 0) -> DataF
     """
     categories, products = _numbered_catalog(families)
     category_count = categories.count()
-    if not category_count:
+    if not category_count and (slots.isStreaming or not slots.isEmpty()):
         raise ValueError("The catalog has no products to draw from")
     draw = Draws(seed, F.col("event_no"))
     fields = {

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillflow.filesystem import Location
 from tillflow.schemas import (
     EVENTS,
     FEED_COLUMNS,
@@ -71,6 +72,7 @@ def stream_table(
 
 
 def register_views(spark: SparkSession, data_dir: str) -> None:
-    """Make every table available to ``spark.sql`` under its name."""
+    """Make the tables that the folder has available to ``spark.sql`` under their names."""
     for name in TABLES:
-        read_table(spark, data_dir, name).createOrReplaceTempView(name)
+        if Location(spark, f"{data_dir}/{name}.parquet").exists():
+            read_table(spark, data_dir, name).createOrReplaceTempView(name)

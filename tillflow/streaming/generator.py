@@ -19,7 +19,7 @@ from tillflow.sinks.files import EVENTS_PER_FILE, publish_files
 from tillflow.sinks.table import Load
 from tillflow.sources import synthetic
 from tillflow.streaming.control import Job
-from tillflow.workspace import materialize, new_folder
+from tillflow.workspace import materialize
 
 # How producers name their files.
 FILE_NAME_FORMAT = "events_batch_%05d.csv"
@@ -28,12 +28,13 @@ _FILE_NUMBER = r"/events_batch_(\d{1,18})\.csv\z"
 
 @dataclass(frozen=True)
 class LoadProfile:
-    """File number ``n`` starts at ``start`` plus ``n`` times ``seconds_per_file`` in event time.
+    """In event time, file ``start_file_no`` begins at ``start`` and the next ``seconds_per_file`` later.
 
     With ``real_time`` the files also appear at that pace; otherwise as fast as they can.
     """
 
     start: datetime
+    start_file_no: int = 0
     events_per_file: int = EVENTS_PER_FILE
     seconds_per_file: float = 5
     files_per_batch: int = 1
@@ -51,6 +52,8 @@ def generate_files(
     """
     spark = families.sparkSession
     first = max(next_file_no(spark, folder) - profile.files_per_batch, 0)
+    if up_to is not None and up_to <= first:
+        return
     ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", profile.files_per_batch)
     numbers = ticks.load().select((F.col("value") + first).alias("file_no"))
     if up_to is not None:
@@ -66,7 +69,7 @@ def generate_files(
             done.set()
 
     pace = profile.seconds_per_file * profile.files_per_batch if profile.real_time else 0
-    with Job(new_folder(spark, "generator")) as job:
+    with Job.new(spark) as job:
         job.start("files", events, write, every_seconds=pace)
         while not done.is_set():
             job.wait(0.05)
@@ -113,9 +116,8 @@ def _file_no(path: str) -> Column:
 def _slots(numbers: DataFrame, profile: LoadProfile) -> DataFrame:
     """The ``event_no`` and ``timestamp`` of every line of the numbered files."""
     file_no, line = F.col("file_no"), F.col("line").cast("bigint")
-    micros = file_no * round(profile.seconds_per_file * 1_000_000) + line * (
-        synthetic.MILLISECONDS_BETWEEN_EVENTS * 1000
-    )
+    file_micros = (file_no - profile.start_file_no) * round(profile.seconds_per_file * 1_000_000)
+    micros = file_micros + line * synthetic.MILLISECONDS_BETWEEN_EVENTS * 1000
     lines = F.explode(F.sequence(F.lit(0), F.lit(profile.events_per_file - 1)))
     return numbers.withColumn("line", lines).select(
         "file_no",
