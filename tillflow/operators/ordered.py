@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillflow.functions.logic import all_of, any_of, same_values
-from tillflow.functions.measures import sum_or_zero
 from tillflow.functions.time import FEED_TIME_FORMAT
 from tillflow.session import shuffle_partitions
 
@@ -88,7 +87,7 @@ def max_before(value: Column) -> Carried:
 
 def group_sum(value: Column) -> Carried:
     """The sum over the whole group, 0 without values."""
-    return _over_whole_group(value, sum_or_zero)
+    return _over_whole_group(F.coalesce(value, F.lit(0)), F.sum)
 
 
 def group_min(value: Column) -> Carried:
