@@ -17,6 +17,9 @@ def test_generate_ingest_and_query(spark, tmp_path):
     assert main(["sql", query, "--store", store, "--output", result]) == 0
     assert rows_of(spark.read.parquet(result)) == [(100, 0, 100)]
 
+    assert main(["run", "purchases_consistency_audit", "--data", store, "--output", f"{result}-audit"]) == 0
+    assert spark.read.parquet(f"{result}-audit").isEmpty()
+
 
 def test_a_failed_ingest_says_why(spark, tmp_path, capsys):
     (tmp_path / "landing").mkdir()

@@ -10,7 +10,7 @@ from tillflow.plans import ingest, live
 from tillflow.schemas import USER_SUMMARY
 from tillflow.sources.replay import Replay
 from tillflow.sources.tables import read_table, stream_table
-from tillflow.streaming import carts, hourly, users
+from tillflow.streaming import carts, distinct, hourly, trending, users
 from tillflow.streaming.control import Job, JobFailed
 
 INDEPENDENT_OF_BATCHES = [
@@ -131,6 +131,30 @@ def test_a_purchase_may_land_before_its_cart_addition(spark, parquet_store):
     assert seen == [[], [(at("10:15"),), (at("10:45"),)]]
 
 
+@pytest.mark.parametrize(
+    ("start", "spec", "time_column"),
+    [
+        (users.start_visits, users.VISIT_PIECES, "started_at"),
+        (distinct.start_deduplication, distinct.UNIQUE_EVENTS, "timestamp"),
+        (distinct.start_hourly_audience, distinct.HOURLY_AUDIENCE, "hour"),
+        (trending.start_window_views, trending.WINDOW_VIEWS, "window_start"),
+        (carts.start_cart_matching, carts.CART_PURCHASES, "added_at"),
+    ],
+)
+def test_a_limit_on_delay_releases_state_and_drops_what_exceeds_it(spark, parquet_store, start, spec, time_column):
+    def on_days(*days):
+        kinds = ("view", "add_to_cart", "purchase")
+        return [feed_row(event_type=kind, timestamp=at("10:00", day)) for day in days for kind in kinds]
+
+    table, job = parquet_store.table(spec), Job.new(spark)
+    after_each_batch(
+        spark, [on_days(0, 9), on_days(1, 8)], lambda _, feed: start(job, feed, table, max_delay="2 days"), list
+    )
+    assert {(time - at()).days for (time,) in rows_of(table.read(), time_column)} == {0, 8, 9}
+    [query] = job.queries.values()
+    assert sum(state.numRowsRemoved for report in query.recentProgress for state in report.stateOperators) > 0
+
+
 def test_spreading_the_cart_join_changes_no_pair(spark, odd_shop, parquet_store):
     table = parquet_store.table(carts.CART_PURCHASES)
     feed = stream_table(spark, odd_shop, "raw_events")

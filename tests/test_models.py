@@ -113,7 +113,8 @@ def test_the_forecast_beats_a_flat_one(spark, shop):
     assert sorted(cells) == sorted((c, h) for c in flat.index for h in pd.date_range(start, periods=168, freq="h"))
     assert list(result.actual_events) == [actual.get(cell, 0) for cell in cells]
     assert (np.isfinite(result.forecast_events) & (result.forecast_events >= 0)).all()
-    errors, flat_errors = (result.actual_events - f for f in (result.forecast_events, result.product_category.map(flat)))
+    errors = result.actual_events - result.forecast_events
+    flat_errors = result.actual_events - result.product_category.map(flat)
     assert (errors**2).sum() < (flat_errors**2).sum()
 
 

@@ -9,6 +9,7 @@ import sys
 from collections.abc import Sequence
 from datetime import UTC, datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tillflow.plans import all_jobs
@@ -36,6 +37,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     except JobFailed as failure:
         print(f"{failure}: {failure.__cause__}", file=sys.stderr)
         return 1
+    except (AnalysisException, FileNotFoundError) as mistake:
+        print(mistake, file=sys.stderr)
+        return 2
     except KeyboardInterrupt:
         return 130
     return 0

@@ -15,7 +15,7 @@ class Location:
     path: str
 
     def __truediv__(self, name: str) -> Location:
-        return Location(self.spark, f"{self.path.rstrip('/')}/{name}")
+        return Location(self.spark, f"{str(self.path).rstrip('/')}/{name}")
 
     def exists(self) -> bool:
         system, path = self._resolve()

@@ -10,14 +10,15 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.functions.time import date_of, duration, time_literal
+from tillflow.functions.time import duration
 from tillflow.schemas import TIME
+from tillflow.workspace import literals
 
 
 def days_before_last_date(events: DataFrame, days: int) -> Column:
     """The start of the latest event's date, less ``days``. What follows it can be held out."""
-    last_midnight = events.agg(F.max(date_of("timestamp")).cast(TIME)).first()[0]
-    return time_literal(last_midnight) - duration(days=days)
+    [last_midnight] = literals(events.agg(F.max("timestamp").cast("date").cast(TIME)))
+    return last_midnight - duration(days=days)
 
 
 def with_probability(

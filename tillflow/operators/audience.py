@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillflow.functions.measures import ratio, sum_or_zero
-from tillflow.functions.time import date_of, duration, week_of
+from tillflow.functions.time import date_of, duration, minute_of, week_of
 from tillflow.operators.graph import connected_components
 from tillflow.operators.ordered import group_min, group_sum, scan, sum_before, top_per_group
 from tillflow.workspace import materialize
@@ -68,33 +68,35 @@ def active_users(events: DataFrame, spans: Sequence[int] = (1, 7, 28)) -> DataFr
     )
 
 
-def bursts(events: DataFrame, seconds: int = 60, at_least: int = 30) -> DataFrame:
-    """The users and days on which ``at_least`` events came within ``seconds``, with their peak.
+def bursts(events: DataFrame, at_least: int = 30) -> DataFrame:
+    """The users and days on which ``at_least`` events came within sixty seconds, with their peak.
 
-    Each event enters a running count and leaves it ``seconds`` later. That is linear in the
-    events, whereas a sliding frame would count a burst anew for each event in it.
+    A burst lies within two clock minutes, one of which has half its events. Only the events in
+    and next to such minutes are sorted. Each enters a running count and leaves it a minute later,
+    which takes linear time, whereas a sliding frame would count a burst anew for each event in it.
     """
+    timed = events.select("user_id", "event_id", "timestamp", minute_of("timestamp").alias("minute"))
+    minutes = materialize(timed.groupBy("user_id", "minute").count())
+    with_neighbours = F.array(*(F.col("minute") + duration(minutes=shift) for shift in (-1, 0, 1)))
+    suspect = minutes.where(F.col("count") * 2 >= at_least).withColumn("minute", F.explode(with_neighbours))
+    nearby = timed.join(materialize(suspect.drop("count").distinct()), ["user_id", "minute"], "left_semi")
+
     enters = F.struct(F.col("timestamp").alias("at"), F.lit(1).alias("change"))
-    leaves = F.struct(
-        (F.col("timestamp") + duration(seconds=seconds)).alias("at"), F.lit(-1).alias("change")
-    )
+    leaves = F.struct((F.col("timestamp") + duration(minutes=1)).alias("at"), F.lit(-1).alias("change"))
     counted = scan(
-        events.select("user_id", "event_id", F.inline(F.array(enters, leaves))),
+        materialize(nearby).select("user_id", "event_id", F.inline(F.array(enters, leaves))),
         ["user_id"],
         ["at", "change", "event_id"],
         others=sum_before(F.col("change")),
     )
     first_peak = F.min(F.struct((-F.col("others")).alias("highest_first"), "at"))
-    return (
-        counted.where(F.col("change") == 1)
+    peaks = (
+        counted.where((F.col("change") == 1) & (F.col("others") + 1 >= at_least))
         .groupBy("user_id", date_of("at").alias("event_date"))
-        .agg(
-            (F.max("others") + 1).alias("peak_events"),
-            first_peak["at"].alias("peak_at"),
-            F.count("*").alias("day_events"),
-        )
-        .where(F.col("peak_events") >= at_least)
+        .agg((F.max("others") + 1).alias("peak_events"), first_peak["at"].alias("peak_at"))
     )
+    days = minutes.groupBy("user_id", date_of("minute").alias("event_date"))
+    return peaks.join(days.agg(F.sum("count").alias("day_events")), ["user_id", "event_date"])
 
 
 def linked_groups(events: DataFrame) -> DataFrame:

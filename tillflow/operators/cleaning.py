@@ -7,11 +7,14 @@ from pyspark.sql import functions as F
 
 from tillflow.functions.measures import is_event
 from tillflow.functions.time import parse_iso_time, utc_now
-from tillflow.schemas import ESSENTIAL_FIELDS, FEED_COLUMNS, PURCHASE, TableSpec
+from tillflow.schemas import ESSENTIAL_FIELDS, FEED_COLUMNS, MONEY, PURCHASE, TableSpec
 
 # 8-4-4-4-12 hex digits of either case.
 UUID_PATTERN = r"^[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}\z"
 
+# The least amount that no longer fits a money column once it is rounded to cents.
+_TOO_MUCH_MONEY = 99_999_999.995
+
 
 def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """``withColumn`` for a costly ``value`` that later steps filter on.
@@ -76,8 +79,9 @@ def with_violations(rows: DataFrame, table: TableSpec) -> DataFrame:
             broken["too_long"] = F.length(value) > table.max_lengths[name]
         if name in table.uuids:
             broken["not_uuid"] = ~value.rlike(UUID_PATTERN)
-        if kind.startswith("decimal"):
-            broken["out_of_range"] = value.isNotNull() & value.try_cast(kind).isNull()
+        if kind == MONEY:
+            # Spark orders NaN above every number, so it is caught too.
+            broken["out_of_range"] = F.abs(value) >= _TOO_MUCH_MONEY
         notes += [F.when(test, f"{name}:{reason}") for reason, test in broken.items()]
     return with_computed(rows, "violations", F.concat_ws(",", *notes))
 
@@ -85,7 +89,7 @@ def with_violations(rows: DataFrame, table: TableSpec) -> DataFrame:
 def accepted(checked: DataFrame, table: TableSpec) -> DataFrame:
     """The rows without violations, as ``table`` stores them: cents, and UUIDs in lower case."""
     stored = {name: F.col(name).try_cast(kind) for name, kind in table.columns.items()}
-    stored.update({name: F.translate(name, "ABCDEF", "abcdef") for name in table.uuids})
+    stored.update({name: F.lower(name) for name in table.uuids})
     return checked.where(F.col("violations") == "").drop("violations").withColumns(stored)
 
 

@@ -10,6 +10,9 @@ from tillflow.workspace import materialize
 
 _ITERATIONS_PER_CUT = 5
 
+# Up to this many nodes, their scores are sent to the edges, which then never have to move.
+_MAX_BROADCAST_NODES = 250_000
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """For links between ``a`` and ``b``: each ``node`` with ``root``, the least node it reaches.
@@ -63,10 +66,13 @@ def page_rank(
     Nodes without edges out spread their score evenly. Their total is tracked as the score of one
     more node, the null one, so an iteration is a single join and sum that needs no global figure.
     """
-    links = _links_with_pool(nodes, edges, damping)
+    node_count = nodes.count()
+    links = _links_with_pool(nodes, edges, 1 / max(node_count, 1), damping)
     from_pool = links.where(F.isnull("source"))
     scores = from_pool.groupBy(F.col("target").alias("node")).agg(F.sum("share").alias("score"))
     for done in range(1, iterations + 1):
+        if node_count <= _MAX_BROADCAST_NODES:
+            scores = F.broadcast(scores)
         scores = (
             links.join(scores, F.col("source").eqNullSafe(F.col("node")))
             .groupBy(F.col("target").alias("node"))
@@ -77,14 +83,13 @@ def page_rank(
     return scores.where(F.isnotnull("node"))
 
 
-def _links_with_pool(nodes: DataFrame, edges: DataFrame, damping: float) -> DataFrame:
+def _links_with_pool(nodes: DataFrame, edges: DataFrame, even: float, damping: float) -> DataFrame:
     """Links that pass on ``share`` of their source's score and give ``base`` regardless.
 
     The pool links to every node, which also hands out the even part of the score. Whatever flows
     into a node without edges out is repeated into the pool, so the pool always equals their sum.
     """
     pool = F.lit(None).cast(nodes.schema["node"].dataType)
-    even = 1 / max(nodes.count(), 1)
     own = scan(edges, ["source"], ["target"], total=group_sum(F.col("weight"))).select(
         "source", "target", (F.col("weight") / F.col("total")).alias("share"), F.lit(0.0).alias("base")
     )

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.functions.measures import purchase_count, ratio, sum_or_zero
-from tillflow.functions.time import duration, hour_of
+from tillflow.functions.time import duration, hour_of, minute_of
 from tillflow.operators.ordered import max_before, scan
 from tillflow.workspace import materialize
 
@@ -21,12 +21,20 @@ def feed_clock(events: DataFrame) -> DataFrame:
 
 
 def late_events(events: DataFrame, allowance_minutes: int) -> DataFrame:
-    """The events whose hour was closed when they landed, with the ``watermark`` at that time."""
+    """The events whose hour was closed when they landed, with the ``watermark`` at that time.
+
+    There are as many watermarks as landings. The highest of each minute make a small table, which
+    rules out the punctual majority of events before the rest is joined with the exact ones.
+    """
+    watermark = F.col("clock") - duration(minutes=allowance_minutes)
+    watermarks = feed_clock(events).select("landed_at", watermark.alias("watermark"))
+    ceilings = watermarks.groupBy(minute_of("landed_at").alias("minute")).agg(F.max("watermark").alias("ceiling"))
+    hour_end = hour_of("timestamp") + duration(hours=1)
+    may_be_late = (minute_of("landed_at") == F.col("minute")) & (hour_end <= F.col("ceiling"))
     return (
-        events.join(feed_clock(events), "landed_at")
-        .withColumn("watermark", F.col("clock") - duration(minutes=allowance_minutes))
-        .where(hour_of("timestamp") + duration(hours=1) <= F.col("watermark"))
-        .drop("clock")
+        events.join(materialize(ceilings), may_be_late, "left_semi")
+        .join(watermarks, "landed_at")
+        .where(hour_end <= F.col("watermark"))
     )
 
 

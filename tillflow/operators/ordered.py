@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tillflow.functions.logic import all_of, any_of, same_values
+from tillflow.functions.logic import same_values
 from tillflow.functions.time import FEED_TIME_FORMAT
 from tillflow.session import shuffle_partitions
 
@@ -47,10 +47,11 @@ class Carried:
 
 @dataclass(frozen=True, eq=False)
 class _Cuts:
-    """A sorted array of ``count`` structs: the keys and order values at which slices begin."""
+    """``positions`` is a sorted array of the ``count`` keys and order values at which slices begin."""
 
     positions: Column
     count: int
+    in_cut_group: Column
 
 
 def previous(value: Column) -> Carried:
@@ -123,7 +124,7 @@ def scan(
     sliced = _number_slices(rows, cuts, keys, order)
     across = Window.partitionBy(*keys).orderBy("_slice")
     carried = (
-        sliced.where(_borders_on_cut(cuts, keys))
+        sliced.where(cuts.in_cut_group)
         .groupBy(*keys, "_slice")
         .agg(*(c.summary(c.value, F.struct(*order)).alias(name) for name, c in results.items()))
         .withColumns({name: c.over(F.col(name), across) for name, c in results.items()})
@@ -153,35 +154,31 @@ def _find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> _C
         return None
     slice_rows = max(smallest, total // min(2 * shuffle_partitions(spark), _MAX_CUTS))
     step = min(_SAMPLED_ROWS_PER_SLICE, slice_rows)
+    group = F.xxhash64(F.lit(0), *keys)
     cuts = (
         rows.select(*keys, *order)
         .sample(step / slice_rows, seed=0)
         .withColumn("_rank", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
         .where(F.col("_rank") % step == 0)
-        .agg(F.collect_list(F.struct(*keys, *order)).alias("cuts"))
+        .agg(F.collect_list(F.struct(*keys, *order)).alias("cuts"), F.collect_set(group).alias("groups"))
     )
     # Passing through JSON makes one literal of them, the same for every reader and retried task.
     options = {"timestampNTZFormat": FEED_TIME_FORMAT}
-    text, count = cuts.select(F.to_json("cuts", options), F.size("cuts")).first()
+    text, count, groups = cuts.select(F.to_json("cuts", options), F.size("cuts"), "groups").first()
     positions = F.sort_array(F.from_json(F.lit(text), cuts.schema["cuts"].dataType, options))
-    return _Cuts(positions, count) if count else None
+    return _Cuts(positions, count, group.isin(groups)) if count else None
 
 
 def _number_slices(rows: DataFrame, cuts: _Cuts, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Add ``_slice``, the number of cuts at or before the row, by binary search."""
+    """Add ``_slice``, in a cut group the number of cuts up to the row, found by binary search."""
 
     def advance(passed: Column, stride: Column) -> Column:
         is_passed = F.get(cuts.positions, passed + stride - 1) <= F.struct(*keys, *order)
         return F.when(is_passed, passed + stride).otherwise(passed)
 
     strides = [1 << bit for bit in reversed(range(cuts.count.bit_length()))]
-    return rows.withColumn("_slice", F.aggregate(F.lit(strides), F.lit(0), advance))
-
-
-def _borders_on_cut(cuts: _Cuts, keys: Sequence[str]) -> Column:
-    """Whether the row's group was cut, in which case one of its cuts begins or ends the row's slice."""
-    neighbours = (F.get(cuts.positions, F.col("_slice") + offset) for offset in (-1, 0))
-    return any_of(all_of(cut[key].eqNullSafe(F.col(key)) for key in keys) for cut in neighbours)
+    search = F.aggregate(F.lit(strides), F.lit(0), advance)
+    return rows.withColumn("_slice", F.when(cuts.in_cut_group, search).otherwise(0))
 
 
 def top_per_group(

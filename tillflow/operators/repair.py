@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.functions.logic import same_values
-from tillflow.functions.time import time_literal
+from tillflow.operators.cleaning import parse_event_time, storable
 from tillflow.operators.statistics import STATS_MEASURES, hourly_stats
 from tillflow.schemas import EVENT_FIELDS, EVENTS, FEED_POSITION, STATS_GROUP
-from tillflow.workspace import materialize
+from tillflow.workspace import literals
 
 
 def without_copies(events: DataFrame) -> DataFrame:
@@ -25,12 +25,12 @@ def without_copies(events: DataFrame) -> DataFrame:
     )
 
 
-def missing_events(storable: DataFrame, stored: DataFrame) -> DataFrame:
-    """The ``storable`` feed events that ``stored`` lacks, each once, from where it first landed."""
-    offered = materialize(
-        storable.select(*EVENT_FIELDS, F.struct("landed_at", *FEED_POSITION).alias("origin"))
-    )
-    first, last = map(time_literal, offered.agg(F.min("timestamp"), F.max("timestamp")).first())
+def missing_events(feed: DataFrame, stored: DataFrame) -> DataFrame:
+    """The feed's storable events that ``stored`` lacks, each once, from where it first landed."""
+    origin = F.struct("landed_at", *FEED_POSITION).alias("origin")
+    offered = storable(feed, EVENTS).select(*EVENT_FIELDS, origin)
+    span = parse_event_time(feed).agg(F.min("timestamp"), F.max("timestamp"))
+    first, last = literals(span)
     # The store spans far more time than the feed; literal bounds let the scan skip the rest.
     held = stored.where(F.col("timestamp").between(first, last)).select(*EVENT_FIELDS)
     return (

@@ -67,6 +67,36 @@ FROM batched WHERE on_time GROUP BY ALL
 """
 
 
+def event_time_watermark(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
+    """Run the hourly statistics and show, batch by batch, how the watermark keeps their state small."""
+    stats = (store or ParquetStore.new(spark)).table(HOURLY_STATS)
+    feed = read_table(spark, data_dir, "raw_events")
+    replay, batches = Replay.of_feed(feed), []
+    with hourly.start_hourly_stats(Job.new(spark), replay.stream(feed.schema), stats.write) as job:
+        for batch_no, _ in enumerate(replay.waves()):
+            job.drain()
+            batches += job.progress(batch_no)
+    return hourly.state_report(spark, batches)
+
+
+EVENT_TIME_WATERMARK_SQL = f"""
+WITH {rules.BATCHED_FEED},
+batches AS (
+    SELECT batch_date, row_number() OVER (ORDER BY batch_date) - 1 AS batch_no,
+           (SELECT date_trunc('millisecond', max(timestamp)) - INTERVAL 10 MINUTE
+            FROM batched WHERE batch_date < dates.batch_date) AS watermark
+    FROM (SELECT DISTINCT landed_at::DATE AS batch_date FROM raw_events) dates),
+lives AS (
+    SELECT list(batch_date) AS updated, min(batch_date) AS opened,
+           (SELECT min(batch_date) FROM batches WHERE hour + INTERVAL 1 HOUR <= watermark) AS closed
+    FROM batched WHERE on_time GROUP BY hour, event_type, product_category)
+SELECT batch_no, watermark, count(*) FILTER (list_contains(updated, batch_date)) AS groups_updated,
+       count(*) FILTER (closed = batch_date) AS groups_released,
+       count(opened) FILTER (closed IS NULL OR closed > batch_date) AS groups_held
+FROM batches LEFT JOIN lives ON opened <= batch_date GROUP BY batch_no, watermark
+"""
+
+
 def stream_closed_hours(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
     """Publish each hour's events, purchases and revenue per country once the hour is closed."""
     table = (store or ParquetStore.new(spark)).table(hourly.CLOSED_HOURS)

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from tillflow.functions.time import date_of
 from tillflow.operators import repair
-from tillflow.operators.cleaning import storable
 from tillflow.operators.statistics import current_stats
 from tillflow.plans import rules_sql as rules
 from tillflow.schemas import EVENTS, HOURLY_STATS, MONEY_TOTAL
@@ -80,8 +79,7 @@ def load_missing_events(spark: SparkSession, data_dir: str, store: Store | None
     """
     events = (store or ParquetStore.new(spark)).table(EVENTS)
     events.write(read_table(spark, data_dir, "stored_events"), Load(f"{data_dir}/stored_events"))
-    offered = storable(read_table(spark, data_dir, "raw_events"), EVENTS)
-    missing = materialize(repair.missing_events(offered, events.read()))
+    missing = materialize(repair.missing_events(read_table(spark, data_dir, "raw_events"), events.read()))
     events.write(missing)
     return missing
 

@@ -71,5 +71,13 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    """The width of a shuffle in this session."""
+    """The width of a shuffle: as set, or else Spark's default, which on one machine is far too wide."""
+    context = spark.sparkContext
+    if spark.conf.get("spark.sql.shuffle.partitions", None) is None and context.master.startswith("local"):
+        return context.defaultParallelism
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def batch_bytes(spark: SparkSession) -> int:
+    """How much input a micro-batch should take at most: a few tasks' worth for every core."""
+    return (512 << 20) * spark.sparkContext.defaultParallelism

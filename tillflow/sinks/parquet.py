@@ -23,7 +23,7 @@ from tillflow.operators.cleaning import stamp_load_time
 from tillflow.operators.ordered import top_per_group
 from tillflow.schemas import TableSpec, ddl
 from tillflow.sinks.table import REMOVED, Load
-from tillflow.workspace import new_folder
+from tillflow.workspace import new_folder, small_table
 
 # A table with a key is rewritten in one piece after this many writes, which keeps reads short.
 COMPACT_EVERY = 24
@@ -87,8 +87,7 @@ class ParquetTable:
     def _scan(self, folders: Collection[str]) -> DataFrame:
         columns = {**self._columns, "version": "bigint"}
         if not folders:
-            nulls = (F.lit(None).cast(kind).alias(name) for name, kind in columns.items())
-            return self.spark.range(0).select(*nulls).limit(0)
+            return small_table(self.spark, columns, [])
         reader = self.spark.read.schema(ddl(columns)).option("basePath", self.folder.path)
         return reader.parquet(*folders)
 

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from tillflow.functions.draws import Draws
 from tillflow.operators.ordered import group_sum, rows_before, scan, sum_before
-from tillflow.schemas import EVENT_FIELDS, EVENT_TYPES, ddl
+from tillflow.schemas import EVENT_FIELDS, EVENT_TYPES
 from tillflow.sources.tables import TABLES
-from tillflow.workspace import materialize
+from tillflow.workspace import materialize, small_table
 
 # What load-test events are drawn from. Ranges include both ends.
 USERS = 50
@@ -36,7 +36,7 @@ SAMPLE_FAMILIES = (
 
 
 def sample_families(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame(list(SAMPLE_FAMILIES), ddl(TABLES["product_families"]))
+    return small_table(spark, TABLES["product_families"], SAMPLE_FAMILIES)
 
 
 def product_catalog(families: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The shop's tables: a folder with one Parquet file or directory ``<name>.parquet`` for each."""
+"""The shop's tables: a folder with a file or directory ``<name>.parquet`` for each, or a Parquet store."""
 
 from __future__ import annotations
 
@@ -16,6 +16,8 @@ from tillflow.schemas import (
     USER_SUMMARY,
     ddl,
 )
+from tillflow.session import batch_bytes
+from tillflow.sinks.parquet import ParquetStore
 
 # Tables that a relational store exported have its 32-bit counts and narrower decimals.
 TABLES = {
@@ -53,26 +55,42 @@ TABLES = {
     },
 }
 
+# The tables that a Parquet store has under names of its own.
+_IN_A_STORE = {
+    "stored_events": EVENTS,
+    "stored_purchases": PURCHASES,
+    "stats_log": HOURLY_STATS_LOG,
+    "user_summary": USER_SUMMARY,
+    "ingest_audit": INGEST_AUDIT,
+}
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table with its declared schema."""
-    return spark.read.schema(ddl(TABLES[name])).parquet(f"{data_dir}/{name}.parquet")
+    table = _find_table(spark, data_dir, name)
+    if table is None:
+        raise FileNotFoundError(f"{data_dir} has no table {name}")
+    return table
 
 
-def stream_table(
-    spark: SparkSession, data_dir: str, name: str, bytes_per_core: int = 512 << 20
-) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table's files as a stream, in micro-batches whose size suits the cluster."""
-    return (
-        spark.readStream.schema(ddl(TABLES[name]))
-        .option("maxBytesPerTrigger", bytes_per_core * spark.sparkContext.defaultParallelism)
-        # As a pattern, the path may name a single file as well as a directory.
-        .parquet(f"{data_dir}/{{{name}.parquet}}")
-    )
+    reader = spark.readStream.schema(ddl(TABLES[name])).option("maxBytesPerTrigger", batch_bytes(spark))
+    # As a pattern, the path may name a single file as well as a directory.
+    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
 
 
 def register_views(spark: SparkSession, data_dir: str) -> None:
     """Make the tables that the folder has available to ``spark.sql`` under their names."""
     for name in TABLES:
-        if Location(spark, f"{data_dir}/{name}.parquet").exists():
-            read_table(spark, data_dir, name).createOrReplaceTempView(name)
+        if (table := _find_table(spark, data_dir, name)) is not None:
+            table.createOrReplaceTempView(name)
+
+
+def _find_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame | None:
+    folder = Location(spark, data_dir)
+    if (plain := folder / f"{name}.parquet").exists():
+        return spark.read.schema(ddl(TABLES[name])).parquet(plain.path)
+    if (spec := _IN_A_STORE.get(name)) and (folder / spec.name).exists():
+        return ParquetStore(spark, data_dir).table(spec).read()
+    return None

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillflow.functions.logic import all_of
 from tillflow.functions.measures import is_event
-from tillflow.functions.time import duration, to_instant
+from tillflow.functions.time import duration, from_instant
 from tillflow.operators.cleaning import clean
 from tillflow.operators.ordered import group_max, scan, sum_before
 from tillflow.schemas import (
@@ -19,7 +19,7 @@ from tillflow.schemas import (
     TableSpec,
 )
 from tillflow.sinks.table import REMOVED, Load, Table
-from tillflow.streaming.control import LARGE_STATE, Job
+from tillflow.streaming.control import LARGE_STATE, Job, with_instant
 from tillflow.workspace import cached
 
 CART_PURCHASES = TableSpec(
@@ -60,33 +60,32 @@ OPEN_CARTS = TableSpec(
 
 
 def start_cart_matching(
-    job: Job, feed: DataFrame, table: Table, within_minutes: int = 30, spread: int = 1
+    job: Job, feed: DataFrame, table: Table, within_minutes: int = 30, spread: int = 1, max_delay: str | None = None
 ) -> Job:
     """Pair each purchase with the additions of its product, in its session, shortly before it.
 
-    Either side may land first and however late, so both stay in the join's state. The time slot
-    is part of the join key, which splits up a busy session. If a feed repeats one event so often
-    that even its slot is too large, ``spread`` deals each side out over that many keys and copies
-    the other side to each of them. It can't be changed under an existing checkpoint.
+    Either side may land first, so both stay in the join's state, for ever unless ``max_delay`` is
+    given. The time slot is part of the join key, which splits up a busy session. If a feed repeats
+    one event so often that even its slot is too large, ``spread`` deals each side out over that many
+    keys and copies the other side to each of them. It can't be changed under an existing checkpoint.
     """
 
     def side(event_type: str) -> DataFrame:
         events = clean(feed.where(is_event(event_type) & F.col("session_id").isNotNull()))
-        seconds = F.unix_seconds(to_instant(F.col("timestamp")))
-        return events.select(
+        return with_instant(events, max_delay).select(
             *FEED_POSITION,
             "user_id",
             "product_id",
-            "timestamp",
+            "instant",
             F.lower("session_id").alias("session_id"),
-            F.floor(seconds / (within_minutes * 60)).alias("slot"),
+            F.floor(F.unix_micros("instant") / 1_000_000 / (within_minutes * 60)).alias("slot"),
             F.pmod(F.hash(*FEED_POSITION), spread).alias("own_share"),
             F.explode(F.sequence(F.lit(0), F.lit(spread - 1))).alias("other_share"),
         )
 
     own_and_next = F.explode(F.array(F.col("slot"), F.col("slot") + 1))
     additions = side(ADD_TO_CART).withColumn("slot", own_and_next)
-    waited = F.col("purchase.timestamp") - F.col("cart.timestamp")
+    added, purchased = F.col("cart.instant"), F.col("purchase.instant")
     condition = all_of(
         [
             F.col("purchase.session_id") == F.col("cart.session_id"),
@@ -94,7 +93,8 @@ def start_cart_matching(
             F.col("purchase.slot") == F.col("cart.slot"),
             F.col("purchase.own_share") == F.col("cart.other_share"),
             F.col("purchase.other_share") == F.col("cart.own_share"),
-            waited.between(duration(minutes=0), duration(minutes=within_minutes)),
+            purchased >= added,
+            purchased <= added + duration(minutes=within_minutes),
         ]
     )
     pairs = (
@@ -108,8 +108,8 @@ def start_cart_matching(
             F.col("cart.line_no").alias("cart_line_no"),
             "purchase.user_id",
             "purchase.product_id",
-            F.col("cart.timestamp").alias("added_at"),
-            F.col("purchase.timestamp").alias("purchased_at"),
+            from_instant(added).alias("added_at"),
+            from_instant(purchased).alias("purchased_at"),
         )
     )
     return job.start("cart_purchases", pairs, table.write, settings=LARGE_STATE)

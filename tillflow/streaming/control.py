@@ -5,12 +5,18 @@ from __future__ import annotations
 import threading
 from collections.abc import Callable, Mapping
 from concurrent import futures
+from contextlib import nullcontext
+from typing import NoReturn
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from tillflow.filesystem import Location
-from tillflow.session import session_settings
+from tillflow.functions.time import to_instant
+from tillflow.session import session_settings, shuffle_partitions
 from tillflow.sinks.table import Load
 from tillflow.sources.replay import Replay
 from tillflow.workspace import cached, new_folder
@@ -18,6 +24,10 @@ from tillflow.workspace import cached, new_folder
 BatchWriter = Callable[[DataFrame, Load], None]
 
 _STREAM_SETTINGS = {
+    # To allow chains of stateful operators, Spark judges lateness by a watermark that is one batch
+    # old, so what is dropped depends on whether the stream had a pause. With a single operator it
+    # can go by all earlier batches, and a backlog gives the same totals as a live run.
+    "spark.sql.streaming.statefulOperator.allowMultiple": "false",
     # An idle stream would list its whole folder a hundred times a second.
     "spark.sql.streaming.pollingDelay": "100ms",
     # A batch is cached only for the moment that it takes to write it.
@@ -33,6 +43,16 @@ LARGE_STATE = {
 }
 
 
+def with_instant(events: DataFrame, max_delay: str | None) -> DataFrame:
+    """Add ``instant``, the event time in the type that watermarks need.
+
+    With a ``max_delay`` such as "3 days", events that are later than that are dropped, and the
+    state that only they could have changed is released. Without one, state is kept for ever.
+    """
+    timed = events.withColumn("instant", to_instant(F.col("timestamp")))
+    return timed.withWatermark("instant", max_delay) if max_delay else timed
+
+
 class JobFailed(RuntimeError):
     """One of a job's queries failed, and the others were stopped."""
 
@@ -48,6 +68,7 @@ class Job:
         self.checkpoint_dir = checkpoint_dir
         self.queries: dict[str, StreamingQuery] = {}
         self.stopping = threading.Event()
+        self._handlers: list[_BatchHandler] = []
         self._watchers = futures.ThreadPoolExecutor(thread_name_prefix="tillflow-watch")
 
     @classmethod
@@ -78,35 +99,24 @@ class Job:
 
         ``settings`` apply to this query alone. If it can't start, the others are stopped.
         """
-        query_id: futures.Future[str] = futures.Future()
-        may_be_replay = Location(stream.sparkSession, self.checkpoint(name)).exists()
-
-        def write_batch(batch: DataFrame, batch_no: int) -> None:
-            nonlocal may_be_replay
-            load = Load(query_id.result(), batch_no)
-            if not may_be_replay:
-                write(batch, load)
-                return
-            # Tables skip a batch that they hold, but state advances only if it is computed.
-            may_be_replay = False
-            with cached(batch):
-                batch.count()
-                write(batch, load)
-
+        spark = stream.sparkSession
+        handler = _BatchHandler(write, self.stopping, resumes=Location(spark, self.checkpoint(name)).exists())
+        width = {"spark.sql.shuffle.partitions": str(shuffle_partitions(spark))}
         try:
-            with session_settings(stream.sparkSession, {**_STREAM_SETTINGS, **(settings or {})}):
-                self.queries[name] = (
+            with session_settings(spark, {**_STREAM_SETTINGS, **width, **(settings or {})}):
+                query = (
                     stream.writeStream.outputMode(mode)
                     .option("checkpointLocation", self.checkpoint(name))
                     .trigger(processingTime=f"{int(every_seconds * 1000)} milliseconds")
-                    .foreachBatch(write_batch)
+                    .foreachBatch(handler)
                     .start()
                 )
-        except BaseException as error:
-            query_id.set_exception(error)
+        except BaseException:
             self.stop()
             raise
-        query_id.set_result(str(self.queries[name].id))
+        handler.query_id.set_result(str(query.id))
+        self.queries[name] = query
+        self._handlers.append(handler)
         return self
 
     def drain(self) -> None:
@@ -122,21 +132,19 @@ class Job:
         """Let the job run until a query ends or the time is up."""
         self._watch(lambda query: query.awaitTermination(seconds), futures.FIRST_COMPLETED)
 
-    def stop(self) -> None:
-        """Stop all queries. A batch that is cut off runs again at the next start."""
+    def stop(self, grace_seconds: float = 20) -> None:
+        """Stop all queries. A batch that outlasts the grace is cut off, and runs again at the next start."""
         self.stopping.set()
+        for handler in self._handlers:
+            handler.idle.wait(grace_seconds)
         for query in self.queries.values():
             query.stop()
         self._watchers.shutdown()
 
-    def batch_seconds(self, batch_no: int) -> float:
-        """How long the slowest query took for one of its recent micro-batches."""
-        return max(
-            progress.batchDuration / 1000
-            for query in self.queries.values()
-            for progress in query.recentProgress
-            if progress.batchId == batch_no
-        )
+    def progress(self, batch_no: int) -> list[StreamingQueryProgress]:
+        """Each query's figures for one of its recent micro-batches."""
+        reports = (report for query in self.queries.values() for report in query.recentProgress)
+        return [report for report in reports if report.batchId == batch_no and "addBatch" in report.durationMs]
 
     def _watch(self, block: Callable[[StreamingQuery], object], until: str) -> None:
         calls = {self._watchers.submit(block, query): name for name, query in self.queries.items()}
@@ -145,3 +153,39 @@ class Job:
             if error := call.exception():
                 self.stop()
                 raise JobFailed(f"The {calls[call]} query failed; the job is stopped") from error
+
+
+class _BatchHandler:
+    """What Spark calls with each micro-batch of one query."""
+
+    def __init__(self, write: BatchWriter, stopping: threading.Event, resumes: bool):
+        self.query_id: futures.Future[str] = futures.Future()
+        self.idle = threading.Event()
+        self.idle.set()
+        self._write = write
+        self._stopping = stopping
+        self._may_be_replay = resumes
+
+    def __call__(self, batch: DataFrame, batch_no: int) -> None:
+        if self._stopping.is_set():
+            _wait_to_be_interrupted(batch.sparkSession)
+        self.idle.clear()
+        try:
+            # Tables skip a batch that they hold already, but state advances only if it is computed.
+            with cached(batch) if self._may_be_replay else nullcontext():
+                self._write(batch, Load(self.query_id.result(), batch_no))
+            self._may_be_replay = False
+        finally:
+            self.idle.set()
+
+
+def _wait_to_be_interrupted(spark: SparkSession) -> NoReturn:
+    """End a batch without writing it, in the one way that Spark neither records nor reports as a failure."""
+    try:
+        while True:
+            spark._jvm.Thread.sleep(1000)
+    except Py4JJavaError as interrupt:
+        # Spark recognises the interrupt with a pattern that overflows the stack on a long trace.
+        no_frames = spark.sparkContext._gateway.new_array(spark._jvm.StackTraceElement, 0)
+        interrupt.java_exception.setStackTrace(no_frames)
+        raise

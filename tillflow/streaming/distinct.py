@@ -1,4 +1,4 @@
-"""Telling new rows from ones that a stream has seen before, however long ago."""
+"""Telling new rows from ones that a stream has seen before: at any time, or within ``max_delay``."""
 
 from __future__ import annotations
 
@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.functions.measures import is_event
-from tillflow.functions.time import hour_of
+from tillflow.functions.time import from_instant
 from tillflow.operators.cleaning import clean
 from tillflow.schemas import EVENT_FIELDS, FEED_COLUMNS, PURCHASE, TIME, TableSpec
 from tillflow.sinks.table import Load, Table
-from tillflow.streaming.control import LARGE_STATE, Job
+from tillflow.streaming.control import LARGE_STATE, Job, with_instant
 from tillflow.workspace import cached
 
 UNIQUE_EVENTS = TableSpec("unique_events", {**FEED_COLUMNS, "timestamp": TIME})
@@ -40,36 +40,35 @@ def first_seen(stream: DataFrame) -> DataFrame:
     )
 
 
-def start_deduplication(job: Job, feed: DataFrame, table: Table) -> Job:
+def start_deduplication(job: Job, feed: DataFrame, table: Table, max_delay: str | None = None) -> Job:
     """Append each clean event once. How its time and session id are spelled doesn't matter."""
     events = clean(feed).withColumn("session_id", F.lower("session_id")).select(*EVENT_FIELDS)
-    return job.start("unique", first_seen(events), table.write, mode="update", settings=LARGE_STATE)
+    unique = first_seen(with_instant(events, max_delay))
+    return job.start("unique", unique, table.write, mode="update", settings=LARGE_STATE)
 
 
-def start_hourly_audience(job: Job, feed: DataFrame, table: Table) -> Job:
+def start_hourly_audience(job: Job, feed: DataFrame, table: Table, max_delay: str | None = None) -> Job:
     """Keep exact counts of users, buyers and sessions per hour and category.
 
     Each member of a group is a state entry of its own, so no set has to fit into one task, and a
     batch only adds its newcomers to the counts.
     """
     members = (
-        clean(feed)
+        with_instant(clean(feed), max_delay)
         .select(
-            hour_of("timestamp").alias("hour"),
+            F.window("instant", "1 hour"),
             "product_category",
             F.col("user_id").alias("distinct_users"),
             F.when(is_event(PURCHASE), F.col("user_id")).alias("distinct_buyers"),
             F.lower("session_id").alias("distinct_sessions"),
         )
-        .unpivot(list(_AUDIENCE_GROUP), list(_AUDIENCE_COUNTS), "counted_in", "member")
+        .unpivot(["window", "product_category"], list(_AUDIENCE_COUNTS), "counted_in", "member")
         .where(F.col("member").isNotNull())
     )
 
     def add(newcomers: DataFrame, load: Load) -> None:
         counts = (F.count_if(F.col("counted_in") == name).alias(name) for name in _AUDIENCE_COUNTS)
         with cached(newcomers.groupBy(*_AUDIENCE_GROUP).agg(*counts)) as gains:
-            # The state needs all of the batch computed, whatever the plan below makes of it.
-            gains.count()
             totals = (
                 table.lookup(gains.select(*_AUDIENCE_GROUP))
                 .unionByName(gains)
@@ -78,4 +77,5 @@ def start_hourly_audience(job: Job, feed: DataFrame, table: Table) -> Job:
             )
             table.write(totals, load)
 
-    return job.start("audience", first_seen(members), add, mode="update", settings=LARGE_STATE)
+    new_members = first_seen(members).withColumn("hour", from_instant(F.col("window.start")))
+    return job.start("audience", new_members, add, mode="update", settings=LARGE_STATE)

@@ -5,7 +5,6 @@ from __future__ import annotations
 import logging
 import time
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +16,7 @@ from tillflow.sources.landing import stream_landing
 from tillflow.sources.replay import Replay, with_arrival_no
 from tillflow.streaming.control import Job, JobFailed
 from tillflow.streaming.ingest import start_ingest
+from tillflow.workspace import small_table
 
 _log = logging.getLogger(__name__)
 
@@ -87,23 +87,15 @@ def measure_ingest(
             if _scenario(number) == "recovery":
                 job = start_ingest(Job(checkpoint_dir), feed, tables, audit=True)
             job.drain()
-            timings.append(
-                {
-                    "batch_no": number,
-                    "scenario": _scenario(number),
-                    "latency": time.monotonic() - landed,
-                    "seconds": job.batch_seconds(number),
-                }
-            )
+            latency = time.monotonic() - landed
+            seconds = max(report.batchDuration for report in job.progress(number)) / 1000
+            timings.append((number, _scenario(number), latency, seconds))
             if _scenario(number + 1) == "recovery":
                 job.stop()
     finally:
         job.stop()
-    schema = pa.schema(
-        {"batch_no": pa.int64(), "scenario": pa.string(), "latency": pa.float64(), "seconds": pa.float64()}
-    )
-    batches = files.sparkSession.createDataFrame(pa.Table.from_pylist(timings, schema))
-    return _speed_report(batches, tables.audit.read())
+    columns = {"batch_no": "bigint", "scenario": "string", "latency": "double", "seconds": "double"}
+    return _speed_report(small_table(files.sparkSession, columns, timings), tables.audit.read())
 
 
 def _scenario(batch_no: int) -> str:

@@ -6,15 +6,17 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from tillflow.functions.measures import purchase_count, purchase_revenue
-from tillflow.functions.time import from_instant, to_instant
+from tillflow.functions.time import from_instant, parse_iso_time
 from tillflow.operators.cleaning import clean
 from tillflow.operators.statistics import hourly_measures
 from tillflow.schemas import MONEY_TOTAL, TIME, TableSpec
 from tillflow.session import shuffle_partitions
 from tillflow.sinks.table import Table
-from tillflow.streaming.control import BatchWriter, Job
+from tillflow.streaming.control import BatchWriter, Job, with_instant
+from tillflow.workspace import small_table
 
 # An hour takes late events until the feed's clock is this far past its end.
 ALLOWANCE_MINUTES = 10
@@ -40,8 +42,7 @@ def per_hour(
 ) -> DataFrame:
     """Aggregate a stream per ``hour`` and ``keys``. Hours past the allowance leave the state."""
     return (
-        events.withColumn("instant", to_instant(F.col("timestamp")))
-        .withWatermark("instant", f"{allowance_minutes} minutes")
+        with_instant(events, f"{allowance_minutes} minutes")
         .groupBy(F.window("instant", "1 hour"), *keys)
         .agg(*measures)
         .withColumn("hour", from_instant(F.col("window.start")))
@@ -74,12 +75,25 @@ def start_closed_hours(
     return job.start("closed_hours", hours, table.write, settings=settings)
 
 
+def state_report(spark: SparkSession, batches: Sequence[StreamingQueryProgress]) -> DataFrame:
+    """For each micro-batch of an hourly query: its watermark, and what became of the groups in state."""
+    columns = {
+        "batch_no": "bigint",
+        "watermark": "string",
+        **dict.fromkeys(("groups_updated", "groups_released", "groups_held"), "bigint"),
+    }
+    rows = [
+        (batch.batchId, batch.eventTime["watermark"], state.numRowsUpdated, state.numRowsRemoved, state.numRowsTotal)
+        for batch in batches
+        for state in batch.stateOperators
+    ]
+    # Until it has seen an event, Spark reports the start of 1970.
+    watermark = parse_iso_time(F.nullif("watermark", F.lit("1970-01-01T00:00:00.000Z")))
+    return small_table(spark, columns, rows).withColumn("watermark", watermark)
+
+
 def _settings(spark: SparkSession, batches_without_data: bool) -> dict[str, str]:
     return {
-        # To allow chains of stateful operators, Spark judges lateness by a watermark that is one
-        # batch old, so what is dropped depends on whether the stream had a pause. With a single
-        # operator it can use all earlier batches, and a backlog gives the totals of a live run.
-        "spark.sql.streaming.statefulOperator.allowMultiple": "false",
         "spark.sql.streaming.noDataMicroBatches.enabled": str(batches_without_data).lower(),
         "spark.sql.shuffle.partitions": str(min(shuffle_partitions(spark), _MAX_STATE_PARTITIONS)),
     }

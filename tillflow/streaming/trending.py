@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.functions.measures import is_event
+from tillflow.functions.time import from_instant
 from tillflow.operators.cleaning import clean
 from tillflow.operators.ordered import top_per_group
 from tillflow.schemas import TIME, VIEW, TableSpec
 from tillflow.sinks.table import Table
-from tillflow.streaming.control import LARGE_STATE, Job
+from tillflow.streaming.control import LARGE_STATE, Job, with_instant
 
 WINDOW_VIEWS = TableSpec(
     "window_views",
@@ -20,13 +21,19 @@ WINDOW_VIEWS = TableSpec(
 
 
 def start_window_views(
-    job: Job, feed: DataFrame, table: Table, length: str = "1 hour", every: str = "15 minutes"
+    job: Job,
+    feed: DataFrame,
+    table: Table,
+    length: str = "1 hour",
+    every: str = "15 minutes",
+    max_delay: str | None = None,
 ) -> Job:
-    """Keep each product's views per sliding window current, late ones included."""
+    """Keep each product's views per sliding window current, counting late ones up to ``max_delay``."""
     counts = (
-        clean(feed.where(is_event(VIEW)))
-        .groupBy(F.window("timestamp", length, every)["start"].alias("window_start"), "product_id")
+        with_instant(clean(feed.where(is_event(VIEW))), max_delay)
+        .groupBy(F.window("instant", length, every), "product_id")
         .agg(F.count("*").alias("views"))
+        .withColumn("window_start", from_instant(F.col("window.start")))
     )
     return job.start("window_views", counts, table.write, mode="update", settings=LARGE_STATE)
 

@@ -6,10 +6,14 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tillflow.schemas import ddl
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -33,8 +37,8 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path in the shared folder."""
-    return f"{shared_root(spark)}/{purpose}-{uuid.uuid4().hex}"
+    """An unused path in the shared folder, below one folder for all that this application makes."""
+    return f"{shared_root(spark)}/tillflow-{spark.sparkContext.applicationId}/{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -49,11 +53,33 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def small_table(spark: SparkSession, columns: Mapping[str, str], rows: Sequence[tuple]) -> DataFrame:
+    """A few Python rows as a DataFrame. Sent through Arrow, they need no Python on the executors."""
+    values = {name: [row[index] for row in rows] for index, name in enumerate(columns)}
+    return spark.createDataFrame(pa.table(values), ddl(columns))
+
+
+def literals(single_row: DataFrame) -> list[Column]:
+    """The values of an aggregate as constants, which scans can push down where a subquery can't go.
+
+    They travel as text, since Spark's times reach further than Python's.
+    """
+    texts = single_row.select([single_row[name].cast("string") for name in single_row.columns]).first()
+    return [F.lit(text).cast(field.dataType) for text, field in zip(texts, single_row.schema)]
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` on the executors within the block. Lost blocks are computed again."""
+    """Compute ``rows`` now and keep them on the executors within the block.
+
+    Readers that run side by side then don't each compute them. Lost blocks are computed again.
+    """
+    if rows.is_cached:
+        yield rows
+        return
     rows.persist()
     try:
+        rows.select().write.format("noop").mode("append").save()
         yield rows
     finally:
         rows.unpersist()
