@@ -10,11 +10,15 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from tillflow.operators.ordered import MIN_SLICE_ROWS_SETTING
 from tillflow.schemas import EVENT_FIELDS, FEED_HEADER, ddl
 from tillflow.sources.tables import TABLES
 
 DAY = datetime(2026, 1, 27)
 
+# Settings under which even tiny groups are cut into slices, as huge ones are on a cluster.
+TINY_SLICES = {MIN_SLICE_ROWS_SETTING: "4", "spark.sql.shuffle.partitions": "8"}
+
 _ARROW_TYPES = {
     "string": pa.string(),
     "boolean": pa.bool_(),

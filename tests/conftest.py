@@ -4,9 +4,8 @@ import os
 
 import pytest
 
-from tests.builders import write_shop
+from tests.builders import TINY_SLICES, write_shop
 from tests.odd_shop import write_odd_shop
-from tillflow.operators.ordered import MIN_SLICE_ROWS_SETTING
 from tillflow.session import local_session, session_settings
 from tillflow.sinks.database import Database
 from tillflow.sinks.jdbc import JdbcStore
@@ -19,8 +18,9 @@ def spark(tmp_path_factory):
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.session.timeZone": "America/St_Johns",
+        "spark.sql.shuffle.partitions": "4",
     }
-    session = local_session(cores=4, settings=settings)
+    session = local_session(settings=settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
@@ -28,8 +28,7 @@ def spark(tmp_path_factory):
 
 @pytest.fixture
 def sliced(spark):
-    """Have even tiny groups cut into slices, as huge ones are on a cluster."""
-    with session_settings(spark, {MIN_SLICE_ROWS_SETTING: "4", "spark.sql.shuffle.partitions": "8"}):
+    with session_settings(spark, TINY_SLICES):
         yield
 
 

@@ -1,26 +1,47 @@
-"""Every job that SQL can state returns what its SQL returns."""
+"""Every job that SQL can state returns what its SQL returns: on sample, odd and empty tables."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from tests.builders import TINY_SLICES
 from tests.compare import assert_job_matches_sql, jobs_with_sql
 from tillflow.plans import all_jobs
+from tillflow.session import session_settings
 
 WITH_SQL = jobs_with_sql()
 
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_on_the_sample_shop(spark, sample_shop, name):
-    assert assert_job_matches_sql(spark, *WITH_SQL[name], sample_shop).num_rows > 0
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    """The selected comparisons, run a few at a time, because a job on small tables mostly waits."""
+
+    def compare(name, data_dir, settings):
+        session = spark.newSession()
+        with session_settings(session, settings):
+            return assert_job_matches_sql(session, *WITH_SQL[name], data_dir).num_rows
+
+    selected = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (case["name"], case["shop"]): pool.submit(
+            compare,
+            case["name"],
+            request.getfixturevalue(case["shop"]),
+            TINY_SLICES if case["shop"] == "odd_shop" else {},
+        )
+        for case in selected
+    }
+    pool.shutdown(cancel_futures=True)
 
 
+@pytest.mark.parametrize("shop", ["sample_shop", "odd_shop", "empty_shop"])
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_on_odd_rows_with_hot_groups_cut_into_slices(spark, sliced, odd_shop, name):
-    assert assert_job_matches_sql(spark, *WITH_SQL[name], odd_shop).num_rows > 0
+def test_job_matches_its_sql(comparisons, name, shop):
+    matching_rows = comparisons[name, shop].result()
+    assert matching_rows > 0 or shop == "empty_shop"
 
 
-@pytest.mark.parametrize("name", all_jobs())
-def test_on_empty_tables(spark, empty_shop, name):
-    if name in WITH_SQL:
-        assert_job_matches_sql(spark, *WITH_SQL[name], empty_shop)
-    else:
-        assert all_jobs()[name](spark, empty_shop).isEmpty()
+@pytest.mark.parametrize("name", sorted(all_jobs().keys() - WITH_SQL.keys()))
+def test_other_jobs_return_nothing_for_empty_tables(spark, empty_shop, name):
+    assert all_jobs()[name](spark, empty_shop).isEmpty()

@@ -7,6 +7,7 @@ which is why ``date_trunc`` and plain casts between the two timestamp types are
 from __future__ import annotations
 
 from datetime import datetime, timedelta
+from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -54,6 +55,7 @@ def to_instant(time: Column) -> Column:
     return F.timestamp_seconds(seconds_between(time_literal(_EPOCH), time))
 
 
+@cache
 def utc_now() -> Column:
     """The time at which the query or micro-batch started."""
     return from_instant(F.current_timestamp())

@@ -88,18 +88,14 @@ def with_violations(rows: DataFrame, table: TableSpec) -> DataFrame:
 
 def accepted(checked: DataFrame, table: TableSpec) -> DataFrame:
     """The rows without violations, as ``table`` stores them: cents, and UUIDs in lower case."""
-    stored = {name: F.col(name).try_cast(kind) for name, kind in table.columns.items()}
+    stored = {name: F.col(name).try_cast(kind) for name, kind in table.columns.items() if kind == MONEY}
     stored.update({name: F.lower(name) for name in table.uuids})
-    return checked.where(F.col("violations") == "").drop("violations").withColumns(stored)
+    return checked.where("violations = ''").drop("violations").withColumns(stored)
 
 
 def rejected(checked: DataFrame) -> DataFrame:
     """The complete events with violations, with their values as they were sent."""
-    return (
-        drop_incomplete(checked)
-        .where(F.col("violations") != "")
-        .withColumn("timestamp", F.col("timestamp_text"))
-    )
+    return drop_incomplete(checked).where("violations <> ''").withColumn("timestamp", F.col("timestamp_text"))
 
 
 def storable(feed: DataFrame, table: TableSpec) -> DataFrame:

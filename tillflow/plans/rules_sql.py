@@ -83,15 +83,21 @@ storable AS (
     FROM clean WHERE fits)"""
 
 
+def with_clock(events: str, arrival: str) -> str:
+    """``events`` with ``clock``: the latest event time among those with an earlier ``arrival``."""
+    return f"""{events} JOIN (
+        SELECT {arrival},
+               max(max(timestamp)) OVER (ORDER BY {arrival} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS clock
+        FROM {events} GROUP BY {arrival}) USING ({arrival})"""
+
+
 def in_daily_batches(arrival: str) -> str:
     """Defines ``batched``: the clean rows with their ``batch_date`` and whether they are ``on_time``."""
     return f"""
+dated AS (SELECT *, {arrival}::DATE AS batch_date FROM clean),
 batched AS (
-    SELECT *, {arrival}::DATE AS batch_date,
-           coalesce(hour + INTERVAL 70 MINUTE > max(timestamp) OVER (
-               ORDER BY {arrival}::DATE
-               RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 DAY PRECEDING), true) AS on_time
-    FROM clean)"""
+    SELECT *, coalesce(hour + INTERVAL 70 MINUTE > clock, true) AS on_time
+    FROM {with_clock("dated", "batch_date")})"""
 
 
 UUID = "[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}"

@@ -92,10 +92,7 @@ def late_event_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 _CLOCKED = f"""{rules.CLEAN_FEED},
-clocked AS (
-    SELECT *, max(timestamp) OVER (
-        ORDER BY landed_at RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW EXCLUDE GROUP) AS clock
-    FROM clean)"""
+clocked AS (SELECT * FROM {rules.with_clock("clean", "landed_at")})"""
 
 LATE_EVENT_REPORT_SQL = f"""
 WITH {_CLOCKED}

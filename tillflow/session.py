@@ -7,13 +7,15 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-# On a local disk Hadoop starts a helper process for every rename and new file. These settings
-# avoid or shorten those calls, which otherwise dominate small micro-batches.
-_LOCAL_DISK_SETTINGS = {
+# On one machine the fixed cost of each small Spark job dominates. These settings lower it.
+_LOCAL_SETTINGS = {
+    # On a local disk Hadoop starts a helper process for every rename and every new file.
     "spark.sql.streaming.checkpointFileManagerClass": (
         "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
     ),
-    "spark.driver.extraJavaOptions": "-Djdk.lang.Process.launchMechanism=vfork",
+    "spark.driver.extraJavaOptions": "-Djdk.lang.Process.launchMechanism=vfork -XX:+UseParallelGC",
+    # Enough room that generated code isn't evicted and compiled again between micro-batches.
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 
@@ -28,7 +30,7 @@ def local_session(
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
-        **_LOCAL_DISK_SETTINGS,
+        **_LOCAL_SETTINGS,
         **(settings or {}),
     }
     builder = SparkSession.builder.master(f"local[{cores}]").appName("tillflow")

@@ -28,6 +28,9 @@ from tillflow.workspace import new_folder, small_table
 # A table with a key is rewritten in one piece after this many writes, which keeps reads short.
 COMPACT_EVERY = 24
 
+# The range that ``monotonically_increasing_id`` gives to each task.
+_IDS_PER_TASK = 1 << 33
+
 
 @dataclass(frozen=True)
 class _Receipt:
@@ -51,12 +54,7 @@ class ParquetTable:
         self._columns = {**spec.all_columns, **({REMOVED: "boolean"} if spec.key else {})}
         self._receipt: _Receipt | None = None
 
-    def holds(self, load: Load) -> bool:
-        return self._latest().loads.get(load.writer, -1) >= load.batch_no
-
     def write(self, rows: DataFrame, load: Load | None = None) -> None:
-        if load and self.holds(load):
-            return
         self._add_version(rows, load, replaces=False)
         if self.spec.key and len(self._live_versions()) > COMPACT_EVERY:
             self.replace(self.read())
@@ -93,24 +91,32 @@ class ParquetTable:
 
     def _add_version(self, rows: DataFrame, load: Load | None, replaces: bool) -> None:
         before = self._latest()
+        if load and before.loads.get(load.writer, -1) >= load.batch_no:
+            return
         pending = self.folder / f"pending-{uuid.uuid4().hex}"
         self._conformed(rows, before.next_id).write.partitionBy(*self.partition_columns).parquet(pending.path)
         receipt = _Receipt(
             version=before.version + 1,
             first_live=before.version + 1 if replaces else before.first_live,
-            next_id=max(before.next_id, self._highest_id(pending) + 1),
+            next_id=self._next_id(rows, pending, before.next_id),
             loads={**before.loads, load.writer: load.batch_no} if load else before.loads,
         )
         (pending / "_receipt.json").write_text(json.dumps(asdict(receipt)))
         pending.move_to(self._version(receipt.version))
         self._receipt = receipt
 
-    def _highest_id(self, folder: Location) -> int:
-        if not self.spec.id_column:
-            return 0
-        ids = self.spark.read.schema(ddl({self.spec.id_column: "bigint"})).parquet(folder.path)
-        highest = ids.orderBy(F.desc(self.spec.id_column)).first()
-        return highest[0] if highest else 0
+    def _next_id(self, rows: DataFrame, written: Location, first_id: int) -> int:
+        """An id above all that are taken, now that ``rows`` have been ``written``."""
+        id_column = self.spec.id_column
+        if not id_column:
+            return first_id
+        if id_column in rows.columns or self.partition_columns:
+            ids = self.spark.read.schema(ddl({id_column: "bigint"})).parquet(written.path)
+            return max(first_id, (ids.agg(F.max(id_column)).first()[0] or 0) + 1)
+        # Each task numbers its rows in a range of its own and puts its number into its files' names,
+        # which spares a micro-batch the job above.
+        tasks = [int(name.split("-")[1]) for name in written.names() if name.endswith(".parquet")]
+        return first_id + (max(tasks, default=-1) + 1) * _IDS_PER_TASK
 
     def _conformed(self, rows: DataFrame, next_id: int) -> DataFrame:
         """``rows`` in the table's shape. Rows without an id get one above all earlier ids."""

@@ -63,10 +63,11 @@ def for_each_table(
     The writes inherit the caller's job group, so stopping a stream cancels them. A failure is
     raised once all of them have ended.
     """
-    with ThreadPoolExecutor(len(shares)) as pool:
+    own, *others = shares
+    with ThreadPoolExecutor() as pool:
         calls = [
-            pool.submit(inheritable_thread_target(rows.sparkSession)(write), table, rows)
-            for table, rows in shares
+            pool.submit(inheritable_thread_target(rows.sparkSession)(write), table, rows) for table, rows in others
         ]
+        write(*own)
     for call in calls:
         call.result()

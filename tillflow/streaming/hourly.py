@@ -23,7 +23,7 @@ ALLOWANCE_MINUTES = 10
 
 # Only the open hours' groups are state, and tasks pre-aggregate them, so a few partitions suffice
 # for any input size. More would only add a state file each to every batch.
-_MAX_STATE_PARTITIONS = 8
+_MAX_STATE_PARTITIONS = 4
 
 CLOSED_HOURS = TableSpec(
     "closed_hours",
