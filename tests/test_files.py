@@ -25,6 +25,7 @@ def test_a_bad_field_is_null_and_its_row_survives(spark, tmp_path):
         csv_line(user_id="price", product_price="abc"): ("price", None, 2, "NA", True),
         csv_line(user_id="quantity", quantity="2.0"): ("quantity", 12.5, None, "NA", True),
         csv_line(user_id="long") + ",spare": ("long", 12.5, 2, "NA", True),
+        csv_line(user_id="huge") + "," * 30_000: ("huge", 12.5, 2, "NA", True),
         "short,view": ("short", None, None, None, True),
         FEED_HEADER: ("user_id", None, None, "country", True),
     }

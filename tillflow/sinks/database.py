@@ -19,13 +19,14 @@ _SQL_TYPES = {"int": "INTEGER", "double": "DOUBLE PRECISION", TIME: "TIMESTAMP"}
 
 @dataclass(frozen=True)
 class Dialect:
-    """``units_per_character`` is how much of a VARCHAR's length one character can take up."""
+    """``staged_text_type`` takes staged text to a column of limited length without cutting it off."""
 
     jdbc_class: str
     text_type: str
     binary_type: str
     uuid_type: str
-    units_per_character: int
+    limited_text_type: str
+    staged_text_type: str
     restart_ids: str
 
     def column_type(self, table: TableSpec, name: str) -> str:
@@ -37,9 +38,14 @@ class Dialect:
         if name in table.uuids:
             return self.uuid_type
         if name in table.max_lengths:
-            return f"VARCHAR({table.max_lengths[name] * self.units_per_character})"
+            return self.limited_text_type.format(length=table.max_lengths[name])
         return self.text_type
 
+    def from_staging(self, table: TableSpec, name: str) -> str:
+        """A staged column as a value for ``table``. A cast to the exact length would cut text silently."""
+        kind = self.staged_text_type if name in table.max_lengths else self.column_type(table, name)
+        return f"CAST({quoted(name)} AS {kind})"
+
 
 DIALECTS = {
     "postgresql": Dialect(
@@ -47,15 +53,18 @@ DIALECTS = {
         text_type="TEXT",
         binary_type="BYTEA",
         uuid_type="UUID",
-        units_per_character=1,
+        limited_text_type="VARCHAR({length})",
+        staged_text_type="TEXT",
         restart_ids="SELECT setval(pg_get_serial_sequence('{table}', '{column}'), {start}, false)",
     ),
     "derby": Dialect(
         "org.apache.derby.jdbc.EmbeddedDriver",
         text_type="CLOB",
         binary_type="BLOB",
-        uuid_type="VARCHAR(36)",
-        units_per_character=2,
+        # Derby counts UTF-16 units rather than characters, so lengths are left to the checks in Spark.
+        uuid_type="VARCHAR(32672)",
+        limited_text_type="VARCHAR(32672)",
+        staged_text_type="VARCHAR(32672)",
         restart_ids='ALTER TABLE {table} ALTER COLUMN "{column}" RESTART WITH {start}',
     ),
 }
