@@ -1,7 +1,13 @@
+import os
+from pathlib import Path
+
 import pytest
 
-from tests.builders import rows_of
+from tests.builders import csv_line, csv_text, rows_of
 from tillflow.cli import main
+from tillflow.schemas import EVENT_FIELDS
+from tillflow.sinks.parquet import ParquetStore
+from tillflow.sinks.shop import ShopTables
 
 
 def test_generate_ingest_and_query(spark, tmp_path):
@@ -21,6 +27,28 @@ def test_generate_ingest_and_query(spark, tmp_path):
     assert spark.read.parquet(f"{result}-audit").isEmpty()
 
 
+def test_compact_export_and_backfill_keep_every_event(spark, tmp_path, capsys):
+    landing, store, exported, rebuilt = (str(tmp_path / name) for name in ("in", "store", "out", "rebuilt"))
+    os.mkdir(landing)
+    for number in range(2):
+        Path(landing, f"{number}.csv").write_text(csv_text(csv_line(), csv_line(user_id=f'"a,{number}"')))
+    options = ["--until-drained", "--files-per-batch=1", "--user-summary", f"--checkpoints={tmp_path}/progress"]
+    assert main(["ingest", "--input", landing, "--store", store, *options]) == 0
+    tables = ShopTables(ParquetStore(spark, store))
+    events = rows_of(tables.events.read())
+
+    assert main(["compact", "--store", store]) == 0
+    assert f"{store}/events/version=2" in capsys.readouterr().out.split()
+    assert rows_of(tables.events.read()) == events
+    assert len(tables.events.read().inputFiles()) == 1
+    assert rows_of(tables.user_summary.read(), "user_id", "total_events") == [("a,0", 1), ("a,1", 1), ("u1", 2)]
+
+    assert main(["export", "--store", store, "--output", exported]) == 0
+    assert main(["backfill", "--input", exported, "--store", rebuilt]) == 0
+    again = ShopTables(ParquetStore(spark, rebuilt)).events.read()
+    assert rows_of(again, *EVENT_FIELDS) == rows_of(tables.events.read(), *EVENT_FIELDS)
+
+
 def test_a_failed_ingest_says_why(spark, tmp_path, capsys):
     (tmp_path / "landing").mkdir()
     (tmp_path / "landing" / "other.csv").write_text("some,other,columns\n1,2,3\n")

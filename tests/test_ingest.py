@@ -2,6 +2,7 @@
 
 import os
 import time
+from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
 
@@ -154,6 +155,12 @@ def test_an_hour_closes_exactly_ten_minutes_after_its_end(spark, tmp_path, clock
     assert ((at("10:00"),) in rows_of(stats, "hour")) == counted
 
 
+def test_no_event_of_the_first_batch_is_late(spark, tmp_path):
+    feed = [feed_row(), *(feed_row(timestamp="1900-01-01T00:30", landed_at=at(day=day)) for day in (0, 1))]
+    stats = live.stream_hourly_stats_upsert(spark, write_shop(tmp_path, raw_events=feed))
+    assert rows_of(stats, "hour", "event_count") == [(datetime(1900, 1, 1), 1), (at("10:00"), 1)]
+
+
 def test_a_crash_in_the_only_batch_changes_nothing(spark, tmp_path, store):
     shop = write_shop(tmp_path / "shop", raw_events=[feed_row(), feed_row(event_type="view")])
     assert rows_of(ingest_jobs.resume_after_stop(spark, shop, store)) == [(at().date(), 2, 1, 2)]

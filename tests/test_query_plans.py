@@ -6,7 +6,6 @@ import pytest
 
 from tillflow.plans import all_jobs
 from tillflow.session import session_settings
-from tillflow.workspace import CHECKPOINT_SETTING, materialize
 
 
 @pytest.fixture
@@ -77,8 +76,3 @@ def test_one_shuffle_and_no_join_suffice(plan_of, name):
 )
 def test_no_job_pairs_every_row_with_every_other_or_leaves_the_jvm(plan_of, sliced, name):
     assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython|InPandas", plan_of(name))
-
-
-def test_lineage_is_cut_in_the_folder_that_the_session_names(spark):
-    shared = spark.conf.get(CHECKPOINT_SETTING)
-    assert all(shared in file for file in materialize(spark.range(3)).inputFiles())

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillflow.plans import all_jobs
 from tillflow.session import local_session
 from tillflow.sinks.database import Database
+from tillflow.sinks.files import EVENTS_PER_FILE, export_events
 from tillflow.sinks.jdbc import JdbcStore
 from tillflow.sinks.parquet import ParquetStore
 from tillflow.sinks.shop import ShopTables
@@ -58,6 +59,7 @@ def ingest(arguments: argparse.Namespace) -> None:
         files_per_batch=arguments.files_per_batch,
         strict_header=arguments.strict_header,
         log_stats=arguments.log_stats,
+        summarise_users=arguments.user_summary,
     )
 
 
@@ -68,6 +70,20 @@ def backfill(arguments: argparse.Namespace) -> None:
     ShopTables(_store(spark, arguments)).rebuild(feed)
 
 
+def compact(arguments: argparse.Namespace) -> None:
+    """Merge the small files in a Parquet store that no job is writing, and list the folders left over."""
+    for table in ShopTables(ParquetStore(_session(), arguments.store)).all:
+        table.compact()
+        for folder in table.superseded_folders():
+            print(folder)
+
+
+def export(arguments: argparse.Namespace) -> None:
+    """Write the stored events to CSV files in the feed's format."""
+    events = ShopTables(_store(_session(), arguments)).events.read()
+    export_events(events, arguments.output, arguments.events_per_file)
+
+
 def generate(arguments: argparse.Namespace) -> None:
     """Feed a folder with files of invented events."""
     spark = _session()
@@ -122,8 +138,9 @@ def _parser() -> argparse.ArgumentParser:
     _add_input(sub)
     _add_store(sub)
     sub.add_argument("--checkpoints", required=True, help="folder in which progress is recorded")
-    sub.add_argument("--files-per-batch", type=_positive, help="default: all that are waiting")
+    sub.add_argument("--files-per-batch", type=_positive, help="default: as many as suit the cluster")
     sub.add_argument("--log-stats", action="store_true", help="also keep every change of an hourly total")
+    sub.add_argument("--user-summary", action="store_true", help="also keep each user's totals")
     ending = sub.add_mutually_exclusive_group()
     ending.add_argument("--time-limit", type=_positive, metavar="SECONDS", help="default: run for ever")
     ending.add_argument("--until-drained", action="store_true", help="stop when no file is waiting")
@@ -132,6 +149,13 @@ def _parser() -> argparse.ArgumentParser:
     _add_input(sub)
     _add_store(sub)
 
+    command(compact).add_argument("--store", required=True, help="folder of Parquet tables")
+
+    sub = command(export)
+    _add_store(sub)
+    sub.add_argument("--output", required=True, help="folder to add the files to")
+    sub.add_argument("--events-per-file", type=_positive, default=EVENTS_PER_FILE)
+
     sub = command(generate)
     sub.add_argument("--output", required=True, help="landing folder")
     sub.add_argument("--files", type=_positive, help="how many to add; default: go on for ever")

@@ -22,7 +22,7 @@ ISO_WITH_ZONE = rf"^ *\d{{4}}-\d\d-\d\d[T ]\d\d:\d\d{_SECONDS}(?:Z|[+-]\d\d:\d\d
 # How the feed writes a time.
 FEED_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
-_EPOCH = datetime(1970, 1, 1)
+EPOCH = datetime(1970, 1, 1)
 
 
 def time_literal(moment: datetime | None) -> Column:
@@ -47,12 +47,12 @@ def parse_iso_time(text: Column) -> Column:
 
 def from_instant(instant: Column) -> Column:
     """A zoned timestamp as a UTC time."""
-    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), time_literal(_EPOCH))
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), time_literal(EPOCH))
 
 
 def to_instant(time: Column) -> Column:
     """A UTC time as a zoned timestamp, the only type that watermarks accept."""
-    return F.timestamp_seconds(seconds_between(time_literal(_EPOCH), time))
+    return F.timestamp_seconds(seconds_between(time_literal(EPOCH), time))
 
 
 @cache

@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.functions.time import time_literal
+from tillflow.functions.time import EPOCH, time_literal
 from tillflow.operators.ordered import max_before, scan
 
 
@@ -33,7 +32,7 @@ def asof_join(
     """
 
     def place(column: str) -> Column:
-        since_epoch = F.col(column) - time_literal(datetime(1970, 1, 1))
+        since_epoch = F.col(column) - time_literal(EPOCH)
         return (-since_epoch if forward else since_epoch).alias("_place")
 
     details = [name for name in events.columns if name not in (*keys, "timestamp")]

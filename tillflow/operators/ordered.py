@@ -152,7 +152,7 @@ def _find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> _C
     total = rows.count()
     if total <= smallest:
         return None
-    slice_rows = max(smallest, total // min(2 * shuffle_partitions(spark), _MAX_CUTS))
+    slice_rows = max(smallest, total // min(4 * shuffle_partitions(spark), _MAX_CUTS))
     step = min(_SAMPLED_ROWS_PER_SLICE, slice_rows)
     group = F.xxhash64(F.lit(0), *keys)
     cuts = (

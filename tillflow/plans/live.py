@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.plans import rules_sql as rules
-from tillflow.schemas import HOURLY_STATS, HOURLY_STATS_LOG, USER_SUMMARY
+from tillflow.schemas import FEED_POSITION, HOURLY_STATS, HOURLY_STATS_LOG, USER_SUMMARY
 from tillflow.sinks.parquet import ParquetStore
 from tillflow.sinks.table import Load, Store
 from tillflow.sources.replay import Replay
@@ -18,6 +18,9 @@ from tillflow.sources.tables import read_table, stream_table
 from tillflow.streaming import carts, distinct, hourly, trending, users
 from tillflow.streaming.control import Job
 
+# Columns that a replay for the hourly jobs need not copy.
+_NOT_IN_HOURLY_TOTALS = (*FEED_POSITION, "session_id", "device")
+
 
 def stream_hourly_stats_changelog(
     spark: SparkSession, data_dir: str, store: Store | None = None
@@ -25,7 +28,7 @@ def stream_hourly_stats_changelog(
     """Log the running totals of every hourly group that a day's batch adds to, and return the log."""
     spec = HOURLY_STATS_LOG.with_columns({"batch_date": "date"})
     log = (store or ParquetStore.new(spark)).table(spec)
-    feed = read_table(spark, data_dir, "raw_events")
+    feed = read_table(spark, data_dir, "raw_events").drop(*_NOT_IN_HOURLY_TOTALS)
     replay = Replay.of_feed(feed)
 
     def append(totals: DataFrame, load: Load) -> None:
@@ -51,7 +54,7 @@ def stream_hourly_stats_upsert(
 ) -> DataFrame:
     """Merge each day's running totals into a table with one row per hourly group, and return it."""
     stats = (store or ParquetStore.new(spark)).table(HOURLY_STATS)
-    feed = read_table(spark, data_dir, "raw_events")
+    feed = read_table(spark, data_dir, "raw_events").drop(*_NOT_IN_HOURLY_TOTALS)
     replay = Replay.of_feed(feed)
     with hourly.start_hourly_stats(Job.new(spark), replay.stream(feed.schema), stats.write) as job:
         job.play(replay)
@@ -70,7 +73,7 @@ FROM batched WHERE on_time GROUP BY ALL
 def event_time_watermark(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
     """Run the hourly statistics and show, batch by batch, how the watermark keeps their state small."""
     stats = (store or ParquetStore.new(spark)).table(HOURLY_STATS)
-    feed = read_table(spark, data_dir, "raw_events")
+    feed = read_table(spark, data_dir, "raw_events").drop(*_NOT_IN_HOURLY_TOTALS)
     replay, batches = Replay.of_feed(feed), []
     with hourly.start_hourly_stats(Job.new(spark), replay.stream(feed.schema), stats.write) as job:
         for batch_no, _ in enumerate(replay.waves()):
@@ -100,7 +103,7 @@ FROM batches LEFT JOIN lives ON opened <= batch_date GROUP BY batch_no, watermar
 def stream_closed_hours(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
     """Publish each hour's events, purchases and revenue per country once the hour is closed."""
     table = (store or ParquetStore.new(spark)).table(hourly.CLOSED_HOURS)
-    feed = read_table(spark, data_dir, "raw_events")
+    feed = read_table(spark, data_dir, "raw_events").drop(*_NOT_IN_HOURLY_TOTALS)
     replay = Replay.of_feed(feed)
     with hourly.start_closed_hours(Job.new(spark), replay.stream(feed.schema), table) as job:
         job.play(replay)

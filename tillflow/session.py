@@ -16,6 +16,8 @@ _LOCAL_SETTINGS = {
     "spark.driver.extraJavaOptions": "-Djdk.lang.Process.launchMechanism=vfork -XX:+UseParallelGC",
     # Enough room that generated code isn't evicted and compiled again between micro-batches.
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # Local files open quickly, so even small ones are worth splitting among the cores.
+    "spark.sql.files.openCostInBytes": "512k",
 }
 
 

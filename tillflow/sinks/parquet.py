@@ -57,11 +57,16 @@ class ParquetTable:
     def write(self, rows: DataFrame, load: Load | None = None) -> None:
         self._add_version(rows, load, replaces=False)
         if self.spec.key and len(self._live_versions()) > COMPACT_EVERY:
-            self.replace(self.read())
+            self.compact()
 
     def replace(self, rows: DataFrame) -> None:
         self._add_version(rows, None, replaces=True)
 
+    def compact(self) -> None:
+        """Merge the versions into one with files of a good size. Ids, load times and loads stay."""
+        if len(self._live_versions()) > 1:
+            self.replace(self.read().hint("rebalance", *self.partition_columns))
+
     def read(self) -> DataFrame:
         return self._current(self._scan(self._live_folders()))
 

@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 from tillflow.filesystem import Location
 from tillflow.functions.time import date_of
 from tillflow.operators.ordered import rows_before, scan
+from tillflow.session import session_settings
 from tillflow.sinks.files import publish_files
 from tillflow.sources.archive import VERSION_ORDER
 from tillflow.workspace import cached, materialize, new_folder
@@ -44,7 +45,9 @@ class Replay:
         """Feed rows as Parquet files, one wave for each date of ``landed_at``."""
         replay = cls(feed.sparkSession)
         dated = feed.withColumn("wave", date_of("landed_at"))
-        dated.write.partitionBy("wave").parquet(replay._waiting.path)
+        # A task sees few dates. With a file open for each, it doesn't have to sort its rows.
+        with session_settings(feed.sparkSession, {"spark.sql.maxConcurrentOutputFileWriters": "8"}):
+            dated.write.partitionBy("wave").parquet(replay._waiting.path)
         return replay._with_waves()
 
     def stream(self, schema: StructType) -> DataFrame:

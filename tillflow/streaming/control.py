@@ -114,7 +114,7 @@ class Job:
         except BaseException:
             self.stop()
             raise
-        handler.query_id.set_result(str(query.id))
+        handler.query.set_result(query)
         self.queries[name] = query
         self._handlers.append(handler)
         return self
@@ -159,7 +159,7 @@ class _BatchHandler:
     """What Spark calls with each micro-batch of one query."""
 
     def __init__(self, write: BatchWriter, stopping: threading.Event, resumes: bool):
-        self.query_id: futures.Future[str] = futures.Future()
+        self.query: futures.Future[StreamingQuery] = futures.Future()
         self.idle = threading.Event()
         self.idle.set()
         self._write = write
@@ -168,24 +168,25 @@ class _BatchHandler:
 
     def __call__(self, batch: DataFrame, batch_no: int) -> None:
         if self._stopping.is_set():
-            _wait_to_be_interrupted(batch.sparkSession)
+            self._wait_to_be_interrupted(batch.sparkSession)
         self.idle.clear()
         try:
             # Tables skip a batch that they hold already, but state advances only if it is computed.
             with cached(batch) if self._may_be_replay else nullcontext():
-                self._write(batch, Load(self.query_id.result(), batch_no))
+                self._write(batch, Load(self.query.result().id, batch_no))
             self._may_be_replay = False
         finally:
             self.idle.set()
 
-
-def _wait_to_be_interrupted(spark: SparkSession) -> NoReturn:
-    """End a batch without writing it, in the one way that Spark neither records nor reports as a failure."""
-    try:
-        while True:
+    def _wait_to_be_interrupted(self, spark: SparkSession) -> NoReturn:
+        """End a batch unwritten, in the one way that Spark neither records as done nor reports as a failure."""
+        try:
+            while self.query.result().isActive:
+                spark._jvm.Thread.sleep(100)
             spark._jvm.Thread.sleep(1000)
-    except Py4JJavaError as interrupt:
-        # Spark recognises the interrupt with a pattern that overflows the stack on a long trace.
-        no_frames = spark.sparkContext._gateway.new_array(spark._jvm.StackTraceElement, 0)
-        interrupt.java_exception.setStackTrace(no_frames)
-        raise
+        except Py4JJavaError as interrupt:
+            # Spark recognises the interrupt with a pattern that overflows the stack on a long trace.
+            no_frames = spark.sparkContext._gateway.new_array(spark._jvm.StackTraceElement, 0)
+            interrupt.java_exception.setStackTrace(no_frames)
+            raise
+        raise InterruptedError("The job was stopped before this batch")

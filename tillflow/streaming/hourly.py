@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from tillflow.functions.measures import purchase_count, purchase_revenue
-from tillflow.functions.time import from_instant, parse_iso_time
+from tillflow.functions.time import EPOCH, hour_of, parse_iso_time, time_literal
 from tillflow.operators.cleaning import clean
 from tillflow.operators.statistics import hourly_measures
 from tillflow.schemas import MONEY_TOTAL, TIME, TableSpec
@@ -41,11 +41,12 @@ def per_hour(
     events: DataFrame, keys: Sequence[str], measures: Sequence[Column], allowance_minutes: int
 ) -> DataFrame:
     """Aggregate a stream per ``hour`` and ``keys``. Hours past the allowance leave the state."""
+    # Spark's watermark begins at 1970, and would call anything older late even in the first batch.
+    clocked = {"hour": hour_of("timestamp"), "timestamp": F.greatest("timestamp", time_literal(EPOCH))}
     return (
-        with_instant(events, f"{allowance_minutes} minutes")
-        .groupBy(F.window("instant", "1 hour"), *keys)
+        with_instant(events.withColumns(clocked), f"{allowance_minutes} minutes")
+        .groupBy(F.window("instant", "1 hour"), "hour", *keys)
         .agg(*measures)
-        .withColumn("hour", from_instant(F.col("window.start")))
         .drop("window")
     )
 
