@@ -51,7 +51,8 @@ def test_linked_groups_follow_long_chains_hubs_and_crowded_sessions(spark, slice
         pytest.param({}, id="no edges"),
     ],
 )
-def test_page_rank_equals_the_plain_iteration(spark, edges):
+def test_page_rank_equals_the_plain_iteration(spark, monkeypatch, edges):
+    monkeypatch.setattr("tillflow.operators.graph._MAX_BROADCAST_NODES", 4)
     scores = dict.fromkeys("abcd", 1 / 4)
     out = {node: sum(weight for (source, _), weight in edges.items() if source == node) for node in scores}
     for _ in range(7):

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from tillflow.operators.ordered import group_min, group_sum, scan
 from tillflow.workspace import materialize
 
-_ITERATIONS_PER_CUT = 5
+_ITERATIONS_PER_CUT = 10
 
-# Up to this many nodes, their scores are sent to the edges, which then never have to move.
+# Up to this many scores are sent to the edges if those are more, so that they never have to move.
 _MAX_BROADCAST_NODES = 250_000
 
 
@@ -68,10 +68,11 @@ def page_rank(
     """
     node_count = nodes.count()
     links = _links_with_pool(nodes, edges, 1 / max(node_count, 1), damping)
+    sends_scores = node_count <= _MAX_BROADCAST_NODES < links.count()
     from_pool = links.where(F.isnull("source"))
     scores = from_pool.groupBy(F.col("target").alias("node")).agg(F.sum("share").alias("score"))
     for done in range(1, iterations + 1):
-        if node_count <= _MAX_BROADCAST_NODES:
+        if sends_scores:
             scores = F.broadcast(scores)
         scores = (
             links.join(scores, F.col("source").eqNullSafe(F.col("node")))
