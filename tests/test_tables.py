@@ -1,5 +1,6 @@
 """What every table promises, in both stores."""
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from datetime import date
 from pathlib import Path
@@ -153,8 +154,20 @@ def test_rows_that_a_retried_task_staged_twice_are_stored_once(spark, monkeypatc
 
     assert content(table) == [("a", 1), ("b", 2)]
     assert len(attempts) == 2
-    with database.transaction(spark) as sql:
-        assert not sql.has_table(database.schema, "staging%")
+    assert not database.has_table(spark, "staging%")
+
+
+def test_tables_of_a_new_database_can_be_opened_and_written_side_by_side(spark):
+    database = replace(Database.in_process(spark), url="jdbc:derby:memory:side_by_side;create=true")
+
+    def fill(number):
+        table = JdbcTable(spark, database, replace(LATEST, name=f"latest_{number}"))
+        for batch_no in range(2):
+            table.write(entries(spark, ("a", batch_no)), Load("job", batch_no))
+        return content(table)
+
+    with ThreadPoolExecutor(4) as pool:
+        assert list(pool.map(fill, range(4))) == [[("a", 1)]] * 4
 
 
 def test_a_merge_that_the_database_refuses_is_undone(spark):

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillflow.operators import store_checks
+from tillflow.operators import store_audits
 from tillflow.operators.cleaning import storable
 from tillflow.plans import rules_sql as rules
 from tillflow.plans.load_tests import PRODUCT_CATALOG_SQL
@@ -15,7 +15,7 @@ from tillflow.sources.tables import read_table
 
 def reconcile_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hour by hour, the events and purchases that the feed offers beside those that are stored."""
-    return store_checks.reconcile(
+    return store_audits.reconcile(
         storable(read_table(spark, data_dir, "raw_events"), EVENTS),
         read_table(spark, data_dir, "stored_events"),
         read_table(spark, data_dir, "stored_purchases"),
@@ -41,7 +41,7 @@ FROM hours
 
 def purchases_consistency_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The purchases that the events table and the purchases table don't hold equally often."""
-    return store_checks.purchase_differences(
+    return store_audits.purchase_differences(
         read_table(spark, data_dir, "stored_events"), read_table(spark, data_dir, "stored_purchases")
     )
 
@@ -57,7 +57,7 @@ FROM both_tables GROUP BY ALL HAVING in_events <> in_purchases
 
 def stats_drift_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, how far the logged counts are from the stored events, and what summing the log adds."""
-    return store_checks.stats_drift(
+    return store_audits.stats_drift(
         read_table(spark, data_dir, "stats_log"), read_table(spark, data_dir, "stored_events")
     )
 
@@ -83,7 +83,7 @@ FROM totals GROUP BY ALL
 def catalog_mismatch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored events with unknown products or wrong categories, and products that nobody touched."""
     catalog = product_catalog(read_table(spark, data_dir, "product_families"))
-    return store_checks.catalog_mismatches(read_table(spark, data_dir, "stored_events"), catalog)
+    return store_audits.catalog_mismatches(read_table(spark, data_dir, "stored_events"), catalog)
 
 
 CATALOG_MISMATCH_AUDIT_SQL = f"""
@@ -100,7 +100,7 @@ FROM products ANTI JOIN stored_events USING (product_id)
 
 def amount_mismatch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per category, how often and by how much purchase amounts differ from price times quantity."""
-    return store_checks.amount_mismatches(read_table(spark, data_dir, "stored_purchases"))
+    return store_audits.amount_mismatches(read_table(spark, data_dir, "stored_purchases"))
 
 
 AMOUNT_MISMATCH_AUDIT_SQL = """

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillflow.operators import cleaning, feed_checks
+from tillflow.operators import cleaning, feed_audits
 from tillflow.plans import rules_sql as rules
 from tillflow.schemas import EVENT_FIELDS, EVENTS, FEED_POSITION, PURCHASE_FIELDS, TEXT_LIMITS
 from tillflow.sinks.parquet import ParquetStore
@@ -68,7 +68,7 @@ FROM storable
 
 def null_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed rows that cleaning drops, and which required field each lacks."""
-    return feed_checks.incomplete_rows(read_table(spark, data_dir, "raw_events"))
+    return feed_audits.incomplete_rows(read_table(spark, data_dir, "raw_events"))
 
 
 NULL_AUDIT_SQL = f"""
@@ -84,7 +84,7 @@ def quarantine_rejects(spark: SparkSession, data_dir: str, store: Store | None =
     quarantine = ShopTables(store or ParquetStore.new(spark), FEED_POSITION).quarantine
     checked = check_feed(read_table(spark, data_dir, "raw_events"))
     quarantine.write(cleaning.rejected(checked), Load(f"{data_dir}/raw_events"))
-    return feed_checks.broken_rules(quarantine.read())
+    return feed_audits.broken_rules(quarantine.read())
 
 
 _LENGTH_RULES = ", ".join(
@@ -112,7 +112,7 @@ SELECT file_id, line_no, field, reason FROM verdicts WHERE broken
 
 def feed_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, distinct values and lengths of each raw field per day, to spot a changed producer."""
-    return feed_checks.column_profile(read_table(spark, data_dir, "raw_events"))
+    return feed_audits.column_profile(read_table(spark, data_dir, "raw_events"))
 
 
 FEED_COLUMN_PROFILE_SQL = " UNION ALL ".join(

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import threading
 import uuid
 from collections.abc import Iterator
-from contextlib import closing, contextmanager
+from contextlib import AbstractContextManager, closing, contextmanager, nullcontext
 from dataclasses import dataclass, field
 
 from pyspark.sql import SparkSession
@@ -19,7 +20,11 @@ _SQL_TYPES = {"int": "INTEGER", "double": "DOUBLE PRECISION", TIME: "TIMESTAMP"}
 
 @dataclass(frozen=True)
 class Dialect:
-    """``staged_text_type`` takes staged text to a column of limited length without cutting it off."""
+    """What one kind of database needs.
+
+    ``staged_text_type`` takes staged text to a column of limited length without cutting it off.
+    ``turn`` is held around every load and statement, for a database that can't take several at once.
+    """
 
     jdbc_class: str
     text_type: str
@@ -28,6 +33,7 @@ class Dialect:
     limited_text_type: str
     staged_text_type: str
     restart_ids: str
+    turn: AbstractContextManager = field(default_factory=nullcontext)
 
     def column_type(self, table: TableSpec, name: str) -> str:
         kind = table.all_columns[name]
@@ -66,6 +72,8 @@ DIALECTS = {
         limited_text_type="VARCHAR(32672)",
         staged_text_type="VARCHAR(32672)",
         restart_ids='ALTER TABLE {table} ALTER COLUMN "{column}" RESTART WITH {start}',
+        # Derby can deadlock on its catalog when two connections create or drop tables.
+        turn=threading.RLock(),
     ),
 }
 
@@ -89,14 +97,6 @@ class Transaction:
             result.next()
             return result.getObject(1)
 
-    def has_schema(self, schema: str) -> bool:
-        with closing(self._connection.getMetaData().getSchemas(None, schema)) as found:
-            return found.next()
-
-    def has_table(self, schema: str, name: str) -> bool:
-        with closing(self._connection.getMetaData().getTables(None, schema, name, None)) as found:
-            return found.next()
-
     @contextmanager
     def _prepared(self, sql: str, values: tuple):
         with closing(self._connection.prepareStatement(sql)) as statement:
@@ -153,16 +153,19 @@ class Database:
     def qualified(self, table_name: str) -> str:
         return f"{quoted(self.schema)}.{quoted(table_name)}"
 
+    def has_schema(self, spark: SparkSession) -> bool:
+        with self._connect(spark) as connection:
+            return connection.getMetaData().getSchemas(None, self.schema).next()
+
+    def has_table(self, spark: SparkSession, name: str) -> bool:
+        """Asked outside any transaction, where the catalog's locks can't deadlock with a writer's."""
+        with self._connect(spark) as connection:
+            return connection.getMetaData().getTables(None, self.schema, name, None).next()
+
     @contextmanager
     def transaction(self, spark: SparkSession) -> Iterator[Transaction]:
         """Commit what the block ran, or undo it if the block raises."""
-        jvm = spark._jvm
-        # Spark's registry also finds JDBC classes that were added with --jars or --packages.
-        registry = getattr(jvm, "org.apache.spark.sql.execution.datasources.jdbc.DriverRegistry")
-        registry.register(self.dialect.jdbc_class)
-        login = jvm.java.util.Properties()
-        login.putAll(self._login)
-        with closing(jvm.java.sql.DriverManager.getConnection(self.url, login)) as connection:
+        with self._connect(spark) as connection:
             connection.setAutoCommit(False)
             try:
                 yield Transaction(connection)
@@ -171,6 +174,17 @@ class Database:
                 raise
             connection.commit()
 
+    @contextmanager
+    def _connect(self, spark: SparkSession):
+        jvm = spark._jvm
+        # Spark's registry also finds JDBC classes that were added with --jars or --packages.
+        registry = getattr(jvm, "org.apache.spark.sql.execution.datasources.jdbc.DriverRegistry")
+        registry.register(self.dialect.jdbc_class)
+        login = jvm.java.util.Properties()
+        login.putAll(self._login)
+        with self.dialect.turn, closing(jvm.java.sql.DriverManager.getConnection(self.url, login)) as connection:
+            yield connection
+
     @property
     def _login(self) -> dict[str, str]:
         login = {"user": self.user, "password": self.password}
