@@ -53,6 +53,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def broadcast_if_few(rows: DataFrame, most: int = 1_000_000) -> DataFrame:
+    """Narrow ``rows`` for a join: broadcast if a count finds at most ``most``, and otherwise shuffled."""
+    return F.broadcast(rows) if rows.count() <= most else rows
+
+
 def small_table(spark: SparkSession, columns: Mapping[str, str], rows: Sequence[tuple]) -> DataFrame:
     """A few Python rows as a DataFrame. Sent through Arrow, they need no Python on the executors."""
     values = {name: [row[index] for row in rows] for index, name in enumerate(columns)}
