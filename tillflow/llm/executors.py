@@ -5,7 +5,7 @@ from __future__ import annotations
 import io
 import uuid
 import zipfile
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
 import tillflow
 from tillflow.filesystem import Location
@@ -38,10 +39,12 @@ def ship_library(spark: SparkSession) -> None:
     context.addPyFile(target.uri())
 
 
-def map_batches(rows: DataFrame, task: Callable[[Batches], Batches], schema: pa.Schema) -> DataFrame:
-    """Run ``task`` on the Arrow batches of each partition."""
+def map_batches(
+    rows: DataFrame, task: Callable[[Batches], Batches], schema: pa.Schema, passed_on: Sequence[str] = ()
+) -> DataFrame:
+    """Run ``task`` on the Arrow batches of each partition. It yields the columns ``passed_on``, then ``schema``."""
     ship_library(rows.sparkSession)
-    return rows.mapInArrow(task, from_arrow_schema(schema))
+    return rows.mapInArrow(task, StructType([*(rows.schema[name] for name in passed_on), *from_arrow_schema(schema)]))
 
 
 def create_folder(spark: SparkSession, folder: str) -> str:
