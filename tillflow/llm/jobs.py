@@ -11,13 +11,17 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillflow.llm import mixing, packing, token_files, warc
+from tillflow.llm import language, main_text, mixing, packing, quality, simhash, spotsigs, token_files, warc
+from tillflow.llm.kneser_ney import KneserNeyModel
+from tillflow.llm.neighbours import PermutationIndex
+from tillflow.llm.segmentations import PieceTrie
 from tillflow.llm.tables import read_corpus_table
 from tillflow.llm.tokenizing import vocabulary_path
 from tillflow.workspace import new_folder
 
 PACKING_TOKENIZER, PACKING_END_ID = "byte_bpe_50k.json", 1
 TOKEN_FILE_TOKENIZER, TOKEN_FILE_END_ID = "word_bpe_49k.json", 2
+LANGUAGE_PIECES = "piece_bpe_32k.model"
 
 TRAINING_MIX = mixing.Mix(mixing.repeating_weights(5, 2, 1), budget=1.5, max_passes=2)
 
@@ -52,3 +56,44 @@ def token_file_round_trip(
     token_files.write_token_files(read_corpus_table(spark, data_dir, "documents"), folder, tokenizer, TOKEN_FILE_END_ID)
     stored = token_files.read_token_files(spark, folder)
     return stored.select("doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32"))
+
+
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest embeddings by cosine, among all, of each embedding whose id is divisible by 50."""
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    return PermutationIndex.build(embeddings).search(embeddings.where("vec_id % 50 = 0"), k=5)
+
+
+def language_identification(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document's language, by a model that has not seen the quarter of them that is ``held_out``."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
+    pieces = PieceTrie.from_sentencepiece(vocabulary_path(LANGUAGE_PIECES, tokenizer_dir))
+    found = language.identify_language(spark, language.LanguageModel.train(documents.where(~held_out), pieces))
+    return documents.select("doc_id", held_out.alias("held_out"), found.alias("found")).select(
+        "doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score"
+    )
+
+
+def perplexity_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's perplexity under a model of those labelled as good, and whether to keep it."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    model = KneserNeyModel.train(quality.trusted_documents(documents, read_corpus_table(spark, data_dir, "labels")))
+    return quality.judge_documents(documents, model).drop("key")
+
+
+def main_text_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page's article, without what surrounds it."""
+    pages = read_corpus_table(spark, data_dir, "pages")
+    return main_text.extract_main_text(pages, main_text.train_labeller(pages))
+
+
+def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's SimHash of three-word shingles, and the group that links of up to three bits put it in."""
+    groups = simhash.near_duplicate_groups(read_corpus_table(spark, data_dir, "documents"), shingle_words=3, radius=3)
+    return groups.select("doc_id", "fingerprint", "component_id")
+
+
+def spot_signature_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's class of near copies, linked where four fifths of their spot signatures are shared."""
+    return spotsigs.near_duplicate_classes(read_corpus_table(spark, data_dir, "documents"), threshold=0.8)
