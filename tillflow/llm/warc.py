@@ -202,7 +202,7 @@ def read_archives(spark: SparkSession, path: str, chunk_bytes: int = CHUNK_BYTES
     """
 
     def read(batches: Batches) -> Batches:
-        for archive in (uri for batch in batches for uri in batch["path"].to_pylist()):
+        for archive in (uri for batch in batches for uri in batch["file_path"].to_pylist()):
             with open_file(archive) as file:
                 stream = io.BufferedReader(file, _BATCH_BYTES)
                 if stream.peek(2).startswith(_GZIP_MAGIC):
@@ -210,7 +210,8 @@ def read_archives(spark: SparkSession, path: str, chunk_bytes: int = CHUNK_BYTES
                 yield from _in_batches(_read_chunks(stream, archive, chunk_bytes))
 
     options = {"pathGlobFilter": "*.{warc,warc.gz}", "recursiveFileLookup": "true"}
-    return map_batches(spark.read.format("binaryFile").options(**options).load(path).select("path"), read, CHUNKS)
+    files = spark.read.format("binaryFile").options(**options).load(path)
+    return map_batches(files.select("_metadata.file_path"), read, CHUNKS)
 
 
 def _read_chunks(stream: BinaryIO, archive: str, chunk_bytes: int) -> Iterator[dict]:
