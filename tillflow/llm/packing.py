@@ -45,12 +45,17 @@ _ROW_BYTES = 16
 class Packer:
     """Places documents into sequences of ``capacity`` tokens for a model of width ``hidden_size``.
 
-    A document is cut only if no sequence has room for it, and never to fill a gap under ``min_cut``.
+    A document is cut only if no sequence has room for it, and never to fill a gap under ``min_gap_share``
+    of the capacity, which stays padding.
     """
 
     capacity: int = 2048
     hidden_size: int = 1024
-    min_cut: int = 16
+    min_gap_share: float = 1 / 128
+
+    @property
+    def min_cut(self) -> int:
+        return max(math.ceil(self.min_gap_share * self.capacity), 1)
 
     def cost(self, length):
         """A layer's 24·h²·n operations in dense products and 4·h·n² in attention, in units of 24·h²."""
@@ -77,7 +82,7 @@ class Packer:
                 heapq.heappush(by_cost, (cost, sequence, used))
             if by_cost:
                 cost, sequence, used = heapq.heappop(by_cost)
-            elif by_room and by_room[0][0] + min(self.min_cut, self.capacity) <= self.capacity:
+            elif by_room and by_room[0][0] + self.min_cut <= self.capacity:
                 used, sequence, cost = heapq.heappop(by_room)
             else:
                 used, sequence, cost, count = 0, count, 0.0, count + 1
