@@ -46,8 +46,7 @@ class Features:
     @classmethod
     def of(cls, pages: Sequence[Sequence[Block]]) -> Features:
         blocks = [block for page in pages for block in page]
-        paths = [(*block.element.path, f"/{block.element.block.tag}") for block in blocks]
-        names = pa.array(paths, pa.large_list(pa.large_string()))
+        names = pa.array([path for page in pages for path in _paths(page)], pa.large_list(pa.large_string()))
         return cls(
             Bags.of(names.flatten(), list_offsets(names)),
             Bags.of(*split_words(pa.array([block.text for block in blocks], pa.large_string()))),
@@ -67,6 +66,14 @@ class Features:
         return (1 / np.maximum(np.diff(self.words.offsets), 1)).astype(np.float32)[:, None]
 
 
+def _paths(page: Sequence[Block]) -> Iterator[list[str]]:
+    """Each block's path and, once more, its own tag. What is wrapped around all of a page's many parts is left out."""
+    has_parts = len({block.element.container for block in page}) > 2
+    everywhere = set(page[0].element.path).intersection(*(block.element.path for block in page)) if has_parts else ()
+    for block in page:
+        yield [*(name for name in block.element.path if name not in everywhere), f"/{block.element.block.tag}"]
+
+
 def _measure(page: Sequence[Block]) -> Iterator[tuple[float, ...]]:
     """Each block's size and links, how much of the page's prose lies around it, and how it joins the one before."""
     own, around = Counter(), Counter()

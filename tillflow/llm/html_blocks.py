@@ -18,6 +18,8 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE | re.VERBOSE | re.ASCII,
 )
 _NAMING_ATTRIBUTE = re.compile(r"""\s(?:class|id|role|itemprop)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
+# A class such as "has-sidebar" or "tag-cookies" doesn't say what the element itself is.
+_MODIFIER = re.compile(r"\b(?:has|with|without|no|tag|category)[-_]\S+")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDDEN = re.compile(r"""\shidden(?:[\s=]|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.IGNORECASE)
 
@@ -126,7 +128,7 @@ def split_blocks(html: str) -> list[Block]:
 
 @functools.lru_cache(maxsize=1024)
 def _names(tag: str, attributes: str) -> tuple[str, ...]:
-    parts = _NAME_PART.findall(" ".join(_NAMING_ATTRIBUTE.findall(attributes)))
+    parts = _NAME_PART.findall(_MODIFIER.sub("", " ".join(_NAMING_ATTRIBUTE.findall(attributes))))
     if _HIDDEN.search(attributes):
         parts.append("hidden")
     return tuple(dict.fromkeys([tag, *(f".{part.lower()}" for part in parts)]))

@@ -27,7 +27,7 @@ def train_labeller(
     sample_pages: int = 256,
     max_page_bytes: int = 256 << 10,
     layouts: int = 1536,
-    epochs: int = 4,
+    epochs: int = 6,
     seed: int = 0,
 ) -> BlockLabeller:
     """Fit a labeller to a sample of the ``html`` of ``pages``, and to ``layouts`` made of the sample's words.
@@ -41,7 +41,7 @@ def train_labeller(
     maker = Layouts(list(itertools.islice(words, _LAYOUT_WORDS)), seed)
     examples = [*filter(None, map(labelled_by_markup, sample)), *(maker.example() for _ in range(layouts))]
     # A step takes as long as its longest page.
-    examples.sort(key=lambda example: len(example[0]))
+    examples = sorted((example for example in examples if example[0]), key=lambda example: len(example[0]))
     batches = [
         (Features.of([blocks for blocks, _ in some]), np.concatenate([labels for _, labels in some]))
         for some in itertools.batched(examples, _PAGES_PER_STEP)

@@ -97,19 +97,23 @@ class Layouts:
         return blocks, labels
 
     def _page(self) -> str:
-        column = self._some(menu=0.15, advert=0.2) + self._article()
+        if self._chance(0.03):
+            return self._some(signed=True, **dict.fromkeys(_PARTS, 0.5))
+        in_table = self._chance(0.12)
+        column = self._some(menu=0.15, advert=0.2) + self._article(is_bare=self._chance(0.5 if in_table else 0.05))
         column += self._some(share=0.2, advert=0.2, sidebar=0.2, comments=0.5, form=0.2)
-        if self._chance(0.6):
+        if self._chance(0.6) and not in_table:
             column = self._element(column, "main", _ARTICLE_NAMES + _PLAIN_NAMES)
         columns = [self._some(sidebar=0.25), column, self._some(sidebar=0.4, comments=0.1)]
-        if self._chance(0.1):
+        if in_table:
+            columns[::2] = (self._content(self._random.choice(["menu", "sidebar", "advert"])) for _ in range(2))
             middle = "<table><tr>" + "".join(f"<td>{cell}</td>" for cell in columns) + "</tr></table>"
         else:
             middle = self._wrapped("".join(columns))
         top = self._some(notice=0.3, header=0.6, menu=0.7, advert=0.3, form=0.1)
         return self._wrapped(top + middle + self._some(advert=0.15, form=0.15, footer=0.85, notice=0.2))
 
-    def _article(self) -> str:
+    def _article(self, is_bare: bool) -> str:
         paragraph = self._random.choice(["<p>{}</p>"] * 6 + ["<p>{}", "<div>{}</div>", "{}<br><br>"])
         in_sections = self._chance(0.2)
         body = ""
@@ -126,6 +130,8 @@ class Layouts:
         if self._chance(0.3):
             body = self._element(body, "div", _ARTICLE_NAMES)
         ending = self._some(signed=True, share=0.15, footer=0.1, sidebar=0.1, comments=0.15)
+        if is_bare:
+            return title + body + ending
         return self._element(title + body + ending, self._random.choice(["article"] * 3 + ["main"]), _ARTICLE_NAMES)
 
     def _passage(self, paragraph: str) -> str:
@@ -192,7 +198,7 @@ class Layouts:
         return "<ul>" + "".join(f"<li>{link}</li>" for link in links) + "</ul>"
 
     def _element(self, content: str, tag: str, names: Sequence[str], signed: bool = False) -> str:
-        tag = tag if self._chance(self._marked_up) else "div"
+        tag = tag if self._chance(self._marked_up) else self._random.choice(["div"] * 8 + ["section", "center"])
         is_named = self._chance(self._named) or (signed and tag not in _SURROUNDINGS)
         others = _PLAIN_NAMES + _ARTICLE_NAMES if is_named else _PLAIN_NAMES
         classes = [self._random.choice(names)] * is_named + [self._random.choice(others)] * self._chance(0.3)
