@@ -47,6 +47,20 @@ def web_archive_round_trip(spark: SparkSession, data_dir: str, folder: str | Non
     return warc.archived_pages(warc.read_archives(spark, folder))
 
 
+WEB_ARCHIVE_ROUND_TRIP_SQL = f"""
+WITH payloads AS (
+    SELECT page_id, strlen(coalesce(html, '')) AS payload_bytes, unhex(sha1(coalesce(html, '')))::BIT::VARCHAR AS bits,
+           nullif(min(page_id) OVER (PARTITION BY coalesce(html, '')), page_id) AS refers_to
+    FROM pages)
+SELECT page_id, payload_bytes,
+       array_to_string(['ABCDEFGHIJKLMNOPQRSTUVWXYZ234567'[('0b' || substr(bits, n, 5))::INT + 1]
+                        FOR n IN range(1, 160, 5)], '') AS payload_digest,
+       if(refers_to IS NULL, 'response', 'revisit') AS record_type, refers_to,
+       if(refers_to IS NULL, greatest(ceil(payload_bytes / {warc.CHUNK_BYTES}), 1), 1)::BIGINT AS n_chunks
+FROM payloads
+"""
+
+
 def token_file_round_trip(
     spark: SparkSession, data_dir: str, folder: str | None = None, tokenizer_dir: str | None = None
 ) -> DataFrame:
