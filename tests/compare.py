@@ -4,14 +4,13 @@ from __future__ import annotations
 
 import inspect
 import math
-import os
 from collections.abc import Callable
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 
 from tillflow.plans import all_jobs
-from tillflow.sources.tables import TABLES
 
 # Ids that the store makes up. SQL can't predict them; they only have to be unique.
 GENERATED_IDS = {"stream_events_table": "event_id", "stream_purchases_table": "purchase_id"}
@@ -28,11 +27,8 @@ def jobs_with_sql() -> dict[str, tuple[Callable, str]]:
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
-        for name in TABLES:
-            path = f"{data_dir}/{name}.parquet"
-            if os.path.exists(path):
-                files = f"{path}/*.parquet" if os.path.isdir(path) else path
-                connection.sql(f"CREATE VIEW {name} AS FROM '{files}'")
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.sql(f"CREATE VIEW {path.stem} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
         return pa.table(connection.sql(sql).arrow())
 
 
