@@ -28,6 +28,16 @@ class Location:
             return []
         return sorted(entry.getPath().getName() for entry in system.listStatus(path))
 
+    def size(self) -> int:
+        """The bytes of this file, or of all files below this folder."""
+        system, path = self._resolve()
+        return system.getContentSummary(path).getLength()
+
+    def remove(self) -> None:
+        """Delete a scratch folder. Only for one that the caller has made itself."""
+        system, path = self._resolve()
+        system.delete(path, True)
+
     def make_folder(self) -> None:
         system, path = self._resolve()
         system.mkdirs(path)
@@ -40,6 +50,11 @@ class Location:
             raise FileExistsError(target.path)
         if not system.rename(path, destination):
             raise OSError(f"Could not move {self.path} to {target.path}")
+        # If a folder took the name in the meantime, Hadoop has moved this path into it.
+        _, nested = (target / path.getName())._resolve()
+        if system.exists(nested):
+            system.rename(nested, path)
+            raise FileExistsError(target.path)
 
     def read_text(self) -> str:
         system, path = self._resolve()

@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillflow.filesystem import Location
 from tillflow.schemas import ddl
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -47,10 +48,22 @@ def materialize(rows: DataFrame) -> DataFrame:
     Besides cutting lineage, this gives the planner the true size of the result, so it is
     broadcast only if it is small and gets skew handling in joins if it is not.
     """
-    spark = rows.sparkSession
-    path = new_folder(spark, "stage")
+    return _written(rows, new_folder(rows.sparkSession, "stage"))
+
+
+@contextmanager
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """``materialize`` for rows of any size that are needed only within the block. Their table is then removed."""
+    scratch = Location(rows.sparkSession, new_folder(rows.sparkSession, "stage"))
+    try:
+        yield _written(rows, scratch.path)
+    finally:
+        scratch.remove()
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def broadcast_if_few(rows: DataFrame, most: int = 1_000_000) -> DataFrame:
@@ -75,7 +88,7 @@ def literals(single_row: DataFrame) -> list[Column]:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Compute ``rows`` now and keep them on the executors within the block.
+    """Compute a bounded batch of ``rows`` now and keep them on the executors within the block.
 
     Readers that run side by side then don't each compute them. Lost blocks are computed again.
     """
