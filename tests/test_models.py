@@ -162,7 +162,9 @@ def test_suggestions_beat_the_most_popular_products(spark, shop):
     assert len(suggested & later) >= 1.5 * len(baseline & later)
 
 
-def test_suggestions_are_the_best_of_all_products(spark, sliced):
+@pytest.mark.parametrize("head_places", [3, 256])
+def test_suggestions_are_the_best_of_all_products(spark, sliced, monkeypatch, head_places):
+    monkeypatch.setattr("tillflow.models.recommendations._HEAD_PLACES", head_places)
     draw = random.Random(5)
     products = [f"{family}_{n}" for family in ("Atlas", "Desk_Fan", "Kite") for n in range(8)] + ["Bundle"]
     known = {f"u{n}": set(draw.sample(products, draw.choice((1, 2, 5, 12, 23)))) for n in range(40)}

@@ -12,11 +12,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.operators.ordered import group_sum, rows_before, scan, top_per_group
-from tillflow.workspace import materialize
+from tillflow.workspace import broadcast_if_few, materialize
 
 # How many of a user's own choices the taste of all users is worth.
 _PRIOR_CHOICES = 3
 
+_HEAD_PLACES = 256
+
 
 def suggest_products(events: DataFrame, count: int = 10) -> DataFrame:
     """For each user, the ``count`` likeliest products among those they have no event for.
@@ -30,15 +32,10 @@ def suggest_products(events: DataFrame, count: int = 10) -> DataFrame:
     tastes = choices.groupBy("user_id", _family()).agg(F.count("*").alias("known"))
     breadth = tastes.groupBy("user_id").agg(F.sum("known").alias("known"))
 
-    places = F.explode(F.sequence(F.lit(0), F.col("known") + count - 1))
-    from_own_families = (
-        tastes.withColumn("place_in_family", places)
-        .join(products, ["family", "place_in_family"])
-        .withColumn("score", F.col("prior") + F.col("known") * F.col("share_of_family"))
-    )
-    from_anywhere = (
-        breadth.withColumn("place", places).join(products, "place").withColumn("score", F.col("prior"))
+    from_own_families = _top_of_lists(tastes, products, ["family"], "place_in_family", count).withColumn(
+        "score", F.col("prior") + F.col("known") * F.col("share_of_family")
     )
+    from_anywhere = _top_of_lists(breadth, products, [], "place", count).withColumn("score", F.col("prior"))
     columns = ("user_id", "product_id", "score")
     candidates = (
         from_own_families.select(*columns)
@@ -53,6 +50,28 @@ def suggest_products(events: DataFrame, count: int = 10) -> DataFrame:
     return ranked.select("user_id", "suggestion_rank", "product_id")
 
 
+def _top_of_lists(users: DataFrame, products: DataFrame, list_key: list[str], place: str, count: int) -> DataFrame:
+    """Each of ``users`` with the first ``known + count`` products of their list.
+
+    Every user needs the head of a list, so the head goes to the users. Only the few who know many
+    products reach the deeper places, and are shuffled to them.
+    """
+    last = F.col("known") + count - 1
+
+    def places_from(first: Column) -> Column:
+        return F.explode(F.sequence(first, F.least(first + _HEAD_PLACES - 1, last)))
+
+    head = broadcast_if_few(products.where(F.col(place) < _HEAD_PLACES))
+    shallow = users.withColumn(place, places_from(F.lit(0))).join(head, [*list_key, place])
+    deep = (
+        users.where(last >= _HEAD_PLACES)
+        .withColumn("stretch", F.explode(F.sequence(F.lit(_HEAD_PLACES), last, F.lit(_HEAD_PLACES))))
+        .withColumn(place, places_from(F.col("stretch")))
+        .join(products.where(F.col(place) >= _HEAD_PLACES), [*list_key, place])
+    )
+    return shallow.unionByName(deep.drop("stretch"))
+
+
 def _family() -> Column:
     return F.regexp_replace("product_id", r"_\d+\z", "").alias("family")
 
