@@ -13,11 +13,11 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tillflow.plans import all_jobs
-from tillflow.session import local_session
+from tillflow.session import command_line_session
 from tillflow.sinks.database import Database
 from tillflow.sinks.files import EVENTS_PER_FILE, export_events
 from tillflow.sinks.jdbc import JdbcStore
-from tillflow.sinks.parquet import ParquetStore
+from tillflow.sinks.parquet import ROWS_PER_FILE, ParquetStore
 from tillflow.sinks.shop import ShopTables
 from tillflow.sinks.table import Store
 from tillflow.sources.landing import read_landing
@@ -48,7 +48,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def ingest(arguments: argparse.Namespace) -> None:
     """Stream a folder of CSV files into the shop's tables."""
-    spark = _session()
+    spark = command_line_session()
     run_ingest(
         spark,
         arguments.input,
@@ -65,28 +65,34 @@ def ingest(arguments: argparse.Namespace) -> None:
 
 def backfill(arguments: argparse.Namespace) -> None:
     """Rebuild the shop's tables from all files in a folder."""
-    spark = _session()
+    spark = command_line_session()
     feed = read_landing(spark, arguments.input, strict_header=arguments.strict_header)
     ShopTables(_store(spark, arguments)).rebuild(feed)
 
 
 def compact(arguments: argparse.Namespace) -> None:
-    """Merge the small files in a Parquet store that no job is writing, and list the folders left over."""
-    for table in ShopTables(ParquetStore(_session(), arguments.store)).all:
-        table.compact()
+    """Merge the small files in a Parquet store, also while a job writes it, and list the folders left over."""
+    for table in ShopTables(ParquetStore(command_line_session(), arguments.store)).all:
+        table.compact(arguments.rows_per_file)
         for folder in table.superseded_folders():
             print(folder)
 
 
+def lookup(arguments: argparse.Namespace) -> None:
+    """Give the events or purchases of a span of event time, reading only its dates."""
+    table = getattr(ShopTables(_store(command_line_session(), arguments)), arguments.table)
+    _deliver(table.between(arguments.after, arguments.until), arguments)
+
+
 def export(arguments: argparse.Namespace) -> None:
     """Write the stored events to CSV files in the feed's format."""
-    events = ShopTables(_store(_session(), arguments)).events.read()
+    events = ShopTables(_store(command_line_session(), arguments)).events.read()
     export_events(events, arguments.output, arguments.events_per_file)
 
 
 def generate(arguments: argparse.Namespace) -> None:
     """Feed a folder with files of invented events."""
-    spark = _session()
+    spark = command_line_session()
     families = (
         read_table(spark, arguments.data, "product_families") if arguments.data else sample_families(spark)
     )
@@ -112,12 +118,12 @@ def jobs(_: argparse.Namespace) -> None:
 
 def run(arguments: argparse.Namespace) -> None:
     """Run a ready-made job on a folder of tables."""
-    _deliver(all_jobs()[arguments.job](_session(), arguments.data), arguments)
+    _deliver(all_jobs()[arguments.job](command_line_session(), arguments.data), arguments)
 
 
 def sql(arguments: argparse.Namespace) -> None:
     """Query the tables that ingest wrote, or a folder of tables."""
-    spark = _session()
+    spark = command_line_session()
     if arguments.data:
         register_views(spark, arguments.data)
     else:
@@ -149,7 +155,16 @@ def _parser() -> argparse.ArgumentParser:
     _add_input(sub)
     _add_store(sub)
 
-    command(compact).add_argument("--store", required=True, help="folder of Parquet tables")
+    sub = command(compact)
+    sub.add_argument("--store", required=True, help="folder of Parquet tables")
+    sub.add_argument("--rows-per-file", type=_positive, default=ROWS_PER_FILE)
+
+    sub = command(lookup)
+    sub.add_argument("table", choices=["events", "purchases"])
+    sub.add_argument("--after", required=True, type=_utc_time, metavar="TIME", help="ISO-8601; left out")
+    sub.add_argument("--until", required=True, type=_utc_time, metavar="TIME", help="ISO-8601; included")
+    _add_store(sub)
+    _add_delivery(sub)
 
     sub = command(export)
     _add_store(sub)
@@ -191,6 +206,8 @@ def _add_store(parser: argparse.ArgumentParser):
     where.add_argument("--jdbc-url", help=f"database; its password is read from ${PASSWORD_VARIABLE}")
     parser.add_argument("--jdbc-user")
     parser.add_argument("--jdbc-schema", default=Database.schema)
+    parser.add_argument("--jdbc-connections", type=_positive, default=Database.max_connections, help="per table")
+    parser.add_argument("--jdbc-batch-rows", type=_positive, help="rows per INSERT batch; default: by table")
     return where
 
 
@@ -205,18 +222,17 @@ def _positive(text: str) -> int:
     return int(text)
 
 
-def _session() -> SparkSession:
-    submitted = "PYSPARK_GATEWAY_PORT" in os.environ
-    return SparkSession.getActiveSession() or (
-        SparkSession.builder.getOrCreate() if submitted else local_session(os.cpu_count())
-    )
+def _utc_time(text: str) -> datetime:
+    time = datetime.fromisoformat(text)
+    return time.astimezone(UTC).replace(tzinfo=None) if time.tzinfo else time
 
 
 def _store(spark: SparkSession, arguments: argparse.Namespace) -> Store:
     if arguments.store:
         return ParquetStore(spark, arguments.store)
     password = os.environ.get(PASSWORD_VARIABLE)
-    return JdbcStore(spark, Database(arguments.jdbc_url, arguments.jdbc_user, password, arguments.jdbc_schema))
+    login = (arguments.jdbc_url, arguments.jdbc_user, password, arguments.jdbc_schema)
+    return JdbcStore(spark, Database(*login, arguments.jdbc_connections, arguments.jdbc_batch_rows))
 
 
 def _deliver(result: DataFrame, arguments: argparse.Namespace) -> None:

@@ -1,4 +1,4 @@
-"""Conditions over many columns."""
+"""Conditions and digests over many columns."""
 
 from __future__ import annotations
 
@@ -9,6 +9,8 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tillflow.functions.time import FEED_TIME_FORMAT
+
 
 def all_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.and_, conditions, F.lit(True))
@@ -21,3 +23,8 @@ def any_of(conditions: Iterable[Column]) -> Column:
 def same_values(left: str, right: str, columns: Iterable[str]) -> Column:
     """A join condition between two aliased DataFrames under which null matches null."""
     return all_of(F.col(f"{left}.{name}").eqNullSafe(F.col(f"{right}.{name}")) for name in columns)
+
+
+def digest_of(columns: Iterable[Column | str]) -> Column:
+    """A SHA-256 in hex that rows share only if they agree in all of ``columns``, null with null."""
+    return F.sha2(F.to_json(F.struct(*columns), {"timestampNTZFormat": FEED_TIME_FORMAT}), 256)

@@ -66,6 +66,11 @@ def seconds_between(start: Column, end: Column) -> Column:
     return (end - start).cast("decimal(18,6)")
 
 
+def within(column: str, after: datetime, until: datetime) -> Column:
+    """Whether the time lies in a span that leaves out its start and has its end."""
+    return (F.col(column) > time_literal(after)) & (F.col(column) <= time_literal(until))
+
+
 def date_of(column: str) -> Column:
     return F.col(column).cast("date")
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillflow.functions.measures import is_event
 from tillflow.functions.time import parse_iso_time, utc_now
-from tillflow.schemas import ESSENTIAL_FIELDS, FEED_COLUMNS, MONEY, PURCHASE, TableSpec
+from tillflow.schemas import ESSENTIAL_FIELDS, FEED_COLUMNS, MONEY, PURCHASE, TIME, TableSpec
 
 # 8-4-4-4-12 hex digits of either case.
 UUID_PATTERN = r"^[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}\z"
@@ -47,7 +47,9 @@ def drop_incomplete(events: DataFrame) -> DataFrame:
 
 
 def clean(feed: DataFrame) -> DataFrame:
-    """The feed's complete events, with typed measures and parsed times."""
+    """The feed's complete events, with typed measures and parsed times. Cleaned events pass as they are."""
+    if dict(feed.dtypes)["timestamp"] == TIME:
+        return feed
     return drop_incomplete(parse_event_time(cast_measures(feed)))
 
 

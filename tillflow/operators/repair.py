@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.functions.logic import same_values
-from tillflow.operators.cleaning import parse_event_time, storable
+from tillflow.operators.cleaning import accepted, as_purchases, clean, parse_event_time, storable, with_violations
+from tillflow.operators.enrichment import family_list, with_family
 from tillflow.operators.statistics import STATS_MEASURES, hourly_stats
-from tillflow.schemas import EVENT_FIELDS, EVENTS, FEED_POSITION, STATS_GROUP
-from tillflow.workspace import literals
+from tillflow.schemas import EVENT_FIELDS, EVENTS, FEED_ORIGIN, FEED_POSITION, PURCHASE_FIELDS, STATS_GROUP
+from tillflow.workspace import literals, materialize
 
 
 def without_copies(events: DataFrame) -> DataFrame:
@@ -27,10 +28,14 @@ def without_copies(events: DataFrame) -> DataFrame:
 
 def missing_events(feed: DataFrame, stored: DataFrame) -> DataFrame:
     """The feed's storable events that ``stored`` lacks, each once, from where it first landed."""
-    origin = F.struct("landed_at", *FEED_POSITION).alias("origin")
+    origin = F.struct(*FEED_ORIGIN).alias("origin")
     offered = storable(feed, EVENTS).select(*EVENT_FIELDS, origin)
     span = parse_event_time(feed).agg(F.min("timestamp"), F.max("timestamp"))
-    first, last = literals(span)
+    return _first_not_held(offered, stored, *literals(span))
+
+
+def _first_not_held(offered: DataFrame, stored: DataFrame, first: Column, last: Column) -> DataFrame:
+    """Of equal events, all between ``first`` and ``last``, the one with the least ``origin``, unless it is stored."""
     # The store spans far more time than the feed; literal bounds let the scan skip the rest.
     held = stored.where(F.col("timestamp").between(first, last)).select(*EVENT_FIELDS)
     return (
@@ -42,6 +47,59 @@ def missing_events(feed: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
+def reload_outcomes(quarantined: DataFrame, families: DataFrame, held: DataFrame) -> DataFrame:
+    """Repair quarantined rows, and give each an ``outcome``: ``loaded``, ``duplicate`` or ``unrepairable``.
+
+    A faulty category becomes the catalog's, and a faulty optional field becomes null. A repaired row,
+    returned as the events table stores it, is a duplicate if ``held`` or an earlier one is the same.
+    """
+
+    def is_faulty(name: str) -> Column:
+        return F.col("violations").rlike(f"(^|,){name}:")
+
+    repairs = {name: F.when(~is_faulty(name), F.col(name)) for name in EVENT_FIELDS if name not in EVENTS.required}
+    repairs["product_category"] = F.when(is_faulty("product_category"), F.col("catalog_category")).otherwise(
+        F.col("product_category")
+    )
+    mended = with_family(clean(quarantined), family_list(families)).withColumns(repairs)
+    checked = materialize(with_violations(mended, EVENTS))
+    repaired = accepted(checked, EVENTS).select(F.struct(*FEED_ORIGIN).alias("origin"), *EVENT_FIELDS)
+    loaded = _first_not_held(repaired, held, *literals(repaired.agg(F.min("timestamp"), F.max("timestamp"))))
+    unrepairable = checked.where("violations != ''").select(*FEED_POSITION, F.lit("unrepairable").alias("outcome"))
+    return (
+        repaired.select("origin.*", *EVENT_FIELDS)
+        .join(loaded.select(*FEED_POSITION, F.lit("loaded").alias("outcome")), list(FEED_POSITION), "left")
+        .fillna({"outcome": "duplicate"})
+        .unionByName(unrepairable, allowMissingColumns=True)
+    )
+
+
+def purchase_repairs(purchases: DataFrame, events: DataFrame) -> DataFrame:
+    """The ``action`` and ``source_id`` of each change after which both tables hold every purchase, ``purchases`` once.
+
+    ``insert`` is for a purchase that only the events have, ``restore`` for one that they lack, and
+    ``delete`` for a row that repeats a purchase with a lower id.
+    """
+    first_ids = materialize(
+        purchases.unionByName(as_purchases(events), allowMissingColumns=True)
+        .groupBy(*PURCHASE_FIELDS)
+        .agg(
+            F.min("purchase_id").alias("first_row"),
+            F.min("event_id").alias("first_event"),
+            F.count("purchase_id").alias("rows"),
+        )
+        .where("rows != 1 OR first_event IS NULL")
+    )
+    lacking = first_ids.where("first_row IS NULL OR first_event IS NULL").selectExpr(
+        "if(first_row IS NULL, 'insert', 'restore') AS action",
+        "coalesce(first_row, first_event) AS source_id",
+        *PURCHASE_FIELDS,
+    )
+    is_copy = same_values("copy", "first", PURCHASE_FIELDS) & (F.col("purchase_id") > F.col("first_row"))
+    copies = purchases.alias("copy").join(first_ids.where("rows > 1").alias("first"), is_copy, "left_semi")
+    return lacking.union(copies.select(F.lit("delete"), "purchase_id", *PURCHASE_FIELDS))
+
+
 def stats_corrections(snapshot: DataFrame, events: DataFrame) -> DataFrame:
     """The statistics rows that ``events`` give and that ``snapshot`` lacks or has otherwise.
 

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.functions.measures import cents, purchase_count, purchase_revenue
+from tillflow.functions.logic import same_values
+from tillflow.functions.measures import cents, purchase_count, purchase_revenue, sum_or_zero
 from tillflow.functions.time import hour_of
-from tillflow.schemas import MONEY_TOTAL, STATS_GROUP
+from tillflow.schemas import MONEY_TOTAL, STATS_GROUP, TableSpec
 
 STATS_MEASURES = ("event_count", "total_revenue", "unique_users", "average_quantity")
 
@@ -39,6 +40,28 @@ def hourly_stats_with_distinct_users(events: DataFrame) -> DataFrame:
     return stats.select(*STATS_GROUP, *STATS_MEASURES[:-1], "distinct_users", "average_quantity")
 
 
+def add_hourly_stats(known: DataFrame, new: DataFrame) -> DataFrame:
+    """The statistics rows of the groups in ``new``, on top of what ``known`` has for them, under its ids."""
+
+    def added(term: str) -> Column:
+        old, more = (F.expr(term.format(side=side)) for side in ("known", "new"))
+        return F.coalesce(old + more, old, more)
+
+    event_count = added("{side}.event_count")
+    return (
+        new.alias("new")
+        .join(known.alias("known"), same_values("new", "known", STATS_GROUP), "left")
+        .select(
+            "stats_id",
+            *(f"new.{name}" for name in STATS_GROUP),
+            event_count.alias("event_count"),
+            added("{side}.total_revenue").alias("total_revenue"),
+            added("{side}.unique_users").alias("unique_users"),
+            F.try_divide(added("{side}.average_quantity * {side}.event_count"), event_count).alias("average_quantity"),
+        )
+    )
+
+
 def current_stats(log: DataFrame, *extra: Column) -> DataFrame:
     """The newest row of each group in a statistics log, and the number of its ``versions``.
 
@@ -63,6 +86,18 @@ def latest_stats(log: DataFrame, count: int = 10) -> DataFrame:
     ).limit(count)
 
 
+def category_totals(rows: DataFrame, table: TableSpec) -> DataFrame:
+    """Per category, the count, users, amount and span of time of some rows of events or purchases."""
+    return rows.groupBy("product_category").agg(
+        F.lit(table.name).alias("table_name"),
+        F.count("*").alias("row_count"),
+        F.count_distinct("user_id").alias("users"),
+        F.sum("total_amount").alias("total_amount"),
+        F.min(table.time_column).alias("first_timestamp"),
+        F.max(table.time_column).alias("last_timestamp"),
+    )
+
+
 def user_totals(events: DataFrame) -> DataFrame:
     """Each user's events, purchases, spend, and first and last activity."""
     return events.groupBy("user_id").agg(
@@ -74,6 +109,15 @@ def user_totals(events: DataFrame) -> DataFrame:
     )
 
 
+def one_row_per_user(summary: DataFrame) -> DataFrame:
+    """A summary with null totals as 0, and with any rows of one user added up under their highest id."""
+    return summary.groupBy("user_id").agg(
+        *(sum_or_zero(name).alias(name) for name in ("total_events", "total_purchases", "total_spent")),
+        F.min("first_event_timestamp").alias("first_event_timestamp"),
+        *(F.max(name).alias(name) for name in ("last_event_timestamp", "user_activity_id", "updated_at")),
+    )
+
+
 def add_user_totals(known: DataFrame, new: DataFrame) -> DataFrame:
     """The summary rows of the users in ``new``, on top of what ``known`` has for them.
 

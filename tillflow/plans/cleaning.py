@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from tillflow.operators import cleaning, feed_audits
 from tillflow.plans import rules_sql as rules
-from tillflow.schemas import EVENT_FIELDS, EVENTS, FEED_POSITION, PURCHASE_FIELDS, TEXT_LIMITS
+from tillflow.schemas import EVENT_FIELDS, EVENTS, FEED_ORIGIN, FEED_POSITION, PURCHASE_FIELDS, TEXT_LIMITS
 from tillflow.sinks.parquet import ParquetStore
 from tillflow.sinks.shop import ShopTables, check_feed
-from tillflow.sinks.table import Load, Store
+from tillflow.sinks.table import Store, add_missing
 from tillflow.sources.tables import read_table
 
 _PLACED_EVENT = (*FEED_POSITION, *EVENT_FIELDS)
@@ -81,9 +81,9 @@ FROM raw_events WHERE no_user OR no_event_type OR no_product OR no_timestamp OR
 
 def quarantine_rejects(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
     """Quarantine the clean rows that the events table would refuse, and list every broken rule."""
-    quarantine = ShopTables(store or ParquetStore.new(spark), FEED_POSITION).quarantine
+    quarantine = ShopTables(store or ParquetStore.new(spark), FEED_ORIGIN).quarantine
     checked = check_feed(read_table(spark, data_dir, "raw_events"))
-    quarantine.write(cleaning.rejected(checked), Load(f"{data_dir}/raw_events"))
+    add_missing(quarantine, cleaning.rejected(checked), list(FEED_POSITION))
     return feed_audits.broken_rules(quarantine.read())
 
 

@@ -6,20 +6,57 @@ batch per landing date. The other jobs stream the feed's own files.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillflow.functions.time import date_of
+from tillflow.operators.statistics import category_totals, one_row_per_user
 from tillflow.plans import rules_sql as rules
-from tillflow.schemas import FEED_POSITION, HOURLY_STATS, HOURLY_STATS_LOG, USER_SUMMARY
+from tillflow.schemas import (
+    ESSENTIAL_FIELDS,
+    EVENT_FIELDS,
+    FEED_POSITION,
+    HOURLY_STATS,
+    HOURLY_STATS_LOG,
+    MONEY_TOTAL,
+    TIME,
+    USER_SUMMARY,
+    TableSpec,
+)
 from tillflow.sinks.parquet import ParquetStore
-from tillflow.sinks.table import Load, Store
+from tillflow.sinks.shop import ShopTables, check_feed
+from tillflow.sinks.table import Load, Store, add_missing
 from tillflow.sources.replay import Replay
 from tillflow.sources.tables import read_table, stream_table
-from tillflow.streaming import carts, distinct, hourly, trending, users
+from tillflow.streaming import carts, distinct, hourly, ingest, trending, users
 from tillflow.streaming.control import Job
 
 # Columns that a replay for the hourly jobs need not copy.
-_NOT_IN_HOURLY_TOTALS = (*FEED_POSITION, "session_id", "device")
+_NOT_IN_HOURLY_TOTALS = ("session_id", "device")
+
+DAILY_LOOKUPS = TableSpec(
+    "daily_lookups",
+    {
+        "batch_date": "date",
+        "table_name": "string",
+        "product_category": "string",
+        "row_count": "bigint",
+        "users": "bigint",
+        "total_amount": MONEY_TOTAL,
+        "first_timestamp": TIME,
+        "last_timestamp": TIME,
+    },
+)
+
+
+def _daily_replay(spark: SparkSession, data_dir: str, job: Job, unused: Sequence[str] = ()) -> tuple[Replay, DataFrame]:
+    """A replay of the feed rows that ``job`` hasn't had yet, and their stream."""
+    feed = read_table(spark, data_dir, "raw_events").drop(*unused)
+    replay = Replay.of_feed(feed, job.checkpoint("replay"))
+    return replay, replay.stream(feed.schema)
 
 
 def stream_hourly_stats_changelog(
@@ -27,14 +64,15 @@ def stream_hourly_stats_changelog(
 ) -> DataFrame:
     """Log the running totals of every hourly group that a day's batch adds to, and return the log."""
     spec = HOURLY_STATS_LOG.with_columns({"batch_date": "date"})
-    log = (store or ParquetStore.new(spark)).table(spec)
-    feed = read_table(spark, data_dir, "raw_events").drop(*_NOT_IN_HOURLY_TOTALS)
-    replay = Replay.of_feed(feed)
+    store = store or ParquetStore.new(spark)
+    job = Job(store.checkpoint("stream_hourly_stats_changelog"))
+    log = store.table(spec)
+    replay, feed = _daily_replay(spark, data_dir, job, _NOT_IN_HOURLY_TOTALS)
 
     def append(totals: DataFrame, load: Load) -> None:
         log.write(totals.withColumn("batch_date", F.lit(replay.released[load.batch_no])), load)
 
-    with hourly.start_hourly_stats(Job.new(spark), replay.stream(feed.schema), append) as job:
+    with hourly.start_hourly_stats(job, feed, append):
         job.play(replay)
     return log.read().select(*spec.columns)
 
@@ -53,10 +91,11 @@ def stream_hourly_stats_upsert(
     spark: SparkSession, data_dir: str, store: Store | None = None
 ) -> DataFrame:
     """Merge each day's running totals into a table with one row per hourly group, and return it."""
-    stats = (store or ParquetStore.new(spark)).table(HOURLY_STATS)
-    feed = read_table(spark, data_dir, "raw_events").drop(*_NOT_IN_HOURLY_TOTALS)
-    replay = Replay.of_feed(feed)
-    with hourly.start_hourly_stats(Job.new(spark), replay.stream(feed.schema), stats.write) as job:
+    store = store or ParquetStore.new(spark)
+    job = Job(store.checkpoint("stream_hourly_stats_upsert"))
+    stats = store.table(HOURLY_STATS)
+    replay, feed = _daily_replay(spark, data_dir, job, _NOT_IN_HOURLY_TOTALS)
+    with hourly.start_hourly_stats(job, feed, stats.write):
         job.play(replay)
     return stats.read().select(*HOURLY_STATS.columns)
 
@@ -72,13 +111,12 @@ FROM batched WHERE on_time GROUP BY ALL
 
 def event_time_watermark(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
     """Run the hourly statistics and show, batch by batch, how the watermark keeps their state small."""
-    stats = (store or ParquetStore.new(spark)).table(HOURLY_STATS)
-    feed = read_table(spark, data_dir, "raw_events").drop(*_NOT_IN_HOURLY_TOTALS)
-    replay, batches = Replay.of_feed(feed), []
-    with hourly.start_hourly_stats(Job.new(spark), replay.stream(feed.schema), stats.write) as job:
-        for batch_no, _ in enumerate(replay.waves()):
-            job.drain()
-            batches += job.progress(batch_no)
+    store = store or ParquetStore.new(spark)
+    job = Job(store.checkpoint("event_time_watermark"))
+    stats = store.table(HOURLY_STATS)
+    replay, feed = _daily_replay(spark, data_dir, job, _NOT_IN_HOURLY_TOTALS)
+    with hourly.start_hourly_stats(job, feed, stats.write):
+        batches = [report for batch_no in job.batches_of(replay) for report in job.progress(batch_no)]
     return hourly.state_report(spark, batches)
 
 
@@ -102,10 +140,11 @@ FROM batches LEFT JOIN lives ON opened <= batch_date GROUP BY batch_no, watermar
 
 def stream_closed_hours(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
     """Publish each hour's events, purchases and revenue per country once the hour is closed."""
-    table = (store or ParquetStore.new(spark)).table(hourly.CLOSED_HOURS)
-    feed = read_table(spark, data_dir, "raw_events").drop(*_NOT_IN_HOURLY_TOTALS)
-    replay = Replay.of_feed(feed)
-    with hourly.start_closed_hours(Job.new(spark), replay.stream(feed.schema), table) as job:
+    store = store or ParquetStore.new(spark)
+    job = Job(store.checkpoint("stream_closed_hours"))
+    table = store.table(hourly.CLOSED_HOURS)
+    replay, feed = _daily_replay(spark, data_dir, job, _NOT_IN_HOURLY_TOTALS)
+    with hourly.start_closed_hours(job, feed, table):
         job.play(replay)
     return table.read()
 
@@ -124,11 +163,12 @@ def stream_user_summary_upsert(
     spark: SparkSession, data_dir: str, store: Store | None = None
 ) -> DataFrame:
     """Add the feed to a copy of the existing per-user totals, and return the merged table."""
-    summary = (store or ParquetStore.new(spark)).table(USER_SUMMARY)
-    earlier = read_table(spark, data_dir, "user_summary")
-    summary.replace(earlier.fillna(0, ["total_events", "total_purchases", "total_spent"]))
+    store = store or ParquetStore.new(spark)
+    job = Job(store.checkpoint("stream_user_summary_upsert"))
+    summary = store.table(USER_SUMMARY.as_copy())
+    add_missing(summary, one_row_per_user(read_table(spark, data_dir, "user_summary")), ["user_id"])
     feed = stream_table(spark, data_dir, "raw_events")
-    with users.start_user_summary(Job.new(spark), feed, summary) as job:
+    with users.start_user_summary(job, feed, summary):
         job.drain()
     return summary.read().select(*USER_SUMMARY.columns)
 
@@ -154,9 +194,11 @@ FROM parts GROUP BY user_id
 
 def stream_user_visits(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
     """Cut each user's events into visits wherever more than half an hour passes between two."""
-    pieces = (store or ParquetStore.new(spark)).table(users.VISIT_PIECES)
+    store = store or ParquetStore.new(spark)
+    job = Job(store.checkpoint("stream_user_visits"))
+    pieces = store.table(users.VISIT_PIECES)
     feed = stream_table(spark, data_dir, "raw_events")
-    with users.start_visits(Job.new(spark), feed, pieces) as job:
+    with users.start_visits(job, feed, pieces):
         job.drain()
     return users.visits(pieces.read())
 
@@ -180,9 +222,11 @@ def stream_hourly_distinct_users(
     spark: SparkSession, data_dir: str, store: Store | None = None
 ) -> DataFrame:
     """Keep exact counts of different users, buyers and sessions per hour and category."""
-    table = (store or ParquetStore.new(spark)).table(distinct.HOURLY_AUDIENCE)
+    store = store or ParquetStore.new(spark)
+    job = Job(store.checkpoint("stream_hourly_distinct_users"))
+    table = store.table(distinct.HOURLY_AUDIENCE)
     feed = stream_table(spark, data_dir, "raw_events")
-    with distinct.start_hourly_audience(Job.new(spark), feed, table) as job:
+    with distinct.start_hourly_audience(job, feed, table):
         job.drain()
     return table.read()
 
@@ -198,9 +242,11 @@ FROM clean GROUP BY ALL
 
 def stream_dedup_events(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
     """Pass each event of the feed on once, however often and however far apart it was sent."""
-    table = (store or ParquetStore.new(spark)).table(distinct.UNIQUE_EVENTS)
+    store = store or ParquetStore.new(spark)
+    job = Job(store.checkpoint("stream_dedup_events"))
+    table = store.table(distinct.UNIQUE_EVENTS)
     feed = stream_table(spark, data_dir, "raw_events")
-    with distinct.start_deduplication(Job.new(spark), feed, table) as job:
+    with distinct.start_deduplication(job, feed, table):
         job.drain()
     return table.read()
 
@@ -215,9 +261,11 @@ def stream_trending_products(
     spark: SparkSession, data_dir: str, store: Store | None = None
 ) -> DataFrame:
     """The three most viewed products of every hour that starts at a quarter hour."""
-    counts = (store or ParquetStore.new(spark)).table(trending.WINDOW_VIEWS)
+    store = store or ParquetStore.new(spark)
+    job = Job(store.checkpoint("stream_trending_products"))
+    counts = store.table(trending.WINDOW_VIEWS)
     feed = stream_table(spark, data_dir, "raw_events")
-    with trending.start_window_views(Job.new(spark), feed, counts) as job:
+    with trending.start_window_views(job, feed, counts):
         job.drain()
     return trending.trending(counts.read())
 
@@ -237,12 +285,14 @@ FROM windows GROUP BY window_start, product_id QUALIFY trend_rank <= 3
 
 
 def stream_cart_to_purchase(
-    spark: SparkSession, data_dir: str, store: Store | None = None
+    spark: SparkSession, data_dir: str, store: Store | None = None, spread: int = carts.CART_SPREAD
 ) -> DataFrame:
     """Pair purchases with the cart additions of the half hour before, whichever lands first."""
-    table = (store or ParquetStore.new(spark)).table(carts.CART_PURCHASES)
+    store = store or ParquetStore.new(spark)
+    job = Job(store.checkpoint("stream_cart_to_purchase"))
+    table = store.table(carts.CART_PURCHASES)
     feed = stream_table(spark, data_dir, "raw_events")
-    with carts.start_cart_matching(Job.new(spark), feed, table) as job:
+    with carts.start_cart_matching(job, feed, table, spread=spread):
         job.drain()
     return table.read()
 
@@ -262,9 +312,10 @@ WHERE p.event_type = 'purchase' AND c.event_type = 'add_to_cart'
 def stream_open_carts(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
     """Follow additions, removals and purchases, and return what is left in each user's cart."""
     store = store or ParquetStore.new(spark)
+    job = Job(store.checkpoint("stream_open_carts"))
     moves, open_carts = store.table(carts.CART_MOVES), store.table(carts.OPEN_CARTS)
     feed = stream_table(spark, data_dir, "raw_events")
-    with carts.start_open_carts(Job.new(spark), feed, moves, open_carts) as job:
+    with carts.start_open_carts(job, feed, moves, open_carts):
         job.drain()
     return open_carts.read()
 
@@ -285,3 +336,60 @@ SELECT user_id, product_id,
        changed_at
 FROM moves WHERE units > 0
 """
+
+
+def stream_enrich_events(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
+    """Give each streamed event its product's catalog entry and its user's earlier totals, in one table."""
+    store = store or ParquetStore.new(spark)
+    job = Job(store.checkpoint("stream_enrich_events"))
+    table = store.table(ingest.ENRICHED_EVENTS)
+    families, summary = (read_table(spark, data_dir, name) for name in ("product_families", "user_summary"))
+    with ingest.start_enriching(job, stream_table(spark, data_dir, "raw_events"), families, summary, table):
+        job.drain()
+    return table.read().drop(*(name for name in EVENT_FIELDS if name not in ESSENTIAL_FIELDS))
+
+
+STREAM_ENRICH_EVENTS_SQL = f"""
+WITH {rules.CLEAN_FEED},
+histories AS (
+    SELECT * FROM user_summary QUALIFY user_activity_id = max(user_activity_id) OVER (PARTITION BY user_id))
+SELECT file_id, line_no, user_id, event_type, product_id, timestamp, id_prefix AS product_family,
+       f.product_category AS catalog_category, user_activity_id IS NOT NULL AS known_user,
+       total_purchases AS earlier_purchases, total_spent AS earlier_spent, first_event_timestamp AS user_since
+FROM clean LEFT JOIN histories USING (user_id) LEFT JOIN product_families f ON {rules.in_family("product_id")}
+"""
+
+
+def lookup_live_tables_by_time(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
+    """Fill events and purchases day by day, and after each day look up their last 24 hours, per category.
+
+    The stream keeps running, and a lookup reads only the two dates that it touches.
+    """
+    tables = ShopTables(store or ParquetStore.new(spark), FEED_POSITION)
+    job = Job(tables.store.checkpoint("lookup_live_tables_by_time"))
+    report = tables.store.table(DAILY_LOOKUPS)
+    days = read_table(spark, data_dir, "raw_events").groupBy(date_of("landed_at").cast("string"))
+    last_landed = dict(days.agg(F.max("landed_at")).collect())
+    replay, feed = _daily_replay(spark, data_dir, job)
+    with job.start("rows", check_feed(feed), tables.load):
+        for batch_no in job.batches_of(replay):
+            day = replay.released[batch_no]
+            span = last_landed[day] - timedelta(hours=24), last_landed[day]
+            events, purchases = (
+                category_totals(table.between(*span), table.spec) for table in (tables.events, tables.purchases)
+            )
+            report.write(events.union(purchases).withColumn("batch_date", F.lit(day)))
+    return report.read()
+
+
+LOOKUP_LIVE_TABLES_BY_TIME_SQL = f"""
+WITH {rules.CLEAN_FEED},
+batches AS (SELECT landed_at::DATE AS batch_date, max(landed_at) AS until FROM raw_events GROUP BY ALL),
+stored AS (
+    SELECT *, unnest(if(event_type = 'purchase', ['events', 'purchases'], ['events'])) AS table_name FROM storable)
+SELECT batch_date, table_name, product_category, count(*) AS row_count, count(DISTINCT user_id) AS users,
+       sum(total_amount)::DECIMAL(20,2) AS total_amount,
+       min(timestamp) AS first_timestamp, max(timestamp) AS last_timestamp
+FROM batches JOIN stored ON landed_at <= until AND timestamp <= until AND timestamp > until - INTERVAL 24 HOUR
+GROUP BY ALL
+"""

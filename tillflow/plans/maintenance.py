@@ -8,12 +8,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.functions.time import date_of
-from tillflow.operators import repair
+from tillflow.operators import cleaning, repair
 from tillflow.operators.statistics import current_stats
 from tillflow.plans import rules_sql as rules
-from tillflow.schemas import EVENTS, HOURLY_STATS, MONEY_TOTAL
+from tillflow.schemas import (
+    EVENT_FIELDS,
+    EVENTS,
+    FEED_ORIGIN,
+    FEED_POSITION,
+    HOURLY_STATS,
+    MONEY_TOTAL,
+    PURCHASE,
+    PURCHASE_COLUMNS,
+    PURCHASE_FIELDS,
+    PURCHASES,
+    STORED_COLUMNS,
+    TableSpec,
+)
 from tillflow.sinks.parquet import DatedTable, ParquetStore
-from tillflow.sinks.table import Load, Store
+from tillflow.sinks.shop import ShopTables, check_feed
+from tillflow.sinks.table import Store, Table, add_missing
 from tillflow.sources.tables import read_table
 from tillflow.workspace import materialize, new_folder
 
@@ -26,6 +40,16 @@ REPAIRED_STATS = replace(
     columns={**HOURLY_STATS.columns, "average_quantity": "decimal(12,2)"},
 )
 
+RELOAD_OUTCOMES = TableSpec("reload_outcomes", {**FEED_POSITION, "outcome": "string", **STORED_COLUMNS})
+PURCHASE_REPAIRS = TableSpec("purchase_repairs", {"action": "string", "source_id": "bigint", **PURCHASE_COLUMNS})
+
+
+def _copy_of_events(spark: SparkSession, data_dir: str, store: Store) -> Table:
+    """The store's events table, brought up to date with the stored events."""
+    events = store.table(EVENTS.as_copy())
+    add_missing(events, read_table(spark, data_dir, "stored_events"), ["event_id"])
+    return events
+
 
 def lay_out_events_by_date(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Rewrite the stored events to ``path``, divided by event date, and list what each date holds.
@@ -77,8 +101,7 @@ def load_missing_events(spark: SparkSession, data_dir: str, store: Store | None
 
     This is the way back after a lost checkpoint. Returns the added events and where they landed.
     """
-    events = (store or ParquetStore.new(spark)).table(EVENTS)
-    events.write(read_table(spark, data_dir, "stored_events"), Load(f"{data_dir}/stored_events"))
+    events = _copy_of_events(spark, data_dir, store or ParquetStore.new(spark))
     missing = materialize(repair.missing_events(read_table(spark, data_dir, "raw_events"), events.read()))
     events.write(missing)
     return missing
@@ -95,9 +118,9 @@ QUALIFY count(event_id) OVER (PARTITION BY {rules.FIELDS}) = 0
 
 def stats_repair_merge(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
     """Correct a snapshot of the statistics log from the stored events, and return the corrections."""
-    snapshot = (store or ParquetStore.new(spark)).table(REPAIRED_STATS)
+    snapshot = (store or ParquetStore.new(spark)).table(REPAIRED_STATS.as_copy())
     log = read_table(spark, data_dir, "stats_log")
-    snapshot.write(current_stats(log), Load(f"{data_dir}/stats_log"))
+    add_missing(snapshot, current_stats(log), ["stats_id"])
     events = read_table(spark, data_dir, "stored_events")
     corrections = materialize(repair.stats_corrections(snapshot.read(), events))
     snapshot.write(corrections)
@@ -121,3 +144,89 @@ WHERE r.event_count IS DISTINCT FROM c.event_count OR r.unique_users IS DISTINCT
    OR r.total_revenue IS DISTINCT FROM c.total_revenue
    OR r.average_quantity IS DISTINCT FROM c.average_quantity
 """
+
+
+def reload_quarantined_events(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
+    """Repair quarantined rows and load those that are new into a copy of the events table.
+
+    Returns what became of each. Outcomes are recorded first, so a run after a crash completes the load.
+    """
+    store = store or ParquetStore.new(spark)
+    quarantine, outcomes = ShopTables(store, FEED_ORIGIN).quarantine, store.table(RELOAD_OUTCOMES)
+    checked = check_feed(read_table(spark, data_dir, "raw_events"))
+    add_missing(quarantine, cleaning.rejected(checked), list(FEED_POSITION))
+    events = _copy_of_events(spark, data_dir, store)
+
+    def loaded() -> DataFrame:
+        return outcomes.read().where("outcome = 'loaded'").select(*EVENT_FIELDS)
+
+    undecided = quarantine.read().join(outcomes.read(), list(FEED_POSITION), "left_anti")
+    stored, storable = (rows.select(*EVENT_FIELDS) for rows in (events.read(), cleaning.accepted(checked, EVENTS)))
+    held = loaded().union(stored).union(storable)
+    outcomes.write(repair.reload_outcomes(undecided, read_table(spark, data_dir, "product_families"), held))
+    add_missing(events, loaded(), EVENT_FIELDS)
+    return outcomes.read()
+
+
+RELOAD_QUARANTINED_EVENTS_SQL = f"""
+WITH {rules.CLEAN_FEED},
+mended AS (
+    SELECT landed_at, file_id, line_no, user_id, event_type, product_id,
+           if(length(c.product_category) <= 50, c.product_category, f.product_category) AS product_category,
+           {rules.cents("product_price")} AS product_price, quantity, timestamp,
+           if(regexp_full_match(session_id, '{rules.UUID}'), lower(session_id), NULL) AS session_id,
+           if(length(device) <= 20, device, NULL) AS device, if(length(country) <= 10, country, NULL) AS country,
+           amount AS total_amount
+    FROM clean c LEFT JOIN product_families f ON {rules.in_family("product_id")} WHERE NOT fits),
+repaired AS (
+    SELECT *, true AS is_repaired FROM mended
+    WHERE length(product_category) <= 50 AND greatest(length(user_id), length(event_type)) <= 50
+      AND length(product_id) <= 100),
+everything AS (
+    FROM repaired UNION ALL BY NAME SELECT {rules.FIELDS} FROM storable
+    UNION ALL BY NAME SELECT {rules.FIELDS} FROM stored_events)
+SELECT file_id, line_no,
+       if(row_number() OVER (PARTITION BY {rules.FIELDS} ORDER BY landed_at NULLS FIRST, file_id, line_no) = 1,
+          'loaded', 'duplicate') AS outcome, {rules.FIELDS}
+FROM everything QUALIFY is_repaired
+UNION ALL BY NAME
+SELECT file_id, line_no, 'unrepairable' AS outcome FROM mended ANTI JOIN repaired USING (file_id, line_no)
+"""
+
+
+def repair_purchases_table(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
+    """Mend copies of the purchases and events tables, so that both hold every purchase, the first one once.
+
+    Returns this run's changes. They are also logged, which keeps deleted rows from being copied again.
+    """
+    store = store or ParquetStore.new(spark)
+    purchases, log = store.table(PURCHASES.as_copy()), store.table(PURCHASE_REPAIRS)
+
+    def without_deleted(rows: DataFrame) -> DataFrame:
+        deleted = log.read().where("action = 'delete'").selectExpr("source_id AS purchase_id")
+        return rows.join(deleted, "purchase_id", "left_anti")
+
+    events = _copy_of_events(spark, data_dir, store)
+    add_missing(purchases, without_deleted(read_table(spark, data_dir, "stored_purchases")), ["purchase_id"])
+    changes = materialize(repair.purchase_repairs(purchases.read(), events.read()))
+    add_missing(log, changes, ["action", "source_id"])
+    if not changes.where("action = 'delete'").isEmpty():
+        purchases.replace(without_deleted(purchases.read()))
+    purchases.write(changes.where("action = 'insert'"))
+    restored = changes.where("action = 'restore'").withColumnRenamed("purchase_timestamp", "timestamp")
+    events.write(restored.withColumn("event_type", F.lit(PURCHASE)))
+    return changes
+
+
+_PURCHASE = ", ".join(PURCHASE_FIELDS)
+
+REPAIR_PURCHASES_TABLE_SQL = f"""
+WITH both_tables AS (
+    FROM stored_purchases UNION ALL BY NAME
+    SELECT * RENAME (timestamp AS purchase_timestamp) FROM stored_events WHERE event_type = 'purchase')
+SELECT CASE WHEN purchase_id > min(purchase_id) OVER alike THEN 'delete'
+            WHEN count(event_id) OVER alike = 0 THEN 'restore'
+            WHEN count(purchase_id) OVER alike = 0 AND event_id = min(event_id) OVER alike THEN 'insert' END AS action,
+       coalesce(purchase_id, event_id) AS source_id, {_PURCHASE}
+FROM both_tables WINDOW alike AS (PARTITION BY {_PURCHASE}) QUALIFY action IS NOT NULL
+"""

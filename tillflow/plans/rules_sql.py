@@ -39,7 +39,7 @@ def typed(name: str, text: str) -> str:
     kind = FEED_COLUMNS[name]
     if kind == "string":
         return text
-    pattern = r"[+-]?\d+" if kind == "int" else r"NaN|[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?"
+    pattern = r"[+-]?\d+" if kind == "int" else r"NaN|-?Inf|[+-]?Infinity|[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?"
     return f"CASE WHEN regexp_full_match({text}, '{pattern}') THEN try_cast({text} AS {kind}) END"
 
 
@@ -100,6 +100,12 @@ batched AS (
     FROM {with_clock("dated", "batch_date")})"""
 
 
+def in_family(product_id: str) -> str:
+    """The condition under which a row of ``product_families`` has the product."""
+    return f"""id_prefix = regexp_replace({product_id}, '_[0-9]+$', '')
+    AND try_cast(regexp_extract({product_id}, '_(0|[1-9][0-9]*)$', 1) AS BIGINT) < product_count"""
+
+
 UUID = "[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}"
 CLEAN_FEED = cleaned("raw_events")
 BATCHED_FEED = f"{CLEAN_FEED},{in_daily_batches('landed_at')}"

@@ -67,6 +67,7 @@ STATS_GROUP = ("hour", "event_type", "product_category")
 
 # Where in the feed a row came from.
 FEED_POSITION = {"file_id": "bigint", "line_no": "int"}
+FEED_ORIGIN = {"landed_at": TIME, **FEED_POSITION}
 
 
 def ddl(columns: Mapping[str, str]) -> str:
@@ -78,8 +79,9 @@ def ddl(columns: Mapping[str, str]) -> str:
 class TableSpec:
     """A table's columns and rules, whichever store holds it.
 
-    ``id_column`` is a number that the store gives to each row. ``key`` is what upserts match on,
-    null matching null. ``stamps`` are filled with the load time when the rows come without them.
+    ``id_column`` is a number that the store gives to each row, from ``first_id`` on. ``key`` is what
+    upserts match on, null matching null. ``stamps`` are filled with the load time when the rows come
+    without them. The store makes rows cheap to find by ``time_column``, and by the key or ``lookup_by``.
     """
 
     name: str
@@ -90,6 +92,13 @@ class TableSpec:
     required: tuple[str, ...] = ()
     max_lengths: Mapping[str, int] = field(default_factory=dict)
     uuids: tuple[str, ...] = ()
+    time_column: str | None = None
+    lookup_by: tuple[str, ...] = ()
+    first_id: int = 1
+
+    @property
+    def lookup_columns(self) -> tuple[str, ...]:
+        return self.key or self.lookup_by
 
     @property
     def all_columns(self) -> dict[str, str]:
@@ -101,6 +110,10 @@ class TableSpec:
         """The same table with ``extra`` in front of its data columns."""
         return replace(self, columns={**extra, **self.columns})
 
+    def as_copy(self) -> TableSpec:
+        """The same table as a copy of another, whose own rows get ids that the original will never reach."""
+        return replace(self, first_id=1 << 62)
+
 
 EVENTS = TableSpec(
     "events",
@@ -110,6 +123,7 @@ EVENTS = TableSpec(
     required=(*ESSENTIAL_FIELDS, "product_category"),
     max_lengths=TEXT_LIMITS,
     uuids=("session_id",),
+    time_column="timestamp",
 )
 
 PURCHASES = TableSpec(
@@ -120,6 +134,7 @@ PURCHASES = TableSpec(
     required=("user_id", "product_id", "product_category", "purchase_timestamp"),
     max_lengths=TEXT_LIMITS,
     uuids=("session_id",),
+    time_column="purchase_timestamp",
 )
 
 # Price and amount are kept as text, because relational stores can refuse NaN and infinity.

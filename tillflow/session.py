@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -20,6 +21,10 @@ _LOCAL_SETTINGS = {
     "spark.sql.files.openCostInBytes": "512k",
 }
 
+# A file stream would skip files that are a week older than the newest it has seen. With this option it
+# takes them, at the price of remembering every path that it has read: some 300 bytes of heap each.
+ANY_FILE_AGE = {"maxFileAge": "10000000d"}
+
 
 def local_session(
     cores: int = 8, memory: str = "8g", settings: Mapping[str, str] | None = None
@@ -39,6 +44,14 @@ def local_session(
     return builder.config(map=options).getOrCreate()
 
 
+def command_line_session() -> SparkSession:
+    """Under ``spark-submit`` the submitted session, otherwise a local one."""
+    submitted = "PYSPARK_GATEWAY_PORT" in os.environ
+    return SparkSession.getActiveSession() or (
+        SparkSession.builder.getOrCreate() if submitted else local_session(os.cpu_count())
+    )
+
+
 def for_small_files(spark: SparkSession) -> SparkSession:
     """A session like ``spark``, tuned for folders of very many small files.
 

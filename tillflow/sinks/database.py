@@ -13,6 +13,11 @@ from pyspark.sql import SparkSession
 from tillflow.schemas import TIME, TableSpec
 
 SETTINGS_PREFIX = "spark.tillflow.jdbc"
+_SETTINGS = {
+    **{name: (name, str) for name in ("url", "user", "password", "schema")},
+    "maxConnections": ("max_connections", int),
+    "insertBatchRows": ("insert_batch_rows", int),
+}
 
 # Spark types whose SQL name differs.
 _SQL_TYPES = {"int": "INTEGER", "double": "DOUBLE PRECISION", TIME: "TIMESTAMP"}
@@ -107,22 +112,28 @@ class Transaction:
 
 @dataclass(frozen=True)
 class Database:
-    """Where the tables are. ``max_connections`` caps the tasks that read or write one at once."""
+    """Where the tables are, and how hard to load them.
+
+    ``max_connections`` caps the tasks that read or write a table at once. ``insert_batch_rows``
+    is the size of an INSERT batch for all tables; without it, each has its own.
+    """
 
     url: str
     user: str | None = None
     password: str | None = field(default=None, repr=False)
     schema: str = "streaming"
     max_connections: int = 8
+    insert_batch_rows: int | None = None
 
     @classmethod
     def from_session(cls, spark: SparkSession) -> Database | None:
-        """The database named by ``spark.tillflow.jdbc.url``, ``.user``, ``.password``, ``.schema``."""
-        names = ("url", "user", "password", "schema")
-        settings = {name: spark.conf.get(f"{SETTINGS_PREFIX}.{name}", None) for name in names}
-        if not settings["url"]:
-            return None
-        return cls(**{name: value for name, value in settings.items() if value is not None})
+        """The database that the settings ``spark.tillflow.jdbc.*`` describe, if they give a ``url``."""
+        settings = {
+            name: kind(value)
+            for setting, (name, kind) in _SETTINGS.items()
+            if (value := spark.conf.get(f"{SETTINGS_PREFIX}.{setting}", None)) is not None
+        }
+        return cls(**settings) if settings.get("url") else None
 
     @classmethod
     def in_process(cls, spark: SparkSession) -> Database:

@@ -1,138 +1,258 @@
 """Parquet tables that a crash or a replayed batch cannot corrupt.
 
 Spark writes each load to a folder of its own, which is then renamed to ``version=<n>``. A small
-receipt travels with it and says which loads the table holds. Nothing is overwritten or deleted:
-a replacement is a new version that readers start from. Like Spark's own checkpoints, this needs
-a file system that renames atomically, and one writer per table at a time.
+receipt travels with it and says which loads and folders the table holds. No version is overwritten or
+deleted: merged or replaced rows are a new version, and the receipt stops naming the old ones. Like
+Spark's own checkpoints, this needs a file system that renames atomically. A table has one writer at a
+time, beside which it can be read and compacted.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Collection
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager, suppress
 from dataclasses import asdict, dataclass, field
-from datetime import date
+from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.filesystem import Location
 from tillflow.functions.logic import same_values
+from tillflow.functions.time import within
 from tillflow.operators.cleaning import stamp_load_time
 from tillflow.operators.ordered import top_per_group
 from tillflow.schemas import TableSpec, ddl
 from tillflow.sinks.table import REMOVED, Load
 from tillflow.workspace import new_folder, small_table
 
-# A table with a key is rewritten in one piece after this many writes, which keeps reads short.
+EVENT_DATE = "event_date"
+ROWS_PER_FILE = 1_000_000
+
+# A date's, or an undivided table's, newest small folders are merged once there are more than this many.
 COMPACT_EVERY = 24
 
-# The range that ``monotonically_increasing_id`` gives to each task.
-_IDS_PER_TASK = 1 << 33
+# Without a key, a folder of this size has nothing to gain from being merged again.
+_LARGE_BYTES = 1 << 30
+
+# Rows that can be looked up are sorted by a hash and kept in small pages, so that a lookup of up to
+# this many keys reads one page for each instead of the table.
+_HASH = "_hash"
+_ROWS_PER_PAGE = 1000
+_MAX_PROBES = 256
+
+# For each date's folder name, or "" in an undivided table: [version, bytes] of its live folders, oldest first.
+_Parts = dict[str, list[list[int]]]
 
 
 @dataclass(frozen=True)
 class _Receipt:
-    """The state of a table as of ``version``. Its content is versions ``first_live`` and up."""
+    """The state of a table as of ``version``."""
 
     version: int = 0
-    first_live: int = 1
     next_id: int = 1
     loads: dict[str, int] = field(default_factory=dict)
+    parts: _Parts = field(default_factory=dict)
 
 
 class ParquetTable:
-    """A folder of versions. Writing to a table with a key costs only the rows that changed."""
+    """A folder of versions, divided by ``event_date`` if the table has a time column.
 
-    partition_columns: tuple[str, ...] = ()
+    Writing to a table with a key costs only the rows that changed, and an empty write leaves no trace.
+    """
 
     def __init__(self, spark: SparkSession, path: str, spec: TableSpec):
         self.spark = spark
         self.spec = spec
         self.folder = Location(spark, path)
-        self._columns = {**spec.all_columns, **({REMOVED: "boolean"} if spec.key else {})}
+        self._dates = [EVENT_DATE] if spec.time_column or EVENT_DATE in spec.columns else []
+        self._columns = {
+            **spec.all_columns,
+            **({REMOVED: "boolean"} if spec.key else {}),
+            **dict.fromkeys(self._dates, "date"),
+        }
         self._receipt: _Receipt | None = None
 
     def write(self, rows: DataFrame, load: Load | None = None) -> None:
-        self._add_version(rows, load, replaces=False)
-        if self.spec.key and len(self._live_versions()) > COMPACT_EVERY:
-            self.compact()
+        self._commit(rows, self._add, load)
+        tails = {name: self._small_tail(parts) for name, parts in self._latest().parts.items()}
+        self._merge({name: tail for name, tail in tails.items() if len(tail) > COMPACT_EVERY}, ROWS_PER_FILE)
 
     def replace(self, rows: DataFrame) -> None:
-        self._add_version(rows, None, replaces=True)
-
-    def compact(self) -> None:
-        """Merge the versions into one with files of a good size. Ids, load times and loads stay."""
-        if len(self._live_versions()) > 1:
-            self.replace(self.read().hint("rebalance", *self.partition_columns))
+        self._commit(rows, lambda live, new: new)
+
+    def compact(self, rows_per_file: int = ROWS_PER_FILE) -> None:
+        """Merge small files into few of at most ``rows_per_file``. Ids, load times and loads stay.
+
+        Dates that are compact already aren't rewritten: those with one file, or, if their rows need
+        more, with at most twice the fewest possible.
+        """
+        live = self._latest().parts
+        if self._dates:
+            files = self._scan(live).groupBy(EVENT_DATE, F.input_file_name()).count()
+            fewest = F.ceil(F.sum("count") / rows_per_file)
+            allowed = F.when(fewest > 1, 2 * fewest).otherwise(1)
+            is_compact = (F.max("count") <= rows_per_file) & (F.count("*") <= allowed)
+            dates = files.groupBy(F.col(EVENT_DATE).cast("string")).agg(is_compact).collect()
+            names = [f"{EVENT_DATE}={day}" for day, compact in dates if not compact]
+        else:
+            names = [name for name, parts in live.items() if len(parts) > 1]
+        self._merge({name: live[name] for name in names}, rows_per_file)
 
     def read(self) -> DataFrame:
-        return self._current(self._scan(self._live_folders()))
-
-    def lookup(self, keys: DataFrame) -> DataFrame:
-        written = self._scan(self._live_folders()).alias("written")
-        wanted = same_values("written", "wanted", self.spec.key)
-        return self._current(written.join(keys.alias("wanted"), wanted, "left_semi"))
+        return self.read_with_dates().select(*self.spec.all_columns)
+
+    def read_with_dates(self) -> DataFrame:
+        """The rows with their ``event_date``, if they have one. A filter on it skips other dates' files."""
+        live = self._latest().parts
+        return self._current(self._scan(live), live)
+
+    def between(self, after: datetime, until: datetime) -> DataFrame:
+        rows = self._read_dates(after.date(), until.date())
+        return rows.where(within(self.spec.time_column, after, until))
+
+    @contextmanager
+    def lookup(self, keys: DataFrame) -> Iterator[DataFrame]:
+        live, columns = self._latest().parts, self.spec.lookup_columns
+        wanted = keys.select(*(F.col(name).cast(self._columns[name]) for name in columns))
+        written = self._scan(live)
+        if live and len(probes := wanted.select(F.xxhash64(*columns)).distinct().take(_MAX_PROBES + 1)) <= _MAX_PROBES:
+            # Parquet skips pages for each of several equalities, but for a long IN list only by its extremes.
+            written = written.where(" OR ".join(f"{_HASH} = {value}L" for (value,) in probes) or "false")
+        is_wanted = same_values("written", "wanted", columns)
+        found = written.alias("written").join(wanted.alias("wanted"), is_wanted, "left_semi")
+        yield self._current(found, live).select(*self.spec.all_columns)
 
     def superseded_folders(self) -> list[str]:
         """The folders that no new reader needs, for the operator's retention policy to expire."""
-        first_live = self._latest().first_live
-        return [self._version(n).path for n in self._listed_versions() if n < first_live]
-
-    def _current(self, written: DataFrame) -> DataFrame:
-        if self.spec.key:
-            if len(self._live_versions()) > 1:
-                written = top_per_group(written, self.spec.key, [F.desc("version")], 1, "_age")
-            written = written.where(~F.col(REMOVED))
-        return written.select(*self.spec.all_columns)
-
-    def _scan(self, folders: Collection[str]) -> DataFrame:
-        columns = {**self._columns, "version": "bigint"}
+        latest = self._latest()
+        live = {(version, name) for name, parts in latest.parts.items() for version, _ in parts}
+        needed = {latest.version, *(version for version, _ in live)}
+        superseded = []
+        for version in (number for number in self._listed_versions() if number <= latest.version):
+            folder = self._version(version)
+            if version not in needed:
+                superseded.append(folder.path)
+            elif self._dates:
+                superseded += [(folder / name).path for name in self._divisions(folder) if (version, name) not in live]
+        return superseded
+
+    def _read_dates(self, first: date, last: date) -> DataFrame:
+        """The rows of these dates. The files of other dates are not even listed."""
+        bounds = f"{EVENT_DATE}={first}", f"{EVENT_DATE}={last}"
+        chosen = {name: parts for name, parts in self._latest().parts.items() if bounds[0] <= name <= bounds[1]}
+        return self._current(self._scan(chosen), chosen).select(*self.spec.all_columns)
+
+    def _scan(self, chosen: _Parts) -> DataFrame:
+        columns = {**self._columns, _HASH: "bigint", "version": "bigint"}
+        folders = [(self._version(version) / name).path for name, parts in chosen.items() for version, _ in parts]
         if not folders:
             return small_table(self.spark, columns, [])
-        reader = self.spark.read.schema(ddl(columns)).option("basePath", self.folder.path)
-        return reader.parquet(*folders)
+        return self.spark.read.schema(ddl(columns)).option("basePath", self.folder.path).parquet(*folders)
+
+    def _newest(self, written: DataFrame, chosen: _Parts) -> DataFrame:
+        if not self.spec.key or all(len(parts) == 1 for parts in chosen.values()):
+            return written
+        return top_per_group(written, self.spec.key, [F.desc("version")], 1, "_age")
+
+    def _current(self, written: DataFrame, chosen: _Parts) -> DataFrame:
+        rows = self._newest(written, chosen).select(*self._columns)
+        return rows.where(~F.col(REMOVED)).drop(REMOVED) if self.spec.key else rows
+
+    def _add(self, live: _Parts, new: _Parts) -> _Parts:
+        return {name: live.get(name, []) + new.get(name, []) for name in live | new}
+
+    def _small_tail(self, parts: list[list[int]]) -> list[list[int]]:
+        """The most of the newest folders whose first would at least double, so a row is merged only a few times."""
+        first, later_bytes = len(parts), 0
+        for index, (_, size) in reversed(list(enumerate(parts))):
+            if size >= _LARGE_BYTES and not self.spec.key:
+                break
+            if size <= later_bytes:
+                first = index
+            later_bytes += size
+        return parts[first:]
+
+    def _merge(self, chosen: _Parts, rows_per_file: int) -> None:
+        """Rewrite the ``chosen`` folders, which are each division's newest, as one version."""
+        if not chosen:
+            return
 
-    def _add_version(self, rows: DataFrame, load: Load | None, replaces: bool) -> None:
+        def swap(live: _Parts, new: _Parts) -> _Parts:
+            swapped = dict(live)
+            for name, merged in chosen.items():
+                now = live.get(name, [])
+                # A replacement since then wins over the merge, and so does a write to a table with a key.
+                if all(part in now for part in merged) and not (self.spec.key and now[-1] != merged[-1]):
+                    swapped[name] = [part for part in now if part not in merged] + new.get(name, [])
+            return {name: parts for name, parts in swapped.items() if parts}
+
+        # Marks of removal must stay for as long as an older folder may hold the row.
+        is_everything = chosen == self._latest().parts
+        rows = (self._current if is_everything else self._newest)(self._scan(chosen), chosen)
+        if self._dates:
+            files = rows.groupBy(EVENT_DATE).agg(F.ceil(F.count("*") / rows_per_file).alias("_files"))
+            file_no = F.pmod(F.xxhash64(*self.spec.all_columns), "_files")
+            # There is a row for each date, which the calendar bounds.
+            rows = rows.join(F.broadcast(files), EVENT_DATE).repartition(EVENT_DATE, file_no)
+        elif self.spec.lookup_columns:
+            rows = rows.repartitionByRange(F.xxhash64(*self.spec.lookup_columns))
+        else:
+            rows = rows.hint("rebalance")
+        self._commit(rows, swap, rows_per_file=rows_per_file)
+
+    def _commit(
+        self,
+        rows: DataFrame,
+        revise: Callable[[_Parts, _Parts], _Parts],
+        load: Load | None = None,
+        rows_per_file: int = 0,
+    ) -> None:
+        """Write ``rows`` as a version whose live folders are ``revise(those until now, the new ones)``."""
         before = self._latest()
         if load and before.loads.get(load.writer, -1) >= load.batch_no:
             return
         pending = self.folder / f"pending-{uuid.uuid4().hex}"
-        self._conformed(rows, before.next_id).write.partitionBy(*self.partition_columns).parquet(pending.path)
-        receipt = _Receipt(
-            version=before.version + 1,
-            first_live=before.version + 1 if replaces else before.first_live,
-            next_id=self._next_id(rows, pending, before.next_id),
-            loads={**before.loads, load.writer: load.batch_no} if load else before.loads,
-        )
-        (pending / "_receipt.json").write_text(json.dumps(asdict(receipt)))
-        pending.move_to(self._version(receipt.version))
-        self._receipt = receipt
-
-    def _next_id(self, rows: DataFrame, written: Location, first_id: int) -> int:
-        """An id above all that are taken, now that ``rows`` have been ``written``."""
-        id_column = self.spec.id_column
-        if not id_column:
-            return first_id
-        if id_column in rows.columns or self.partition_columns:
-            ids = self.spark.read.schema(ddl({id_column: "bigint"})).parquet(written.path)
-            return max(first_id, (ids.agg(F.max(id_column)).first()[0] or 0) + 1)
-        # Each task numbers its rows in a range of its own and puts its number into its files' names,
-        # which spares a micro-batch the job above.
-        tasks = [int(name.split("-")[1]) for name in written.names() if name.endswith(".parquet")]
-        return first_id + (max(tasks, default=-1) + 1) * _IDS_PER_TASK
-
-    def _conformed(self, rows: DataFrame, next_id: int) -> DataFrame:
-        """``rows`` in the table's shape. Rows without an id get one above all earlier ids."""
+        count, next_id = self._write_files(rows, pending, max(before.next_id, self.spec.first_id), rows_per_file)
+        sizes = {name: (pending / name).size() for name in self._divisions(pending)} if count else {}
+        while True:
+            before = self._latest()
+            version = before.version + 1
+            parts = revise(before.parts, {name: [[version, size]] for name, size in sizes.items()})
+            if parts == before.parts:
+                return pending.remove()
+            loads = {**before.loads, load.writer: load.batch_no} if load else before.loads
+            receipt = _Receipt(version, max(next_id, before.next_id), loads, parts)
+            (pending / f"_receipt-{version}.json").write_text(json.dumps(asdict(receipt)))
+            # If a compaction takes the number first, the next one is tried.
+            with suppress(FileExistsError):
+                pending.move_to(self._version(version))
+                self._receipt = receipt
+                return
+
+    def _write_files(self, rows: DataFrame, folder: Location, first_id: int, rows_per_file: int) -> tuple[int, int]:
+        """Write ``rows`` in the table's shape. Return how many they are, and an id above all of theirs."""
         rows = stamp_load_time(rows, self.spec)
-        values = {REMOVED: "false", **{name: f"`{name}`" for name in rows.columns}}
+        values = {REMOVED: "false", EVENT_DATE: f"`{self.spec.time_column}`"} | {n: f"`{n}`" for n in rows.columns}
         if id_column := self.spec.id_column:
-            unused = f"monotonically_increasing_id() + {next_id}"
-            values[id_column] = f"coalesce({values.get(id_column, 'NULL')}, {unused})"
-        return rows.selectExpr(
-            *(f"CAST({values[name]} AS {kind}) AS `{name}`" for name, kind in self._columns.items())
-        )
+            # Spark numbers a row task << 33 | row. With 16 bits of the task moved below the row, ids
+            # advance with the rows of the longest task and not by 2^33 for each task.
+            rows = rows.withColumn("_number", F.monotonically_increasing_id())
+            interleaved = "(_number >> 49 << 49) | (_number % 8589934592 << 16) | (_number >> 33) % 65536"
+            values[id_column] = f"coalesce({values.get(id_column, 'NULL')}, {first_id} + ({interleaved}))"
+        rows = rows.selectExpr(*(f"CAST({values[name]} AS {kind}) AS `{name}`" for name, kind in self._columns.items()))
+        options = {"maxRecordsPerFile": rows_per_file}
+        if self.spec.lookup_columns:
+            rows = rows.withColumn(_HASH, F.xxhash64(*self.spec.lookup_columns))
+            rows = rows.sortWithinPartitions(*self._dates, _HASH)
+            options["parquet.page.row.count.limit"] = _ROWS_PER_PAGE
+        seen = Observation()
+        observed = rows.observe(seen, F.count("*").alias("rows"), F.max(id_column or F.lit(0)).alias("last_id"))
+        observed.write.options(**options).partitionBy(*self._dates).parquet(folder.path)
+        figures = seen.get
+        return figures["rows"], max(first_id, (figures["last_id"] or 0) + 1)
 
     def _latest(self) -> _Receipt:
         """The newest receipt. The folder is listed once; later calls only probe for news."""
@@ -141,7 +261,7 @@ class ParquetTable:
         while self._version(version + 1).exists():
             version += 1
         if version != known.version:
-            known = _Receipt(**json.loads((self._version(version) / "_receipt.json").read_text()))
+            known = _Receipt(**json.loads((self._version(version) / f"_receipt-{version}.json").read_text()))
         self._receipt = known
         return known
 
@@ -149,54 +269,33 @@ class ParquetTable:
         names = (name for name in self.folder.names() if name.startswith("version="))
         return sorted(int(name.removeprefix("version=")) for name in names)
 
-    def _live_versions(self) -> range:
-        latest = self._latest()
-        return range(latest.first_live, latest.version + 1)
-
-    def _live_folders(self) -> list[str]:
-        return [self._version(number).path for number in self._live_versions()]
+    def _divisions(self, version: Location) -> list[str]:
+        return [name for name in version.names() if name.startswith(f"{EVENT_DATE}=")] if self._dates else [""]
 
     def _version(self, number: int) -> Location:
         return self.folder / f"version={number}"
 
 
 class DatedTable(ParquetTable):
-    """A table divided by ``event_date``. A write replaces the dates that it has rows for."""
-
-    partition_columns = ("event_date",)
+    """A table that shows its ``event_date``, and in which a write replaces the dates that it has rows for."""
 
     def __init__(self, spark: SparkSession, path: str, spec: TableSpec):
-        super().__init__(spark, path, spec.with_columns({"event_date": "date"}))
+        super().__init__(spark, path, spec.with_columns({EVENT_DATE: "date"}))
 
     def read_date(self, day: date) -> DataFrame:
-        """One date's rows. The files of other dates are not even listed."""
-        folders = [path for path in self._live_folders() if path.endswith(f"/event_date={day}")]
-        return self._current(self._scan(folders))
+        return self._read_dates(day, day)
 
-    def superseded_folders(self) -> list[str]:
-        live = set(self._live_folders())
-        rewritten = [path for _, path in self._date_folders() if path not in live]
-        return super().superseded_folders() + rewritten
-
-    def _live_folders(self) -> list[str]:
-        return list(dict(self._date_folders()).values())
-
-    def _date_folders(self) -> list[tuple[str, str]]:
-        """The name and path of every date folder, oldest version first."""
-        return [
-            (name, (version / name).path)
-            for version in map(self._version, self._live_versions())
-            for name in version.names()
-            if name.startswith("event_date=")
-        ]
+    def _add(self, live: _Parts, new: _Parts) -> _Parts:
+        return live | new
 
 
 @dataclass(frozen=True)
 class ParquetStore:
-    """A folder with one sub-folder for each table."""
+    """A folder with one sub-folder for each table, and by default one for the progress of its jobs."""
 
     spark: SparkSession
     path: str
+    checkpoint_dir: str | None = None
 
     @classmethod
     def new(cls, spark: SparkSession) -> ParquetStore:
@@ -205,3 +304,6 @@ class ParquetStore:
 
     def table(self, spec: TableSpec) -> ParquetTable:
         return ParquetTable(self.spark, f"{self.path}/{spec.name}", spec)
+
+    def checkpoint(self, job_name: str) -> str:
+        return f"{self.checkpoint_dir or f'{self.path}/checkpoints'}/{job_name}"

@@ -4,11 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import AbstractContextManager
+from datetime import datetime
 from typing import NamedTuple, Protocol
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 
+from tillflow.functions.logic import same_values
 from tillflow.schemas import TableSpec
 
 # In a write to a table with a key, a row in which this column is true removes the row it matches.
@@ -46,14 +49,26 @@ class Table(Protocol):
     def read(self) -> DataFrame:
         """The table's rows."""
 
-    def lookup(self, keys: DataFrame) -> DataFrame:
-        """The rows whose key is in ``keys``."""
+    def between(self, after: datetime, until: datetime) -> DataFrame:
+        """The rows whose time column lies after ``after`` and not after ``until``, without reading the others."""
+
+    def lookup(self, keys: DataFrame) -> AbstractContextManager[DataFrame]:
+        """Within the block, the rows that agree with one of ``keys`` in the table's lookup columns."""
 
 
 class Store(Protocol):
     def table(self, spec: TableSpec) -> Table:
         """The table that ``spec`` describes, empty if it is new."""
 
+    def checkpoint(self, job_name: str) -> str:
+        """The folder in which that job records what it has loaded into this store."""
+
+
+def add_missing(table: Table, rows: DataFrame, identity: Sequence[str]) -> None:
+    """Write the rows whose ``identity`` the table lacks, so that a grown input adds just what is new."""
+    held = table.read().select(*identity).alias("held")
+    table.write(rows.alias("offered").join(held, same_values("offered", "held", identity), "left_anti"))
+
 
 def for_each_table(
     shares: Sequence[tuple[Table, DataFrame]], write: Callable[[Table, DataFrame], None]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections import deque
 from collections.abc import Iterator
 
@@ -12,42 +13,57 @@ from pyspark.sql.types import StructType
 from tillflow.filesystem import Location
 from tillflow.functions.time import date_of
 from tillflow.operators.ordered import rows_before, scan
+from tillflow.schemas import FEED_POSITION
 from tillflow.session import session_settings
 from tillflow.sinks.files import publish_files
 from tillflow.sources.archive import VERSION_ORDER
-from tillflow.workspace import cached, materialize, new_folder
+from tillflow.workspace import broadcast_if_few, materialize, new_folder, small_table
+
+# File systems limit the length of a name, so a longer one goes on in a sub-folder.
+_NAME_LENGTH = 200
+_NAME_BREAK = "~/~"
 
 
 class Replay:
     """Waves of files that wait beside ``folder`` and enter it one wave at a time.
 
     A wave is a sub-folder and enters by a single rename, so a stream sees all of it or nothing.
+    Given the ``root`` of an earlier replay, it plays only what that one hasn't let in.
     """
 
-    def __init__(self, spark: SparkSession):
-        root = Location(spark, new_folder(spark, "replay"))
-        self._waiting = root / "waiting"
-        self._landed = root / "landed"
+    def __init__(self, spark: SparkSession, root: str | None = None):
+        home = Location(spark, root or new_folder(spark, "replay"))
+        self._waiting = home / f"waiting-{uuid.uuid4().hex}"
+        self._landed = home / "landed"
         self._landed.make_folder()
         self._waves: deque[str] = deque()
         self.folder = self._landed.path
-        self.released: list[str] = []
+        # All waves that have entered, in this run or an earlier one. The n-th is a stream's n-th batch.
+        self.released = [name.partition("_")[2] for name in self._landed.names()]
 
     @classmethod
-    def of_files(cls, files: DataFrame, wave: Column) -> Replay:
+    def of_files(cls, files: DataFrame, wave: Column, root: str | None = None) -> Replay:
         """Archived CSV files, in waves that follow the text order of ``wave``."""
-        replay = cls(files.sparkSession)
+        replay = cls(files.sparkSession, root)
+        if replay.released:
+            names = (name for folder in replay._landed.names() for name in (replay._landed / folder).names())
+            ids = [(int(name.partition("_")[0]),) for name in names if not name.startswith(".")]
+            landed = small_table(files.sparkSession, {"file_id": "bigint"}, ids)
+            files = files.join(broadcast_if_few(landed), "file_id", "left_anti")
         land_files(files, replay._waiting.path, F.concat(F.lit("wave="), wave.cast("string")))
         return replay._with_waves()
 
     @classmethod
-    def of_feed(cls, feed: DataFrame) -> Replay:
+    def of_feed(cls, feed: DataFrame, root: str | None = None) -> Replay:
         """Feed rows as Parquet files, one wave for each date of ``landed_at``."""
-        replay = cls(feed.sparkSession)
-        dated = feed.withColumn("wave", date_of("landed_at"))
+        spark = feed.sparkSession
+        replay = cls(spark, root)
+        if replay.released:
+            landed = spark.read.schema(feed.schema).option("recursiveFileLookup", True).parquet(replay.folder)
+            feed = feed.join(landed, list(FEED_POSITION), "left_anti")
         # A task sees few dates. With a file open for each, it doesn't have to sort its rows.
-        with session_settings(feed.sparkSession, {"spark.sql.maxConcurrentOutputFileWriters": "8"}):
-            dated.write.partitionBy("wave").parquet(replay._waiting.path)
+        with session_settings(spark, {"spark.sql.maxConcurrentOutputFileWriters": "8"}):
+            feed.withColumn("wave", date_of("landed_at")).write.partitionBy("wave").parquet(replay._waiting.path)
         return replay._with_waves()
 
     def stream(self, schema: StructType) -> DataFrame:
@@ -63,38 +79,33 @@ class Replay:
         """Let the remaining waves in, pausing after each to yield its name."""
         while self._waves:
             name = self._waves.popleft()
-            (self._waiting / name).move_to(self._landed / name)
-            self.released.append(name.removeprefix("wave="))
-            yield self.released[-1]
+            place = self._landed / f"{len(self.released):09d}_{name}"
+            self.released.append(name)
+            (self._waiting / f"wave={name}").move_to(place)
+            yield name
 
     def _with_waves(self) -> Replay:
-        self._waves.extend(name for name in self._waiting.names() if name.startswith("wave="))
+        self._waves.extend(name.removeprefix("wave=") for name in self._waiting.names() if name.startswith("wave="))
         return self
 
 
 def land_files(files: DataFrame, folder: str, sub_folder: Column | None = None) -> None:
-    """Write every archived file to ``folder``, named by its id and its former path."""
-    former = F.right(F.regexp_replace("file_path", r"[^\w-]", "_"), F.lit(200))
-    name = F.format_string("%d-%s.csv", "file_id", F.regexp_replace(former, "_csv$", ""))
+    """Write every archived file to ``folder``, named by its id and its whole former path, URL-encoded."""
+    encoded = F.replace(F.url_encode("file_path"), F.lit("*"), F.lit("%2A"))
+    broken = F.regexp_replace(encoded, f".{{{_NAME_LENGTH}}}", f"$0{_NAME_BREAK}")
+    name = F.format_string("%d_@%s.csv", "file_id", broken)
     if sub_folder is not None:
         name = F.concat_ws("/", sub_folder, name)
     publish_files(files.select(name.alias("name"), F.col("csv_text").alias("text")), folder)
 
 
+def former_path(file_name: Column) -> Column:
+    """The archived path of a file that ``land_files`` wrote, from the URI under which Spark has read it."""
+    name = F.replace(F.regexp_extract(file_name, r"@([^@]*)\.csv\z", 1), F.lit(_NAME_BREAK), F.lit(""))
+    return F.url_decode(F.replace(name, F.lit("%25"), F.lit("%")))
+
+
 def with_arrival_no(files: DataFrame) -> DataFrame:
     """Add ``arrival_no``, from 0 for the oldest file. The texts take no part in the sort."""
     numbered = scan(files.select(*VERSION_ORDER), [], VERSION_ORDER, arrival_no=rows_before())
     return files.join(materialize(numbered.select("file_id", "arrival_no")), "file_id")
-
-
-def land_backlog(files: DataFrame, folder: str, files_per_batch: int) -> None:
-    """Land all files such that a stream with this limit takes them in their original order.
-
-    A file source goes by modification time, which object stores don't let a writer set. So each
-    batch's files are written only after those of the batch before.
-    """
-    Location(files.sparkSession, folder).make_folder()
-    batched = with_arrival_no(files).withColumn("batch", F.expr(f"arrival_no div {files_per_batch}"))
-    with cached(batched.sortWithinPartitions("batch")) as waiting:
-        for batch in range(-(-waiting.count() // files_per_batch)):
-            land_files(waiting.where(F.col("batch") == batch), f"{folder}/{batch:09d}")

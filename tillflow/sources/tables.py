@@ -16,7 +16,7 @@ from tillflow.schemas import (
     USER_SUMMARY,
     ddl,
 )
-from tillflow.session import batch_bytes
+from tillflow.session import ANY_FILE_AGE, batch_bytes
 from tillflow.sinks.parquet import ParquetStore
 
 # Tables that a relational store exported have its 32-bit counts and narrower decimals.
@@ -74,8 +74,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table's files as a stream, in micro-batches whose size suits the cluster."""
-    reader = spark.readStream.schema(ddl(TABLES[name])).option("maxBytesPerTrigger", batch_bytes(spark))
+    """Read a table's files as a stream, in micro-batches whose size suits the cluster. Each path is read once."""
+    reader = spark.readStream.schema(ddl(TABLES[name])).options(**ANY_FILE_AGE, maxBytesPerTrigger=batch_bytes(spark))
     # As a pattern, the path may name a single file as well as a directory.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
 

@@ -36,8 +36,12 @@ CART_PURCHASES = TableSpec(
     },
 )
 
-# After this many batches, the moves that a purchase has made irrelevant are dropped.
-PRUNE_MOVES_EVERY = 24
+# Each side of the join of purchases and additions is dealt over this many keys, and a burst over its square.
+CART_SPREAD = 3
+
+# After this many batches, and whenever their number has doubled, the moves that a purchase has made
+# irrelevant are dropped. Ever rarer rewrites of a growing table keep the cost per batch constant.
+PRUNE_MOVES_AFTER = 24
 
 _CART = ("user_id", "product_id")
 _MOVE_ORDER = ("timestamp", *FEED_POSITION)
@@ -51,6 +55,7 @@ CART_MOVES = TableSpec(
         "change": "bigint",
         "empties": "boolean",
     },
+    lookup_by=_CART,
 )
 OPEN_CARTS = TableSpec(
     "open_carts",
@@ -60,13 +65,18 @@ OPEN_CARTS = TableSpec(
 
 
 def start_cart_matching(
-    job: Job, feed: DataFrame, table: Table, within_minutes: int = 30, spread: int = 1, max_delay: str | None = None
+    job: Job,
+    feed: DataFrame,
+    table: Table,
+    within_minutes: int = 30,
+    spread: int = CART_SPREAD,
+    max_delay: str | None = None,
 ) -> Job:
     """Pair each purchase with the additions of its product, in its session, shortly before it.
 
     Either side may land first, so both stay in the join's state, for ever unless ``max_delay`` is
-    given. The time slot is part of the join key, which splits up a busy session. If a feed repeats
-    one event so often that even its slot is too large, ``spread`` deals each side out over that many
+    given. The time slot is part of the join key, which splits up a busy session. So that a burst
+    within one slot is split up too, ``spread`` deals each side out over that many
     keys and copies the other side to each of them. It can't be changed under an existing checkpoint.
     """
 
@@ -125,10 +135,10 @@ def start_open_carts(job: Job, feed: DataFrame, moves: Table, carts: Table) -> J
     def settle(batch: DataFrame, load: Load) -> None:
         with cached(batch) as new:
             moves.write(new, load)
-            touched = new.select(*_CART).distinct()
-            balances = cart_balances(moves.read().join(touched, list(_CART), "left_semi"))
-            carts.write(balances.withColumn(REMOVED, F.col("units") == 0), load)
-        if (load.batch_no + 1) % PRUNE_MOVES_EVERY == 0:
+            with moves.lookup(new) as touched:
+                carts.write(cart_balances(touched).withColumn(REMOVED, F.col("units") == 0), load)
+        periods, rest = divmod(load.batch_no + 1, PRUNE_MOVES_AFTER)
+        if not rest and periods.bit_count() == 1:
             moves.replace(since_last_purchase(moves.read()))
 
     return job.start("open_carts", cart_moves(feed), settle)

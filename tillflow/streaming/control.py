@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import threading
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from concurrent import futures
 from contextlib import nullcontext
 from typing import NoReturn
@@ -68,6 +68,7 @@ class Job:
         self.checkpoint_dir = checkpoint_dir
         self.queries: dict[str, StreamingQuery] = {}
         self.stopping = threading.Event()
+        self._fed: list[str] = []
         self._handlers: list[_BatchHandler] = []
         self._watchers = futures.ThreadPoolExecutor(thread_name_prefix="tillflow-watch")
 
@@ -94,13 +95,17 @@ class Job:
         mode: str = "append",
         settings: Mapping[str, str] | None = None,
         every_seconds: float = 0,
+        feeds: Sequence[str] = (),
     ) -> Job:
         """Add a query that hands each micro-batch of ``stream`` to ``write``.
 
-        ``settings`` apply to this query alone. If it can't start, the others are stopped.
+        ``settings`` apply to this query alone. If it can't start, the others are stopped. ``feeds`` names
+        running queries that read what this one writes; each batch waits until they have caught up.
         """
         spark = stream.sparkSession
-        handler = _BatchHandler(write, self.stopping, resumes=Location(spark, self.checkpoint(name)).exists())
+        readers = [self.queries[reader] for reader in feeds]
+        handler = _BatchHandler(write, self.stopping, readers, resumes=Location(spark, self.checkpoint(name)).exists())
+        self._fed += feeds
         width = {"spark.sql.shuffle.partitions": str(shuffle_partitions(spark))}
         try:
             with session_settings(spark, {**_STREAM_SETTINGS, **width, **(settings or {})}):
@@ -121,16 +126,26 @@ class Job:
 
     def drain(self) -> None:
         """Return when everything that the sources hold now has been written."""
-        self._watch(lambda query: query.processAllAvailable(), futures.FIRST_EXCEPTION)
+        for names in (self.queries, self._fed):
+            self._watch(names, lambda query: query.processAllAvailable(), futures.FIRST_EXCEPTION)
 
-    def play(self, replay: Replay) -> None:
-        """Process the replay's remaining waves, each as one micro-batch."""
+    def batches_of(self, replay: Replay) -> Iterator[int]:
+        """Process the replay's remaining waves, each as one micro-batch, pausing after each to yield its number."""
+        if replay.released:
+            # An earlier run may have died between letting a wave in and writing it.
+            self.drain()
         for _ in replay.waves():
             self.drain()
+            yield len(replay.released) - 1
+
+    def play(self, replay: Replay) -> None:
+        """``batches_of`` without the pauses."""
+        for _ in self.batches_of(replay):
+            pass
 
     def wait(self, seconds: float | None = None) -> None:
         """Let the job run until a query ends or the time is up."""
-        self._watch(lambda query: query.awaitTermination(seconds), futures.FIRST_COMPLETED)
+        self._watch(self.queries, lambda query: query.awaitTermination(seconds), futures.FIRST_COMPLETED)
 
     def stop(self, grace_seconds: float = 20) -> None:
         """Stop all queries. A batch that outlasts the grace is cut off, and runs again at the next start."""
@@ -146,8 +161,8 @@ class Job:
         reports = (report for query in self.queries.values() for report in query.recentProgress)
         return [report for report in reports if report.batchId == batch_no and "addBatch" in report.durationMs]
 
-    def _watch(self, block: Callable[[StreamingQuery], object], until: str) -> None:
-        calls = {self._watchers.submit(block, query): name for name, query in self.queries.items()}
+    def _watch(self, names: Collection[str], block: Callable[[StreamingQuery], object], until: str) -> None:
+        calls = {self._watchers.submit(block, self.queries[name]): name for name in names}
         finished, _ = futures.wait(calls, return_when=until)
         for call in finished:
             if error := call.exception():
@@ -158,15 +173,18 @@ class Job:
 class _BatchHandler:
     """What Spark calls with each micro-batch of one query."""
 
-    def __init__(self, write: BatchWriter, stopping: threading.Event, resumes: bool):
+    def __init__(self, write: BatchWriter, stopping: threading.Event, readers: list[StreamingQuery], resumes: bool):
         self.query: futures.Future[StreamingQuery] = futures.Future()
         self.idle = threading.Event()
         self.idle.set()
         self._write = write
         self._stopping = stopping
+        self._readers = readers
         self._may_be_replay = resumes
 
     def __call__(self, batch: DataFrame, batch_no: int) -> None:
+        for reader in self._readers:
+            reader.processAllAvailable()
         if self._stopping.is_set():
             self._wait_to_be_interrupted(batch.sparkSession)
         self.idle.clear()

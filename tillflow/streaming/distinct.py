@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillflow.functions.logic import digest_of
 from tillflow.functions.measures import is_event
 from tillflow.functions.time import from_instant
 from tillflow.operators.cleaning import clean
-from tillflow.schemas import EVENT_FIELDS, FEED_COLUMNS, PURCHASE, TIME, TableSpec
+from tillflow.schemas import EVENT_FIELDS, FEED_COLUMNS, FEED_POSITION, PURCHASE, TIME, TableSpec
 from tillflow.sinks.table import Load, Table
 from tillflow.streaming.control import LARGE_STATE, Job, with_instant
 from tillflow.workspace import cached
@@ -24,27 +27,29 @@ HOURLY_AUDIENCE = TableSpec(
 )
 
 
-def first_seen(stream: DataFrame) -> DataFrame:
-    """Each distinct row once, in the micro-batch that first has it. Write it in update mode.
+def first_seen(stream: DataFrame, identity: Sequence[Column | str], clock: str, spread: int = 16) -> DataFrame:
+    """One row for each ``identity``, in the micro-batch that first has it. ``clock`` is its event time.
 
-    ``dropDuplicates`` would send all copies of a row to one task. An aggregate merges copies
-    before the shuffle. It remembers the time of the row's first batch, which Spark keeps the same
-    when it runs a batch again.
+    The state holds only a digest of each. Copies are first thinned out under ``spread`` keys, chosen by
+    their place in the feed, so that a row that is sent without end doesn't all go to one task.
     """
+    keys = {"_digest": F.unhex(digest_of(identity)), "_share": F.pmod(F.hash(*FEED_POSITION), spread)}
     return (
-        stream.withColumn("_batch", F.current_timestamp())
-        .groupBy(*stream.columns)
-        .agg(F.min("_batch").alias("_first_batch"))
-        .where(F.col("_first_batch") == F.current_timestamp())
-        .drop("_first_batch")
+        stream.withColumns(keys)
+        .drop(*FEED_POSITION)
+        .dropDuplicates([clock, "_digest", "_share"])
+        .dropDuplicates([clock, "_digest"])
+        .drop(*keys)
     )
 
 
 def start_deduplication(job: Job, feed: DataFrame, table: Table, max_delay: str | None = None) -> Job:
     """Append each clean event once. How its time and session id are spelled doesn't matter."""
-    events = clean(feed).withColumn("session_id", F.lower("session_id")).select(*EVENT_FIELDS)
-    unique = first_seen(with_instant(events, max_delay))
-    return job.start("unique", unique, table.write, mode="update", settings=LARGE_STATE)
+    events = clean(feed).withColumn("session_id", F.lower("session_id")).select(*FEED_POSITION, *EVENT_FIELDS)
+    # Adding zero turns -0.0 into 0.0, which it equals.
+    identity = [(F.col(name) + 0.0).alias(name) if kind == "double" else name for name, kind in FEED_COLUMNS.items()]
+    unique = first_seen(with_instant(events, max_delay), identity, "instant")
+    return job.start("unique", unique, table.write, settings=LARGE_STATE)
 
 
 def start_hourly_audience(job: Job, feed: DataFrame, table: Table, max_delay: str | None = None) -> Job:
@@ -56,26 +61,23 @@ def start_hourly_audience(job: Job, feed: DataFrame, table: Table, max_delay: st
     members = (
         with_instant(clean(feed), max_delay)
         .select(
+            *FEED_POSITION,
             F.window("instant", "1 hour"),
             "product_category",
             F.col("user_id").alias("distinct_users"),
             F.when(is_event(PURCHASE), F.col("user_id")).alias("distinct_buyers"),
             F.lower("session_id").alias("distinct_sessions"),
         )
-        .unpivot(["window", "product_category"], list(_AUDIENCE_COUNTS), "counted_in", "member")
+        .unpivot([*FEED_POSITION, "window", "product_category"], list(_AUDIENCE_COUNTS), "counted_in", "member")
         .where(F.col("member").isNotNull())
     )
 
     def add(newcomers: DataFrame, load: Load) -> None:
         counts = (F.count_if(F.col("counted_in") == name).alias(name) for name in _AUDIENCE_COUNTS)
-        with cached(newcomers.groupBy(*_AUDIENCE_GROUP).agg(*counts)) as gains:
-            totals = (
-                table.lookup(gains.select(*_AUDIENCE_GROUP))
-                .unionByName(gains)
-                .groupBy(*_AUDIENCE_GROUP)
-                .agg(*(F.sum(name).alias(name) for name in _AUDIENCE_COUNTS))
-            )
-            table.write(totals, load)
-
-    new_members = first_seen(members).withColumn("hour", from_instant(F.col("window.start")))
-    return job.start("audience", new_members, add, mode="update", settings=LARGE_STATE)
+        with cached(newcomers.groupBy(*_AUDIENCE_GROUP).agg(*counts)) as gains, table.lookup(gains) as known:
+            totals = known.unionByName(gains).groupBy(*_AUDIENCE_GROUP)
+            table.write(totals.agg(*(F.sum(name).alias(name) for name in _AUDIENCE_COUNTS)), load)
+
+    new_members = first_seen(members, ["product_category", "counted_in", "member"], "window")
+    hours = new_members.withColumn("hour", from_instant(F.col("window.start")))
+    return job.start("audience", hours, add, settings=LARGE_STATE)

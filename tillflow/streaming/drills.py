@@ -58,7 +58,6 @@ def crash_and_resume(
         _log.warning("%s, as the drill planned. Restarting from its checkpoint.", failure)
 
     with start_ingest(Job(checkpoint_dir), feed, tables) as job:
-        job.drain()
         job.play(replay)
 
 
@@ -76,20 +75,22 @@ def measure_ingest(
     batch_no = F.expr(
         f"if(arrival_no < {singles}, arrival_no, {singles} + (arrival_no - {singles}) div {per_batch})"
     )
-    replay = Replay.of_files(with_arrival_no(files), F.format_string("%09d", batch_no))
+    replay = Replay.of_files(with_arrival_no(files), F.format_string("%09d", batch_no), f"{checkpoint_dir}/replay")
     feed = stream_landing(files.sparkSession, replay.folder)
 
     timings = []
     job = start_ingest(Job(checkpoint_dir), feed, tables, audit=True)
     try:
-        for number, _ in enumerate(replay.waves()):
+        job.drain()
+        for number in map(int, replay.waves()):
             landed = time.monotonic()
-            if _scenario(number) == "recovery":
+            if job.stopping.is_set():
                 job = start_ingest(Job(checkpoint_dir), feed, tables, audit=True)
             job.drain()
             latency = time.monotonic() - landed
-            seconds = max(report.batchDuration for report in job.progress(number)) / 1000
-            timings.append((number, _scenario(number), latency, seconds))
+            batch = len(replay.released) - 1
+            seconds = max(report.batchDuration for report in job.progress(batch)) / 1000
+            timings.append((batch, _scenario(number), latency, seconds))
             if _scenario(number + 1) == "recovery":
                 job.stop()
     finally:

@@ -13,7 +13,6 @@ from tillflow.functions.time import EPOCH, hour_of, parse_iso_time, time_literal
 from tillflow.operators.cleaning import clean
 from tillflow.operators.statistics import hourly_measures
 from tillflow.schemas import MONEY_TOTAL, TIME, TableSpec
-from tillflow.session import shuffle_partitions
 from tillflow.sinks.table import Table
 from tillflow.streaming.control import BatchWriter, Job, with_instant
 from tillflow.workspace import small_table
@@ -23,7 +22,8 @@ ALLOWANCE_MINUTES = 10
 
 # Only the open hours' groups are state, and tasks pre-aggregate them, so a few partitions suffice
 # for any input size. More would only add a state file each to every batch.
-_MAX_STATE_PARTITIONS = 4
+STATE_PARTITIONS_SETTING = "spark.tillflow.hourlyStatePartitions"
+_STATE_PARTITIONS = 4
 
 CLOSED_HOURS = TableSpec(
     "closed_hours",
@@ -96,5 +96,5 @@ def state_report(spark: SparkSession, batches: Sequence[StreamingQueryProgress])
 def _settings(spark: SparkSession, batches_without_data: bool) -> dict[str, str]:
     return {
         "spark.sql.streaming.noDataMicroBatches.enabled": str(batches_without_data).lower(),
-        "spark.sql.shuffle.partitions": str(min(shuffle_partitions(spark), _MAX_STATE_PARTITIONS)),
+        "spark.sql.shuffle.partitions": spark.conf.get(STATE_PARTITIONS_SETTING, str(_STATE_PARTITIONS)),
     }
