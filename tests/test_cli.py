@@ -43,6 +43,10 @@ def test_compact_export_and_backfill_keep_every_event(spark, tmp_path, capsys):
     assert len(tables.events.read().inputFiles()) == 1
     assert rows_of(tables.user_summary.read(), "user_id", "total_events") == [("a,0", 1), ("a,1", 1), ("u1", 2)]
 
+    span = ["--after", "2026-01-27T12:00+02:00", "--until", "2026-01-27T10:06"]
+    assert main(["lookup", "events", *span, "--store", store, "--output", str(tmp_path / "found")]) == 0
+    assert rows_of(spark.read.parquet(str(tmp_path / "found"))) == events
+
     assert main(["export", "--store", store, "--output", exported]) == 0
     assert main(["backfill", "--input", exported, "--store", rebuilt]) == 0
     again = ShopTables(ParquetStore(spark, rebuilt)).events.read()

@@ -1,10 +1,14 @@
 """Landing folders, archives, exports and recovered files. Damaged lines are made up for the tests."""
 
+import math
+import random
 from pathlib import Path
 
 import pytest
 
 from tests.builders import archived_file, at, csv_line, csv_text, frame, rows_of, stored_event, write_shop
+from tests.compare import assert_same_rows
+from tillflow.plans import database, ingest
 from tillflow.plans import files as file_jobs
 from tillflow.schemas import EVENT_FIELDS, FEED_HEADER
 from tillflow.sinks.files import export_events, publish_files, read_exported_events
@@ -38,6 +42,47 @@ def test_a_bad_field_is_null_and_its_row_survives(spark, tmp_path):
     assert rows_of(read_landing(spark, str(tmp_path)), *EVENT_FIELDS) == rows_of(archived, *EVENT_FIELDS)
 
 
+def test_lines_are_split_alike_by_every_job_that_reads_a_landing_folder(spark, tmp_path):
+    texts = [
+        csv_text(csv_line(user_id="a"), "   ", csv_line(user_id="b")),
+        csv_text(csv_line(user_id="c"), csv_line(user_id="d"), header="   "),
+        csv_text(csv_line(user_id="e\rf")),
+        csv_text(csv_line(user_id="g") + "," * 300_000),
+        "\n\r\n\n",
+    ]
+    files = [archived_file(text, file_id=number) for number, text in enumerate(texts, 1)]
+    shop, group = write_shop(tmp_path, csv_files=files), (at("10:00"), "purchase", "Books")
+
+    assert [user for (user,) in rows_of(file_jobs.csv_stream_scan(spark, shop), "user_id")] == [
+        *("   ", "a", "b", "c", "d", "e\rf", "g")
+    ]
+    assert rows_of(ingest.ingest_csv_to_tables(spark, shop)) == [(*group, 6, 6, 6)]
+    assert rows_of(database.ingest_csv_to_database(spark, shop)) == [(*group, 6, 6, 6)]
+    assert rows_of(ingest.backfill_csv_to_tables(spark, shop), "event_count", "events_rows") == [(6, 6)]
+    assert rows_of(ingest.rate_limited_catch_up(spark, shop), "batch_no", "data_lines", "clean_rows") == [
+        *((0, 3, 2), (1, 2, 2), (2, 1, 1), (3, 1, 1), (4, 0, 0))
+    ]
+
+
+def test_random_text_is_split_alike_in_a_landing_folder_and_in_an_archive(spark, tmp_path):
+    draw = random.Random(1)
+    # The long ones put line ends on the borders of the parser's buffers.
+    lengths = [*(draw.randrange(12) for _ in range(150)), *[300_000] * 4]
+    texts = ["".join(draw.choices(["\n", "\r\n", "\r", " ", ",", '"', "\\", "\0", "#", "é"], k=n)) for n in lengths]
+    for number, text in enumerate(texts):
+        (tmp_path / f"{number}.csv").write_bytes(text.encode())
+    landed = read_landing(spark, str(tmp_path)).select(*EVENT_FIELDS)
+    archived = scan_by_position(frame(spark, "csv_files", [archived_file(text) for text in texts]))
+    assert_same_rows(landed.toArrow(), archived.select(*EVENT_FIELDS).toArrow())
+
+
+def test_only_the_exact_spellings_of_infinity_are_numbers(spark):
+    spellings = {"Inf": math.inf, "-Inf": -math.inf, "+Infinity": math.inf, "+Inf": None, "infinity": None}
+    text = csv_text(*(csv_line(user_id=spelling, total_amount=spelling) for spelling in spellings))
+    rows = scan_by_position(frame(spark, "csv_files", [archived_file(text)]))
+    assert dict(rows_of(rows, "user_id", "total_amount")) == spellings
+
+
 def test_reordered_columns_are_swapped_refused_or_found_by_name(spark, tmp_path, parquet_store):
     swapped = ("event_type", "user_id", *EVENT_FIELDS[2:])
     text = csv_text(csv_line(swapped), header=",".join(swapped))

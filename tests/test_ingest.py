@@ -1,6 +1,7 @@
 """The main job, from files in a folder to tables."""
 
 import os
+import re
 import time
 from datetime import datetime
 from decimal import Decimal
@@ -100,6 +101,57 @@ def test_every_file_is_audited_and_rule_breakers_are_quarantined(shop, store):
     ]
 
 
+def test_a_file_that_is_a_month_older_than_the_last_is_loaded_and_audited(shop, parquet_store):
+    shop.land(csv_text(csv_line(user_id="new")))
+    shop.drain(parquet_store)
+    shop.land(csv_text(csv_line(user_id="old")))
+    os.utime(shop.landing / "batch 1.csv", (1_700_000_000 - 31 * 86_400,) * 2)
+    tables = shop.drain(parquet_store)
+    assert rows_of(tables.events.read(), "user_id") == [("new",), ("old",)]
+    assert rows_of(tables.audit.read(), "records_inserted") == [(1,), (1,)]
+
+
+def test_each_file_is_audited_once_after_a_crash_between_listing_and_planning(shop, parquet_store):
+    shop.land(csv_text(csv_line()))
+    shop.drain(parquet_store)
+    shop.land(csv_text(csv_line(product_category=None)))
+    # Made up for the test: the source has logged the second file, but no batch has been planned for it.
+    listings = shop.checkpoints / "rows" / "sources" / "0"
+    (listings / "1").write_text((listings / "0").read_text().replace("200.csv", "201.csv").replace('Id":0', 'Id":1'))
+    shop.land("")
+    shop.drain(parquet_store)
+    shop.land(csv_text(csv_line(), csv_line()))
+
+    audit = rows_of(shop.drain(parquet_store).audit.read(), "file_name", "records_processed", "status")
+    assert [row[1:] for row in audit] == [(1, "success"), (1, "failed"), (0, "success"), (2, "success")]
+
+
+def test_the_jobs_own_events_are_found_by_time_without_reading_other_dates(shop, parquet_store, capsys):
+    shop.land(*(csv_text(csv_line(timestamp=at("10:00", day))) for day in range(3)))
+    events = shop.drain(parquet_store).events
+    found = events.between(at("10:00"), at("10:00", day=1))
+    assert rows_of(found, "timestamp") == [(at("10:00", day=1),)]
+    assert {Path(file).parent.name for file in found.inputFiles()} == {f"event_date={at(day=n).date()}" for n in (0, 1)}
+
+    events.read_with_dates().where(F.col("event_date") == at().date()).explain("formatted")
+    assert re.search(r"PartitionFilters: .*event_date#\d+ = 2026-01-27", capsys.readouterr().out)
+
+
+def test_only_the_latest_batch_stays_in_the_relay(shop, parquet_store):
+    shop.land(*FIVE_FILES[:3])
+    shop.drain(parquet_store, files_per_batch=1)
+    assert os.listdir(shop.checkpoints / "relay" / "passing") == ["2"]
+
+
+def test_replayed_files_are_audited_under_their_whole_former_paths(spark, tmp_path, parquet_store):
+    paths = ["in/a b+%25*@ü[1].csv", "_deep/" * 90 + "batch.csv"]
+    files = [archived_file(csv_text(csv_line(product_category=None)), file_path=path) for path in paths]
+    ingest_jobs.ingest_csv_to_tables(spark, write_shop(tmp_path / "shop", csv_files=files), parquet_store)
+    tables = ShopTables(parquet_store)
+    for table in (tables.audit, tables.quarantine):
+        assert rows_of(table.read(), "file_name") == [(path,) for path in sorted(paths)]
+
+
 def test_an_overwritten_path_is_not_read_again(shop, parquet_store):
     shop.land(csv_text(csv_line(user_id="first")))
     shop.drain(parquet_store)

@@ -6,6 +6,8 @@ import pytest
 
 from tillflow.plans import all_jobs
 from tillflow.session import session_settings
+from tillflow.sources.archive import first_versions
+from tillflow.sources.tables import read_table
 
 
 @pytest.fixture
@@ -54,6 +56,17 @@ def test_the_latest_rows_are_found_without_a_full_sort(plan_of, name):
     assert (nodes(plan, "TakeOrderedAndProject"), nodes(plan, "Sort")) == (1, 0)
 
 
+def test_choosing_versions_of_files_shuffles_no_text(spark, odd_shop, capsys):
+    first_versions(read_table(spark, odd_shop, "csv_files")).explain("formatted")
+    assert not re.search(r"Exchange\nInput .*csv_text", capsys.readouterr().out)
+
+
+def test_only_users_who_know_many_products_are_shuffled_by_place(plan_of):
+    plan = plan_of("product_recommendations")
+    assert nodes(plan, "BroadcastHashJoin") == 2
+    assert len(re.findall(r"Condition : .*known#\d+L.* >= 256", plan)) == nodes(plan, "SortMergeJoin") == 2
+
+
 def test_a_users_history_is_trimmed_before_the_shuffle(plan_of):
     assert "row_number(), 5, Partial" in plan_of("user_recent_history")
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import at, frame, rows_of
 from tillflow.filesystem import Location
-from tillflow.schemas import EVENTS, TableSpec
+from tillflow.schemas import EVENTS, TIME, TableSpec
 from tillflow.session import session_settings
 from tillflow.sinks import parquet
 from tillflow.sinks.database import Database
@@ -20,6 +20,7 @@ from tillflow.sinks.table import REMOVED, Load
 
 LOG = TableSpec("log", {"name": "string", "value": "int"}, id_column="log_id", stamps=("created_at",))
 LATEST = replace(LOG, name="latest", key=("name",))
+FACTS = TableSpec("facts", {"happened_at": TIME}, id_column="fact_id", time_column="happened_at")
 
 
 def entries(spark, *pairs):
@@ -58,7 +59,8 @@ def test_upserts_match_keys_exactly_and_null_with_null(spark, store):
         *(("home", 2), (long, 2), (long + "!", 1)),
     ]
     wanted = entries(spark, (None, 0), ("Home", 0), ("absent", 0)).select("name")
-    assert rows_of(table.lookup(wanted), "name", "value") == [(None, 2), ("Home", 1)]
+    with table.lookup(wanted) as found:
+        assert rows_of(found, "name", "value") == [(None, 2), ("Home", 1)]
 
 
 def test_a_key_can_be_removed_and_come_back(spark, store):
@@ -124,6 +126,100 @@ def test_compaction_keeps_the_content_and_deletes_nothing(spark, parquet_store,
     assert not any(f"{folder}/" in file for folder in superseded for file in table.read().inputFiles())
 
 
+def on_days(spark, *days):
+    return frame(spark, dict(FACTS.columns), [{"happened_at": at("12:00", day)} for day in days]).coalesce(1)
+
+
+def test_rows_are_found_by_time_with_the_end_but_not_the_start(spark, store):
+    table = store.table(FACTS)
+    table.write(on_days(spark, 0, 1, 2, 3))
+    assert rows_of(table.between(at("12:00"), at("12:00", 2)), "happened_at") == [(at("12:00", day),) for day in (1, 2)]
+
+
+def test_an_empty_batch_leaves_no_folder(spark, parquet_store):
+    table = parquet_store.table(FACTS)
+    table.write(on_days(spark, 0), Load("job", 0))
+    table.write(on_days(spark), Load("job", 1))
+    assert table.folder.names() == ["version=1"]
+
+
+def test_small_folders_are_merged_as_they_come_and_older_dates_are_left_alone(spark, parquet_store, monkeypatch):
+    monkeypatch.setattr(parquet, "COMPACT_EVERY", 2)
+    table = parquet_store.table(FACTS)
+    table.write(on_days(spark, 0))
+    [old_file] = table.read().inputFiles()
+    for _ in range(7):
+        table.write(on_days(spark, 1))
+    assert old_file in table.read().inputFiles()
+    assert len(table.read().inputFiles()) <= 3
+    assert len(set(rows_of(table.read(), "fact_id"))) == table.read().count() == 8
+
+
+def test_compaction_bounds_files_and_a_second_one_changes_nothing(spark, parquet_store):
+    table = parquet_store.table(FACTS)
+    table.write(on_days(spark, 0, 1, *[2] * 9))
+    table.write(on_days(spark, 1))
+    before = rows_of(table.read())
+    table.compact(rows_per_file=4)
+
+    sizes = rows_of(table.read_with_dates().groupBy("event_date", F.input_file_name()).count(), "event_date", "count")
+    assert [size for _, size in sizes[:2]] == [1, 2]
+    assert 3 <= len(sizes[2:]) <= 6 and max(size for _, size in sizes) <= 4
+    assert any("version=1/" in file for file in table.read().inputFiles())
+    table.compact(rows_per_file=4)
+    assert table.folder.names() == ["version=1", "version=2", "version=3"]
+    assert rows_of(table.read()) == before
+
+
+@pytest.mark.parametrize("spec", [LOG, LATEST], ids=["appended", "merged"])
+def test_rows_written_during_a_compaction_are_kept(spark, parquet_store, monkeypatch, spec):
+    writer, move_to = parquet_store.table(spec), Location.move_to
+    for name in "ab":
+        writer.write(entries(spark, (name, 1)))
+
+    def write_first(self, target):
+        monkeypatch.setattr(Location, "move_to", move_to)
+        writer.write(entries(spark, ("a", 2)), Load("job"))
+        move_to(self, target)
+
+    monkeypatch.setattr(Location, "move_to", write_first)
+    parquet_store.table(spec).compact()
+    writer.write(entries(spark, ("again", 0)), Load("job"))
+    assert content(writer) == [("a", 1), ("a", 2), ("b", 1)][bool(spec.key) :]
+
+
+def test_a_removed_key_stays_removed_when_only_the_newest_folders_are_merged(spark, parquet_store, monkeypatch):
+    monkeypatch.setattr(parquet, "COMPACT_EVERY", 2)
+    table = parquet_store.table(LATEST)
+    table.write(spark.range(5000).selectExpr("string(id) AS name", "0 AS value"))
+    for name in "012":
+        table.write(entries(spark, (name, 1)).withColumn(REMOVED, F.lit(True)))
+    assert {Path(file).parent.name for file in table.read().inputFiles()} == {"version=1", "version=5"}
+    assert table.read().count() == 4997
+
+
+def test_ids_advance_with_the_rows_and_not_with_the_tasks(spark, parquet_store):
+    table = parquet_store.table(LOG)
+    for _ in range(2):
+        table.write(spark.range(0, 40, numPartitions=20).selectExpr("'a' AS name", "id AS value"))
+    ids = [log_id for (log_id,) in rows_of(table.read(), "log_id")]
+    assert len(set(ids)) == 80
+    assert max(ids) < 1 << 18
+
+
+def test_a_lookup_reads_no_more_of_a_tenfold_history(spark, parquet_store):
+    def rows_scanned(history):
+        table = parquet_store.table(replace(LATEST, name=f"latest_{history}"))
+        table.write(spark.range(0, history, numPartitions=1).selectExpr("string(id) AS name", "id AS value"))
+        with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+            with table.lookup(entries(spark, ("77", 0))) as found:
+                assert [row.value for row in found.collect()] == [77]
+            scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+        return scan.metrics().apply("numOutputRows").value()
+
+    assert 0 < rows_scanned(200_000) <= 1.5 * rows_scanned(20_000) < 4000
+
+
 def test_a_date_is_read_and_replaced_on_its_own(spark, tmp_path):
     def dated(*pairs):
         return entries(spark, *pairs).withColumn("event_date", F.date_add(F.lit(at().date()), "value"))
@@ -195,6 +291,13 @@ def test_postgresql_gets_its_own_column_types():
     assert '"created_at" TIMESTAMP DEFAULT CURRENT_TIMESTAMP' in sql
 
 
+def test_connections_and_insert_batches_are_settings(spark):
+    settings = {"url": "jdbc:derby:memory:unused", "maxConnections": "32", "insertBatchRows": "5000"}
+    with session_settings(spark, {f"spark.tillflow.jdbc.{name}": value for name, value in settings.items()}):
+        database = Database.from_session(spark)
+    assert (database.max_connections, database.insert_batch_rows) == (32, 5000)
+
+
 def test_the_session_can_name_the_database_and_the_password_stays_out_of_logs(spark):
     # The address and the login are made up for the test.
     login = {"url": "jdbc:postgresql://db.example/shop", "user": "loader", "password": "made-up"}
