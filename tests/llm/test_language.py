@@ -65,7 +65,7 @@ def test_texts_without_letters_are_undetermined_and_dropped(spark, model):
     documents = documents_frame(spark, ODD_DOCUMENTS)
     found = documents.select("doc_id", identify_language(spark, model).alias("found")).collect()
     assert {row.doc_id for row in found if row.found.lang == UNDETERMINED} == {-5, 0, 1, 3}
-    assert all(row.found.score == 0 if row.found.lang == UNDETERMINED else 1 / 3 <= row.found.score <= 1 for row in found)
+    assert all(score == 0 if lang == UNDETERMINED else 1 / 3 <= score <= 1 for _, (lang, score) in found)
     assert rows_of(keep_identified(documents, model, 0.3)) == rows_of(documents.where("text RLIKE '[a-z]'"))
 
 

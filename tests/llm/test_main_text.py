@@ -22,7 +22,8 @@ HAND_WRITTEN = {
     "interrupted": """<nav><ul>{links}</ul></nav><article><h1>{title}</h1>{first}<div class="ad-slot"><p>{0}</p></div>
         <aside>{1}</aside>{rest}<form><label>{2}</label><button>Send</button></form></article><footer>{3}</footer>""",
     "anonymous": """<div class="x1"><ul>{links}</ul></div><div class="qz"><h1>{title}</h1>{body}</div>
-        <div class="k9"><h3>{0:.12}</h3><ul>{links}</ul></div><div><div><b>ben</b><p>{1}</p></div></div><div>{3:.60}</div>""",
+        <div class="k9"><h3>{0:.12}</h3><ul>{links}</ul></div>
+        <div><div><b>ben</b><p>{1}</p></div></div><div>{3:.60}</div>""",
     "table": """<table><tr><td><ul>{links}</ul><td><h1>{title}</h1>{body}<td><a href="/">{0:.40}</a></table>
         <center><small>{3:.50}</small></center>""",
 }
@@ -88,7 +89,7 @@ def test_the_article_is_found_in_hand_written_layouts(labeller, layout):
 
 def test_odd_pages_give_a_row_each_and_long_ones_are_read_to_their_end(spark, labeller):
     lines = [prose(n, 30) + " 🙂" for n in range(3000)]
-    long = "<nav><a>menu</a></nav><article>" + "".join(f"<p>{line}" for line in lines) + "</article><footer>end</footer>"
+    long = f"<nav><a>menu</a></nav><article><p>{'<p>'.join(lines)}</article><footer>end</footer>"
     pages = [(None, None, None), (1, "u", ""), (1, "u", ""), (2, None, "<div>" * 20_000), (3, "v", long)]
     assert rows_of(extract_main_text(pages_frame(spark, pages), labeller)) == [
         *((None, None, "", 0), (1, "u", "", 0), (1, "u", "", 0), (2, None, "", 0)),

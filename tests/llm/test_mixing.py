@@ -59,12 +59,14 @@ def test_the_choice_follows_the_seed_and_not_the_partitions(spark):
 
 
 def test_the_mix_repeats_whole_rows_and_leaves_out_sources_without_weight(spark):
-    rows = [document(n, prose(n, 16), source=source) for n, source in enumerate(["small"] * 5 + ["large"] * 30 + ["out"] * 5)]
+    sources = ["small"] * 5 + ["large"] * 30 + ["out"] * 5
+    rows = [document(n, prose(n, 16), source=source) for n, source in enumerate(sources)]
     documents = documents_frame(spark, [*rows, document(99, None, source="small")])
     mixed = mix_documents(documents, Mix(fixed_weights({"small": 1, "large": 1}), budget=0.5, max_passes=3))
     assert mixed.columns == documents.columns
     assert mixed.subtract(documents).isEmpty()
-    assert rows_of(mixed.groupBy("source", "doc_id").count(), "source", "count") == [("large", 1)] * 10 + [("small", 2)] * 5
+    copies = mixed.groupBy("source", "doc_id").count()
+    assert rows_of(copies, "source", "count") == [("large", 1)] * 10 + [("small", 2)] * 5
 
 
 def test_no_documents_or_no_words_give_an_empty_mix(spark):

@@ -26,12 +26,15 @@ def test_the_inverted_files_give_the_footrule_distance():
 def test_nine_in_ten_true_neighbours_are_found_among_vectors_without_structure(spark):
     points = np.random.default_rng(1).normal(size=(4000, 64))
     vectors = vectors_frame(spark, enumerate(points))
-    found = PermutationIndex.build(vectors).search(vectors.where("vec_id % 20 = 0"), 5, shard_rows=2000).collect()
+    index, queries = PermutationIndex.build(vectors), vectors.where("vec_id % 20 = 0")
+    found = index.search(queries, 5, shard_rows=2000).collect()
 
     units = points / np.linalg.norm(points, axis=1, keepdims=True)
     true = {(query, int(near)) for query in range(0, 4000, 20) for near in np.argsort(-units @ units[query])[1:6]}
     assert len(found) == len(true)
-    assert len(true & {(row.query_id, row.vec_id) for row in found}) >= 0.9 * len(true)
+    recall = len(true & {(row.query_id, row.vec_id) for row in found}) / len(true)
+    assert recall >= 0.9
+    assert index.recall(queries, 5, shard_rows=2000) == pytest.approx(recall)
     assert [row.score for row in found] == pytest.approx([units[row.query_id] @ units[row.vec_id] for row in found])
 
 

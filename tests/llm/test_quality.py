@@ -101,7 +101,8 @@ def test_junk_and_texts_without_words_go_and_unseen_prose_stays(spark, model):
 
 def test_without_trusted_text_every_text_is_kept(spark):
     documents = documents_frame(spark, [document(1, prose(1)), *JUNK])
-    labels = frame(spark, {"doc_id": "bigint", "quality": "int"}, [{"doc_id": 1}, {"quality": 1}, {"doc_id": 901, "quality": 0}])
+    useless = [{"doc_id": 1}, {"quality": 1}, {"doc_id": 901, "quality": 0}]
+    labels = frame(spark, {"doc_id": "bigint", "quality": "int"}, useless)
     untrained = KneserNeyModel.train(trusted_documents(documents, labels), order=2)
     assert rows_of(judge_documents(documents, untrained), "keep") == [(True,)] * 4
     assert judge_documents(documents_frame(spark, []), untrained).isEmpty()

@@ -110,7 +110,7 @@ def test_every_id_of_every_row_is_packed_once_with_little_padding(spark):
 
 def test_packing_does_not_depend_on_partitions(spark):
     documents = documents_frame(spark, [document(n, prose(n % 9, 40)) for n in range(60)])
-    one, other = (pack_documents(rows, vocabulary_path(BYTE_BPE), END) for rows in (documents, documents.repartition(3)))
+    one, other = (pack_documents(documents.repartition(n), vocabulary_path(BYTE_BPE), END) for n in (1, 3))
     assert rows_of(one) == rows_of(other)
 
 

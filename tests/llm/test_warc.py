@@ -24,8 +24,8 @@ PAGES = [
     *[(7, "https://d.example/", TRICKY)] * 2,
 ]
 FOREIGN = (
-    b"WARC/1.0\r\nwarc-type: resource\r\nWARC-Concurrent-To: <a>\r\nWARC-Concurrent-To: <b>\r\nNote: folded\r\n  line\r\n"
-    b"content-length: 5\r\n\r\n\x00\xff\r\n\x01\r\n\r\n"
+    b"WARC/1.0\r\nwarc-type: resource\r\nWARC-Concurrent-To: <a>\r\nWARC-Concurrent-To: <b>\r\n"
+    b"Note: folded\r\n  line\r\ncontent-length: 5\r\n\r\n\x00\xff\r\n\x01\r\n\r\n"
 )
 
 
@@ -42,9 +42,10 @@ def digest(payload: bytes) -> str:
 def test_equal_payloads_are_stored_once_and_every_page_comes_back(spark, tmp_path):
     written = write_archives(records(spark, PAGES, chunk_bytes=1000), str(tmp_path / "a b"))
     assert sum(row.n_records for row in written.collect()) == len(PAGES)
+    payloads = [(html or "").encode() for _, _, html in PAGES]
     wanted = Counter(
-        (page_id, len(payload := (html or "").encode()), digest(payload), "revisit" if original else "response", original)
-        for (page_id, _, html), original in zip(PAGES, [2, None, 2, None, 5, None, None])
+        (page[0], len(payload), digest(payload), "revisit" if original else "response", original)
+        for page, payload, original in zip(PAGES, payloads, [2, None, 2, None, 5, None, None])
     )
     assert Counter(rows_of(archived_pages(read_archives(spark, str(tmp_path))).drop("n_chunks"))) == wanted
 

@@ -121,7 +121,9 @@ class BlockLabeller:
         """For each block, the log odds that it is main text."""
         return (self._states(self._inputs(features), features) @ self.weights["output"]).sum(axis=(0, 2))
 
-    def fit(self, batches: Sequence[tuple[Features, np.ndarray]], epochs: int, rate: float = 0.03, seed: int = 0) -> None:
+    def fit(
+        self, batches: Sequence[tuple[Features, np.ndarray]], epochs: int, rate: float = 0.03, seed: int = 0
+    ) -> None:
         """Lower the cross-entropy of the batches' labels with Adam, at a rate that falls to zero."""
         random = np.random.default_rng(seed)
         moments = {name: (np.zeros_like(weight), np.zeros_like(weight)) for name, weight in self.weights.items()}

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import threading
 import uuid
 import zipfile
 from collections.abc import Callable, Iterator, Sequence
@@ -22,21 +23,23 @@ from tillflow.workspace import new_folder
 Batches = Iterator[pa.RecordBatch]
 
 _ARCHIVE = "tillflow-tasks.zip"
+_SHIPPING = threading.Lock()
 
 
 def ship_library(spark: SparkSession) -> None:
     """Let the executors import this library, unless it came as an archive that they already have."""
     package = Path(tillflow.__file__).parent
     context = spark.sparkContext
-    if not package.is_dir() or any(name.endswith(_ARCHIVE) for name in context.listFiles):
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for source in package.rglob("*.py"):
-            archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-    target = Location(spark, new_folder(spark, "code")) / _ARCHIVE
-    target.write_bytes(content.getvalue())
-    context.addPyFile(target.uri())
+    with _SHIPPING:
+        if not package.is_dir() or any(name.endswith(_ARCHIVE) for name in context.listFiles):
+            return
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w") as archive:
+            for source in package.rglob("*.py"):
+                archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
+        target = Location(spark, new_folder(spark, "code")) / _ARCHIVE
+        target.write_bytes(content.getvalue())
+        context.addPyFile(target.uri())
 
 
 def map_batches(

@@ -50,7 +50,7 @@ _PATH_NAMES = 128
 
 @dataclass(slots=True, eq=False)
 class Element:
-    """``path`` has the tags, and with a dot before them the parts of classes, ids and roles, of it and its ancestors."""
+    """``path`` has its own and its ancestors' tags and, after a dot, the parts of their classes, ids and roles."""
 
     tag: str
     path: tuple[str, ...]

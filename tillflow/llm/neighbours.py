@@ -68,8 +68,9 @@ class PermutationIndex:
         rows, and of queries with the same id only the one with the least vector is answered.
         """
         dimensions, prefix, n_pivots = self.pivots.shape[1], self.prefix, len(self.pivots)
-        distinct = _usable(queries).where(F.size("embedding") == dimensions).groupBy("vec_id")
-        asked = materialize(_with_permutations(distinct.agg(F.min("embedding").alias("embedding")), self.pivots, prefix))
+        usable = _usable(queries).where(F.size("embedding") == dimensions)
+        distinct = usable.groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
+        asked = materialize(_with_permutations(distinct, self.pivots, prefix))
         shards, blocks = (max(math.ceil(rows.count() / shard_rows), 1) for rows in (self.entries, asked))
 
         def search_shard(entries: pa.Table, block: pa.Table) -> pa.Table:
@@ -105,6 +106,12 @@ class PermutationIndex:
         nearest = top_per_group(found, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
         return nearest.select("query_id", "rank", "vec_id", "score", "footrule")
 
+    def recall(self, queries: DataFrame, k: int, **options) -> float | None:
+        """The share of the true neighbours, by brute force, that ``search`` finds with ``options``, if any exist."""
+        true = self.search(queries, k, rerank_share=1).select("query_id", "vec_id")
+        found = self.search(queries, k, **options).select("query_id", "vec_id", F.lit(1).alias("hit")).distinct()
+        return true.join(found, ["query_id", "vec_id"], "left").agg(F.avg(F.coalesce("hit", F.lit(0)))).first()[0]
+
 
 class InvertedFiles:
     """For each pivot, the vectors that have it among their nearest, and in which place."""

@@ -34,8 +34,8 @@ _PARTS = {
         "cookie cookies consent notice gdpr alert popup modal overlay paywall disclaimer hidden",
         "We use cookies to improve your experience.|By continuing you agree to our privacy policy.|Accept",
     ),
-    "advert": ("aside", "ad ads advert adverts advertisement sponsor sponsored promo", "Advertisement|Sponsored|Buy now"),
-    "form": ("form", "form newsletter subscribe signup login search", "Subscribe to our newsletter|Email|Search|Submit"),
+    "advert": ("aside", "ad ads advert adverts advertisement sponsor sponsored promo", "Advertisement|Sponsored"),
+    "form": ("form", "form newsletter subscribe signup login search", "Subscribe to our newsletter|Email|Search"),
     "share": ("aside", "share sharing social tags toolbar", "Share this|Follow us|Print|Tags"),
     "comments": (
         "section",
@@ -44,7 +44,7 @@ _PARTS = {
     ),
 }
 _ARTICLE_NAMES = "article content post entry story main body text prose".split()
-_PLAIN_NAMES = "container wrapper wrap row col inner box page layout site block section grid item list left right".split()
+_PLAIN_NAMES = "container wrapper wrap row col inner box page layout site block section grid item list left".split()
 
 _SURROUNDINGS = {tag for tag, _, _ in _PARTS.values() if tag != "section"} | {"button", "select", "svg"}
 _SURROUNDINGS |= {f".{name}" for _, names, _ in _PARTS.values() for name in names.split()}
@@ -181,8 +181,10 @@ class Layouts:
             case "form":
                 return line("p h3", 3, 25, 0.6) + line("label", 1, 6, 0.7) + "<input>" + line("button", 1, 2)
             case "comments":
-                tag, names = self._random.choice(["article", "li", "div"]), self._random.choice([["comment"], _PLAIN_NAMES])
-                author, body = self._random.choice(["b", "a", "h4", "div", "span"]), self._random.choice(["p", "p", "div"])
+                tag = self._random.choice(["article", "li", "div"])
+                names = self._random.choice([["comment"], _PLAIN_NAMES])
+                author = self._random.choice(["b", "a", "h4", "div", "span"])
+                body = self._random.choice(["p", "p", "div"])
                 signs = self._chance(0.8)
                 comments = (line(author, 1, 4, signs) + line(body, 4, 80) for _ in range(self._random.randint(1, 4)))
                 return line("h2 h3", 1, 3, 0.7) + "".join(self._element(comment, tag, names) for comment in comments)

@@ -26,8 +26,9 @@ class PieceTrie:
     def from_sentencepiece(cls, path: str) -> PieceTrie:
         """The lower-case pieces of a SentencePiece model. Its own scores and merges are not used."""
         model = sentencepiece.SentencePieceProcessor(model_file=path)
-        ordinary = (n for n in range(len(model)) if not (model.is_control(n) or model.is_unknown(n) or model.is_byte(n)))
-        pieces = (piece.replace("\N{LOWER ONE EIGHTH BLOCK}", " ") for piece in model.id_to_piece(list(ordinary)))
+        special = (model.is_control, model.is_unknown, model.is_byte)
+        ordinary = [number for number in range(len(model)) if not any(test(number) for test in special)]
+        pieces = (piece.replace("\N{LOWER ONE EIGHTH BLOCK}", " ") for piece in model.id_to_piece(ordinary))
         return cls(piece.encode() for piece in pieces if piece == piece.lower())
 
     def matches(self, data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, int, int, np.ndarray]]:

@@ -94,7 +94,8 @@ def near_duplicate_classes(documents: DataFrame, threshold: float = 0.8, **optio
         raise ValueError("The threshold must be above 0 and at most 1")
     rows = materialize(documents.select("doc_id", spot_signatures(F.col("text"), **options).alias("signatures")))
     rows = rows.withColumn("member", F.xxhash64("signatures"))
-    sets = materialize(rows.groupBy("member").agg(F.first("signatures").alias("signatures"), F.min("doc_id").alias("id")))
+    equal = rows.groupBy("member")
+    sets = materialize(equal.agg(F.first("signatures").alias("signatures"), F.min("doc_id").alias("id")))
     postings = materialize(_prefix_postings(sets, threshold))
 
     def classes_of(members: DataFrame, links: DataFrame) -> DataFrame:
