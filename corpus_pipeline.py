@@ -7,6 +7,8 @@ empty table, null or repeated ids, or texts of any length.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from tillflow.llm.kneser_ney import KneserNeyModel
 from tillflow.llm.segmentations import PieceTrie
 from tillflow.llm.tables import read_corpus_table
 from tillflow.llm.tokenizing import vocabulary_path
+from tillflow.session import command_line_session
 from tillflow.workspace import materialize
 
 
@@ -61,3 +64,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn a corpus into packed training sequences.")
+    parser.add_argument("--data", required=True, help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("--output", required=True, help="new folder for the pieces, as Parquet")
+    arguments = parser.parse_args()
+    run(command_line_session(), arguments.data).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()
