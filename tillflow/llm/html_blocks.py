@@ -78,7 +78,7 @@ class Block:
 
 
 def split_blocks(html: str) -> list[Block]:
-    """All blocks that show text, in page order, with references decoded and white space collapsed.
+    """All blocks that show text, in page order, with entities decoded and white space collapsed.
 
     Missing and stray end tags are tolerated. A line break ends a block.
     """

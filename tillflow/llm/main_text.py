@@ -32,7 +32,7 @@ def train_labeller(
 ) -> BlockLabeller:
     """Fit a labeller to a sample of the ``html`` of ``pages``, and to ``layouts`` made of the sample's words.
 
-    The sample, which is all that reaches the driver, has at most ``sample_pages`` distinct pages of
+    The sample, which is all that is collected, has at most ``sample_pages`` distinct pages of
     at most ``max_page_bytes``. Without any page the labeller learns from layouts alone.
     """
     small = pages.where(F.octet_length("html") <= max_page_bytes).select(or_empty("html"))

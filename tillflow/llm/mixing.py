@@ -26,7 +26,7 @@ from tillflow.workspace import small_table
 # Gives the weights of the sources, which it gets in code point order with null last.
 Weights = Callable[[Sequence[str | None]], Iterable[float]]
 
-# Together these bound the table of quotas, which the driver computes and broadcasts.
+# Together these bound the table of quotas, which is computed in one place and broadcast.
 MAX_SOURCES = 200_000
 MAX_EXTRA_SHARDS = 200_000
 
