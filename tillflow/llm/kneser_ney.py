@@ -11,7 +11,8 @@ and a text's log probability is a join of its n-gram counts with that table.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,7 +25,7 @@ from tillflow.llm.arrays import bounded_batches, offsets_of, owners_of, split_wo
 from tillflow.llm.executors import Batches, map_batches
 from tillflow.llm.tables import SPACE, or_empty
 from tillflow.session import session_settings
-from tillflow.workspace import materialize
+from tillflow.workspace import materialize, staged
 
 BEGIN, END = 1, 2
 _FIRST_SHAPE = 3
@@ -119,13 +120,17 @@ class KneserNeyModel:
         if not 1 <= order * (_FIRST_WORD + vocabulary_size).bit_length() <= 63:
             raise ValueError("An n-gram must fit into 63 bits; lower the order or the vocabulary size")
         texts = texts.select(or_empty("text"))
-        with session_settings(texts.sparkSession, _RELEASE_SHUFFLES):
+        with session_settings(texts.sparkSession, _RELEASE_SHUFFLES), ExitStack() as scratch:
+
+            def stage(rows: DataFrame) -> DataFrame:
+                return scratch.enter_context(staged(rows))
+
             vocabulary = _common_words(texts, vocabulary_size)
-            counts = [_count_longest(texts, vocabulary, order)]
+            counts = [stage(_count_longest(texts, vocabulary, order)).withColumn("frequency", F.col("count"))]
             for n in range(order - 1, 0, -1):
                 continued = counts[0].groupBy(_suffix(n, vocabulary).alias("gram"))
-                counts.insert(0, materialize(continued.agg(F.count("*").alias("count"), _total("frequency"))))
-            return cls(vocabulary, order, materialize(_weigh(counts, vocabulary)))
+                counts.insert(0, stage(continued.agg(F.count("*").alias("count"), _total("frequency"))))
+            return cls(vocabulary, order, materialize(_weigh(counts, vocabulary, stage)))
 
     def perplexity(self, rows: DataFrame, hot_grams: int = 3_000_000) -> DataFrame:
         """Replace ``text`` by its ``n_words`` and ``perplexity``; the other columns should be narrow.
@@ -147,9 +152,11 @@ class KneserNeyModel:
                 yield pa.record_batch([batch["kept"], *found], names=["kept", *_LOOKED_UP.names])
 
         texts = rows.select(F.struct(*rows.drop("text").columns).alias("kept"), or_empty("text"))
-        with session_settings(spark, _RELEASE_SHUFFLES):
-            looked_up = map_batches(texts, look_up, _LOOKED_UP, passed_on=["kept"])
-            numbered = materialize(looked_up.withColumn("row", F.monotonically_increasing_id()))
+        looked_up = map_batches(texts, look_up, _LOOKED_UP, passed_on=["kept"])
+        with (
+            session_settings(spark, _RELEASE_SHUFFLES),
+            staged(looked_up.withColumn("row", F.monotonically_increasing_id())) as numbered,
+        ):
             rest = (
                 numbered.select("row", F.inline("cold"))
                 .join(self.weights.where(~is_hot), "gram")
@@ -218,12 +225,11 @@ def _count_longest(texts: DataFrame, vocabulary: Vocabulary, order: int) -> Data
             *_, grams = vocabulary.grams(symbols, offsets, order)
             yield pa.record_batch(list(np.unique(grams[symbols != BEGIN], return_counts=True)), schema=_COUNTS)
 
-    counts = materialize(map_batches(texts, count, _COUNTS).groupBy("gram").agg(_total("count")))
-    return counts.withColumn("frequency", F.col("count"))
+    return map_batches(texts, count, _COUNTS).groupBy("gram").agg(_total("count"))
 
 
-def _weigh(counts: Sequence[DataFrame], vocabulary: Vocabulary) -> DataFrame:
-    """The weights, from the counts of single symbols, of pairs and so on."""
+def _weigh(counts: Sequence[DataFrame], vocabulary: Vocabulary, stage: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The weights, from the counts of single symbols, of pairs and so on. ``stage`` writes a scratch table."""
     count = F.col("count")
     # No context has more followers than the vocabulary has symbols, so these groups are small.
     followers = Window.partitionBy("context")
@@ -244,7 +250,7 @@ def _weigh(counts: Sequence[DataFrame], vocabulary: Vocabulary) -> DataFrame:
             grams = grams.withColumn("fallback", F.lit(1 / vocabulary.symbols))
         gain = _in_units(F.log1p(F.col("odds") / F.col("fallback")))
         needed_later = [F.expr("backoff * (odds + fallback) AS probability")] if n < len(counts) else []
-        levels.append(materialize(grams.select("gram", gain, "frequency", "backoff", *needed_later)))
+        levels.append(stage(grams.select("gram", gain, "frequency", "backoff", *needed_later)))
 
     def as_contexts(level: DataFrame) -> DataFrame:
         context = F.shiftright("gram", vocabulary.bits).alias("gram")
