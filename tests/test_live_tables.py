@@ -53,7 +53,7 @@ def test_daily_batches_and_a_crash_give_the_same_table(spark, odd_shop, monkeypa
 
     for module in (ingest, live):
         monkeypatch.setattr(module, "Job", CrashingJob)
-        monkeypatch.setattr(module, "stream_table", lambda *_: replay.stream(feed.schema))
+        monkeypatch.setattr(module, "stream_feed", lambda *_: replay.stream(feed.schema))
     monkeypatch.setattr(carts, "PRUNE_MOVES_AFTER", 2)
     assert_job_matches_sql(spark, *jobs_with_sql()[name], odd_shop)
     assert len(replay.released) == 3

@@ -9,7 +9,7 @@ import pytest
 
 from tests.builders import feed_row, rows_of, stored_event, stored_purchase, write_shop
 from tests.compare import assert_job_matches_sql, jobs_with_sql
-from tillflow.plans import maintenance
+from tillflow.plans import ingest, maintenance
 from tillflow.schemas import EVENTS, PURCHASES
 from tillflow.sinks.database import Database
 from tillflow.sinks.parquet import ParquetStore
@@ -69,6 +69,13 @@ def test_a_store_follows_its_growing_input(reruns, name):
     reruns[name].result()
 
 
+def test_a_feed_in_a_single_file_may_grow_by_being_rewritten(spark, tmp_path, parquet_store):
+    feed = [feed_row(line_no=number) for number in range(3)]
+    for count in (2, 2, 3):
+        shop = write_shop(tmp_path / "shop", raw_events=feed[:count])
+        assert rows_of(ingest.stream_events_table(spark, shop, parquet_store), "line_no") == list(zip(range(count)))
+
+
 def test_a_copy_of_the_events_takes_new_ones_whatever_ids_it_has_given_out(spark, tmp_path, parquet_store):
     stored, feed = [stored_event(event_id=1)], [feed_row(user_id="missing")]
     for new in ([], [stored_event(event_id=2, user_id="later")], []):

@@ -21,6 +21,10 @@ class Location:
         system, path = self._resolve()
         return system.exists(path)
 
+    def is_file(self) -> bool:
+        system, path = self._resolve()
+        return system.isFile(path)
+
     def names(self) -> list[str]:
         """The sorted names of this folder's entries; none if it doesn't exist."""
         system, path = self._resolve()

@@ -3,8 +3,7 @@
 Each takes ``(spark, data_dir)``, wires sources, operators and sinks together and returns a
 DataFrame. Jobs that write do so in a new folder under ``spark.checkpoint.dir`` unless they are
 given a store or folder of their own; ``data_dir`` is only read. Run again on the same store, a job adds
-only what is new in its input. Streams keep their progress in the store's checkpoint folder, and those
-that read a table in place see what is new by its new files.
+only what is new in its input. Streams keep their progress in the store's checkpoint folder.
 
 Where SQL can state a job's result, a ``*_SQL`` constant in DuckDB's dialect stands beside the job.
 It documents the result, and the tests hold the job to it.

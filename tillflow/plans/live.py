@@ -30,7 +30,7 @@ from tillflow.sinks.parquet import ParquetStore
 from tillflow.sinks.shop import ShopTables, check_feed
 from tillflow.sinks.table import Load, Store, add_missing
 from tillflow.sources.replay import Replay
-from tillflow.sources.tables import read_table, stream_table
+from tillflow.sources.tables import read_table, stream_feed
 from tillflow.streaming import carts, distinct, hourly, ingest, trending, users
 from tillflow.streaming.control import Job
 
@@ -167,7 +167,7 @@ def stream_user_summary_upsert(
     job = Job(store.checkpoint("stream_user_summary_upsert"))
     summary = store.table(USER_SUMMARY.as_copy())
     add_missing(summary, one_row_per_user(read_table(spark, data_dir, "user_summary")), ["user_id"])
-    feed = stream_table(spark, data_dir, "raw_events")
+    feed = stream_feed(spark, data_dir, job.checkpoint("replay"))
     with users.start_user_summary(job, feed, summary):
         job.drain()
     return summary.read().select(*USER_SUMMARY.columns)
@@ -197,7 +197,7 @@ def stream_user_visits(spark: SparkSession, data_dir: str, store: Store | None =
     store = store or ParquetStore.new(spark)
     job = Job(store.checkpoint("stream_user_visits"))
     pieces = store.table(users.VISIT_PIECES)
-    feed = stream_table(spark, data_dir, "raw_events")
+    feed = stream_feed(spark, data_dir, job.checkpoint("replay"))
     with users.start_visits(job, feed, pieces):
         job.drain()
     return users.visits(pieces.read())
@@ -225,7 +225,7 @@ def stream_hourly_distinct_users(
     store = store or ParquetStore.new(spark)
     job = Job(store.checkpoint("stream_hourly_distinct_users"))
     table = store.table(distinct.HOURLY_AUDIENCE)
-    feed = stream_table(spark, data_dir, "raw_events")
+    feed = stream_feed(spark, data_dir, job.checkpoint("replay"))
     with distinct.start_hourly_audience(job, feed, table):
         job.drain()
     return table.read()
@@ -245,7 +245,7 @@ def stream_dedup_events(spark: SparkSession, data_dir: str, store: Store | None
     store = store or ParquetStore.new(spark)
     job = Job(store.checkpoint("stream_dedup_events"))
     table = store.table(distinct.UNIQUE_EVENTS)
-    feed = stream_table(spark, data_dir, "raw_events")
+    feed = stream_feed(spark, data_dir, job.checkpoint("replay"))
     with distinct.start_deduplication(job, feed, table):
         job.drain()
     return table.read()
@@ -264,7 +264,7 @@ def stream_trending_products(
     store = store or ParquetStore.new(spark)
     job = Job(store.checkpoint("stream_trending_products"))
     counts = store.table(trending.WINDOW_VIEWS)
-    feed = stream_table(spark, data_dir, "raw_events")
+    feed = stream_feed(spark, data_dir, job.checkpoint("replay"))
     with trending.start_window_views(job, feed, counts):
         job.drain()
     return trending.trending(counts.read())
@@ -291,7 +291,7 @@ def stream_cart_to_purchase(
     store = store or ParquetStore.new(spark)
     job = Job(store.checkpoint("stream_cart_to_purchase"))
     table = store.table(carts.CART_PURCHASES)
-    feed = stream_table(spark, data_dir, "raw_events")
+    feed = stream_feed(spark, data_dir, job.checkpoint("replay"))
     with carts.start_cart_matching(job, feed, table, spread=spread):
         job.drain()
     return table.read()
@@ -314,7 +314,7 @@ def stream_open_carts(spark: SparkSession, data_dir: str, store: Store | None =
     store = store or ParquetStore.new(spark)
     job = Job(store.checkpoint("stream_open_carts"))
     moves, open_carts = store.table(carts.CART_MOVES), store.table(carts.OPEN_CARTS)
-    feed = stream_table(spark, data_dir, "raw_events")
+    feed = stream_feed(spark, data_dir, job.checkpoint("replay"))
     with carts.start_open_carts(job, feed, moves, open_carts):
         job.drain()
     return open_carts.read()
@@ -344,7 +344,8 @@ def stream_enrich_events(spark: SparkSession, data_dir: str, store: Store | None
     job = Job(store.checkpoint("stream_enrich_events"))
     table = store.table(ingest.ENRICHED_EVENTS)
     families, summary = (read_table(spark, data_dir, name) for name in ("product_families", "user_summary"))
-    with ingest.start_enriching(job, stream_table(spark, data_dir, "raw_events"), families, summary, table):
+    feed = stream_feed(spark, data_dir, job.checkpoint("replay"))
+    with ingest.start_enriching(job, feed, families, summary, table):
         job.drain()
     return table.read().drop(*(name for name in EVENT_FIELDS if name not in ESSENTIAL_FIELDS))
 

@@ -18,6 +18,7 @@ from tillflow.schemas import (
 )
 from tillflow.session import ANY_FILE_AGE, batch_bytes
 from tillflow.sinks.parquet import ParquetStore
+from tillflow.sources.replay import Replay
 
 # Tables that a relational store exported have its 32-bit counts and narrower decimals.
 TABLES = {
@@ -80,6 +81,20 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
 
 
+def stream_feed(spark: SparkSession, data_dir: str, replay_root: str) -> DataFrame:
+    """``raw_events`` as a stream that, when it is started again, goes on with the rows that are new.
+
+    A directory grows by new files and is read in place. A single file can grow only by being rewritten,
+    which a stream would never notice, so its unseen rows are copied below ``replay_root``.
+    """
+    if not (Location(spark, data_dir) / "raw_events.parquet").is_file():
+        return stream_table(spark, data_dir, "raw_events")
+    feed = read_table(spark, data_dir, "raw_events")
+    replay = Replay.of_feed(feed, replay_root)
+    list(replay.waves())
+    return replay.stream(feed.schema)
+
+
 def register_views(spark: SparkSession, data_dir: str) -> None:
     """Make the tables that the folder has available to ``spark.sql`` under their names."""
     for name in TABLES:
