@@ -49,7 +49,7 @@ class Dialect:
         if name in table.uuids:
             return self.uuid_type
         if name in table.max_lengths:
-            return self.limited_text_type.format(length=table.max_lengths[name])
+            return self.limited_text_type.format(length=table.max_lengths[name], units=2 * table.max_lengths[name])
         return self.text_type
 
     def from_staging(self, table: TableSpec, name: str) -> str:
@@ -72,9 +72,9 @@ DIALECTS = {
         "org.apache.derby.jdbc.EmbeddedDriver",
         text_type="CLOB",
         binary_type="BLOB",
-        # Derby counts UTF-16 units rather than characters, so lengths are left to the checks in Spark.
         uuid_type="VARCHAR(32672)",
-        limited_text_type="VARCHAR(32672)",
+        # Derby counts UTF-16 units, of which a character can take two. The exact limit is checked in Spark.
+        limited_text_type="VARCHAR({units})",
         staged_text_type="VARCHAR(32672)",
         restart_ids='ALTER TABLE {table} ALTER COLUMN "{column}" RESTART WITH {start}',
         # Derby can deadlock on its catalog when two connections create or drop tables.
