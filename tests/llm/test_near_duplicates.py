@@ -68,8 +68,10 @@ def test_tiles_and_zones_of_any_size_lose_no_link(spark, radius, tile_size, zone
 
 def plain_signatures(text: str | None, chain: int = 4, distance: int = 1) -> set:
     words = regex.findall(r"[\p{L}\p{M}\p{N}]+", (text or "").lower())
-    spots = [place for place, word in enumerate(words) if word in spotsigs.ANCHORS] or range(len(words))
-    following = ([word for word in words[place + 1 : place + 99] if word not in spotsigs.ANCHORS] for place in spots)
+    is_prose = sum(word in spotsigs.ANCHORS for word in words) * spotsigs.WORDS_PER_ANCHOR >= len(words)
+    skipped = spotsigs.ANCHORS if is_prose else ()
+    spots = [place for place, word in enumerate(words) if word in skipped or not is_prose]
+    following = ([word for word in words[place + 1 : place + 99] if word not in skipped] for place in spots)
     found = {(words[place], *content[distance - 1 :: distance][:chain]) for place, content in zip(spots, following)}
     return found or {text or ""}
 
@@ -101,6 +103,12 @@ def test_spot_signature_classes_are_those_of_all_pairs(spark, threshold):
     )
 
 
+def test_lists_that_share_only_a_line_of_prose_are_not_alike(spark):
+    a, b = (f"Top of the page {' | '.join(f'{name}{n}' for n in range(200))} Terms of use apply here" for name in "ab")
+    likeness = spotsigs.pruned_jaccard(*(spotsigs.spot_signatures(F.lit(text)) for text in (a, b)))
+    assert spark.range(1).select(likeness).first()[0] < 0.02
+
+
 def test_no_documents_give_no_groups(spark):
     nothing = documents_frame(spark, [])
     assert simhash.keep_one_per_group(nothing, simhash.near_duplicate_groups(nothing)).isEmpty()

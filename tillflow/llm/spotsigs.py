@@ -24,6 +24,9 @@ COMMON_WORDS = {
 }
 ANCHORS = frozenset(word for words in COMMON_WORDS.values() for word in words.split())
 
+# Prose has an anchor every few words. With fewer than one in this many, a text is a list or in another language.
+WORDS_PER_ANCHOR = 20
+
 # Keeps rounding from pruning a pair that lies exactly on the threshold.
 _MARGIN = 1e-9
 
@@ -32,9 +35,9 @@ def spot_signatures(text: Column, anchors: Collection[str] = ANCHORS, chain: int
     """The sorted, distinct 64-bit hashes of each anchor with the next ``chain`` of every ``distance``-th content word.
 
     Words are runs of letters and digits, in lower case, and content words are those that aren't
-    ``anchors``. Chains are shorter at the end of the text, which is read whole. So that no set is empty,
-    every word is an anchor in a text that has none, and a text without words is its own signature.
-    Null is the empty text.
+    ``anchors``. Chains are shorter at the end of the text, which is read whole. In a text with hardly any
+    anchors every word is one, lest a stray line stand for all of it, and a text without words is its own
+    signature. Null is the empty text.
     """
     text = F.coalesce(text, F.lit(""))
     common = sorted(anchors)
@@ -48,11 +51,11 @@ def spot_signatures(text: Column, anchors: Collection[str] = ANCHORS, chain: int
         def of_content(content: Column) -> Column:
             # As many content words precede a spot as its place exceeds the number of spots before it.
             anchored = F.transform(spots, lambda place, before: signature(F.get(words, place), content, place - before))
-            unanchored = F.transform(words, lambda word, place: signature(word, content, place + 1))
+            unanchored = F.transform(words, lambda word, place: signature(word, words, place + 1))
             return (
-                F.when(F.size(content) < F.size(words), anchored)
-                .when(F.size(words) > 0, unanchored)
-                .otherwise(F.array(F.xxhash64(text)))
+                F.when(F.size(words) == 0, F.array(F.xxhash64(text)))
+                .when(F.size(words) - F.size(content) < F.size(words) / WORDS_PER_ANCHOR, unanchored)
+                .otherwise(anchored)
             )
 
         return _once(F.filter(words, lambda word: ~word.isin(common)), of_content)
