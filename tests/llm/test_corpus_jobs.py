@@ -8,7 +8,7 @@ import pytest
 
 import corpus_pipeline
 from tests.compare import assert_same_rows, run_sql
-from tests.llm.corpus import ODD_DOCUMENTS, documents_frame, with_clashing_columns
+from tests.llm.corpus import ODD_DOCUMENTS, document, documents_frame, prose, with_clashing_columns
 from tillflow.llm import jobs
 from tillflow.workspace import materialize
 
@@ -41,6 +41,7 @@ def test_the_main_text_is_the_article(spark, sample_shop):
 def test_the_pipeline_drops_junk_and_copies_keeps_clean_documents_and_packs_the_mix(spark, sample_shop):
     sample = spark.read.parquet(f"{sample_shop}/documents.parquet").drop("n_chars")
     odd = [{**row, "doc_id": row["doc_id"] and -abs(row["doc_id"])} for row in ODD_DOCUMENTS]
+    odd.append(document(-100, prose(4, 30_000) + " and a near copy"))
     docs, after = with_clashing_columns(sample).unionByName(documents_frame(spark, odd)), {}
     columns = docs.columns
     for name, stage in corpus_pipeline.STAGES:

@@ -102,7 +102,12 @@ def test_every_id_of_every_row_is_packed_once_with_little_padding(spark):
     assert Counter((*key[1:], ids) for key, ids in by_document.items()) == Counter(
         (row["doc_id"], len(ids), ids) for row, ids in wanted
     )
-    assert sum(map(len, by_sequence.values())) > 0.98 * 512 * len(by_sequence)
+    padding = Counter()
+    for sequence, ids in by_sequence.items():
+        padding[sequence >> 32] += 512 - len(ids)
+    # No pool could do with a sequence less. The one that the repeated row swells is packed in three portions.
+    [swollen] = {piece.sequence_id >> 32 for piece in collected if piece.doc_id == 8}
+    assert padding.pop(swollen) < 3 * 512 and max(padding.values()) < 512
     assert {row.sequence_id: unpacked(row.token_ids) for row in assemble_sequences(pieces, 7, 512).collect()} == {
         sequence: ids + (7,) * (512 - len(ids)) for sequence, ids in by_sequence.items()
     }
