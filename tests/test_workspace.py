@@ -5,6 +5,7 @@ from types import SimpleNamespace
 import pytest
 
 from tests.builders import feed_row, frame
+from tillflow.filesystem import Location
 from tillflow.plans.live import stream_dedup_events
 from tillflow.session import for_small_files, session_settings
 from tillflow.sinks.database import Database
@@ -43,7 +44,9 @@ def test_a_table_of_many_files_streams_in_batches_and_leaves_the_session_as_it_w
     settings = spark.conf.getAll
 
     assert stream_dedup_events(spark, f"{tmp_path}/shop/", parquet_store).count() == 2
-    assert len(parquet_store.table(UNIQUE_EVENTS).folder.names()) == 3
+    assert Location(spark, parquet_store.checkpoint("stream_dedup_events/unique/commits")).names() == ["0", "1", "2"]
+    # The third batch has only a copy, and so leaves no folder.
+    assert len(parquet_store.table(UNIQUE_EVENTS).folder.names()) == 2
     assert spark.conf.getAll == settings
     assert not spark.streams.active
 
