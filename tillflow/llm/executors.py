@@ -25,8 +25,19 @@ Batches = Iterator[pa.RecordBatch]
 _ARCHIVE = "tillflow-tasks.zip"
 _SHIPPING = threading.Lock()
 
+# Several copies of a batch lie outside the heap at once, and by default one may have 64 MB.
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 5 << 20
 
-def ship_library(spark: SparkSession) -> None:
+
+def prepare_executors(spark: SparkSession) -> None:
+    """Ship the library, and have Spark send Python small batches unless the session has chosen a size."""
+    _ship_library(spark)
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
+def _ship_library(spark: SparkSession) -> None:
     """Let the executors import this library, unless it came as an archive that they already have."""
     package = Path(tillflow.__file__).parent
     context = spark.sparkContext
@@ -46,8 +57,14 @@ def map_batches(
     rows: DataFrame, task: Callable[[Batches], Batches], schema: pa.Schema, passed_on: Sequence[str] = ()
 ) -> DataFrame:
     """Run ``task`` on the Arrow batches of each partition. It yields the columns ``passed_on``, then ``schema``."""
-    ship_library(rows.sparkSession)
-    return rows.mapInArrow(task, StructType([*(rows.schema[name] for name in passed_on), *from_arrow_schema(schema)]))
+
+    def run(batches: Batches) -> Batches:
+        # A worker is reused, and Arrow's allocator would sit on what an earlier kind of task has freed.
+        pa.default_memory_pool().release_unused()
+        return task(batches)
+
+    prepare_executors(rows.sparkSession)
+    return rows.mapInArrow(run, StructType([*(rows.schema[name] for name in passed_on), *from_arrow_schema(schema)]))
 
 
 def create_folder(spark: SparkSession, folder: str) -> str:

@@ -36,7 +36,7 @@ _MAX_WORD_CHARS = 64
 # Weights are whole numbers of this fraction of a nat, so their sums don't depend on the order of rows.
 _UNIT = 2.0**-20
 
-_BYTES_AT_ONCE = 4 << 20
+_BYTES_AT_ONCE = 2 << 20
 _COUNTS = pa.schema({"gram": pa.int64(), "count": pa.int64()})
 _LOOKED_UP = pa.schema({"n_words": pa.int64(), "hot_weight": pa.int64(), "cold": pa.list_(pa.struct(_COUNTS))})
 

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.llm.arrays import WordCache, offsets_of, ranges, runs, split_words, sums, to_bytes
-from tillflow.llm.executors import Batches, map_batches, ship_library
+from tillflow.llm.executors import Batches, map_batches, prepare_executors
 from tillflow.llm.segmentations import Lattice, PieceTrie
 from tillflow.llm.tables import SPACE, or_empty
 from tillflow.workspace import materialize, small_table
@@ -103,7 +103,7 @@ class LanguageModel:
         )
         for texts in batches:
             best, score = np.full(len(texts), width), np.zeros(len(texts))
-            for some in runs(to_bytes(texts)[1], 8 * _NUMBERS_AT_ONCE // max(width, 4)) if width else ():
+            for some in runs(to_bytes(texts)[1], 12 * _NUMBERS_AT_ONCE // max(width, 4)) if width else ():
                 words, offsets = split_words(texts[some])
                 totals = sums(cache(words).flatten().to_numpy().reshape(-1, width), offsets, np.float64)
                 has_letter = pc.match_substring_regex(texts[some], r"\pL").to_numpy(zero_copy_only=False)
@@ -119,7 +119,7 @@ def identify_language(spark: SparkSession, model: LanguageModel, text: str = "te
     model learned no language. Ties go to the language that sorts first. Nothing is shuffled, and no
     other column is read, so repeated rows and clashing names make no difference.
     """
-    ship_library(spark)
+    prepare_executors(spark)
     shared = spark.sparkContext.broadcast(model)
 
     @F.arrow_udf("struct<lang: string, score: double>")

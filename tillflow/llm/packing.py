@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tillflow.llm.arrays import bounded_batches, from_bytes, offsets_of, ranges
-from tillflow.llm.executors import ship_library
+from tillflow.llm.executors import prepare_executors
 from tillflow.llm.tables import or_empty
-from tillflow.llm.tokenizing import TOKEN_ID, broadcast_tokenizer, encoder_for
+from tillflow.llm.tokenizing import TOKEN_ID, broadcast_encoder
 
 PIECES = pa.schema(
     {
@@ -109,8 +109,8 @@ def pack_documents(
     length go by id, then text. Other columns are ignored, and no documents give no pieces.
     """
     spark = documents.sparkSession
-    ship_library(spark)
-    tokenizer = broadcast_tokenizer(spark, tokenizer_path)
+    prepare_executors(spark)
+    encoder = broadcast_encoder(spark, tokenizer_path)
     rows = documents.select(F.col("doc_id").cast("bigint"), or_empty("text"))
     total_bytes = rows.agg(F.sum(F.octet_length("text") + _ROW_BYTES)).first()[0] or 1
     pool = F.pmod(F.xxhash64("doc_id", "text"), F.lit(math.ceil(total_bytes / pool_bytes)))
@@ -118,7 +118,7 @@ def pack_documents(
     def pack(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first_document = first_sequence = key[0].as_py() << 32
         for portion in _portions(batches, 2 * pool_bytes):
-            ids, offsets = encoder_for(tokenizer.value).encode(portion["text"], end_id)
+            ids, offsets = encoder.value.encode(portion["text"], end_id)
             lengths = np.diff(offsets)
             sequence, offset, document, start, length = np.array(packer.place(lengths.tolist())).T
             token_ids = from_bytes(ids[ranges(offsets[document] + start, length)], offsets_of(length))

@@ -26,7 +26,7 @@ from tillflow.filesystem import Location
 from tillflow.llm.arrays import bounded_batches, from_bytes, offsets_of, runs
 from tillflow.llm.executors import Batches, create_file, create_folder, map_batches, open_file
 from tillflow.llm.tables import or_empty
-from tillflow.llm.tokenizing import TOKEN_ID, broadcast_tokenizer, encoder_for
+from tillflow.llm.tokenizing import TOKEN_ID, broadcast_encoder
 from tillflow.operators.ordered import scan, sum_before
 from tillflow.workspace import materialize
 
@@ -79,7 +79,7 @@ def write_token_files(
         raise ValueError("A plane has 1 or 8 bits")
     spark = documents.sparkSession
     root = create_folder(spark, folder)
-    tokenizer = broadcast_tokenizer(spark, tokenizer_path)
+    encoder = broadcast_encoder(spark, tokenizer_path)
 
     def write_shard(batches: Batches) -> Batches:
         shard = TaskContext.get().partitionId()
@@ -87,7 +87,7 @@ def write_token_files(
 
         def encode() -> Iterator[np.ndarray]:
             for batch in bounded_batches(batches, "text", _TEXT_BYTES_AT_ONCE):
-                ids, offsets = encoder_for(tokenizer.value).encode(batch["text"], end_id)
+                ids, offsets = encoder.value.encode(batch["text"], end_id)
                 # A copy, since the column itself would keep its batch's texts in memory.
                 listed.append(pa.table({"doc_id": pa.concat_arrays([batch["doc_id"]]), "n_tokens": np.diff(offsets)}))
                 yield ids

@@ -33,15 +33,12 @@ def vocabulary_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ[FOLDER_VARIABLE], name)
 
 
-def broadcast_tokenizer(spark: SparkSession, path: str) -> Broadcast:
-    """A tokenizer's definition, a few megabytes, for executors that need not have its file."""
-    return spark.sparkContext.broadcast(Path(path).read_text(encoding="utf-8"))
+def broadcast_encoder(spark: SparkSession, path: str) -> Broadcast:
+    """An ``Encoder`` for executors that need not have the file. Only its definition travels, a few megabytes.
 
-
-@functools.lru_cache(maxsize=1)
-def encoder_for(definition: str) -> Encoder:
-    """The process's encoder, whose cache then serves one task after the other."""
-    return Encoder(definition)
+    A Python worker keeps it, and so its cache, from task to task, and lets go of it when other work comes.
+    """
+    return spark.sparkContext.broadcast(Encoder(Path(path).read_text(encoding="utf-8")))
 
 
 class Encoder:
@@ -52,13 +49,18 @@ class Encoder:
     """
 
     def __init__(self, definition: str, cached_words: int = _CACHED_WORDS):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
+        self._arguments = definition, cached_words
+        tokenizer = Tokenizer.from_str(definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        self._encode_each = functools.partial(_encode_each, tokenizer)
         self._cache = WordCache(self._encode_each, cached_words)
         probe = pa.array([_PROBE])
         self._cuts_words = self._encode_by_words(probe).equals(self._encode_each(probe))
 
+    def __reduce__(self):
+        return Encoder, self._arguments
+
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each text's followed by ``end_id``, and their offsets."""
         data, offsets = to_bytes(self._encode_by_words(texts) if self._cuts_words else self._encode_each(texts))
@@ -76,11 +78,12 @@ class Encoder:
         ids, id_offsets = to_bytes(self._cache(from_bytes(data, word_offsets)))
         return from_bytes(ids, id_offsets[np.searchsorted(word_offsets, text_offsets)])
 
-    def _encode_each(self, texts: pa.Array) -> pa.Array:
-        parts = [pa.array([], pa.large_binary())]
-        for some in runs(to_bytes(texts)[1], _BYTES_PER_CALL):
-            strings = texts[some].cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
-            ids = [found.ids for found in self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
-            flat = np.fromiter(itertools.chain.from_iterable(ids), TOKEN_ID)
-            parts.append(from_bytes(flat, offsets_of(np.fromiter(map(len, ids), np.int64))))
-        return pa.concat_arrays(parts)
+
+def _encode_each(tokenizer: Tokenizer, texts: pa.Array) -> pa.Array:
+    parts = [pa.array([], pa.large_binary())]
+    for some in runs(to_bytes(texts)[1], _BYTES_PER_CALL):
+        strings = texts[some].cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
+        ids = [found.ids for found in tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
+        flat = np.fromiter(itertools.chain.from_iterable(ids), TOKEN_ID)
+        parts.append(from_bytes(flat, offsets_of(np.fromiter(map(len, ids), np.int64))))
+    return pa.concat_arrays(parts)
