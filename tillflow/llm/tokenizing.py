@@ -5,6 +5,7 @@ from __future__ import annotations
 import functools
 import itertools
 import os
+import string
 from pathlib import Path
 
 import numpy as np
@@ -24,8 +25,8 @@ _CACHED_WORDS = 800_000
 _BYTES_PER_CALL = 1 << 15
 _PROBE = "It's  a probe: of the 12 345 ways,\n\n to (mis)place   spaces ¿ émue . "
 
-_IS_VISIBLE = np.array([0x20 < byte < 0x7F for byte in range(256)])
-_IS_ALPHANUMERIC = np.array([bytes([byte]).isalnum() for byte in range(256)])
+# The first bytes of ASCII and accented Latin letters. A space before one always begins a token.
+_BEGINS_LETTER = np.isin(np.arange(256), [*string.ascii_letters.encode(), 0xC3])
 
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:
@@ -44,8 +45,8 @@ def broadcast_encoder(spark: SparkSession, path: str) -> Broadcast:
 class Encoder:
     """Gives the tokenizer's ids several times as fast, by encoding each distinct word once.
 
-    That is exact for tokenizers that never merge across the space before a word. One that fails
-    a probe of this gets whole texts instead.
+    That is exact for tokenizers that never merge a word with the white space or punctuation after it.
+    One that fails a probe of this gets whole texts instead.
     """
 
     def __init__(self, definition: str, cached_words: int = _CACHED_WORDS):
@@ -55,7 +56,9 @@ class Encoder:
         tokenizer.no_padding()
         self._encode_each = functools.partial(_encode_each, tokenizer)
         self._cache = WordCache(self._encode_each, cached_words)
-        probe = pa.array([_PROBE])
+        added = " ".join(token.content for token in tokenizer.get_added_tokens_decoder().values())
+        self._cuts = _safe_cuts(set(string.punctuation) - set(added))
+        probe = pa.array([_PROBE + " a".join(string.punctuation) + added])
         self._cuts_words = self._encode_by_words(probe).equals(self._encode_each(probe))
 
     def __reduce__(self):
@@ -69,10 +72,9 @@ class Encoder:
 
     def _encode_by_words(self, texts: pa.Array) -> pa.Array:
         data, text_offsets = to_bytes(texts)
-        # A run of white space may be one token, so only a space at either end of it is safe to cut at.
-        spaces = np.flatnonzero(data[1:-1] == ord(" ")) + 1
         begins_word = np.zeros(len(data) + 1, bool)
-        begins_word[spaces] = _IS_VISIBLE[data[spaces - 1]] | _IS_ALPHANUMERIC[data[spaces + 1]]
+        begins_word[1:-1] = self._cuts[data[:-1], data[1:]]
+        begins_word[:-2] |= (data[:-1] == ord(" ")) & _BEGINS_LETTER[data[1:]]
         begins_word[text_offsets] = True
         word_offsets = np.flatnonzero(begins_word)
         ids, id_offsets = to_bytes(self._cache(from_bytes(data, word_offsets)))
@@ -87,3 +89,13 @@ def _encode_each(tokenizer: Tokenizer, texts: pa.Array) -> pa.Array:
         flat = np.fromiter(itertools.chain.from_iterable(ids), TOKEN_ID)
         parts.append(from_bytes(flat, offsets_of(np.fromiter(map(len, ids), np.int64))))
     return pa.concat_arrays(parts)
+
+
+def _safe_cuts(punctuation: set[str]) -> np.ndarray:
+    """Between which two bytes of UTF-8 a token is sure to end."""
+    cuts = np.zeros((256, 256), bool)
+    # A run of white space may be one token, so there is no cut after a byte that can end a space of any kind.
+    ends_space = {character.encode()[-1] for character in map(chr, range(0x3001)) if character.isspace()}
+    cuts[np.ix_(sorted(set(range(256)) - ends_space), list(b" \n"))] = True
+    cuts[np.ix_(list(string.ascii_letters.encode()), list("".join(punctuation).encode()))] = True
+    return cuts
