@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.operators.ordered import group_min, group_sum, scan
+from tillflow.operators.ordered import group_sum, scan
 from tillflow.workspace import materialize
 
 _ITERATIONS_PER_CUT = 10
@@ -23,8 +23,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     node, root, least = F.col("node"), F.col("root"), F.col("least")
 
-    def link(a, b):
-        return F.struct(a.alias("node"), b.alias("root"))
+    def with_least_root(edges: DataFrame, of: str) -> DataFrame:
+        # Unlike a window, an aggregate and a join let Spark split the links of one huge star among tasks.
+        return edges.join(materialize(edges.groupBy(node.alias(of)).agg(F.min(root).alias("least"))), of, "left")
 
     edges = materialize(
         links.where(F.col("a") != F.col("b"))
@@ -33,16 +34,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     )
     while not _are_stars(edges):
         # Large stars: each node hands its greater neighbours over to its least one.
-        both_ways = edges.select(F.inline(F.array(link(node, root), link(root, node))))
-        edges = materialize(
-            scan(both_ways, ["root"], ["node"], least=group_min(node))
-            .where(node > root)
-            .select("node", F.least(least, root).alias("root"))
-            .distinct()
-        )
+        edges = materialize(with_least_root(edges, "root").select(node, F.coalesce(least, root).alias("root")))
         # Small stars: each node ties itself and its lesser neighbours to the least of them.
         edges = materialize(
-            scan(edges, ["node"], ["root"], least=group_min(root))
+            with_least_root(edges, "node")
             .select(F.when(root == least, node).otherwise(root).alias("node"), least.alias("root"))
             .distinct()
         )
