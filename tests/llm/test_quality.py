@@ -1,5 +1,6 @@
 """The language model against its textbook recursion, and the filter. The junk is made up for the tests."""
 
+import codecs
 import math
 from collections import Counter, defaultdict
 
@@ -20,6 +21,13 @@ JUNK = [
 ]
 
 
+def smoothed(seen: Counter, outcome, amounts: list[float], fallback: float) -> float:
+    if not seen:
+        return fallback
+    taken = [amounts[min(count, 3)] for count in (seen[outcome], *seen.values())]
+    return (seen[outcome] - taken[0] + sum(taken[1:]) * fallback) / seen.total()
+
+
 class Textbook:
     """Interpolated modified Kneser-Ney, one probability at a time."""
 
@@ -32,27 +40,41 @@ class Textbook:
             for gram, count in counts.items():
                 self.followers[gram[:-1]][gram[-1]] = count
             counts = Counter(gram[1:] for gram in counts)
+        members = Counter(member for text in texts for member in self.members(text))
+        self.classes, self.choices = defaultdict(Counter), len(members) + 1
+        self.member_discounts = [0, *discounts([list(members.values()).count(k) for k in (1, 2, 3, 4)])]
+        for (symbol, word), count in members.items():
+            self.classes[symbol][word] = count
+
+    def members(self, text: str) -> list[tuple[int, str]]:
+        words = text.split()
+        return [
+            (gram[-1], word)
+            for gram, word, previous in zip(self.grams(text), words, [None, *words])
+            if word == previous or word not in self.vocabulary.words
+        ]
+
+    def share_of_class(self, symbol: int, word: str) -> float:
+        return smoothed(self.classes[symbol], word, self.member_discounts, 1 / self.choices)
 
     def grams(self, text: str) -> list[tuple]:
-        symbols = [BEGIN] * (self.order - 1) + self.vocabulary.encode(pa.array([text]))[0].tolist()[1:]
+        symbols = [BEGIN] * (self.order - 1) + self.vocabulary.encode(pa.array([text])).symbols.tolist()[1:]
         return [tuple(symbols[end - self.order : end]) for end in range(self.order, len(symbols) + 1)]
 
     def probability(self, gram: tuple) -> float:
         if not gram:
             return 1 / self.vocabulary.symbols
-        seen, shorter = self.followers[gram[:-1]], self.probability(gram[1:])
-        if not seen:
-            return shorter
-        taken = [self.discounts[len(gram)][min(count, 3)] for count in (seen[gram[-1]], *seen.values())]
-        return (seen[gram[-1]] - taken[0] + sum(taken[1:]) * shorter) / seen.total()
+        return smoothed(self.followers[gram[:-1]], gram[-1], self.discounts[len(gram)], self.probability(gram[1:]))
 
     def perplexity(self, text: str) -> float:
-        return math.exp(-np.mean([math.log(self.probability(gram)) for gram in self.grams(text)]))
+        of_symbols = [self.probability(gram) for gram in self.grams(text)]
+        of_members = [self.share_of_class(*member) for member in self.members(text)]
+        return math.exp(-np.log(of_symbols + of_members).sum() / len(of_symbols))
 
 
 @pytest.fixture(scope="module")
 def model(spark):
-    return KneserNeyModel.train(documents_frame(spark, TRUSTED), vocabulary_size=200)
+    return KneserNeyModel.train(documents_frame(spark, TRUSTED), common_words=200)
 
 
 def assert_scores_like_the_textbook(spark, model, **options):
@@ -72,8 +94,20 @@ def test_joins_give_the_textbooks_perplexity_however_much_is_broadcast(spark, mo
     assert_scores_like_the_textbook(spark, model, hot_grams=hot_grams)
 
 
-def test_longer_n_grams_give_the_textbooks_perplexity(spark):
-    assert_scores_like_the_textbook(spark, KneserNeyModel.train(documents_frame(spark, TRUSTED), 4, 30))
+@pytest.mark.parametrize("order", [1, 4])
+def test_other_orders_give_the_textbooks_perplexity(spark, order):
+    assert_scores_like_the_textbook(spark, KneserNeyModel.train(documents_frame(spark, TRUSTED), order, 30))
+
+
+def test_every_trusted_word_is_in_the_model(model):
+    words = {word for row in TRUSTED for word in row["text"].split()}
+    assert len(words) > 5 * len(model.vocabulary.words)
+    assert model.weights.where("gram < 0").count() >= len(words) - len(model.vocabulary.words)
+
+
+def test_gibberish_in_the_shape_of_prose_goes(spark, model):
+    rows = [*(document(n, prose(n)) for n in range(20)), document(904, codecs.encode(prose(904), "rot13"))]
+    assert rows_of(judge_documents(documents_frame(spark, rows), model).where("NOT keep"), "doc_id") == [(904,)]
 
 
 def test_discounts_follow_the_counts_of_counts_where_those_allow_it():
@@ -99,6 +133,13 @@ def test_junk_and_texts_without_words_go_and_unseen_prose_stays(spark, model):
     assert gone[7,] == 1
 
 
+def test_one_unknown_word_does_not_condemn_a_short_text(spark, model):
+    documents = documents_frame(spark, [*(document(n, prose(n)) for n in range(20)), document(30, "zebra")])
+    (short,) = judge_documents(documents, model).where("doc_id = 30").collect()
+    assert short.perplexity > short.threshold and short.keep
+    assert short.excess == pytest.approx(2 * math.log(short.perplexity / short.threshold))
+
+
 def test_without_trusted_text_every_text_is_kept(spark):
     documents = documents_frame(spark, [document(1, prose(1)), *JUNK])
     useless = [{"doc_id": 1}, {"quality": 1}, {"doc_id": 901, "quality": 0}]

@@ -3,21 +3,30 @@
     P(w | h) = (c(hw) - D(c(hw))) / c(h) + backoff(h) * P(w | h without its first word)
 
 The longest n-grams are counted as they occur, and shorter ones by the distinct words that precede them.
-In logarithms the recursion unrolls into a sum: every known context adds its log backoff, and every known
-n-gram adds what it gains over backing off. So the model is a table with one ``weight`` per n-gram,
-and a text's log probability is a join of its n-gram counts with that table.
+
+The vocabulary is open. Common words stand in n-grams as themselves. The others share their contexts
+with a class of words of the same shape (Brown et al., 1992), and are then told apart by their own counts:
+
+    P(w | h) = P(class | h) * ((c(w) - D(c(w))) / c(class) + backoff(class) / (distinct members of classes + 1))
+
+In logarithms all this unrolls into a sum: every known context or class adds its log backoff, and every
+known n-gram or member adds what it gains over backing off. So the model is a table with one ``weight``
+for each, which grows with the trusted text, and a text's log probability is a join of its counts with it.
 """
 
 from __future__ import annotations
 
+import functools
 import math
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,12 +36,18 @@ from tillflow.llm.tables import SPACE, or_empty
 from tillflow.session import session_settings
 from tillflow.workspace import materialize, staged
 
+# Writes rows to a scratch table, and returns that.
+Stage = Callable[[DataFrame], DataFrame]
+
 BEGIN, END = 1, 2
 _FIRST_SHAPE = 3
 _SHAPES = 4 * 5 * 2
 _FIRST_WORD = _FIRST_SHAPE + 2 * _SHAPES
 _MAX_WORD_CHARS = 64
 
+# A member's key is its class, negated so that it equals no n-gram, above this many bits of the word's hash.
+_HASH_BITS = 56
+
 # Weights are whole numbers of this fraction of a nat, so their sums don't depend on the order of rows.
 _UNIT = 2.0**-20
 
@@ -44,9 +59,20 @@ _LOOKED_UP = pa.schema({"n_words": pa.int64(), "hot_weight": pa.int64(), "cold":
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
+class Encoded(NamedTuple):
+    """The ``symbols`` of some texts, each text's between ``BEGIN`` and ``END``, and the texts' ``offsets``.
+
+    Where a symbol is a class, ``members`` has the key of the word that it stands for, and elsewhere 0.
+    """
+
+    symbols: np.ndarray
+    members: np.ndarray
+    offsets: np.ndarray
+
+
 @dataclass(frozen=True)
 class Vocabulary:
-    """Numbers the common ``words``. Any other word stands for its shape, and whether it repeats the one before."""
+    """Numbers the common ``words``. Other words fall into classes by shape, as do, apart, immediate repetitions."""
 
     words: tuple[str, ...]
 
@@ -59,18 +85,23 @@ class Vocabulary:
     def bits(self) -> int:
         return (_FIRST_WORD + len(self.words)).bit_length()
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The symbols of all texts, each text's between ``BEGIN`` and ``END``, and their offsets."""
+    def encode(self, texts: pa.Array) -> Encoded:
         words, offsets = split_words(texts)
         coded = words.dictionary_encode()
-        rank = pc.index_in(coded.dictionary, pa.array(self.words, words.type)).fill_null(-1).to_numpy()
         which = coded.indices.to_numpy()
-        symbols = np.where(rank >= 0, _FIRST_WORD + rank, _FIRST_SHAPE + _shapes(coded.dictionary))[which]
+        rank = pc.index_in(coded.dictionary, pa.array(self.words, words.type)).fill_null(-1).to_numpy()[which]
         repeats = np.diff(which, prepend=-1, append=-1) == 0
         repeats[offsets] = False
-        symbols[repeats[:-1] & (symbols < _FIRST_WORD)] += _SHAPES
+        in_class = repeats[:-1] | (rank < 0)
+        classes = _FIRST_SHAPE + _shapes(coded.dictionary)[which] + _SHAPES * repeats[:-1]
+        symbols = np.where(in_class, classes, _FIRST_WORD + rank)
+        members = np.where(in_class, -classes << _HASH_BITS | _hashes(coded.dictionary)[which], 0)
         edges = np.column_stack([offsets[:-1], offsets[1:]]).ravel()
-        return np.insert(symbols, edges, np.tile([BEGIN, END], len(texts))), offsets + 2 * np.arange(len(offsets))
+        return Encoded(
+            np.insert(symbols, edges, np.tile([BEGIN, END], len(texts))),
+            np.insert(members, edges, 0),
+            offsets + 2 * np.arange(len(offsets)),
+        )
 
     def grams(self, symbols: np.ndarray, offsets: np.ndarray, order: int) -> Iterator[np.ndarray]:
         """For n from 1 to ``order``, the n-gram that ends at each symbol, packed into one number.
@@ -96,6 +127,12 @@ def _shapes(words: pa.Array) -> np.ndarray:
     return (begins * 5 + ends) * 2 + first_match(pc.utf8_is_upper(words))
 
 
+def _hashes(words: pa.Array) -> np.ndarray:
+    spellings = words.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(words))
+    return (hashes >> 64 - _HASH_BITS).astype(np.int64)
+
+
 def discounts(counts_of_counts: Sequence[int]) -> list[float]:
     """What to take off counts of 1, 2 and more, given how many n-grams have counts of 1 to 4."""
     n = counts_of_counts
@@ -108,29 +145,37 @@ def discounts(counts_of_counts: Sequence[int]) -> list[float]:
 
 @dataclass(frozen=True)
 class KneserNeyModel:
-    """``weights`` has the ``weight`` and training ``frequency`` of every ``gram``; 0 is the empty context."""
+    """``weights`` has the ``weight`` and training ``frequency`` of every ``gram``.
+
+    Gram 0 is the empty context, and negative ones are the members of classes.
+    """
 
     vocabulary: Vocabulary
     order: int
     weights: DataFrame
 
     @classmethod
-    def train(cls, texts: DataFrame, order: int = 3, vocabulary_size: int = 2048) -> KneserNeyModel:
-        """Count every n-gram of every ``text``. Nothing is sampled or pruned, and the counts stay distributed."""
-        if not 1 <= order * (_FIRST_WORD + vocabulary_size).bit_length() <= 63:
-            raise ValueError("An n-gram must fit into 63 bits; lower the order or the vocabulary size")
+    def train(cls, texts: DataFrame, order: int = 3, common_words: int = 2048) -> KneserNeyModel:
+        """Count every n-gram and word of every ``text``. Nothing is sampled or pruned, and the counts stay distributed.
+
+        ``common_words`` is how many words have contexts of their own. Every word has a probability of its own.
+        """
+        if not 1 <= order * (_FIRST_WORD + common_words).bit_length() <= 63:
+            raise ValueError("An n-gram must fit into 63 bits; lower the order or the number of common words")
         texts = texts.select(or_empty("text"))
         with session_settings(texts.sparkSession, _RELEASE_SHUFFLES), ExitStack() as scratch:
 
             def stage(rows: DataFrame) -> DataFrame:
                 return scratch.enter_context(staged(rows))
 
-            vocabulary = _common_words(texts, vocabulary_size)
-            counts = [stage(_count_longest(texts, vocabulary, order)).withColumn("frequency", F.col("count"))]
+            vocabulary = _common_words(texts, common_words)
+            observed = stage(_count_observed(texts, vocabulary, order)).withColumn("frequency", F.col("count"))
+            counts = [observed.where("gram > 0")]
             for n in range(order - 1, 0, -1):
                 continued = counts[0].groupBy(_suffix(n, vocabulary).alias("gram"))
                 counts.insert(0, stage(continued.agg(F.count("*").alias("count"), _total("frequency"))))
-            return cls(vocabulary, order, materialize(_weigh(counts, vocabulary, stage)))
+            classes, members = _weigh_classes(observed.where("gram < 0"), stage)
+            return cls(vocabulary, order, materialize(_weigh(counts, classes, vocabulary, stage).union(members)))
 
     def perplexity(self, rows: DataFrame, hot_grams: int = 3_000_000) -> DataFrame:
         """Replace ``text`` by its ``n_words`` and ``perplexity``; the other columns should be narrow.
@@ -180,22 +225,22 @@ def _look_up_hot(
     texts: pa.Array, vocabulary: Vocabulary, order: int, hot_grams: np.ndarray, hot_weights: np.ndarray
 ) -> list:
     """The columns of ``_LOOKED_UP``: each text's words, its hot n-grams' weight and its other n-grams' counts."""
-    symbols, offsets = vocabulary.encode(texts)
+    symbols, members, offsets = vocabulary.encode(texts)
+    *shorter, longest = vocabulary.grams(symbols, offsets, order)
+    # Mere padding is neither predicted nor a context.
+    longest[offsets[:-1]] = 0
     owners = owners_of(offsets)
     hot_weight, cold = np.zeros(len(texts), np.int64), []
-    for n, grams in enumerate(vocabulary.grams(symbols, offsets, order), 1):
+    for grams in (members, *shorter, longest):
         coded = pa.array(grams).dictionary_encode()
         distinct, which = coded.dictionary.to_numpy(), coded.indices.to_numpy()
         places = np.searchsorted(hot_grams, distinct)
-        is_hot = places < len(hot_grams)
+        is_hot = (distinct != 0) & (places < len(hot_grams))
         is_hot[is_hot] = hot_grams[places[is_hot]] == distinct[is_hot]
         weights = np.zeros(len(distinct), np.int64)
         weights[is_hot] = hot_weights[places[is_hot]]
         hot_weight += sums(weights[which], offsets)
-        is_cold = ~is_hot[which]
-        if n == order:
-            # Mere padding is neither predicted nor a context.
-            is_cold[offsets[:-1]] = False
+        is_cold = ((distinct != 0) & ~is_hot)[which]
         cold.append(pa.table({"owner": owners[is_cold], "gram": grams[is_cold]}))
     counted = pa.concat_tables(cold).group_by(["owner", "gram"], use_threads=False).aggregate([([], "count_all")])
     owner, gram, count = (column.to_numpy() for column in counted.sort_by("owner").columns)
@@ -218,25 +263,42 @@ def _common_words(texts: DataFrame, size: int) -> Vocabulary:
     return Vocabulary(tuple(row.word for row in common.collect()))
 
 
-def _count_longest(texts: DataFrame, vocabulary: Vocabulary, order: int) -> DataFrame:
+def _count_observed(texts: DataFrame, vocabulary: Vocabulary, order: int) -> DataFrame:
+    """How often each of the longest n-grams, and each member of a class, occurs."""
+
     def count(batches: Batches) -> Batches:
         for batch in bounded_batches(batches, "text", _BYTES_AT_ONCE):
-            symbols, offsets = vocabulary.encode(batch["text"])
+            symbols, members, offsets = vocabulary.encode(batch["text"])
             *_, grams = vocabulary.grams(symbols, offsets, order)
-            yield pa.record_batch(list(np.unique(grams[symbols != BEGIN], return_counts=True)), schema=_COUNTS)
+            observed = np.concatenate([grams[symbols != BEGIN], members[members != 0]])
+            yield pa.record_batch(list(np.unique(observed, return_counts=True)), schema=_COUNTS)
 
     return map_batches(texts, count, _COUNTS).groupBy("gram").agg(_total("count"))
 
 
-def _weigh(counts: Sequence[DataFrame], vocabulary: Vocabulary, stage: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """The weights, from the counts of single symbols, of pairs and so on. ``stage`` writes a scratch table."""
+def _weigh_classes(members: DataFrame, stage: Stage) -> tuple[DataFrame, DataFrame]:
+    """The weights of all classes, which are what an unknown member costs, and those of the known members."""
+    count, discount = F.col("count"), _discount(members)
+    choices = members.count() + 1
+    members = members.withColumn("class", -F.shiftright("gram", _HASH_BITS))
+    totals = members.groupBy("class").agg(F.sum(discount).alias("spared"), F.sum(count).alias("total"))
+    classes = stage(members.sparkSession.range(_FIRST_SHAPE, _FIRST_WORD).toDF("class").join(totals, "class", "left"))
+    unknown = F.coalesce(F.col("spared") / F.col("total"), F.lit(1)) / choices
+    gain = F.log1p((count - discount) / F.col("spared") * choices)
+    return (
+        classes.select(F.col("class").alias("gram"), _in_units(F.log(unknown)), F.zeroifnull("total")),
+        members.join(F.broadcast(classes), "class").select("gram", _in_units(gain), "frequency"),
+    )
+
+
+def _weigh(counts: Sequence[DataFrame], classes: DataFrame, vocabulary: Vocabulary, stage: Stage) -> DataFrame:
+    """The weights of n-grams, from the counts of single symbols, of pairs and so on, with those of ``classes``."""
     count = F.col("count")
     # No context has more followers than the vocabulary has symbols, so these groups are small.
     followers = Window.partitionBy("context")
     levels: list[DataFrame] = []
     for n, grams in enumerate(counts, 1):
-        amounts = discounts(grams.agg(*(F.count_if(count == k) for k in (1, 2, 3, 4))).first())
-        discount = F.element_at(F.lit(amounts), F.least(count, F.lit(3)).cast("int"))
+        discount = _discount(grams)
         grams = grams.withColumn("context", F.shiftright("gram", vocabulary.bits)).select(
             "gram",
             "frequency",
@@ -256,11 +318,19 @@ def _weigh(counts: Sequence[DataFrame], vocabulary: Vocabulary, stage: Callable[
         context = F.shiftright("gram", vocabulary.bits).alias("gram")
         return level.groupBy(context).agg(_in_units(F.log(F.max("backoff"))), _total("frequency"))
 
-    *shorter_gains, weights = (level.select("gram", "weight", "frequency") for level in levels)
-    for gains, longer in zip([weights.limit(0), *shorter_gains], levels):
-        both = gains.union(as_contexts(longer)).groupBy("gram")
-        weights = weights.union(both.agg(F.sum("weight").cast("int"), F.max("frequency")))
-    return weights
+    *shorter_gains, longest = (level.select("gram", "weight", "frequency") for level in levels)
+    # Of the longest n-grams, only single symbols can be anything else too. The rest need no merging.
+    is_single = F.col("gram") < 1 << vocabulary.bits
+    parts = functools.reduce(DataFrame.union, [*map(as_contexts, levels), *shorter_gains, classes])
+    merged = parts.union(longest.where(is_single)).groupBy("gram").agg(F.sum("weight").cast("int"), F.max("frequency"))
+    return longest.where(~is_single).union(merged)
+
+
+def _discount(grams: DataFrame) -> Column:
+    """What to take off each ``count`` of these n-grams or members."""
+    count = F.col("count")
+    amounts = discounts(grams.agg(*(F.count_if(count == k) for k in (1, 2, 3, 4))).first())
+    return F.element_at(F.lit(amounts), F.least(count, F.lit(3)).cast("int"))
 
 
 def _suffix(n: int, vocabulary: Vocabulary) -> Column:

@@ -17,12 +17,15 @@ def trusted_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
     return documents.select("doc_id", "text").join(trusted_ids, "doc_id", "left_semi").select("text")
 
 
-def judge_documents(documents: DataFrame, model: KneserNeyModel, percent: int = 75, slack: float = 4.0) -> DataFrame:
+def judge_documents(
+    documents: DataFrame, model: KneserNeyModel, percent: int = 75, slack: float = 4.0, leeway: float = 10.0
+) -> DataFrame:
     """Each row's ``doc_id``, ``lang``, ``n_words``, ``perplexity``, ``threshold`` and whether to ``keep`` it.
 
     A language's threshold is ``slack`` times the exact ``percent``-th percentile of the perplexities of
     all its distinct texts. A slack of 1 keeps that share; a larger one spares a corpus that is all clean.
-    A perplexity that ties with the threshold is kept.
+    ``excess`` is how many nats less likely the whole text is than one at the threshold. It is kept while
+    that is at most ``leeway``, ties included, so that one rare name or number can't condemn a short text.
 
     A text that is null or has no word has no perplexity and is rejected; a long one is scored whole.
     Null is a language like any other. Rows with a null or repeated id are judged by their own text,
@@ -34,9 +37,10 @@ def judge_documents(documents: DataFrame, model: KneserNeyModel, percent: int =
     distinct = scored.select("lang", "key.text_hash", "perplexity").distinct()
     percentiles = exact_percentiles(materialize(distinct), ["lang"], "perplexity", [percent])
     thresholds = percentiles.select(F.col("lang").alias("of"), (slack * F.col("perplexity")).alias("threshold"))
-    keep = F.coalesce(F.col("perplexity") <= F.col("threshold"), F.lit(False))
+    excess = (F.col("n_words") + 1) * F.log(F.col("perplexity") / F.col("threshold"))
+    keep = F.coalesce(excess <= leeway, F.lit(False))
     return scored.join(broadcast_if_few(materialize(thresholds)), F.col("lang").eqNullSafe(F.col("of")), "left").select(
-        "key.doc_id", "lang", "n_words", "perplexity", "threshold", keep.alias("keep"), "key"
+        "key.doc_id", "lang", "n_words", "perplexity", "threshold", excess.alias("excess"), keep.alias("keep"), "key"
     )
 
 
