@@ -89,9 +89,9 @@ def assert_scores_like_the_textbook(spark, model, **options):
     )
 
 
-@pytest.mark.parametrize("hot_grams", [0, 300])
-def test_joins_give_the_textbooks_perplexity_however_much_is_broadcast(spark, model, hot_grams):
-    assert_scores_like_the_textbook(spark, model, hot_grams=hot_grams)
+@pytest.mark.parametrize(("hot_grams", "passes"), [(0, 3), (300, 1)])
+def test_joins_give_the_textbooks_perplexity_however_they_are_divided(spark, model, hot_grams, passes):
+    assert_scores_like_the_textbook(spark, model, hot_grams=hot_grams, passes=passes)
 
 
 @pytest.mark.parametrize("order", [1, 4])

@@ -177,11 +177,12 @@ class KneserNeyModel:
             classes, members = _weigh_classes(observed.where("gram < 0"), stage)
             return cls(vocabulary, order, materialize(_weigh(counts, classes, vocabulary, stage).union(members)))
 
-    def perplexity(self, rows: DataFrame, hot_grams: int = 3_000_000) -> DataFrame:
+    def perplexity(self, rows: DataFrame, hot_grams: int = 3_000_000, passes: int = 2) -> DataFrame:
         """Replace ``text`` by its ``n_words`` and ``perplexity``; the other columns should be narrow.
 
         Up to ``hot_grams`` of the most frequent n-grams, which would be the hot keys of a join, are
-        broadcast at 12 bytes each. All others meet their shard of the model in a shuffle.
+        broadcast at 12 bytes each. All others meet their shard of the model in a shuffle. The shards are
+        joined in ``passes``, which changes no result but divides the shuffle files that exist at a time.
         """
         spark = rows.sparkSession
         vocabulary, order = self.vocabulary, self.order
@@ -196,18 +197,24 @@ class KneserNeyModel:
                 found = _look_up_hot(batch["text"], vocabulary, order, *hot.value)
                 yield pa.record_batch([batch["kept"], *found], names=["kept", *_LOOKED_UP.names])
 
+        def cold_weights(numbered: DataFrame, pass_no: int) -> DataFrame:
+            is_due = F.pmod(F.xxhash64("gram"), F.lit(passes)) == pass_no
+            return materialize(
+                numbered.select("row", F.inline("cold"))
+                .where(is_due)
+                .join(self.weights.where(~is_hot & is_due), "gram")
+                .groupBy("row")
+                .agg(F.sum(F.col("count") * F.col("weight")).alias("cold_weight"))
+            )
+
         texts = rows.select(F.struct(*rows.drop("text").columns).alias("kept"), or_empty("text"))
         looked_up = map_batches(texts, look_up, _LOOKED_UP, passed_on=["kept"])
         with (
             session_settings(spark, _RELEASE_SHUFFLES),
             staged(looked_up.withColumn("row", F.monotonically_increasing_id())) as numbered,
         ):
-            rest = (
-                numbered.select("row", F.inline("cold"))
-                .join(self.weights.where(~is_hot), "gram")
-                .groupBy("row")
-                .agg(F.sum(F.col("count") * F.col("weight")).alias("cold_weight"))
-            )
+            parts = [cold_weights(numbered, pass_no) for pass_no in range(passes)]
+            rest = functools.reduce(DataFrame.union, parts).groupBy("row").agg(_total("cold_weight"))
             weight = _UNIT * (F.col("hot_weight") + F.coalesce("cold_weight", F.lit(0)))
             perplexity = F.exp(-per_symbol - weight / (F.col("n_words") + 1)).alias("perplexity")
             return materialize(numbered.join(rest, "row", "left").select("kept.*", "n_words", perplexity))
