@@ -49,6 +49,15 @@ def test_the_forward_and_backward_sums_equal_those_over_every_segmentation():
     assert lattice.expected_counts(np.log(probabilities), word_counts) == pytest.approx(counts)
 
 
+def test_long_runs_without_white_space_lose_no_segmentation(pieces):
+    random = np.random.default_rng(0)
+    log_probabilities = np.log(random.dirichlet(np.ones(len(pieces.pieces)), 2)).T
+    words = ["short", "x" * 700, prose(1, 200).replace(" ", ""), "a", "漢字かな" * 60, "=" * 300 + "7" + "ab" * 200]
+    uncut = Lattice(pieces, *to_bytes(pa.array([f" {word}" for word in words])))
+    scores = LanguageModel(pieces, ("aa", "bb"), log_probabilities).word_scores(pa.array(words))
+    assert scores == pytest.approx(uncut.log_likelihoods(log_probabilities), rel=1e-6)
+
+
 def test_short_held_out_texts_are_recognised_in_either_case(spark, model):
     texts = [(prose(n, 6, lang), lang) for n in range(100, 140) for lang in LANGUAGES]
     rows = [document(n, text.upper() if n % 2 else text, lang) for n, (text, lang) in enumerate(texts)]

@@ -17,7 +17,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillflow.llm.arrays import WordCache, offsets_of, ranges, runs, split_words, sums, to_bytes
+from tillflow.llm.arrays import WordCache, from_bytes, offsets_of, ranges, runs, split_words, sums, to_bytes
 from tillflow.llm.executors import Batches, map_batches, prepare_executors
 from tillflow.llm.segmentations import Lattice, PieceTrie
 from tillflow.llm.tables import SPACE, or_empty
@@ -28,7 +28,7 @@ UNDETERMINED = "und"
 # Bounds the model, which is broadcast: four bytes for each language and piece.
 MAX_LANGUAGES = 1000
 
-# Text without white space is read in stretches of this many bytes, which no piece spans.
+# A lattice takes a step for each byte of its longest word, so it is given none longer than this.
 STRETCH_BYTES = 256
 
 # The share of probability that is spread evenly, so that a piece that no language has seen favours none.
@@ -57,6 +57,7 @@ class LanguageModel:
 
         A language with more than ``bytes_per_language`` learns from a hash sample of about that size,
         made of whole texts, in which copies count once. Rows without text or language teach nothing.
+        For the fit alone, text without white space is cut every ``STRETCH_BYTES``.
         """
         spark = documents.sparkSession
         labelled = documents.where("lang IS NOT NULL AND text != ''").select(
@@ -87,11 +88,16 @@ class LanguageModel:
         return cls(trie, tuple(lang for lang, *_ in found), log_probabilities)
 
     def word_scores(self, words: pa.Array) -> np.ndarray:
-        """Each word's log likelihood in each language."""
-        scores = np.zeros((len(words), len(self.languages)), np.float32)
-        for lattice, owners in _lattices(self.trie, words, _NUMBERS_AT_ONCE // max(len(self.languages), 4)):
-            np.add.at(scores, owners, lattice.log_likelihoods(self.log_probabilities).astype(np.float32))
-        return scores
+        """Each word's log likelihood in each language, over all its segmentations however long it is."""
+        parts, owners = _cut_at_seams(self.trie, _spelled(words))
+        is_long = pc.binary_length(parts).to_numpy() > STRETCH_BYTES
+        scores = np.zeros((len(words), len(self.languages)))
+        budget, of_short = _NUMBERS_AT_ONCE // max(len(self.languages), 4), owners[~is_long]
+        for lattice, which in _lattices(self.trie, parts.filter(~is_long), budget):
+            np.add.at(scores, of_short[which], lattice.log_likelihoods(self.log_probabilities))
+        for owner, part in zip(owners[is_long], parts.filter(is_long)):
+            scores[owner] += self.trie.log_likelihood(part.as_py(), self.log_probabilities)
+        return scores.astype(np.float32)
 
     def predict(self, batches: Iterator[pa.Array]) -> Iterator[pa.StructArray]:
         """The ``lang`` and ``score`` of each text in each batch."""
@@ -136,10 +142,25 @@ def keep_identified(documents: DataFrame, model: LanguageModel, min_score: float
     return documents.where(identify_language(documents.sparkSession, model)["score"] >= min_score)
 
 
+def _spelled(words: pa.Array) -> pa.Array:
+    """The words as pieces spell them: in lower case, after a space."""
+    return pc.binary_replace_slice(pc.utf8_lower(words.cast(pa.large_string())), 0, 0, " ")
+
+
+def _cut_at_seams(trie: PieceTrie, words: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Short words whole, and long ones in parts whose likelihoods multiply to theirs, with the word of each part."""
+    data, offsets = to_bytes(words)
+    is_long = np.diff(offsets) > STRETCH_BYTES
+    places = ranges(offsets[:-1][is_long], np.diff(offsets)[is_long])
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[offsets] = is_cut[places[trie.seams(data[places])]] = True
+    cuts = np.flatnonzero(is_cut)
+    return from_bytes(data, cuts), np.searchsorted(offsets, cuts[:-1], "right") - 1
+
+
 def _lattices(trie: PieceTrie, words: pa.Array, budget: int) -> Iterator[tuple[Lattice, np.ndarray]]:
-    """Lattices over the stretches of the words, in lower case after a space, with the word of each stretch."""
-    lowered = pc.utf8_lower(words.cast(pa.large_string()))
-    data, offsets = to_bytes(pc.binary_replace_slice(lowered, 0, 0, " "))
+    """Lattices over the stretches of spelled words, with the word of each stretch."""
+    data, offsets = to_bytes(words)
     stretches = -(-np.diff(offsets) // STRETCH_BYTES)
     owners = np.repeat(np.arange(len(words)), stretches)
     starts = np.append(offsets[owners] + STRETCH_BYTES * ranges(np.zeros_like(stretches), stretches), len(data))
@@ -156,7 +177,7 @@ def _reestimate(word_counts: DataFrame, trie: Broadcast, log_probabilities: np.n
         for batch in batches:
             for label in batch["label"].unique():
                 own = batch.filter(pc.equal(batch["label"], label))
-                for lattice, owners in _lattices(trie.value, own["word"], _NUMBERS_AT_ONCE // 4):
+                for lattice, owners in _lattices(trie.value, _spelled(own["word"]), _NUMBERS_AT_ONCE // 4):
                     counts = lattice.expected_counts(current.value[:, label.as_py()], own["count"].to_numpy()[owners])
                     used = np.flatnonzero(counts)
                     yield pa.record_batch([pa.repeat(label, len(used)), used, counts[used]], schema=_EXPECTED)

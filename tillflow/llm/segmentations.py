@@ -21,6 +21,7 @@ class PieceTrie:
         self._steps = pd.Index([states[prefix[:-1]] << 8 | prefix[-1] for prefix in prefixes[1:]])
         self._piece_at = np.full(len(prefixes), -1)
         self._piece_at[[states[piece] for piece in self.pieces]] = range(len(self.pieces))
+        self._piece_of_prefix = dict(zip(prefixes, self._piece_at.tolist()))
 
     @classmethod
     def from_sentencepiece(cls, path: str) -> PieceTrie:
@@ -47,6 +48,30 @@ class PieceTrie:
                     break
                 words, states = words[goes_on], states[goes_on]
 
+    def seams(self, data: np.ndarray) -> np.ndarray:
+        """The positions in ``data`` that no piece spans, so that every segmentation has a piece begin there."""
+        starts, states = np.arange(len(data)), np.zeros(len(data), np.int64)
+        furthest = np.zeros(len(data) + 1, np.int64)
+        for length in itertools.count(1):
+            if not len(starts):
+                return np.flatnonzero(np.maximum.accumulate(furthest[:-1]) == np.arange(len(data)))
+            states = self._steps.get_indexer(states << 8 | data[starts + length - 1]) + 1
+            matched = starts[self._piece_at[states] >= 0]
+            furthest[matched + 1] = matched + length
+            goes_on = (states > 0) & (starts + length < len(data))
+            starts, states = starts[goes_on], states[goes_on]
+
+    def log_likelihood(self, word: bytes, log_probabilities: np.ndarray) -> np.ndarray:
+        """What a ``Lattice`` gives for one word, but a byte at a time, in memory that doesn't grow with its length."""
+        ahead = {0: np.zeros(log_probabilities.shape[1:])}
+        for start in range(len(word)):
+            here, end = ahead.pop(start), start + 1
+            while end <= len(word) and (piece := self._piece_of_prefix.get(word[start:end])) is not None:
+                if piece >= 0:
+                    ahead[end] = np.logaddexp(ahead.get(end, -np.inf), here + log_probabilities[piece])
+                end += 1
+        return ahead[len(word)]
+
 
 class Lattice:
     """A node before and after every byte of some words, and an edge for every piece between two nodes."""
