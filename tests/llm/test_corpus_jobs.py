@@ -3,13 +3,16 @@
 import html
 import re
 
+import numpy as np
 import pandas as pd
 import pytest
 
 import corpus_pipeline
 from tests.compare import assert_same_rows, run_sql
 from tests.llm.corpus import ODD_DOCUMENTS, document, documents_frame, prose, with_clashing_columns
-from tillflow.llm import jobs
+from tillflow.llm import jobs, quality
+from tillflow.llm.kneser_ney import KneserNeyModel
+from tillflow.llm.tables import read_corpus_table
 from tillflow.workspace import materialize
 
 
@@ -29,6 +32,30 @@ def test_held_out_documents_get_their_language(spark, sample_shop):
     assert (held_out.lang_pred == held_out.lang).mean() > 0.98
 
 
+def test_documents_whose_labels_were_held_out_are_judged_rightly(spark, large_sample_shop, record_property):
+    documents, labels = (read_corpus_table(spark, large_sample_shop, name) for name in ("documents", "labels"))
+    model = KneserNeyModel.train(quality.trusted_documents(documents, labels.where("doc_id % 2 = 0")))
+    judged = quality.judge_documents(documents, model).join(labels.where("doc_id % 2 = 1"), "doc_id")
+    kept_share = judged.select("quality", "keep").toPandas().groupby("quality").keep.mean()
+    record_property("kept_share", kept_share.to_dict())
+    assert kept_share[1] > 0.995 and kept_share[0] < 0.02
+
+
+def test_nine_in_ten_true_neighbours_of_the_embeddings_are_found(spark, large_sample_shop, record_property):
+    embeddings = table(large_sample_shop, "embeddings")
+    ids, points = embeddings.vec_id.to_numpy(), np.stack(embeddings.embedding).astype(float)
+    units = points / np.linalg.norm(points, axis=1, keepdims=True)
+    true = {
+        (query, near)
+        for query, unit in zip(ids, units)
+        if query % 50 == 0
+        for near in ids[np.lexsort((ids, -units @ unit, ids == query))[:5]]
+    }
+    found = {(row.query_id, row.vec_id) for row in jobs.nearest_neighbours(spark, large_sample_shop).collect()}
+    record_property("recall", len(true & found) / len(true))
+    assert len(true & found) >= 0.9 * len(true)
+
+
 def test_the_main_text_is_the_article(spark, sample_shop):
     def article(page: str) -> str:
         blocks = re.split("</?(?:p|h1|br)>", re.search("(?s)<article>(.*)</article>", page)[1])

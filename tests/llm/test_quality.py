@@ -134,10 +134,10 @@ def test_junk_and_texts_without_words_go_and_unseen_prose_stays(spark, model):
 
 
 def test_one_unknown_word_does_not_condemn_a_short_text(spark, model):
-    documents = documents_frame(spark, [*(document(n, prose(n)) for n in range(20)), document(30, "zebra")])
+    documents = documents_frame(spark, [*(document(n, prose(n)) for n in range(20)), document(30, "the Zebra")])
     (short,) = judge_documents(documents, model).where("doc_id = 30").collect()
     assert short.perplexity > short.threshold and short.keep
-    assert short.excess == pytest.approx(2 * math.log(short.perplexity / short.threshold))
+    assert short.excess == pytest.approx(3 * math.log(short.perplexity / short.threshold))
 
 
 def test_without_trusted_text_every_text_is_kept(spark):
