@@ -10,7 +10,7 @@ import pytest
 
 from tests.builders import frame, rows_of
 from tests.llm.corpus import ODD_DOCUMENTS, document, documents_frame, prose
-from tillflow.llm.kneser_ney import BEGIN, END, KneserNeyModel, Vocabulary, discounts
+from tillflow.llm.kneser_ney import END, SHAPE_MASK, SHAPES, KneserNeyModel, discounts, encode
 from tillflow.llm.quality import drop_rejected, judge_documents, trusted_documents
 
 TRUSTED = [document(1000 + n, prose(1000 + n, lang=lang), lang) for n in range(60) for lang in ("en", "de")]
@@ -31,8 +31,8 @@ def smoothed(seen: Counter, outcome, amounts: list[float], fallback: float) -> f
 class Textbook:
     """Interpolated modified Kneser-Ney, one probability at a time."""
 
-    def __init__(self, vocabulary: Vocabulary, order: int, texts: list[str]):
-        self.vocabulary, self.order = vocabulary, order
+    def __init__(self, order: int, texts: list[str]):
+        self.order = order
         self.followers, self.discounts = defaultdict(Counter), {}
         counts = Counter(gram for text in texts for gram in self.grams(text))
         for n in range(order, 0, -1):
@@ -40,48 +40,37 @@ class Textbook:
             for gram, count in counts.items():
                 self.followers[gram[:-1]][gram[-1]] = count
             counts = Counter(gram[1:] for gram in counts)
-        members = Counter(member for text in texts for member in self.members(text))
-        self.classes, self.choices = defaultdict(Counter), len(members) + 1
-        self.member_discounts = [0, *discounts([list(members.values()).count(k) for k in (1, 2, 3, 4)])]
-        for (symbol, word), count in members.items():
-            self.classes[symbol][word] = count
-
-    def members(self, text: str) -> list[tuple[int, str]]:
-        words = text.split()
-        return [
-            (gram[-1], word)
-            for gram, word, previous in zip(self.grams(text), words, [None, *words])
-            if word == previous or word not in self.vocabulary.words
-        ]
-
-    def share_of_class(self, symbol: int, word: str) -> float:
-        return smoothed(self.classes[symbol], word, self.member_discounts, 1 / self.choices)
+        self.words = list(self.followers[()])
+        self.shapes = Counter(shape for _, shape in self.words)
 
     def grams(self, text: str) -> list[tuple]:
-        symbols = [BEGIN] * (self.order - 1) + self.vocabulary.encode(pa.array([text])).symbols.tolist()[1:]
+        shapes = (encode(pa.array([text]))[0] & SHAPE_MASK).tolist()[1:]
+        symbols = [None] * (self.order - 1) + [*zip(text.split(), shapes), ("", END)]
         return [tuple(symbols[end - self.order : end]) for end in range(self.order, len(symbols) + 1)]
 
     def probability(self, gram: tuple) -> float:
-        if not gram:
-            return 1 / self.vocabulary.symbols
-        return smoothed(self.followers[gram[:-1]], gram[-1], self.discounts[len(gram)], self.probability(gram[1:]))
+        known = len(self.words)
+        by_shape = (self.shapes[gram[-1][1]] + 1) / (known + SHAPES) / (known + 1)
+        fallback = self.probability(gram[1:]) if gram[1:] else by_shape
+        return smoothed(self.followers[gram[:-1]], gram[-1], self.discounts[len(gram)], fallback)
+
+    def total_probability(self, context: tuple) -> float:
+        unseen = {("not seen", shape): len(self.words) + 1 - self.shapes[shape] for shape in range(SHAPES)}
+        outcomes = dict.fromkeys(self.words, 1) | unseen
+        return sum(times * self.probability((*context, word)) for word, times in outcomes.items())
 
     def perplexity(self, text: str) -> float:
-        of_symbols = [self.probability(gram) for gram in self.grams(text)]
-        of_members = [self.share_of_class(*member) for member in self.members(text)]
-        return math.exp(-np.log(of_symbols + of_members).sum() / len(of_symbols))
+        return math.exp(-np.log([self.probability(gram) for gram in self.grams(text)]).mean())
 
 
 @pytest.fixture(scope="module")
 def model(spark):
-    return KneserNeyModel.train(documents_frame(spark, TRUSTED), common_words=200)
+    return KneserNeyModel.train(documents_frame(spark, TRUSTED))
 
 
 def assert_scores_like_the_textbook(spark, model, **options):
-    textbook = Textbook(model.vocabulary, model.order, [row["text"] for row in TRUSTED])
-    context = textbook.grams(TRUSTED[0]["text"])[5][:-1]
-    symbols = range(END, END + model.vocabulary.symbols)
-    assert sum(textbook.probability((*context, symbol)) for symbol in symbols) == pytest.approx(1)
+    textbook = Textbook(model.order, [row["text"] for row in TRUSTED])
+    assert textbook.total_probability(textbook.grams(TRUSTED[0]["text"])[5][:-1]) == pytest.approx(1)
     rows = [*TRUSTED[:1], *JUNK, document(1, prose(1)), document(2, "the"), document(3, "")]
     scored = model.perplexity(documents_frame(spark, rows).select("doc_id", "text"), **options)
     assert dict(rows_of(scored, "doc_id", "perplexity")) == pytest.approx(
@@ -96,13 +85,22 @@ def test_joins_give_the_textbooks_perplexity_however_they_are_divided(spark, mod
 
 @pytest.mark.parametrize("order", [1, 4])
 def test_other_orders_give_the_textbooks_perplexity(spark, order):
-    assert_scores_like_the_textbook(spark, KneserNeyModel.train(documents_frame(spark, TRUSTED), order, 30))
+    assert_scores_like_the_textbook(spark, KneserNeyModel.train(documents_frame(spark, TRUSTED), order))
+
+
+def test_every_trusted_word_and_n_gram_is_in_the_model(model):
+    followers = Textbook(model.order, [row["text"] for row in TRUSTED]).followers
+    grams = {(*context, word) for context, words in followers.items() for word in words}
+    assert model.weights.count() == len(grams | set(followers))
 
 
-def test_every_trusted_word_is_in_the_model(model):
-    words = {word for row in TRUSTED for word in row["text"].split()}
-    assert len(words) > 5 * len(model.vocabulary.words)
-    assert model.weights.where("gram < 0").count() >= len(words) - len(model.vocabulary.words)
+def test_collocations_of_rare_words_are_learned(spark):
+    rows = [document(n, " ".join(f"the a{k} b{k}" for k in range(50 * n, 50 * n + 50))) for n in range(60)]
+    seen, exchanged = "the a998 b998 the a999 b999", "the a998 b999 the a999 b998"
+    texts = documents_frame(spark, [document(1, seen), document(2, exchanged)])
+    scored = KneserNeyModel.train(documents_frame(spark, rows * 2)).perplexity(texts.select("doc_id", "text"))
+    perplexity = dict(rows_of(scored, "doc_id", "perplexity"))
+    assert perplexity[2] > 5 * perplexity[1]
 
 
 def test_gibberish_in_the_shape_of_prose_goes(spark, model):

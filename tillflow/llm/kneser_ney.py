@@ -4,49 +4,48 @@
 
 The longest n-grams are counted as they occur, and shorter ones by the distinct words that precede them.
 
-The vocabulary is open. Common words stand in n-grams as themselves. The others share their contexts
-with a class of words of the same shape (Brown et al., 1992), and are then told apart by their own counts:
+Every word stands in n-grams as itself, and an n-gram is keyed by a 64-bit hash of its words. Shapes
+matter only where the recursion ends, which is all the probability that an unseen word gets:
 
-    P(w | h) = P(class | h) * ((c(w) - D(c(w))) / c(class) + backoff(class) / (distinct members of classes + 1))
+    P(w) = (distinct words of w's shape + 1) / (distinct words + shapes) / (distinct words + 1)
 
-In logarithms all this unrolls into a sum: every known context or class adds its log backoff, and every
-known n-gram or member adds what it gains over backing off. So the model is a table with one ``weight``
-for each, which grows with the trusted text, and a text's log probability is a join of its counts with it.
+In logarithms all this unrolls into a sum: every known context adds its log backoff, and every known
+n-gram adds what it gains over backing off. So the model is a table with one ``weight`` for each, which
+grows with the trusted text, and a text's log probability is a join of its counts with it.
 """
 
 from __future__ import annotations
 
 import functools
-import math
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.llm.arrays import bounded_batches, offsets_of, owners_of, split_words, sums
 from tillflow.llm.executors import Batches, map_batches
-from tillflow.llm.tables import SPACE, or_empty
+from tillflow.llm.tables import or_empty
 from tillflow.session import session_settings
 from tillflow.workspace import materialize, staged
 
 # Writes rows to a scratch table, and returns that.
 Stage = Callable[[DataFrame], DataFrame]
 
-BEGIN, END = 1, 2
-_FIRST_SHAPE = 3
-_SHAPES = 4 * 5 * 2
-_FIRST_WORD = _FIRST_SHAPE + 2 * _SHAPES
-_MAX_WORD_CHARS = 64
+# A word's symbol is its hash, with its shape in the lowest bits. Immediate repetitions have shapes of their own.
+_WORD_SHAPES = 4 * 5 * 2
+END, BEGIN = 2 * _WORD_SHAPES, 2 * _WORD_SHAPES + 1
+SHAPES = END + 1
+SHAPE_MASK = (1 << BEGIN.bit_length()) - 1
 
-# A member's key is its class, negated so that it equals no n-gram, above this many bits of the word's hash.
-_HASH_BITS = 56
+# The seed of Spark's xxhash64, which is thus the key of no words, and the primes of that hash.
+_EMPTY = 42
+_PRIMES = (0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x85EBCA77C2B2AE63, 0x27D4EB2F165667C5)
 
 # Weights are whole numbers of this fraction of a nat, so their sums don't depend on the order of rows.
 _UNIT = 2.0**-20
@@ -59,60 +58,46 @@ _LOOKED_UP = pa.schema({"n_words": pa.int64(), "hot_weight": pa.int64(), "cold":
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
-class Encoded(NamedTuple):
-    """The ``symbols`` of some texts, each text's between ``BEGIN`` and ``END``, and the texts' ``offsets``.
+def encode(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The symbols of some texts, each text's between ``BEGIN`` and ``END``, and the texts' offsets."""
+    words, offsets = split_words(texts)
+    coded = words.dictionary_encode()
+    which = coded.indices.to_numpy()
+    repeats = np.diff(which, prepend=-1, append=-1) == 0
+    repeats[offsets] = False
+    symbols = (_hashes(coded.dictionary) & ~SHAPE_MASK | _shapes(coded.dictionary))[which] + _WORD_SHAPES * repeats[:-1]
+    edges = np.column_stack([offsets[:-1], offsets[1:]]).ravel()
+    return np.insert(symbols, edges, np.tile([BEGIN, END], len(texts))), offsets + 2 * np.arange(len(offsets))
 
-    Where a symbol is a class, ``members`` has the key of the word that it stands for, and elsewhere 0.
-    """
 
-    symbols: np.ndarray
-    members: np.ndarray
-    offsets: np.ndarray
+def _keys(symbols: np.ndarray, offsets: np.ndarray, order: int) -> Iterator[np.ndarray]:
+    """For n from 1 to ``order``, the ``_key`` of the n-gram that ends at each symbol, padded with ``BEGIN``."""
+    grams = np.full_like(symbols, _EMPTY)
+    for _ in range(order):
+        grams = _extend_keys(_preceding(grams, offsets), symbols)
+        yield grams
 
 
-@dataclass(frozen=True)
-class Vocabulary:
-    """Numbers the common ``words``. Other words fall into classes by shape, as do, apart, immediate repetitions."""
-
-    words: tuple[str, ...]
-
-    @property
-    def symbols(self) -> int:
-        """How many different symbols can follow a context."""
-        return _FIRST_WORD + len(self.words) - END
-
-    @property
-    def bits(self) -> int:
-        return (_FIRST_WORD + len(self.words)).bit_length()
-
-    def encode(self, texts: pa.Array) -> Encoded:
-        words, offsets = split_words(texts)
-        coded = words.dictionary_encode()
-        which = coded.indices.to_numpy()
-        rank = pc.index_in(coded.dictionary, pa.array(self.words, words.type)).fill_null(-1).to_numpy()[which]
-        repeats = np.diff(which, prepend=-1, append=-1) == 0
-        repeats[offsets] = False
-        in_class = repeats[:-1] | (rank < 0)
-        classes = _FIRST_SHAPE + _shapes(coded.dictionary)[which] + _SHAPES * repeats[:-1]
-        symbols = np.where(in_class, classes, _FIRST_WORD + rank)
-        members = np.where(in_class, -classes << _HASH_BITS | _hashes(coded.dictionary)[which], 0)
-        edges = np.column_stack([offsets[:-1], offsets[1:]]).ravel()
-        return Encoded(
-            np.insert(symbols, edges, np.tile([BEGIN, END], len(texts))),
-            np.insert(members, edges, 0),
-            offsets + 2 * np.arange(len(offsets)),
-        )
-
-    def grams(self, symbols: np.ndarray, offsets: np.ndarray, order: int) -> Iterator[np.ndarray]:
-        """For n from 1 to ``order``, the n-gram that ends at each symbol, packed into one number.
-
-        Texts are padded with ``BEGIN``. No symbol is 0, so n-grams of different lengths differ.
-        """
-        grams, padding = np.zeros_like(symbols), 0
-        for _ in range(order):
-            grams, padding = np.roll(grams, 1) << self.bits | symbols, padding << self.bits | BEGIN
-            grams[offsets[:-1]] = padding
-            yield grams
+def _preceding(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The value before each in its text. A text's first value precedes itself."""
+    shifted = np.roll(values, 1)
+    shifted[offsets[:-1]] = values[offsets[:-1]]
+    return shifted
+
+
+def _key(words: Sequence[str]) -> Column:
+    return F.xxhash64(*words) if words else F.lit(_EMPTY).cast("bigint")
+
+
+def _extend_keys(keys: np.ndarray, symbols: np.ndarray) -> np.ndarray:
+    """The step that Spark's ``xxhash64`` takes for one more column: XXH64 of a symbol, seeded with the key so far."""
+    p1, p2, p3, p4, p5 = _PRIMES
+    lane = symbols.view(np.uint64) * p2
+    state = (keys.view(np.uint64) + (p5 + 8)) ^ ((lane << 31 | lane >> 33) * p1)
+    state = (state << 27 | state >> 37) * p1 + p4
+    state = (state ^ state >> 33) * p2
+    state = (state ^ state >> 29) * p3
+    return (state ^ state >> 32).view(np.int64)
 
 
 def _shapes(words: pa.Array) -> np.ndarray:
@@ -129,8 +114,7 @@ def _shapes(words: pa.Array) -> np.ndarray:
 
 def _hashes(words: pa.Array) -> np.ndarray:
     spellings = words.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(words))
-    return (hashes >> 64 - _HASH_BITS).astype(np.int64)
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(words)).view(np.int64)
 
 
 def discounts(counts_of_counts: Sequence[int]) -> list[float]:
@@ -147,35 +131,31 @@ def discounts(counts_of_counts: Sequence[int]) -> list[float]:
 class KneserNeyModel:
     """``weights`` has the ``weight`` and training ``frequency`` of every ``gram``.
 
-    Gram 0 is the empty context, and negative ones are the members of classes.
+    ``by_shape`` has, for each shape, the probability of one word where the recursion ends.
     """
 
-    vocabulary: Vocabulary
     order: int
+    by_shape: tuple[float, ...]
     weights: DataFrame
 
     @classmethod
-    def train(cls, texts: DataFrame, order: int = 3, common_words: int = 2048) -> KneserNeyModel:
-        """Count every n-gram and word of every ``text``. Nothing is sampled or pruned, and the counts stay distributed.
-
-        ``common_words`` is how many words have contexts of their own. Every word has a probability of its own.
-        """
-        if not 1 <= order * (_FIRST_WORD + common_words).bit_length() <= 63:
-            raise ValueError("An n-gram must fit into 63 bits; lower the order or the number of common words")
+    def train(cls, texts: DataFrame, order: int = 3) -> KneserNeyModel:
+        """Count every n-gram of words of every ``text``. Nothing is sampled or pruned; the counts stay distributed."""
+        if order < 1:
+            raise ValueError("The order must be at least 1")
+        words = [f"word{place}" for place in range(order)]
         texts = texts.select(or_empty("text"))
         with session_settings(texts.sparkSession, _RELEASE_SHUFFLES), ExitStack() as scratch:
 
             def stage(rows: DataFrame) -> DataFrame:
                 return scratch.enter_context(staged(rows))
 
-            vocabulary = _common_words(texts, common_words)
-            observed = stage(_count_observed(texts, vocabulary, order)).withColumn("frequency", F.col("count"))
-            counts = [observed.where("gram > 0")]
-            for n in range(order - 1, 0, -1):
-                continued = counts[0].groupBy(_suffix(n, vocabulary).alias("gram"))
+            counts = [stage(_count_observed(texts, words)).withColumn("frequency", F.col("count"))]
+            for first in range(1, order):
+                continued = counts[0].groupBy(*words[first:])
                 counts.insert(0, stage(continued.agg(F.count("*").alias("count"), _total("frequency"))))
-            classes, members = _weigh_classes(observed.where("gram < 0"), stage)
-            return cls(vocabulary, order, materialize(_weigh(counts, classes, vocabulary, stage).union(members)))
+            by_shape = _by_shape(counts[0], words[-1])
+            return cls(order, by_shape, materialize(_weigh(counts, words, by_shape, stage)))
 
     def perplexity(self, rows: DataFrame, hot_grams: int = 3_000_000, passes: int = 2) -> DataFrame:
         """Replace ``text`` by its ``n_words`` and ``perplexity``; the other columns should be narrow.
@@ -185,16 +165,15 @@ class KneserNeyModel:
         joined in ``passes``, which changes no result but divides the shuffle files that exist at a time.
         """
         spark = rows.sparkSession
-        vocabulary, order = self.vocabulary, self.order
+        order, shape_weights = self.order, np.rint(np.log(self.by_shape) / _UNIT).astype(np.int64)
         is_hot = self._is_hot(hot_grams)
         table = self.weights.where(is_hot).select("gram", "weight").toArrow().sort_by("gram")
         hot = spark.sparkContext.broadcast((table["gram"].to_numpy(), table["weight"].to_numpy()))
-        per_symbol = _UNIT * (self.weights.where("gram = 0").agg(F.sum("weight")).first()[0] or 0)
-        per_symbol -= math.log(vocabulary.symbols)
+        per_symbol = _UNIT * (self.weights.where(F.col("gram") == _EMPTY).agg(F.sum("weight")).first()[0] or 0)
 
         def look_up(batches: Batches) -> Batches:
             for batch in bounded_batches(batches, "text", _BYTES_AT_ONCE):
-                found = _look_up_hot(batch["text"], vocabulary, order, *hot.value)
+                found = _look_up_hot(batch["text"], order, shape_weights, *hot.value)
                 yield pa.record_batch([batch["kept"], *found], names=["kept", *_LOOKED_UP.names])
 
         def cold_weights(numbered: DataFrame, pass_no: int) -> DataFrame:
@@ -229,121 +208,93 @@ class KneserNeyModel:
 
 
 def _look_up_hot(
-    texts: pa.Array, vocabulary: Vocabulary, order: int, hot_grams: np.ndarray, hot_weights: np.ndarray
+    texts: pa.Array, order: int, shape_weights: np.ndarray, hot_grams: np.ndarray, hot_weights: np.ndarray
 ) -> list:
-    """The columns of ``_LOOKED_UP``: each text's words, its hot n-grams' weight and its other n-grams' counts."""
-    symbols, members, offsets = vocabulary.encode(texts)
-    *shorter, longest = vocabulary.grams(symbols, offsets, order)
-    # Mere padding is neither predicted nor a context.
-    longest[offsets[:-1]] = 0
-    owners = owners_of(offsets)
-    hot_weight, cold = np.zeros(len(texts), np.int64), []
-    for grams in (members, *shorter, longest):
-        coded = pa.array(grams).dictionary_encode()
-        distinct, which = coded.dictionary.to_numpy(), coded.indices.to_numpy()
-        places = np.searchsorted(hot_grams, distinct)
-        is_hot = (distinct != 0) & (places < len(hot_grams))
-        is_hot[is_hot] = hot_grams[places[is_hot]] == distinct[is_hot]
-        weights = np.zeros(len(distinct), np.int64)
-        weights[is_hot] = hot_weights[places[is_hot]]
-        hot_weight += sums(weights[which], offsets)
-        is_cold = ((distinct != 0) & ~is_hot)[which]
-        cold.append(pa.table({"owner": owners[is_cold], "gram": grams[is_cold]}))
-    counted = pa.concat_tables(cold).group_by(["owner", "gram"], use_threads=False).aggregate([([], "count_all")])
-    owner, gram, count = (column.to_numpy() for column in counted.sort_by("owner").columns)
-    entries = pa.StructArray.from_arrays([gram, count], _COUNTS.names)
+    """The columns of ``_LOOKED_UP``: each text's words, its shapes' and hot n-grams' weight, and its other n-grams."""
+    symbols, offsets = encode(texts)
+    hot_weight = sums(np.append(shape_weights, 0)[symbols & SHAPE_MASK], offsets)
+    owners, cold = owners_of(offsets), []
+    for n, grams in enumerate(_keys(symbols, offsets, order), 1):
+        # At full length, mere padding is neither predicted nor a context.
+        is_used = (symbols != BEGIN) | (n < order)
+        owner, gram, count = _count_by_text(owners[is_used], grams[is_used])
+        places = np.searchsorted(hot_grams, gram)
+        is_hot = places < len(hot_grams)
+        is_hot[is_hot] = hot_grams[places[is_hot]] == gram[is_hot]
+        np.add.at(hot_weight, owner[is_hot], count[is_hot] * hot_weights[places[is_hot]])
+        cold.append((owner[~is_hot], gram[~is_hot], count[~is_hot]))
+    owner, gram, count = map(np.concatenate, zip(*cold))
+    entries = pa.StructArray.from_arrays([gram, count], _COUNTS.names).take(pc.sort_indices(owner))
     lists = pa.ListArray.from_arrays(offsets_of(np.bincount(owner, minlength=len(texts))), entries)
     return [np.diff(offsets) - 2, hot_weight, lists]
 
 
-def _common_words(texts: DataFrame, size: int) -> Vocabulary:
-    common = (
-        texts.select(F.explode(F.split("text", SPACE)).alias("word"))
-        .where(F.length("word").between(1, _MAX_WORD_CHARS))
-        .groupBy("word")
-        .count()
-        # Words that occur once are left to teach the model how often each shape comes up.
-        .where("count > 1")
-        .orderBy(F.desc("count"), "word")
-        .limit(size)
-    )
-    return Vocabulary(tuple(row.word for row in common.collect()))
+def _count_by_text(owners: np.ndarray, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct pairs of a text and an n-gram, sorted by n-gram, and how often each occurs."""
+    by_gram = np.argsort(grams, kind="stable")
+    owners, grams = owners[by_gram], grams[by_gram]
+    starts = np.flatnonzero(np.diff(owners, prepend=-1) | np.diff(grams, prepend=0))
+    return owners[starts], grams[starts], np.diff(starts, append=len(grams))
 
 
-def _count_observed(texts: DataFrame, vocabulary: Vocabulary, order: int) -> DataFrame:
-    """How often each of the longest n-grams, and each member of a class, occurs."""
+def _count_observed(texts: DataFrame, words: Sequence[str]) -> DataFrame:
+    """How often each of the longest n-grams occurs, with its symbols in the columns ``words``."""
+    schema = pa.schema(dict.fromkeys(words, pa.int64()))
 
-    def count(batches: Batches) -> Batches:
+    def observe(batches: Batches) -> Batches:
         for batch in bounded_batches(batches, "text", _BYTES_AT_ONCE):
-            symbols, members, offsets = vocabulary.encode(batch["text"])
-            *_, grams = vocabulary.grams(symbols, offsets, order)
-            observed = np.concatenate([grams[symbols != BEGIN], members[members != 0]])
-            yield pa.record_batch(list(np.unique(observed, return_counts=True)), schema=_COUNTS)
-
-    return map_batches(texts, count, _COUNTS).groupBy("gram").agg(_total("count"))
-
-
-def _weigh_classes(members: DataFrame, stage: Stage) -> tuple[DataFrame, DataFrame]:
-    """The weights of all classes, which are what an unknown member costs, and those of the known members."""
-    count, discount = F.col("count"), _discount(members)
-    choices = members.count() + 1
-    members = members.withColumn("class", -F.shiftright("gram", _HASH_BITS))
-    totals = members.groupBy("class").agg(F.sum(discount).alias("spared"), F.sum(count).alias("total"))
-    classes = stage(members.sparkSession.range(_FIRST_SHAPE, _FIRST_WORD).toDF("class").join(totals, "class", "left"))
-    unknown = F.coalesce(F.col("spared") / F.col("total"), F.lit(1)) / choices
-    gain = F.log1p((count - discount) / F.col("spared") * choices)
-    return (
-        classes.select(F.col("class").alias("gram"), _in_units(F.log(unknown)), F.zeroifnull("total")),
-        members.join(F.broadcast(classes), "class").select("gram", _in_units(gain), "frequency"),
-    )
-
-
-def _weigh(counts: Sequence[DataFrame], classes: DataFrame, vocabulary: Vocabulary, stage: Stage) -> DataFrame:
-    """The weights of n-grams, from the counts of single symbols, of pairs and so on, with those of ``classes``."""
+            symbols, offsets = encode(batch["text"])
+            columns = [symbols]
+            while len(columns) < len(words):
+                columns.insert(0, _preceding(columns[0], offsets))
+            yield pa.record_batch([column[symbols != BEGIN] for column in columns], schema=schema)
+
+    return map_batches(texts, observe, schema).groupBy(*words).count()
+
+
+def _by_shape(singles: DataFrame, word: str) -> tuple[float, ...]:
+    """A shape's share of the distinct words, spread over more words than are known."""
+    found = dict(singles.groupBy(F.col(word).bitwiseAND(SHAPE_MASK)).count().collect())
+    known = sum(found.values())
+    return tuple((found.get(shape, 0) + 1) / (known + SHAPES) / (known + 1) for shape in range(SHAPES))
+
+
+def _weigh(counts: Sequence[DataFrame], words: Sequence[str], by_shape: Sequence[float], stage: Stage) -> DataFrame:
+    """The weights of n-grams and contexts, from the counts of single words, of pairs and so on."""
     count = F.col("count")
-    # No context has more followers than the vocabulary has symbols, so these groups are small.
-    followers = Window.partitionBy("context")
     levels: list[DataFrame] = []
+    backoffs: list[DataFrame] = []
     for n, grams in enumerate(counts, 1):
-        discount = _discount(grams)
-        grams = grams.withColumn("context", F.shiftright("gram", vocabulary.bits)).select(
-            "gram",
-            "frequency",
-            ((count - discount) / F.sum(discount).over(followers)).alias("odds"),
-            (F.sum(discount).over(followers) / F.sum(count).over(followers)).alias("backoff"),
-        )
+        own, discount = words[-n:], _discount(grams)
+        grams = grams.withColumns({"gram": _key(own), "context": _key(own[:-1]), "suffix": _key(own[1:])})
+        # Much of the vocabulary can follow one context. Spark can split such a group in a join, but not in a window.
+        totals = F.sum(discount).alias("spared"), F.sum(count).alias("total"), _total("frequency")
+        contexts = stage(grams.groupBy("context").agg(*totals)).withColumn("backoff", F.expr("spared / total"))
+        backoffs.append(contexts.select(F.col("context").alias("gram"), _in_units(F.log("backoff")), "frequency"))
+        grams = grams.join(contexts.drop("frequency"), "context").withColumn("odds", (count - discount) / F.col("spared"))
         if levels:
             shorter = levels[-1].select(F.col("gram").alias("suffix"), F.col("probability").alias("fallback"))
-            grams = grams.join(shorter, _suffix(n - 1, vocabulary) == F.col("suffix"))
+            grams = grams.join(shorter, "suffix")
         else:
-            grams = grams.withColumn("fallback", F.lit(1 / vocabulary.symbols))
-        gain = _in_units(F.log1p(F.col("odds") / F.col("fallback")))
-        needed_later = [F.expr("backoff * (odds + fallback) AS probability")] if n < len(counts) else []
-        levels.append(stage(grams.select("gram", gain, "frequency", "backoff", *needed_later)))
-
-    def as_contexts(level: DataFrame) -> DataFrame:
-        context = F.shiftright("gram", vocabulary.bits).alias("gram")
-        return level.groupBy(context).agg(_in_units(F.log(F.max("backoff"))), _total("frequency"))
+            shape = F.col(own[0]).bitwiseAND(SHAPE_MASK).cast("int")
+            grams = grams.withColumn("fallback", F.get(F.lit(list(by_shape)), shape))
+        kept = ["gram", _in_units(F.log1p(F.col("odds") / F.col("fallback"))), "frequency"]
+        probability = F.expr("backoff * (odds + fallback) AS probability")
+        levels.append(stage(grams.select(*kept, probability)) if n < len(counts) else grams.select(*kept))
 
     *shorter_gains, longest = (level.select("gram", "weight", "frequency") for level in levels)
-    # Of the longest n-grams, only single symbols can be anything else too. The rest need no merging.
-    is_single = F.col("gram") < 1 << vocabulary.bits
-    parts = functools.reduce(DataFrame.union, [*map(as_contexts, levels), *shorter_gains, classes])
-    merged = parts.union(longest.where(is_single)).groupBy("gram").agg(F.sum("weight").cast("int"), F.max("frequency"))
-    return longest.where(~is_single).union(merged)
+    # The longest n-grams are no contexts, so they need no merging.
+    parts = functools.reduce(DataFrame.union, [*backoffs, *shorter_gains])
+    return longest.union(parts.groupBy("gram").agg(F.sum("weight").cast("int"), F.max("frequency")))
 
 
 def _discount(grams: DataFrame) -> Column:
-    """What to take off each ``count`` of these n-grams or members."""
+    """What to take off each ``count`` of these n-grams."""
     count = F.col("count")
     amounts = discounts(grams.agg(*(F.count_if(count == k) for k in (1, 2, 3, 4))).first())
     return F.element_at(F.lit(amounts), F.least(count, F.lit(3)).cast("int"))
 
 
-def _suffix(n: int, vocabulary: Vocabulary) -> Column:
-    return F.col("gram").bitwiseAND((1 << n * vocabulary.bits) - 1)
-
-
 def _in_units(nats: Column) -> Column:
     return F.rint(nats / _UNIT).cast("int").alias("weight")
 
