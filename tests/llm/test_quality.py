@@ -1,8 +1,10 @@
 """The language model against its textbook recursion, and the filter. The junk is made up for the tests."""
 
 import codecs
+import itertools
 import math
 from collections import Counter, defaultdict
+from collections.abc import Collection
 
 import numpy as np
 import pyarrow as pa
@@ -48,19 +50,27 @@ class Textbook:
         symbols = [None] * (self.order - 1) + [*zip(text.split(), shapes), ("", END)]
         return [tuple(symbols[end - self.order : end]) for end in range(self.order, len(symbols) + 1)]
 
-    def probability(self, gram: tuple) -> float:
-        known = len(self.words)
+    def probability(self, gram: tuple, unseen: Collection[tuple] = ()) -> float:
+        known, context = len(self.words), gram[:-1]
         by_shape = (self.shapes[gram[-1][1]] + 1) / (known + SHAPES) / (known + 1)
-        fallback = self.probability(gram[1:]) if gram[1:] else by_shape
-        return smoothed(self.followers[gram[:-1]], gram[-1], self.discounts[len(gram)], fallback)
+        fallback = self.probability(gram[1:], unseen) if context else by_shape
+        followers = Counter() if context in unseen else self.followers[context]
+        return smoothed(followers, None if gram in unseen else gram[-1], self.discounts[len(gram)], fallback)
 
     def total_probability(self, context: tuple) -> float:
         unseen = {("not seen", shape): len(self.words) + 1 - self.shapes[shape] for shape in range(SHAPES)}
         outcomes = dict.fromkeys(self.words, 1) | unseen
         return sum(times * self.probability((*context, word)) for word, times in outcomes.items())
 
-    def perplexity(self, text: str) -> float:
-        return math.exp(-np.log([self.probability(gram) for gram in self.grams(text)]).mean())
+    def perplexity(self, text: str, unseen: Collection[tuple] = ()) -> float:
+        return math.exp(-np.log([self.probability(gram, unseen) for gram in self.grams(text)]).mean())
+
+    def left_out_perplexities(self, texts: list[str]) -> dict[str, float]:
+        spans = list(itertools.combinations(range(self.order + 1), 2))
+        parts = {text: {gram[start:end] for gram in self.grams(text) for start, end in spans} for text in texts}
+        owners = Counter(part for own in parts.values() for part in own)
+        unseen = {part for part, count in owners.items() if count == 1}
+        return {text: self.perplexity(text, unseen) for text in texts}
 
 
 @pytest.fixture(scope="module")
@@ -119,10 +129,14 @@ def test_junk_and_texts_without_words_go_and_unseen_prose_stays(spark, model):
     judged = judge_documents(documents, model)
     verdicts = judged.collect()
     assert len(verdicts) == documents.count()
-    for lang in ("en", "de", None):
-        distinct = {row.key.text_hash: row.perplexity for row in verdicts if row.lang == lang and row.n_words}
-        quartile = np.percentile(list(distinct.values()), 75, method="inverted_cdf")
-        assert {row.threshold for row in verdicts if row.lang == lang} == {4 * quartile}
+    texts = [row["text"] for row in TRUSTED]
+    left_out = Textbook(model.order, texts).left_out_perplexities(texts)
+    for lang in ("en", "de"):
+        trusted = [left_out[row["text"]] for row in TRUSTED if row["lang"] == lang]
+        (threshold,) = {row.threshold for row in verdicts if row.lang == lang}
+        assert threshold == pytest.approx(4 * np.percentile(trusted, 90, method="inverted_cdf"), rel=1e-5)
+    (median,) = (row.perplexity for row in verdicts if row.lang is None and row.n_words)
+    assert {row.threshold for row in verdicts if row.lang is None} == {4 * median}
 
     kept = drop_rejected(documents, judged)
     assert kept.columns == documents.columns
@@ -131,6 +145,21 @@ def test_junk_and_texts_without_words_go_and_unseen_prose_stays(spark, model):
     assert gone[7,] == 1
 
 
+def test_junk_goes_when_it_is_a_third_of_a_language(spark, model):
+    # Corrupted on purpose, and made up for the test: different junk in one language, near copies in the other.
+    junk = [document(100 + n, codecs.encode(prose(100 + n), "rot13")) for n in range(10)]
+    junk += [document(200 + n, f"{JUNK[1]['text']} {n}", "de") for n in range(10)]
+    clean = [document(n, prose(n, lang=lang), lang) for n, lang in enumerate(["en", "de"] * 20)]
+    judged = judge_documents(documents_frame(spark, [*clean, *junk]), model)
+    assert {row.doc_id for row in judged.collect() if row.keep} == set(range(40))
+
+
+def test_unseen_prose_stays_when_most_rows_are_trusted_and_repeated(spark):
+    doubled = KneserNeyModel.train(documents_frame(spark, TRUSTED * 2))
+    judged = judge_documents(documents_frame(spark, [*TRUSTED, document(1, prose(1)), JUNK[0]]), doubled)
+    assert rows_of(judged.where("NOT keep"), "doc_id") == [(901,)]
+
+
 def test_one_unknown_word_does_not_condemn_a_short_text(spark, model):
     documents = documents_frame(spark, [*(document(n, prose(n)) for n in range(20)), document(30, "the Zebra")])
     (short,) = judge_documents(documents, model).where("doc_id = 30").collect()

@@ -52,7 +52,9 @@ _UNIT = 2.0**-20
 
 _BYTES_AT_ONCE = 2 << 20
 _COUNTS = pa.schema({"gram": pa.int64(), "count": pa.int64()})
-_LOOKED_UP = pa.schema({"n_words": pa.int64(), "hot_weight": pa.int64(), "cold": pa.list_(pa.struct(_COUNTS))})
+_LOOKED_UP = pa.schema(
+    {"copies": pa.int64(), "n_words": pa.int64(), "hot_weight": pa.int64(), "cold": pa.list_(pa.struct(_COUNTS))}
+)
 
 # Every step ends in a written table, so its shuffle files can go at once and not at some later garbage collection.
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
@@ -132,11 +134,13 @@ class KneserNeyModel:
     """``weights`` has the ``weight`` and training ``frequency`` of every ``gram``.
 
     ``by_shape`` has, for each shape, the probability of one word where the recursion ends.
+    ``texts`` are the rows that the model has learned from.
     """
 
     order: int
     by_shape: tuple[float, ...]
     weights: DataFrame
+    texts: DataFrame
 
     @classmethod
     def train(cls, texts: DataFrame, order: int = 3) -> KneserNeyModel:
@@ -144,7 +148,6 @@ class KneserNeyModel:
         if order < 1:
             raise ValueError("The order must be at least 1")
         words = [f"word{place}" for place in range(order)]
-        texts = texts.select(or_empty("text"))
         with session_settings(texts.sparkSession, _RELEASE_SHUFFLES), ExitStack() as scratch:
 
             def stage(rows: DataFrame) -> DataFrame:
@@ -155,38 +158,46 @@ class KneserNeyModel:
                 continued = counts[0].groupBy(*words[first:])
                 counts.insert(0, stage(continued.agg(F.count("*").alias("count"), _total("frequency"))))
             by_shape = _by_shape(counts[0], words[-1])
-            return cls(order, by_shape, materialize(_weigh(counts, words, by_shape, stage)))
+            return cls(order, by_shape, materialize(_weigh(counts, words, by_shape, stage)), texts)
 
-    def perplexity(self, rows: DataFrame, hot_grams: int = 3_000_000, passes: int = 2) -> DataFrame:
+    def perplexity(
+        self, rows: DataFrame, hot_grams: int = 3_000_000, passes: int = 2, left_out: str | None = None
+    ) -> DataFrame:
         """Replace ``text`` by its ``n_words`` and ``perplexity``; the other columns should be narrow.
 
         Up to ``hot_grams`` of the most frequent n-grams, which would be the hot keys of a join, are
-        broadcast at 12 bytes each. All others meet their shard of the model in a shuffle. The shards are
+        broadcast at 20 bytes each. All others meet their shard of the model in a shuffle. The shards are
         joined in ``passes``, which changes no result but divides the shuffle files that exist at a time.
+
+        The column ``left_out`` says how many copies of a row's text the model has learned from. That text
+        is then scored much like an unseen one: without the words, n-grams and contexts that no other has.
+        Those that it shares keep their weights.
         """
         spark = rows.sparkSession
         order, shape_weights = self.order, np.rint(np.log(self.by_shape) / _UNIT).astype(np.int64)
         is_hot = self._is_hot(hot_grams)
-        table = self.weights.where(is_hot).select("gram", "weight").toArrow().sort_by("gram")
-        hot = spark.sparkContext.broadcast((table["gram"].to_numpy(), table["weight"].to_numpy()))
+        table = self.weights.where(is_hot).select("gram", "weight", "frequency").toArrow().sort_by("gram")
+        hot = spark.sparkContext.broadcast([column.to_numpy() for column in table.columns])
         per_symbol = _UNIT * (self.weights.where(F.col("gram") == _EMPTY).agg(F.sum("weight")).first()[0] or 0)
 
         def look_up(batches: Batches) -> Batches:
             for batch in bounded_batches(batches, "text", _BYTES_AT_ONCE):
-                found = _look_up_hot(batch["text"], order, shape_weights, *hot.value)
+                found = _look_up_hot(batch["text"], batch["copies"].to_numpy(), order, shape_weights, hot.value)
                 yield pa.record_batch([batch["kept"], *found], names=["kept", *_LOOKED_UP.names])
 
         def cold_weights(numbered: DataFrame, pass_no: int) -> DataFrame:
             is_due = F.pmod(F.xxhash64("gram"), F.lit(passes)) == pass_no
             return materialize(
-                numbered.select("row", F.inline("cold"))
+                numbered.select("row", "copies", F.inline("cold"))
                 .where(is_due)
                 .join(self.weights.where(~is_hot & is_due), "gram")
+                .where("frequency > copies * count")
                 .groupBy("row")
                 .agg(F.sum(F.col("count") * F.col("weight")).alias("cold_weight"))
             )
 
-        texts = rows.select(F.struct(*rows.drop("text").columns).alias("kept"), or_empty("text"))
+        copies = (F.zeroifnull(left_out) if left_out else F.lit(0)).cast("bigint").alias("copies")
+        texts = rows.select(F.struct(*rows.drop("text").columns).alias("kept"), or_empty("text"), copies)
         looked_up = map_batches(texts, look_up, _LOOKED_UP, passed_on=["kept"])
         with (
             session_settings(spark, _RELEASE_SHUFFLES),
@@ -208,9 +219,10 @@ class KneserNeyModel:
 
 
 def _look_up_hot(
-    texts: pa.Array, order: int, shape_weights: np.ndarray, hot_grams: np.ndarray, hot_weights: np.ndarray
+    texts: pa.Array, copies: np.ndarray, order: int, shape_weights: np.ndarray, hot: Sequence[np.ndarray]
 ) -> list:
     """The columns of ``_LOOKED_UP``: each text's words, its shapes' and hot n-grams' weight, and its other n-grams."""
+    hot_grams, hot_weights, hot_frequencies = hot
     symbols, offsets = encode(texts)
     hot_weight = sums(np.append(shape_weights, 0)[symbols & SHAPE_MASK], offsets)
     owners, cold = owners_of(offsets), []
@@ -221,12 +233,13 @@ def _look_up_hot(
         places = np.searchsorted(hot_grams, gram)
         is_hot = places < len(hot_grams)
         is_hot[is_hot] = hot_grams[places[is_hot]] == gram[is_hot]
-        np.add.at(hot_weight, owner[is_hot], count[is_hot] * hot_weights[places[is_hot]])
+        is_shared = hot_frequencies[places[is_hot]] > (copies[owner] * count)[is_hot]
+        np.add.at(hot_weight, owner[is_hot], is_shared * count[is_hot] * hot_weights[places[is_hot]])
         cold.append((owner[~is_hot], gram[~is_hot], count[~is_hot]))
     owner, gram, count = map(np.concatenate, zip(*cold))
     entries = pa.StructArray.from_arrays([gram, count], _COUNTS.names).take(pc.sort_indices(owner))
     lists = pa.ListArray.from_arrays(offsets_of(np.bincount(owner, minlength=len(texts))), entries)
-    return [np.diff(offsets) - 2, hot_weight, lists]
+    return [copies, np.diff(offsets) - 2, hot_weight, lists]
 
 
 def _count_by_text(owners: np.ndarray, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -249,7 +262,7 @@ def _count_observed(texts: DataFrame, words: Sequence[str]) -> DataFrame:
                 columns.insert(0, _preceding(columns[0], offsets))
             yield pa.record_batch([column[symbols != BEGIN] for column in columns], schema=schema)
 
-    return map_batches(texts, observe, schema).groupBy(*words).count()
+    return map_batches(texts.select(or_empty("text")), observe, schema).groupBy(*words).count()
 
 
 def _by_shape(singles: DataFrame, word: str) -> tuple[float, ...]:

@@ -12,18 +12,20 @@ from tillflow.workspace import broadcast_if_few, materialize
 
 
 def trusted_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """The ``text`` of the documents that have a label with ``quality`` 1."""
+    """The ``lang`` and ``text`` of the documents that have a label with ``quality`` 1."""
     trusted_ids = broadcast_if_few(labels.where("quality = 1").select("doc_id"), most=5_000_000)
-    return documents.select("doc_id", "text").join(trusted_ids, "doc_id", "left_semi").select("text")
+    return documents.select("doc_id", "lang", "text").join(trusted_ids, "doc_id", "left_semi").drop("doc_id")
 
 
 def judge_documents(
-    documents: DataFrame, model: KneserNeyModel, percent: int = 75, slack: float = 4.0, leeway: float = 10.0
+    documents: DataFrame, model: KneserNeyModel, percent: int = 90, slack: float = 4.0, leeway: float = 10.0
 ) -> DataFrame:
     """Each row's ``doc_id``, ``lang``, ``n_words``, ``perplexity``, ``threshold`` and whether to ``keep`` it.
 
     A language's threshold is ``slack`` times the exact ``percent``-th percentile of the perplexities of
-    all its distinct texts. A slack of 1 keeps that share; a larger one spares a corpus that is all clean.
+    all its distinct trusted texts, each scored without the n-grams that only it has taught the model. So
+    no amount of junk among ``documents`` moves it. A language without trusted text has only its own rows
+    to go by, and takes their median instead, which holds while less than half of them are junk.
     ``excess`` is how many nats less likely the whole text is than one at the threshold. It is kept while
     that is at most ``leeway``, ties included, so that one rare name or number can't condemn a short text.
 
@@ -32,11 +34,11 @@ def judge_documents(
     and ``key`` tells them apart. A model of no text finds all texts alike and keeps them. Other
     columns are ignored, and no documents give no rows.
     """
-    scored = model.perplexity(documents.select(document_key().alias("key"), "lang", "text"))
-    scored = scored.withColumn("perplexity", F.when(F.col("n_words") > 0, F.col("perplexity")))
-    distinct = scored.select("lang", "key.text_hash", "perplexity").distinct()
-    percentiles = exact_percentiles(materialize(distinct), ["lang"], "perplexity", [percent])
-    thresholds = percentiles.select(F.col("lang").alias("of"), (slack * F.col("perplexity")).alias("threshold"))
+    rows = documents.select(document_key().alias("key"), "lang", "text")
+    both = model.perplexity(rows.unionByName(_distinct_trusted(model), allowMissingColumns=True), left_out="learned")
+    both = both.withColumn("perplexity", F.when(F.col("n_words") > 0, F.col("perplexity")))
+    scored = both.where("learned IS NULL")
+    thresholds = _anchors(both, percent).select(F.col("lang").alias("of"), (slack * F.col("anchor")).alias("threshold"))
     excess = (F.col("n_words") + 1) * F.log(F.col("perplexity") / F.col("threshold"))
     keep = F.coalesce(excess <= leeway, F.lit(False))
     return scored.join(broadcast_if_few(materialize(thresholds)), F.col("lang").eqNullSafe(F.col("of")), "left").select(
@@ -49,3 +51,21 @@ def drop_rejected(documents: DataFrame, judged: DataFrame) -> DataFrame:
     rejected = broadcast_if_few(judged.where("NOT keep").select(F.struct("key", "lang").alias("case")))
     rows = documents.select(whole_row(), F.struct(document_key().alias("key"), "lang").alias("case"))
     return rows.join(rejected, "case", "left_anti").select("document.*")
+
+
+def _distinct_trusted(model: KneserNeyModel) -> DataFrame:
+    """Each trusted ``text`` once for each ``lang`` that it has, with how many copies of it were ``learned``."""
+    lang = F.col("lang") if "lang" in model.texts.columns else F.lit(None).cast("string").alias("lang")
+    texts = model.texts.groupBy("text").agg(F.count("*").alias("learned"), F.collect_set(F.struct(lang)).alias("langs"))
+    return texts.select(F.inline("langs"), "text", "learned")
+
+
+def _anchors(scored: DataFrame, percent: int) -> DataFrame:
+    """Each language's ``anchor``: that percentile of its trusted texts or, failing those, the median of its rows."""
+    scored = scored.withColumn("is_trusted", F.col("learned").isNotNull())
+    return (
+        exact_percentiles(scored, ["lang", "is_trusted"], "perplexity", sorted({50, percent}))
+        .where(F.col("percent") == F.when(F.col("is_trusted"), percent).otherwise(50))
+        .groupBy("lang")
+        .agg(F.max_by("perplexity", "is_trusted").alias("anchor"))
+    )
