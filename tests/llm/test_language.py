@@ -1,3 +1,4 @@
+import codecs
 import math
 
 import numpy as np
@@ -75,7 +76,20 @@ def test_texts_without_letters_are_undetermined_and_dropped(spark, model):
     found = documents.select("doc_id", identify_language(spark, model).alias("found")).collect()
     assert {row.doc_id for row in found if row.found.lang == UNDETERMINED} == {-5, 0, 1, 3}
     assert all(score == 0 if lang == UNDETERMINED else 1 / 3 <= score <= 1 for _, (lang, score) in found)
-    assert rows_of(keep_identified(documents, model, 0.3)) == rows_of(documents.where("text RLIKE '[a-z]'"))
+    # A run of one letter and a jumble of scripts have letters, but are in none of the languages.
+    identifiable = documents.where("text RLIKE '[a-z]' AND (doc_id IS NULL OR doc_id NOT IN (5, 6))")
+    assert rows_of(keep_identified(documents, model, 0.3)) == rows_of(identifiable)
+
+
+def test_a_language_left_out_of_training_is_dropped(spark, pieces):
+    learned = [document(n, prose(n, lang=lang), lang) for n in range(30) for lang in ("de", "en")]
+    model = LanguageModel.train(documents_frame(spark, learned), pieces)
+    known = [prose(n, lang=lang) for n in range(100, 110) for lang in ("de", "en")]
+    foreign = [prose(n, lang="fr") for n in range(10)]
+    # Made up for the test: prose that is corrupted on purpose.
+    scrambled = [codecs.encode(text, "rot13") for text in known]
+    rows = [document(n, text, None) for n, text in enumerate([*known, *foreign, *scrambled])]
+    assert {row.text for row in keep_identified(documents_frame(spark, rows), model).collect()} == set(known)
 
 
 def test_a_tie_goes_to_the_first_language(pieces):

@@ -7,6 +7,7 @@ which makes that sum a product over words, and each distinct word has to be scor
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -34,6 +35,9 @@ STRETCH_BYTES = 256
 # The share of probability that is spread evenly, so that a piece that no language has seen favours none.
 _SMOOTHING = 0.01
 
+# Nats by which any text may exceed its bound on surprise, so that one rare name can't condemn a short one.
+_LEEWAY = 20.0
+
 # Work is cut so that no array holds more than about this many numbers, however many languages there are.
 _NUMBERS_AT_ONCE = 1 << 21
 
@@ -99,9 +103,15 @@ class LanguageModel:
             scores[owner] += self.trie.log_likelihood(part.as_py(), self.log_probabilities)
         return scores.astype(np.float32)
 
-    def predict(self, batches: Iterator[pa.Array]) -> Iterator[pa.StructArray]:
-        """The ``lang`` and ``score`` of each text in each batch."""
+    def usual_nats_per_byte(self) -> np.ndarray:
+        """What a byte of each language's own text costs: the entropy of its pieces over their mean length."""
+        lengths = np.array([len(piece) for piece in self.trie.pieces])
+        return np.array([-(np.exp(own) * own).sum() / (np.exp(own) * lengths).sum() for own in self.log_probabilities.T])
+
+    def predict(self, batches: Iterator[pa.Array], max_surprise: float = math.inf) -> Iterator[pa.StructArray]:
+        """The ``lang`` and ``score`` of each text in each batch, as ``identify_language`` describes them."""
         width = len(self.languages)
+        usual = self.usual_nats_per_byte() if max_surprise < math.inf else None
         names = pa.array([*self.languages, UNDETERMINED])
         cache = width and WordCache(
             lambda words: pa.FixedSizeListArray.from_arrays(self.word_scores(words).ravel(), width),
@@ -112,34 +122,46 @@ class LanguageModel:
             for some in runs(to_bytes(texts)[1], 12 * _NUMBERS_AT_ONCE // max(width, 4)) if width else ():
                 words, offsets = split_words(texts[some])
                 totals = sums(cache(words).flatten().to_numpy().reshape(-1, width), offsets, np.float64)
-                has_letter = pc.match_substring_regex(texts[some], r"\pL").to_numpy(zero_copy_only=False)
-                best[some] = np.where(has_letter, totals.argmax(axis=1), width)
-                score[some] = has_letter / np.exp(totals - totals.max(axis=1, keepdims=True)).sum(axis=1)
+                is_known = pc.match_substring_regex(texts[some], r"\pL").to_numpy(zero_copy_only=False)
+                if usual is not None:
+                    sizes = sums(pc.binary_length(words).to_numpy() + 1, offsets, np.int64)
+                    allowed = max_surprise * usual[totals.argmax(axis=1)] * sizes + _LEEWAY
+                    is_known = is_known & (-totals.max(axis=1) <= allowed)
+                best[some] = np.where(is_known, totals.argmax(axis=1), width)
+                score[some] = is_known / np.exp(totals - totals.max(axis=1, keepdims=True)).sum(axis=1)
             yield pa.StructArray.from_arrays([names.take(best), score], ["lang", "score"])
 
 
-def identify_language(spark: SparkSession, model: LanguageModel, text: str = "text") -> Column:
+def identify_language(
+    spark: SparkSession, model: LanguageModel, text: str = "text", max_surprise: float = math.inf
+) -> Column:
     """A struct of the likeliest ``lang`` of the whole text and, as ``score``, its posterior under equal priors.
 
     A text that is null or has no letter is ``UNDETERMINED`` with score 0, as is every text if the
     model learned no language. Ties go to the language that sorts first. Nothing is shuffled, and no
     other column is read, so repeated rows and clashing names make no difference.
+
+    The posterior only compares the learned languages, so it is high for foreign text too. Given ``max_surprise``,
+    a text is also undetermined if a byte of it costs over that many times what is usual in its likeliest language.
     """
     prepare_executors(spark)
     shared = spark.sparkContext.broadcast(model)
 
     @F.arrow_udf("struct<lang: string, score: double>")
     def language(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return shared.value.predict(batches)
+        return shared.value.predict(batches, max_surprise)
 
     return language(or_empty(text))
 
 
-def keep_identified(documents: DataFrame, model: LanguageModel, min_score: float = 0.65) -> DataFrame:
-    """The rows, unchanged, whose language is at least that certain; all rows if the model learned none."""
+def keep_identified(
+    documents: DataFrame, model: LanguageModel, min_score: float = 0.65, max_surprise: float = 1.6
+) -> DataFrame:
+    """The rows, unchanged, whose language is that certain and fits that well; all rows if the model learned none."""
     if not model.languages:
         return documents
-    return documents.where(identify_language(documents.sparkSession, model)["score"] >= min_score)
+    found = identify_language(documents.sparkSession, model, max_surprise=max_surprise)
+    return documents.where(found["score"] >= min_score)
 
 
 def _spelled(words: pa.Array) -> pa.Array:
