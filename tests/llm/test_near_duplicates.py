@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import frame, rows_of
 from tests.llm.corpus import ODD_DOCUMENTS, components, document, documents_frame, least_ids, prose
-from tillflow.llm import simhash, spotsigs
+from tillflow.llm import jobs, simhash, spotsigs
 
 
 def variants(seed: int, count: int, words: int) -> list[str]:
@@ -103,6 +103,15 @@ def test_spot_signature_classes_are_those_of_all_pairs(spark, threshold):
     )
 
 
+def test_a_copy_with_scattered_edits_is_in_the_class_of_its_original(spark, tmp_path):
+    # Made up for the test: one word in 45 is replaced, which leaves a similarity of 0.8 by five-word shingles.
+    words = " ".join(f"the red{n} fox{n}" for n in range(200)).split()
+    edited = ["edit" if place % 45 == 22 else word for place, word in enumerate(words)]
+    rows = [document(1, " ".join(words)), document(2, " ".join(edited)), document(3, prose(3, 600))]
+    documents_frame(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    assert rows_of(jobs.spot_signature_classes(spark, str(tmp_path)), "doc_id", "class_id") == [(1, 1), (2, 1), (3, 3)]
+
+
 def test_lists_that_share_only_a_line_of_prose_are_not_alike(spark):
     a, b = (f"Top of the page {' | '.join(f'{name}{n}' for n in range(200))} Terms of use apply here" for name in "ab")
     likeness = spotsigs.pruned_jaccard(*(spotsigs.spot_signatures(F.lit(text)) for text in (a, b)))

@@ -110,4 +110,6 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def spot_signature_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's class of near copies, linked where four fifths of their spot signatures are shared."""
-    return spotsigs.near_duplicate_classes(read_corpus_table(spark, data_dir, "documents"), threshold=0.8)
+    documents = read_corpus_table(spark, data_dir, "documents")
+    # An edit spoils every chain that runs through it, so long chains would push real near copies below the threshold.
+    return spotsigs.near_duplicate_classes(documents, threshold=0.8, chain=2)
