@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 from collections import deque
 from collections.abc import Iterator
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from pyspark.sql.types import StructType
 from tillflow.filesystem import Location
 from tillflow.functions.time import date_of
 from tillflow.operators.ordered import rows_before, scan
-from tillflow.schemas import FEED_POSITION
+from tillflow.schemas import FEED_POSITION, ddl
 from tillflow.session import session_settings
 from tillflow.sinks.files import publish_files
 from tillflow.sources.archive import VERSION_ORDER
@@ -23,6 +24,11 @@ from tillflow.workspace import broadcast_if_few, materialize, new_folder, small_
 _NAME_LENGTH = 200
 _NAME_BREAK = "~/~"
 
+# The ids of a wave's files are a table inside it, so both land by one rename. The underscore hides it from streams.
+_INDEX = "_index"
+_IDS = "file_ids"
+_ID_COLUMNS = {"file_id": "bigint"}
+
 
 class Replay:
     """Waves of files that wait beside ``folder`` and enter it one wave at a time.
@@ -46,11 +52,14 @@ class Replay:
         """Archived CSV files, in waves that follow the text order of ``wave``."""
         replay = cls(files.sparkSession, root)
         if replay.released:
-            names = (name for folder in replay._landed.names() for name in (replay._landed / folder).names())
-            ids = [(int(name.partition("_")[0]),) for name in names if not name.startswith(".")]
-            landed = small_table(files.sparkSession, {"file_id": "bigint"}, ids)
-            files = files.join(broadcast_if_few(landed), "file_id", "left_anti")
-        land_files(files, replay._waiting.path, F.concat(F.lit("wave="), wave.cast("string")))
+            files = files.join(broadcast_if_few(replay._landed_ids()), "file_id", "left_anti")
+        wave = wave.cast("string")
+        land_files(files, replay._waiting.path, F.concat(F.lit("wave="), wave))
+        ids = replay._waiting / _IDS
+        files.select(F.col("file_id").cast("bigint"), wave.alias("wave")).write.partitionBy("wave").parquet(ids.path)
+        for name in ids.names():
+            if name.startswith("wave=") and (folder := replay._waiting / unquote(name)).exists():
+                _attach_ids(ids / name, folder)
         return replay._with_waves()
 
     @classmethod
@@ -84,11 +93,28 @@ class Replay:
             (self._waiting / f"wave={name}").move_to(place)
             yield name
 
+    def _landed_ids(self) -> DataFrame:
+        """The ``file_id`` of every file that has landed. A wave that lacks its table gets one from its names, once."""
+        spark, tables = self._landed.spark, []
+        for wave in self._landed.names():
+            folder = self._landed / wave
+            if not (table := folder / _INDEX / _IDS).exists():
+                ids = [(int(name.partition("_")[0]),) for name in folder.names() if not name.startswith((".", "_"))]
+                small_table(spark, _ID_COLUMNS, ids).write.parquet((self._waiting / wave).path)
+                _attach_ids(self._waiting / wave, folder)
+            tables.append(table.path)
+        return spark.read.schema(ddl(_ID_COLUMNS)).parquet(*tables)
+
     def _with_waves(self) -> Replay:
         self._waves.extend(name.removeprefix("wave=") for name in self._waiting.names() if name.startswith("wave="))
         return self
 
 
+def _attach_ids(table: Location, wave: Location) -> None:
+    (wave / _INDEX).make_folder()
+    table.move_to(wave / _INDEX / _IDS)
+
+
 def land_files(files: DataFrame, folder: str, sub_folder: Column | None = None) -> None:
     """Write every archived file to ``folder``, named by its id and its whole former path, URL-encoded."""
     encoded = F.replace(F.url_encode("file_path"), F.lit("*"), F.lit("%2A"))
