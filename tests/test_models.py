@@ -7,6 +7,7 @@ from fractions import Fraction
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from tests.builders import at, frame, rows_of, session, stored_event
@@ -26,6 +27,14 @@ def shop(request):
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture
+def observed_session(spark):
+    """A session that has collected metrics, as every load of a Parquet table does."""
+    used = spark.newSession()
+    used.range(1).observe(Observation(), F.count("*")).collect()
+    return used
+
+
 def events_of(shop):
     return run_sql("SELECT * FROM stored_events ORDER BY timestamp, event_id", shop).to_pandas()
 
@@ -51,6 +60,13 @@ def test_purchase_propensity_ranks_later_sessions(spark, shop):
     assert area_under_curve(result.purchased, result.probability) >= 0.65
 
 
+def test_purchases_are_predicted_in_a_session_that_has_collected_metrics(observed_session):
+    rows = [stored_event(session_id=session(n), timestamp=at("10:00", day=n)) for n in range(3)]
+    rows.append(stored_event(session_id=session(0), timestamp=at("10:05"), event_type="purchase"))
+    [scored] = predict_purchases(frame(observed_session, "stored_events", rows), time_literal(at(day=2))).collect()
+    assert scored.session_id == session(2) and not scored.purchased and 0 < scored.probability < 1
+
+
 def test_purchase_propensity_sees_nothing_from_a_sessions_start_on(spark, sliced, odd_shop):
     past = read_table(spark, odd_shop, "stored_events")
     starts = [

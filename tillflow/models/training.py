@@ -4,15 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillflow.filesystem import Location
 from tillflow.functions.time import duration
 from tillflow.schemas import TIME
-from tillflow.workspace import literals
+from tillflow.workspace import literals, new_folder
 
 
 def days_before_last_date(events: DataFrame, days: int) -> Column:
@@ -36,5 +37,19 @@ def with_probability(
 
     hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=4096)
     learner = LogisticRegression(regParam=0.01, tol=1e-4, maxIter=50, probabilityCol="odds")
-    scored = learner.fit(hasher.transform(labelled)).transform(hasher.transform(rows))
+    model = _without_summary(rows.sparkSession, learner.fit(hasher.transform(labelled)))
+    scored = model.transform(hasher.transform(rows))
     return scored.select(*rows.columns, vector_to_array("odds")[1].alias("probability"))
+
+
+def _without_summary(spark: SparkSession, model: LogisticRegressionModel) -> LogisticRegressionModel:
+    """The same model, saved and loaded again, which leaves its training summary behind.
+
+    The summary refers to the session, and Spark can't send that to tasks once it has had an ``Observation``.
+    """
+    scratch = Location(spark, new_folder(spark, "model"))
+    try:
+        model.write().session(spark).save(scratch.path)
+        return LogisticRegressionModel.read().session(spark).load(scratch.path)
+    finally:
+        scratch.remove()
