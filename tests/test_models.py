@@ -197,3 +197,12 @@ def test_suggestions_are_the_best_of_all_products(spark, sliced, monkeypatch, he
     for user, seen in known.items():
         best = sorted((score(user, product) for product in set(products) - seen), reverse=True)[:4]
         assert [score(user, product) for name, _, product in result if name == user] == best
+
+
+def test_churn_is_predicted_in_a_session_that_has_collected_metrics(observed_session):
+    visits = {"loyal": range(0, 42, 2), "gone": [0]}
+    rows = [stored_event(user_id=user, timestamp=at(day=day)) for user, days in visits.items() for day in days]
+    scored = predict_churn(frame(observed_session, "stored_events", rows), time_literal(at(day=28)))
+    gone, loyal = scored.orderBy("user_id").collect()
+    assert gone.churned and not loyal.churned
+    assert 0 < loyal.probability < 0.5 < gone.probability < 1
