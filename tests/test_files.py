@@ -2,9 +2,11 @@
 
 import math
 import random
+from collections import Counter
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.builders import archived_file, at, csv_line, csv_text, frame, rows_of, stored_event, write_shop
 from tests.compare import assert_same_rows
@@ -130,6 +132,37 @@ def test_any_text_survives_an_export(spark, tmp_path):
     assert rows_of(read_exported_events(spark, str(tmp_path))) == rows_of(events, *EVENT_FIELDS)
 
 
+def test_a_large_export_is_spread_over_folders_without_side_files(spark, tmp_path):
+    event = frame(spark, "stored_events", [stored_event()]).drop("quantity")
+    events = spark.range(8400, numPartitions=8).selectExpr("int(id) AS quantity").crossJoin(F.broadcast(event))
+    export_events(events, str(tmp_path), events_per_file=1)
+
+    files_by_folder = Counter(path.parent for path in tmp_path.rglob("*") if path.is_file())
+    assert files_by_folder.total() == 8400 and max(files_by_folder.values()) <= 1000
+    assert sorted(rows_of(read_exported_events(spark, str(tmp_path)), "quantity")) == [(n,) for n in range(8400)]
+
+
+def test_an_export_that_fails_leaves_no_file(spark, tmp_path):
+    event = frame(spark, "stored_events", [stored_event()]).drop("quantity")
+    numbers = spark.range(800, numPartitions=16).selectExpr("if(id < 799, int(id), raise_error('broken')) AS quantity")
+    with pytest.raises(Exception, match="broken"):
+        export_events(numbers.crossJoin(F.broadcast(event)), str(tmp_path), events_per_file=7)
+    assert not list(tmp_path.glob("[!.]*"))
+
+
+def test_an_export_has_the_same_text_on_a_disk_and_in_a_store_that_only_hadoop_reaches(spark, tmp_path):
+    texts = [" a ", "", None, "#a", 'a,"b"', "a\r\nb", "\r", "ぬ", ' "\n' * 30_000]
+    events = frame(spark, "stored_events", [stored_event(user_id=text, country=text) for text in texts])
+    on_disk, in_store = tmp_path / "a disk ü%20", tmp_path / "store"
+    in_store.mkdir()
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.exports.link./out", in_store.as_uri())
+    expected = rows_of(events.replace("", None), *EVENT_FIELDS)
+    for folder in (str(on_disk), "viewfs://exports/out/events"):
+        export_events(events, folder, events_per_file=1)
+        assert rows_of(read_exported_events(spark, folder)) == expected
+    assert sorted(visible_files(on_disk).values()) == sorted(visible_files(in_store).values())
+
+
 def test_published_files_keep_their_text_and_are_not_overwritten(spark, tmp_path):
     folder = tmp_path / "with space and ü"
 

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+import itertools
 import os
 import uuid
 
+import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.filesystem import Location
 from tillflow.functions.csv import CSV_OPTIONS
-from tillflow.schemas import EVENT_FIELDS, STORED_COLUMNS, ddl
+from tillflow.schemas import EVENT_FIELDS, FEED_HEADER, STORED_COLUMNS, ddl
 from tillflow.session import for_small_files
 
 EVENTS_PER_FILE = 100
@@ -19,33 +21,78 @@ EVENTS_PER_FILE = 100
 # With the line separator fixed, a CR inside a value is data and survives.
 _EXPORT_OPTIONS = {**CSV_OPTIONS, "header": "true", "lineSep": "\n", "encoding": "UTF-8"}
 
+_SMALL_FILE_EVENTS = 10_000
+_FILES_PER_FOLDER = 1000
+
+# Every file gets a new parser, which by default sets aside room for a million characters.
+_PARSER_BUFFER = 1 << 15
+
 
 def export_events(events: DataFrame, folder: str, events_per_file: int = EVENTS_PER_FILE) -> None:
     """Add ``events`` to ``folder`` as headed CSV files in the feed's format.
 
-    Spark's commit protocol shows the files only when they are complete. Partitioning by a new
-    export id keeps every export apart and, unlike a plain write, makes no file for an empty task.
+    Every export has a new folder, and every task its own folders in that. Those are moved into place
+    when all files are complete, so no file is renamed by itself and readers can list them in parallel.
     """
     rows = events.select(*EVENT_FIELDS)
     cores = events.sparkSession.sparkContext.defaultParallelism
     if rows.rdd.getNumPartitions() < cores:
         # Opening a file for every few rows costs far more than reading them.
         rows = rows.repartition(cores)
+    target = Location(events.sparkSession, folder)
+    is_small_and_mounted = 0 < events_per_file <= _SMALL_FILE_EVENTS and target.uri().startswith("file:")
+    write = _export_directly if is_small_and_mounted else _export_through_hadoop
+    write(rows, target, f"x{uuid.uuid4().hex}", events_per_file)
+
+
+def _export_through_hadoop(rows: DataFrame, target: Location, export_id: str, events_per_file: int) -> None:
+    """Spark's own writer. Unlike a plain write, a partitioned one makes no file for an empty task."""
     (
-        rows.withColumn("export", F.lit(f"x{uuid.uuid4().hex}"))
+        rows.withColumns({"export": F.lit(export_id), "part": F.spark_partition_id()})
         .write.options(**_EXPORT_OPTIONS, maxRecordsPerFile=events_per_file)
-        .partitionBy("export")
+        .partitionBy("export", "part")
         .mode("append")
-        .csv(folder)
+        .csv(target.path)
     )
 
 
+def _export_directly(rows: DataFrame, target: Location, export_id: str, events_per_file: int) -> None:
+    """The same files on a mounted disk, where Hadoop would start two helper processes for each.
+
+    Each attempt at a task fills hidden folders of its own, and only those of the attempts that Spark
+    accepts are moved into place. So a task may die or run twice.
+    """
+    finished, unfinished = target / f"export={export_id}", target / f".{export_id}.tmp"
+    uri, header = unfinished.uri(), FEED_HEADER.encode()
+
+    def write(batches):
+        system, root = fs.FileSystem.from_uri(uri)
+        lines = itertools.chain.from_iterable(batch["line"].to_numpy(zero_copy_only=False) for batch in batches)
+        for number, events in enumerate(itertools.batched(lines, events_per_file)):
+            if number % _FILES_PER_FOLDER == 0:
+                part = uuid.uuid4().hex
+                system.create_dir(f"{root}/{part}", recursive=False)
+                yield pa.record_batch({"part": [part]})
+            with system.open_output_stream(f"{root}/{part}/part-{part}-{number:06}.csv") as stream:
+                stream.write(b"\n".join((header, *events, b"")))
+
+    line = F.to_csv(F.struct(*rows.columns), _EXPORT_OPTIONS).cast("binary").alias("line")
+    unfinished.make_folder()
+    try:
+        if parts := rows.select(line).mapInArrow(write, "part string").collect():
+            finished.make_folder()
+        for (part,) in parts:
+            (unfinished / part).move_to(finished / f"part={part}")
+    finally:
+        unfinished.remove()
+
+
 def read_exported_events(spark: SparkSession, folder: str) -> DataFrame:
     """The events that ``export_events`` wrote, unchanged but for empty text, which becomes null."""
     return (
         for_small_files(spark)
         .read.schema(ddl(STORED_COLUMNS))
-        .options(**_EXPORT_OPTIONS, multiLine=True, recursiveFileLookup=True)
+        .options(**_EXPORT_OPTIONS, multiLine=True, recursiveFileLookup=True, inputBufferSize=_PARSER_BUFFER)
         .csv(folder)
     )
 
