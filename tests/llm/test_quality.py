@@ -12,6 +12,7 @@ import pytest
 
 from tests.builders import frame, rows_of
 from tests.llm.corpus import ODD_DOCUMENTS, document, documents_frame, prose
+from tillflow.filesystem import Location
 from tillflow.llm.kneser_ney import END, SHAPE_MASK, SHAPES, KneserNeyModel, discounts, encode
 from tillflow.llm.quality import drop_rejected, judge_documents, trusted_documents
 
@@ -98,6 +99,27 @@ def test_other_orders_give_the_textbooks_perplexity(spark, order):
     assert_scores_like_the_textbook(spark, KneserNeyModel.train(documents_frame(spark, TRUSTED), order))
 
 
+def test_many_shards_score_copies_and_left_out_texts_like_the_textbook(spark):
+    texts = [row["text"] for row in TRUSTED]
+    textbook = Textbook(3, texts)
+    left_out = textbook.left_out_perplexities(texts)
+    cases = [(texts[0], 0)] * 3 + [(texts[0], 1)] * 2 + [(prose(1), 0)] * 2 + [(texts[1], 1), ("", 0)]
+    rows = [{"doc_id": n, "text": text, "learned": learned} for n, (text, learned) in enumerate(cases)]
+    asked = frame(spark, {"doc_id": "bigint", "text": "string", "learned": "int"}, rows)
+    sharded = KneserNeyModel.train(documents_frame(spark, TRUSTED), shards=7)
+    scored = sharded.perplexity(asked, hot_grams=20, left_out="learned")
+    expected = [left_out[text] if learned else textbook.perplexity(text) for text, learned in cases]
+    assert [row.perplexity for row in scored.orderBy("doc_id").collect()] == pytest.approx(expected, rel=1e-5)
+
+
+def test_a_model_takes_under_ten_bytes_of_disk_for_each_n_gram(spark):
+    # Random words, made up for the test.
+    words = np.random.default_rng(0).zipf(1.2, (100, 1000)) % 50_000
+    rows = [document(n, " ".join(map("w{}".format, text))) for n, text in enumerate(words)]
+    weights = KneserNeyModel.train(documents_frame(spark, rows)).weights
+    assert 0 < sum(Location(spark, path).size() for path in weights.inputFiles()) < 10 * weights.count()
+
+
 def test_every_trusted_word_and_n_gram_is_in_the_model(model):
     followers = Textbook(model.order, [row["text"] for row in TRUSTED]).followers
     grams = {(*context, word) for context, words in followers.items() for word in words}
