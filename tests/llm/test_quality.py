@@ -120,6 +120,32 @@ def test_a_model_takes_under_ten_bytes_of_disk_for_each_n_gram(spark):
     assert 0 < sum(Location(spark, path).size() for path in weights.inputFiles()) < 10 * weights.count()
 
 
+@pytest.fixture(scope="module")
+def model_in_one_shard(spark):
+    # Random words, made up for the test.
+    words = np.random.default_rng(0).zipf(1.2, (400, 1000)) % 50_000
+    rows = [document(n, " ".join(map("w{}".format, text))) for n, text in enumerate(words)]
+    return KneserNeyModel.train(documents_frame(spark, rows).coalesce(1), shards=1)
+
+
+def test_n_grams_of_frequent_words_take_under_six_bytes_of_disk(spark, model_in_one_shard):
+    weights = model_in_one_shard.weights
+    assert 0 < sum(Location(spark, path).size() for path in weights.inputFiles()) / weights.count() < 6
+
+
+def test_a_large_shard_reaches_executors_in_small_blocks(spark, model_in_one_shard):
+    stored = spark.read.parquet(*model_in_one_shard.weights.inputFiles())
+    largest, total = stored.selectExpr("max(length(block))", "sum(length(block))").first()
+    assert largest < 512 << 10 < total
+
+
+@pytest.mark.parametrize(("order", "short_codes"), [(1, 0), (2, 30), (3, 0), (3, 30), (4, 30)])
+def test_words_without_a_short_code_are_joined_like_all_others(spark, monkeypatch, order, short_codes):
+    monkeypatch.setattr("tillflow.llm.kneser_ney._SHORT_CODES", short_codes)
+    model = KneserNeyModel.train(documents_frame(spark, TRUSTED), order, shards=2)
+    assert_scores_like_the_textbook(spark, model, hot_grams=10, passes=1)
+
+
 def test_every_trusted_word_and_n_gram_is_in_the_model(model):
     followers = Textbook(model.order, [row["text"] for row in TRUSTED]).followers
     grams = {(*context, word) for context, words in followers.items() for word in words}

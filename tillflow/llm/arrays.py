@@ -34,6 +34,29 @@ def sums(values: np.ndarray, offsets: np.ndarray, dtype: type | None = None) ->
     return totals
 
 
+def stable_order(keys: np.ndarray) -> np.ndarray:
+    """A stable ``argsort`` of 64-bit keys, which is several times faster if they differ mostly in their high bits."""
+    low = (1 << len(keys).bit_length()) - 1
+    nearly = np.sort(keys & ~low | np.arange(len(keys))) & low
+    return nearly[np.argsort(keys[nearly], kind="stable")]
+
+
+def offsets_of_equal(*columns: np.ndarray) -> np.ndarray:
+    """The offsets of the sequences of neighbouring rows that are equal in all ``columns``."""
+    is_edge = np.zeros(len(columns[0]) + 1, bool)
+    is_edge[[0, -1]] = True
+    for column in columns:
+        is_edge[1:-1] |= column[1:] != column[:-1]
+    return np.flatnonzero(is_edge)
+
+
+def find(keys: np.ndarray, sorted_keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Whether each key is among ``sorted_keys``, and the places of those that are."""
+    places = np.searchsorted(sorted_keys, keys)
+    is_found = sorted_keys.take(places, mode="clip") == keys if len(sorted_keys) else np.zeros(len(keys), bool)
+    return is_found, places[is_found]
+
+
 def runs(offsets: np.ndarray, budget: int) -> Iterator[slice]:
     """Consecutive sequences with at most ``budget`` elements together; a longer one comes alone."""
     first = 0

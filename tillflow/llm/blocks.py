@@ -1,29 +1,42 @@
 """Tables of many narrow rows, shuffled and stored as compressed blocks of rows.
 
-A row of a few numbers takes several times their size in a shuffle. So tasks sort such rows by a 64-bit
-hash and emit one Spark row for each ``shard``, which is a range of that hash. Its ``block`` holds the rows
-as Parquet, and its ``part`` says which table they belong to, so that several can meet in one shuffle.
+A row of a few numbers takes several times their size in a shuffle. So tasks sort such rows by their ``shard``
+and emit one Spark row for many of them. Its ``block`` holds their columns, and its ``part`` says which table
+they belong to, so that several can meet in one shuffle.
 """
 
 from __future__ import annotations
 
 import itertools
+import json
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+import zstandard
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillflow.llm.arrays import offsets_of_equal
 from tillflow.llm.executors import Batches, map_batches
 
 Rows = dict[str, np.ndarray]
 
 BLOCKS = pa.schema({"shard": pa.int32(), "part": pa.string(), "block": pa.binary()})
 
+# Spark copies a value whole several times over, so blocks of megabytes would inflate an executor's heap.
+BLOCK_ROWS = 50_000
+
+# A column ``key`` is stored as three fields, which take little room if they hold small numbers.
+KEY_FIELD_BITS = 21
+_KEY_FIELDS = ("key_high", "key_middle", "key_low")
+
+# Stands for the next of a column's 64-bit values.
+_WIDE = -1 << 31
+
 _ROWS_AT_ONCE = 500_000
+_SHARDS_IN_A_TASK = 4
 _TALLIES = pa.schema({"place": pa.int64(), "value": pa.int64()})
 
 
@@ -48,51 +61,73 @@ def gathered(tables: Iterable[Rows]) -> Iterator[Rows]:
         yield concat(waiting)
 
 
-def shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
-    return ((keys >> 32) + (1 << 31)) * shards >> 32
-
-
-def is_due(keys: np.ndarray, shards: int, due: range) -> np.ndarray:
-    shard = shard_of(keys, shards)
-    return (shard >= due.start) & (shard < due.stop)
+def is_due(shards: np.ndarray, due: range) -> np.ndarray:
+    return (shards >= due.start) & (shards < due.stop)
 
 
 def in_passes(shards: int, passes: int) -> list[range]:
-    """All shards in at most ``passes`` ranges of about one length."""
-    edges = [shards * pass_no // passes for pass_no in range(passes + 1)]
+    """All shards in at most ``passes`` ranges. Each is a quarter shorter, as earlier ones leave results on disk."""
+    edges = [round(shards * (1 - 0.75**pass_no) / (1 - 0.75**passes)) for pass_no in range(passes + 1)]
     return [range(first, end) for first, end in itertools.pairwise(edges) if first < end]
 
 
-def pack(rows: Rows, shard: int, part: str, varied: Sequence[str] = ()) -> pa.RecordBatch:
-    """One block. A column ``key`` should be sorted, and only those in ``varied`` should seldom repeat a value."""
-    encodings = {"key": "DELTA_BINARY_PACKED", **dict.fromkeys(varied, "BYTE_STREAM_SPLIT")}
-    sink = pa.BufferOutputStream()
-    pq.write_table(
-        pa.table(rows),
-        sink,
-        compression="zstd",
-        column_encoding={name: encodings[name] for name in rows if name in encodings},
-        use_dictionary=[name for name in rows if name not in encodings],
-        dictionary_pagesize_limit=1 << 26,
-        write_statistics=False,
-        store_schema=False,
-    )
-    return pa.record_batch([[shard], [part], [sink.getvalue().to_pybytes()]], schema=BLOCKS)
+def tasks_for(spark: SparkSession, shards: int) -> int:
+    """A task takes a few shards, one after the other, unless that would leave cores idle."""
+    return max(shards // _SHARDS_IN_A_TASK, min(shards, 2 * spark.sparkContext.defaultParallelism))
+
 
+def pack(rows: Rows, shard: int, part: str, ordered: Sequence[str] = ()) -> pa.RecordBatch:
+    """One block, whose columns may differ in length.
 
-def deal(rows: Rows, keys: np.ndarray, shards: int, part: str, varied: Sequence[str] = ()) -> Batches:
-    """A block for each shard that ``keys`` reach, with its rows in the order of their keys."""
-    by_key = np.argsort(keys)
-    edges = np.searchsorted(shard_of(keys[by_key], shards), np.arange(shards + 1))
-    for shard in np.flatnonzero(np.diff(edges)):
-        yield pack(take(rows, by_key[edges[shard] : edges[shard + 1]]), shard, part, varied)
+    It is smallest if whole numbers are small, fractions repeat, and the rows are sorted by their ``key`` or,
+    if they have none, by the columns ``ordered``. Those are stored as steps from the row before.
+    """
+    if "key" in rows:
+        rows, ordered, mask = dict(rows), _KEY_FIELDS, (1 << KEY_FIELD_BITS) - 1
+        keys = rows.pop("key")
+        rows.update(zip(ordered, (keys >> 2 * KEY_FIELD_BITS, keys >> KEY_FIELD_BITS & mask, keys & mask)))
+    columns = {name: _narrowed(column) for name, column in rows.items()}
+    _to_steps([columns[name][0] for name in ordered])
+    layout = {name: (rows[name].dtype.str, len(narrow), len(wide)) for name, (narrow, wide) in columns.items()}
+    pieces = [json.dumps([layout, list(ordered)]).encode() + b"\n"]
+    for narrow, wide in columns.values():
+        pieces += [*((narrow >> shift).astype(np.uint8).tobytes() for shift in range(0, 32, 8)), wide.tobytes()]
+    return pa.record_batch([[shard], [part], [_compressed(pieces)]], schema=BLOCKS)
+
+
+def unpack(block: bytes) -> Rows:
+    head, _, body = zstandard.decompress(block).partition(b"\n")
+    (layout, ordered), columns, start = json.loads(head), {}, 0
+    for name, (_, length, n_wide) in layout.items():
+        planes = np.frombuffer(body, np.uint8, 4 * length, start).reshape(4, length)
+        wide = np.frombuffer(body, np.int64, n_wide, start + planes.nbytes)
+        narrow = planes[0].astype(np.int32)
+        for place in np.flatnonzero(planes[1:].max(axis=1, initial=0)) + 1:
+            narrow |= planes[place].astype(np.int32) << 8 * int(place)
+        columns[name] = narrow, wide
+        start += planes.nbytes + wide.nbytes
+    _from_steps([columns[name][0] for name in ordered])
+    rows = {name: _widened(*columns[name], np.dtype(layout[name][0])) for name in layout}
+    if tuple(ordered) == _KEY_FIELDS:
+        high, middle, low = map(rows.pop, ordered)
+        rows["key"] = high << 2 * KEY_FIELD_BITS | middle << KEY_FIELD_BITS | low
+    return rows
+
+
+def deal(rows: Rows, shards: np.ndarray, part: str, ordered: Sequence[str] = ()) -> Batches:
+    """Blocks that take each row to its shard. The rows of a block keep their order."""
+    by_shard = np.argsort(shards, kind="stable")
+    for first, end in itertools.pairwise(offsets_of_equal(shards[by_shard])):
+        for start in range(first, end, BLOCK_ROWS):
+            chosen = by_shard[start : min(start + BLOCK_ROWS, end)]
+            yield pack(take(rows, chosen), int(shards[chosen[0]]), part, ordered)
 
 
 def map_blocks(blocks: DataFrame, task: Callable[[Rows], Batches], schema: pa.Schema = BLOCKS) -> DataFrame:
     """Run ``task`` on the rows of a few whole blocks at a time."""
 
     def run(batches: Batches) -> Batches:
-        for rows in gathered(_unpack(block) for batch in batches for block in batch["block"]):
+        for rows in gathered(unpack(block.as_py()) for batch in batches for block in batch["block"]):
             yield from task(rows)
 
     return map_batches(blocks.select("block"), run, schema)
@@ -104,10 +139,12 @@ def map_shards(
     streamed: str,
     task: Callable[[int, dict[str, Rows], Iterator[Rows]], Batches],
     schema: pa.Schema = BLOCKS,
+    stored: tuple[DataFrame, int] | None = None,
 ) -> DataFrame:
     """Shuffle the blocks of the shards in ``due``, and run ``task(shard, held, stream)`` on each shard.
 
     The part ``streamed`` comes a bounded number of rows at a time. All others are held whole, by their name.
+    ``stored`` gives further blocks that are in buckets by ``shard``, and the number of those. They stay in place.
     """
 
     def run(batches: Batches) -> Batches:
@@ -119,15 +156,22 @@ def map_shards(
         for shard, own in itertools.groupby(entries, itemgetter(0)):
             held, stream = {}, iter(())
             for part, group in itertools.groupby(own, itemgetter(1)):
-                tables = (_unpack(block) for _, _, block in group)
+                tables = (unpack(block.as_py()) for _, _, block in group)
                 if part == streamed:
                     stream = gathered(tables)
                     break
                 held[part] = concat(list(tables))
             yield from task(shard, held, stream)
 
-    dealt = blocks.where(F.col("shard").between(due[0], due[-1])).repartitionById(len(due), "shard")
-    return map_batches(dealt.sortWithinPartitions("shard", F.col("part") == streamed, "part"), run, schema)
+    wanted, order = F.col("shard").between(due[0], due[-1]), [F.col("part") == streamed, "part"]
+    if stored is None:
+        dealt = blocks.where(wanted).repartitionById(tasks_for(blocks.sparkSession, len(due)), "shard")
+        return map_batches(dealt.sortWithinPartitions("shard", *order), run, schema)
+    table, buckets = stored
+    both = blocks.where(wanted).repartition(buckets, "shard").union(table.where(wanted))
+    # A window gathers and sorts each shard, and shuffles only if Spark finds that the buckets don't match.
+    place = F.row_number().over(Window.partitionBy("shard").orderBy(*order))
+    return map_batches(both.withColumn("place", place), run, schema)
 
 
 def tally(blocks: DataFrame, measure: Callable[[Rows], Sequence[int]], size: int) -> list[int]:
@@ -141,6 +185,51 @@ def tally(blocks: DataFrame, measure: Callable[[Rows], Sequence[int]], size: int
     return [found.get(place, 0) for place in range(size)]
 
 
-def _unpack(block: pa.BinaryScalar) -> Rows:
-    table = pq.ParquetFile(pa.BufferReader(block.as_buffer())).read(use_threads=False)
-    return {name: table[name].to_numpy() for name in table.column_names}
+def _narrowed(column: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A column as 32-bit numbers, and the values that don't fit them. Each fraction is stored only once."""
+    if column.dtype == np.float64:
+        coded = pa.array(column.view(np.int64)).dictionary_encode()
+        places = coded.indices.to_numpy()
+        is_new = np.diff(np.maximum.accumulate(places), prepend=-1) > 0
+        return np.where(is_new, _WIDE, places), coded.dictionary.to_numpy()
+    narrow = column.astype(np.int32)
+    wide = np.flatnonzero((narrow != column) | (narrow == _WIDE))
+    narrow[wide] = _WIDE
+    return narrow, column[wide].astype(np.int64)
+
+
+def _widened(narrow: np.ndarray, wide: np.ndarray, dtype: np.dtype) -> np.ndarray:
+    if dtype == np.float64:
+        narrow[narrow == _WIDE] = np.arange(len(wide))
+        return wide[narrow].view(dtype)
+    column = narrow.astype(dtype)
+    if len(wide):
+        column[narrow == _WIDE] = wide
+    return column
+
+
+def _to_steps(columns: Sequence[np.ndarray]) -> None:
+    """In place, subtract from each value the one before it, in rows that repeat all earlier columns."""
+    repeats = True
+    for column in columns:
+        column[1:] -= column[:-1] * repeats
+        repeats &= column[1:] == 0
+
+
+def _from_steps(columns: Sequence[np.ndarray]) -> None:
+    repeats = np.arange(len(columns[0])) > 0 if columns else None
+    for column in columns:
+        starts, total = np.flatnonzero(~repeats), np.cumsum(column, dtype=np.int32)
+        before = np.repeat(total[starts] - column[starts], np.diff(starts, append=len(column)))
+        repeats &= column == 0
+        column[:] = total - before
+
+
+def _compressed(pieces: Sequence[bytes]) -> bytes:
+    """One frame, in which each piece of some length is coded by the frequencies of its own bytes."""
+    stream, frame = zstandard.ZstdCompressor(level=1).compressobj(sum(map(len, pieces))), []
+    for piece in pieces:
+        frame.append(stream.compress(piece))
+        if len(piece) >= 512:
+            frame.append(stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK))
+    return b"".join([*frame, stream.flush()])
