@@ -111,6 +111,8 @@ class WordCache:
         self._uses = np.zeros(0, np.int64)
 
     def __call__(self, words: pa.Array) -> pa.Array:
+        # Arrow and NumPy have an allocator each, and neither can reuse what the other has freed.
+        pa.system_memory_pool().release_unused()
         known = len(self._words)
         coded = pa.concat_arrays([self._words, words.cast(pa.large_binary())]).dictionary_encode()
         places = coded.indices[known:]
@@ -122,4 +124,5 @@ class WordCache:
         if len(self._words) > self._capacity:
             kept = np.sort(np.argpartition(-self._uses, self._capacity // 2)[: self._capacity // 2])
             self._words, self._values, self._uses = self._words.take(kept), self._values.take(kept), self._uses[kept]
+        pa.default_memory_pool().release_unused()
         return values

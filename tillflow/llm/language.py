@@ -39,7 +39,10 @@ _SMOOTHING = 0.01
 _LEEWAY = 20.0
 
 # Work is cut so that no array holds more than about this many numbers, however many languages there are.
-_NUMBERS_AT_ONCE = 1 << 21
+_NUMBERS_AT_ONCE = 1 << 19
+
+# How many scores of words a task remembers, in all languages together.
+_CACHED_SCORES = 1_600_000
 
 _SHARES = {"lang": "string", "label": "int", "highest_draw": "bigint"}
 _EXPECTED = pa.schema({"label": pa.int32(), "piece": pa.int64(), "count": pa.float64()})
@@ -115,11 +118,11 @@ class LanguageModel:
         names = pa.array([*self.languages, UNDETERMINED])
         cache = width and WordCache(
             lambda words: pa.FixedSizeListArray.from_arrays(self.word_scores(words).ravel(), width),
-            _NUMBERS_AT_ONCE // max(width, 4),
+            _CACHED_SCORES // max(width, 4),
         )
         for texts in batches:
             best, score = np.full(len(texts), width), np.zeros(len(texts))
-            for some in runs(to_bytes(texts)[1], 12 * _NUMBERS_AT_ONCE // max(width, 4)) if width else ():
+            for some in runs(to_bytes(texts)[1], 16 * _NUMBERS_AT_ONCE // max(width, 4)) if width else ():
                 words, offsets = split_words(texts[some])
                 totals = sums(cache(words).flatten().to_numpy().reshape(-1, width), offsets, np.float64)
                 is_known = pc.match_substring_regex(texts[some], r"\pL").to_numpy(zero_copy_only=False)

@@ -21,7 +21,9 @@ FOLDER_VARIABLE = "TOKENIZER_DIR"
 # How ids are laid out in binary columns.
 TOKEN_ID = np.dtype("<u4")
 
-_CACHED_WORDS = 800_000
+# With one batch's new words this stays under 2**19, at which Arrow's hash table grows fourfold.
+_CACHED_WORDS = 400_000
+
 _BYTES_PER_CALL = 1 << 15
 _PROBE = "It's  a probe: of the 12 345 ways,\n\n to (mis)place   spaces ¿ émue . "
 
