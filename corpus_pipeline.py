@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tillflow.llm import jobs, language, mixing, packing, quality, simhash
 from tillflow.llm.kneser_ney import KneserNeyModel
 from tillflow.llm.segmentations import PieceTrie
-from tillflow.llm.tables import read_corpus_table
+from tillflow.llm.tables import limit_read_buffers, read_corpus_table
 from tillflow.llm.tokenizing import vocabulary_path
 from tillflow.session import command_line_session
 from tillflow.workspace import materialize
@@ -23,6 +23,7 @@ from tillflow.workspace import materialize
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts without words, and those that perplex a model of the documents labelled as good."""
+    limit_read_buffers(spark)
     model = KneserNeyModel.train(quality.trusted_documents(docs, read_corpus_table(spark, sf_dir, "labels")))
     return quality.drop_rejected(docs, quality.judge_documents(docs, model))
 
@@ -35,16 +36,19 @@ def filter_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row, that with the least id, of each group whose SimHashes link within three bits."""
+    limit_read_buffers(spark)
     return simhash.keep_one_per_group(docs, simhash.near_duplicate_groups(docs, shingle_words=3, radius=3))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take each document up to twice, so that the sources get their weights. Texts without words go."""
+    limit_read_buffers(spark)
     return mixing.mix_documents(docs, jobs.TRAINING_MIX)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The pieces of sequences of 2,048 tokens, with their ids and a checksum. A repeated row is packed again."""
+    limit_read_buffers(spark)
     pieces = packing.pack_documents(docs, vocabulary_path(jobs.PACKING_TOKENIZER), jobs.PACKING_END_ID)
     return pieces.withColumn("ids_crc32", F.crc32("token_ids"))
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tillflow.llm.arrays import WordCache, from_bytes, offsets_of, ranges, runs, split_words, sums, to_bytes
 from tillflow.llm.executors import Batches, map_batches, prepare_executors
 from tillflow.llm.segmentations import Lattice, PieceTrie
-from tillflow.llm.tables import SPACE, or_empty
+from tillflow.llm.tables import SPACE, limit_read_buffers, or_empty
 from tillflow.workspace import materialize, small_table
 
 UNDETERMINED = "und"
@@ -67,6 +67,7 @@ class LanguageModel:
         For the fit alone, text without white space is cut every ``STRETCH_BYTES``.
         """
         spark = documents.sparkSession
+        limit_read_buffers(spark)
         labelled = documents.where("lang IS NOT NULL AND text != ''").select(
             F.col("lang").cast("string"), or_empty("text"), F.pmod(F.xxhash64("text"), F.lit(1 << 53)).alias("draw")
         )
@@ -122,7 +123,7 @@ class LanguageModel:
         )
         for texts in batches:
             best, score = np.full(len(texts), width), np.zeros(len(texts))
-            for some in runs(to_bytes(texts)[1], 16 * _NUMBERS_AT_ONCE // max(width, 4)) if width else ():
+            for some in runs(to_bytes(texts)[1], 8 * _NUMBERS_AT_ONCE // max(width, 4)) if width else ():
                 words, offsets = split_words(texts[some])
                 totals = sums(cache(words).flatten().to_numpy().reshape(-1, width), offsets, np.float64)
                 is_known = pc.match_substring_regex(texts[some], r"\pL").to_numpy(zero_copy_only=False)
@@ -148,6 +149,7 @@ def identify_language(
     a text is also undetermined if a byte of it costs over that many times what is usual in its likeliest language.
     """
     prepare_executors(spark)
+    limit_read_buffers(spark)
     shared = spark.sparkContext.broadcast(model)
 
     @F.arrow_udf("struct<lang: string, score: double>")
