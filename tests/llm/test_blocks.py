@@ -3,6 +3,7 @@
 import numpy as np
 import pyarrow as pa
 import pytest
+import zstandard
 
 from tillflow.llm import blocks
 from tillflow.llm.arrays import stable_order
@@ -29,6 +30,20 @@ def test_a_block_keeps_every_value_in_any_order(length, first):
     }
 
 
+@pytest.mark.parametrize("shift", [0, 8, 16, 24])
+def test_bytes_that_no_value_uses_are_not_compressed(shift):
+    values = np.random.default_rng(0).integers(0, 100, 10_000) << shift
+    block = blocks.pack({"value": values}, 0, "rows")["block"][0].as_py()
+    assert np.array_equal(blocks.unpack(block)["value"], values)
+    assert len(zstandard.decompress(block)) < 1.1 * len(values)
+
+
+def test_one_column_can_be_unpacked_alone():
+    block = blocks.pack({"key": np.array(EXTREMES), "count": np.array(EXTREMES[::-1])}, 0, "rows")["block"][0].as_py()
+    ((name, column),) = blocks.unpack(block, ["count"]).items()
+    assert (name, column.tolist()) == ("count", EXTREMES[::-1])
+
+
 @pytest.mark.parametrize("length", [0, 1, 4096])
 def test_equal_keys_keep_their_order(length):
     keys = np.random.default_rng(0).choice(EXTREMES, length)

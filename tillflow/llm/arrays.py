@@ -100,6 +100,48 @@ def from_bytes(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
 
 
+class KeyIndex:
+    """Finds 64-bit keys by their hash, so nothing has to be sorted. It takes about 10 bytes a key.
+
+    A slot holds the place of its first key, and is negative if it has others. Those lie in the next table.
+    """
+
+    _MIXER, _SHARED = 0x9E3779B185EBCA87, -1 << 31
+
+    def __init__(self, keys: np.ndarray):
+        self._keys, self._tables = keys, []
+        places = np.arange(len(keys), dtype=np.int32)
+        while len(keys):
+            table = np.zeros(2 * len(keys) + 1024, np.int32)
+            self._tables.append(table)
+            slots = self._slots(keys, len(self._tables) - 1)
+            table[slots[::-1]] = places[::-1]
+            lost = np.flatnonzero(table.take(slots) != places)
+            table[slots.take(lost)] |= self._SHARED
+            keys, places = keys.take(lost), places.take(lost)
+
+    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which of these keys are known, in no particular order, and the place of each among the known ones."""
+        none = np.zeros(0, np.intp)
+        found, places, asking = [none], [none], np.arange(len(keys))
+        for level, table in enumerate(self._tables):
+            entries = table.take(self._slots(keys, level))
+            tried = (entries & ~self._SHARED).astype(np.intp)
+            is_match = self._keys.take(tried) == keys
+            matches, further = np.flatnonzero(is_match), np.flatnonzero((entries < 0) & ~is_match)
+            found.append(asking.take(matches))
+            places.append(tried.take(matches))
+            keys, asking = keys.take(further), asking.take(further)
+        return np.concatenate(found), np.concatenate(places)
+
+    def _slots(self, keys: np.ndarray, level: int) -> np.ndarray:
+        slots = keys.view(np.uint64) * pow(self._MIXER, level + 1, 1 << 64)
+        slots >>= 32
+        slots *= len(self._tables[level])
+        slots >>= 32
+        return slots.view(np.int64)
+
+
 class WordCache:
     """Computes a value once for each distinct word, and remembers it for the ``capacity`` most used."""
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import itertools
 import json
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
 from operator import itemgetter
 
 import numpy as np
@@ -35,6 +35,9 @@ _KEY_FIELDS = ("key_high", "key_middle", "key_low")
 # Stands for the next of a column's 64-bit values.
 _WIDE = -1 << 31
 
+# Bytes of numbers repeat mostly by chance, so a wide search for short repeats would cost time and save nothing.
+_COMPRESSION = zstandard.ZstdCompressionParameters.from_level(1, hash_log=8, min_match=7)
+
 _ROWS_AT_ONCE = 500_000
 _SHARDS_IN_A_TASK = 4
 _TALLIES = pa.schema({"place": pa.int64(), "value": pa.int64()})
@@ -88,29 +91,36 @@ def pack(rows: Rows, shard: int, part: str, ordered: Sequence[str] = ()) -> pa.R
         rows.update(zip(ordered, (keys >> 2 * KEY_FIELD_BITS, keys >> KEY_FIELD_BITS & mask, keys & mask)))
     columns = {name: _narrowed(column) for name, column in rows.items()}
     _to_steps([columns[name][0] for name in ordered])
-    layout = {name: (rows[name].dtype.str, len(narrow), len(wide)) for name, (narrow, wide) in columns.items()}
-    pieces = [json.dumps([layout, list(ordered)]).encode() + b"\n"]
-    for narrow, wide in columns.values():
-        pieces += [*((narrow >> shift).astype(np.uint8).tobytes() for shift in range(0, 32, 8)), wide.tobytes()]
-    return pa.record_batch([[shard], [part], [_compressed(pieces)]], schema=BLOCKS)
-
-
-def unpack(block: bytes) -> Rows:
-    head, _, body = zstandard.decompress(block).partition(b"\n")
-    (layout, ordered), columns, start = json.loads(head), {}, 0
-    for name, (_, length, n_wide) in layout.items():
-        planes = np.frombuffer(body, np.uint8, 4 * length, start).reshape(4, length)
+    layout, pieces = {}, []
+    for name, (narrow, wide) in columns.items():
+        used = int(np.bitwise_or.reduce(narrow))
+        shifts = [shift for shift in (24, 16, 8, 0) if used >> shift & 255]
+        layout[name] = rows[name].dtype.str, len(narrow), shifts, len(wide)
+        pieces += [*((narrow >> shift if shift else narrow).astype(np.uint8) for shift in shifts), wide.tobytes()]
+    block = _compressed([json.dumps([layout, list(ordered)]).encode() + b"\n", *pieces])
+    return pa.record_batch([[shard], [part], [block]], schema=BLOCKS)
+
+
+def unpack(block: bytes, names: Collection[str] | None = None) -> Rows:
+    """A block's columns or, which is faster, just those with these ``names`` that aren't stored as steps."""
+    body = zstandard.decompress(block)
+    start = body.index(b"\n") + 1
+    (layout, ordered), columns = json.loads(body[:start]), {}
+    for name, (_, length, shifts, n_wide) in layout.items():
+        planes = np.frombuffer(body, np.uint8, len(shifts) * length, start).reshape(len(shifts), length)
         wide = np.frombuffer(body, np.int64, n_wide, start + planes.nbytes)
-        narrow = planes[0].astype(np.int32)
-        for place in np.flatnonzero(planes[1:].max(axis=1, initial=0)) + 1:
-            narrow |= planes[place].astype(np.int32) << 8 * int(place)
-        columns[name] = narrow, wide
         start += planes.nbytes + wide.nbytes
+        if names is None or (name in names and name not in ordered):
+            columns[name] = _from_planes(planes, shifts), wide
+    ordered = ordered if names is None else ()
     _from_steps([columns[name][0] for name in ordered])
-    rows = {name: _widened(*columns[name], np.dtype(layout[name][0])) for name in layout}
+    rows = {name: _widened(*column, np.dtype(layout[name][0])) for name, column in columns.items()}
     if tuple(ordered) == _KEY_FIELDS:
-        high, middle, low = map(rows.pop, ordered)
-        rows["key"] = high << 2 * KEY_FIELD_BITS | middle << KEY_FIELD_BITS | low
+        keys, *lower = map(rows.pop, ordered)
+        for field in lower:
+            keys <<= KEY_FIELD_BITS
+            keys |= field
+        rows["key"] = keys
     return rows
 
 
@@ -174,14 +184,20 @@ def map_shards(
     return map_batches(both.withColumn("place", place), run, schema)
 
 
-def tally(blocks: DataFrame, measure: Callable[[Rows], Sequence[int]], size: int) -> list[int]:
-    """The sums, over all blocks, of the up to ``size`` numbers that ``measure`` gives for some rows."""
+def tally(blocks: DataFrame, measure: Callable[[Rows], Sequence[int]], size: int, *names: str) -> list[int]:
+    """The sums, over all blocks, of the up to ``size`` numbers that ``measure`` gives for a block's rows.
 
-    def run(rows: Rows) -> Batches:
-        values = measure(rows)
-        yield pa.record_batch([np.arange(len(values)), values], schema=_TALLIES)
+    With ``names``, it gets only those columns, as from ``unpack``.
+    """
 
-    found = dict(map_blocks(blocks, run, _TALLIES).groupBy("place").sum("value").collect())
+    def run(batches: Batches) -> Batches:
+        totals = np.zeros(size, np.int64)
+        for block in (block for batch in batches for block in batch["block"]):
+            values = measure(unpack(block.as_py(), names or None))
+            totals[: len(values)] += values
+        yield pa.record_batch([np.arange(size), totals], schema=_TALLIES)
+
+    found = dict(map_batches(blocks.select("block"), run, _TALLIES).groupBy("place").sum("value").collect())
     return [found.get(place, 0) for place in range(size)]
 
 
@@ -208,6 +224,16 @@ def _widened(narrow: np.ndarray, wide: np.ndarray, dtype: np.dtype) -> np.ndarra
     return column
 
 
+def _from_planes(planes: np.ndarray, shifts: Sequence[int]) -> np.ndarray:
+    """32-bit numbers from their bytes at these falling ``shifts``. Their other bytes are zero."""
+    narrow = np.zeros(planes.shape[1], np.int32)
+    for plane, shift, following in zip(planes, shifts, [*shifts[1:], 0]):
+        narrow |= plane
+        if shift:
+            narrow <<= shift - following
+    return narrow
+
+
 def _to_steps(columns: Sequence[np.ndarray]) -> None:
     """In place, subtract from each value the one before it, in rows that repeat all earlier columns."""
     repeats = True
@@ -217,17 +243,22 @@ def _to_steps(columns: Sequence[np.ndarray]) -> None:
 
 
 def _from_steps(columns: Sequence[np.ndarray]) -> None:
-    repeats = np.arange(len(columns[0])) > 0 if columns else None
-    for column in columns:
-        starts, total = np.flatnonzero(~repeats), np.cumsum(column, dtype=np.int32)
-        before = np.repeat(total[starts] - column[starts], np.diff(starts, append=len(column)))
-        repeats &= column == 0
-        column[:] = total - before
-
-
-def _compressed(pieces: Sequence[bytes]) -> bytes:
+    if not columns:
+        return
+    first, *others = columns
+    is_start = first != 0
+    np.cumsum(first, dtype=np.int32, out=first)
+    places = np.arange(len(first), dtype=np.int32)
+    for column in others:
+        starts, total = np.maximum.accumulate(places * is_start), np.cumsum(column, dtype=np.int32)
+        is_start |= column != 0
+        column -= total
+        np.add(total, column.take(starts), out=column)
+
+
+def _compressed(pieces: Sequence[bytes | np.ndarray]) -> bytes:
     """One frame, in which each piece of some length is coded by the frequencies of its own bytes."""
-    stream, frame = zstandard.ZstdCompressor(level=1).compressobj(sum(map(len, pieces))), []
+    stream, frame = zstandard.ZstdCompressor(compression_params=_COMPRESSION).compressobj(sum(map(len, pieces))), []
     for piece in pieces:
         frame.append(stream.compress(piece))
         if len(piece) >= 512:

@@ -16,7 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from tillflow.llm.arrays import find, split_words, stable_order
+from tillflow.llm.arrays import KeyIndex, from_bytes, to_bytes
 from tillflow.llm.blocks import KEY_FIELD_BITS
 
 # A word's symbol has its shape in the lowest bits. Immediate repetitions have shapes of their own.
@@ -30,6 +30,9 @@ NOTHING = 0
 
 _PRIMES = (0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x85EBCA77C2B2AE63, 0x27D4EB2F165667C5)
 
+# Words of up to this many bytes are hashed all together, eight bytes at a time, and longer ones one by one.
+_SHORT_WORD = 32
+
 # Some n-grams: the codes of their first words, those of their second words, and so on.
 Grams = Sequence[np.ndarray]
 
@@ -40,11 +43,11 @@ class WordCodes:
 
     ranked: np.ndarray = field(default_factory=lambda: np.zeros(0, np.int64))
 
-    def of(self, symbols: np.ndarray) -> np.ndarray:
-        known, short = self._index
-        codes, by_symbol = symbols.copy(), stable_order(symbols)
-        is_found, places = find(symbols[by_symbol], known)
-        codes[by_symbol[is_found]] = short[places]
+    def of(self, hashes: np.ndarray) -> np.ndarray:
+        """The short codes of the words with these hashes, and ``NOTHING`` for those that have none."""
+        found, ranks = self._index.find(hashes & ~SHAPE_MASK)
+        codes = np.full(len(hashes), NOTHING, np.int64)
+        codes[found] = ranks + (BEGIN + 1)
         return codes
 
     def shapes(self, codes: np.ndarray) -> np.ndarray:
@@ -52,29 +55,68 @@ class WordCodes:
         return np.where(is_short, self._shapes.take(codes, mode="clip"), codes & SHAPE_MASK)
 
     @functools.cached_property
-    def _index(self) -> tuple[np.ndarray, np.ndarray]:
-        ranks = stable_order(self.ranked)
-        return self.ranked[ranks], (ranks + BEGIN + 1).astype(np.int32)
+    def _index(self) -> KeyIndex:
+        return KeyIndex(self.ranked & ~SHAPE_MASK)
 
     @functools.cached_property
     def _shapes(self) -> np.ndarray:
         return np.append(np.arange(BEGIN + 1), self.ranked & SHAPE_MASK).astype(np.uint8)
 
 
-def symbols_of(words: pa.Array) -> np.ndarray:
-    return _hashes(words) & ~SHAPE_MASK | _shapes(words)
+class Words:
+    """What stands between ASCII white space in some texts: each word's hash, and the offsets of each text's words.
+
+    The words stay where they are in the texts' bytes, as most of them never need to be spelled out.
+    """
+
+    def __init__(self, texts: pa.Array):
+        nothing, padding = pa.array([b"", b" " * 8], pa.large_binary())
+        padded = pc.binary_join_element_wise(texts.cast(pa.large_binary()), nothing, padding)
+        self._data, text_starts = to_bytes(padded)
+        is_word = (self._data != 32) & ((self._data < 9) | (self._data > 13))
+        self._edges = np.flatnonzero(np.diff(is_word, prepend=False))
+        starts = self._edges[::2].copy()
+        self.offsets = np.searchsorted(starts, text_starts)
+        self.hashes = self._hash(starts, self._edges[1::2] - starts)
+
+    def symbols(self, which: np.ndarray) -> np.ndarray:
+        return self.hashes[which] & ~SHAPE_MASK | _shapes(self._spelled(which).view(pa.large_string()))
+
+    def _spelled(self, which: np.ndarray) -> pa.Array:
+        words_and_gaps = from_bytes(self._data, self._edges if len(which) else np.zeros(1, np.int64))
+        return words_and_gaps.take(2 * which)
+
+    def _hash(self, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        lanes = np.ndarray(max(len(self._data) - 7, 0), "<u8", self._data, strides=1)
+
+        def absorb(state: np.ndarray, places: np.ndarray, left: np.ndarray) -> np.ndarray:
+            # The shift drops the bytes after a word's end.
+            state ^= lanes[places] << np.maximum(64 - 8 * left, 0).view(np.uint64)
+            for shift, prime in zip((33, 29), _PRIMES[1:3]):
+                state ^= state >> shift
+                state *= prime
+            state ^= state >> 32
+            return state
+
+        hashes = absorb(lengths.view(np.uint64) * _PRIMES[0], starts, lengths)
+        longer = np.flatnonzero(lengths > 8)
+        for done in range(8, _SHORT_WORD, 8):
+            left = lengths[longer] - done
+            hashes[longer] = absorb(hashes[longer], starts[longer] + done, left)
+            longer = longer[left > 8]
+        hashes[longer] = np.fromiter(map(xxhash.xxh3_64_intdigest, self._spelled(longer).to_pylist()), np.uint64)
+        return hashes.view(np.int64)
 
 
 def encode(texts: pa.Array, codes: WordCodes | None = None) -> tuple[np.ndarray, np.ndarray]:
     """The symbols of some texts, or their ``codes``, each text's between ``BEGIN`` and ``END``, and their offsets."""
-    words, offsets = split_words(texts)
-    coded = words.dictionary_encode()
-    which = coded.indices.to_numpy()
-    repeats = np.diff(which, prepend=-1, append=-1) == 0
+    words = Words(texts)
+    offsets, repeats = words.offsets, np.zeros(len(words.hashes) + 1, bool)
+    repeats[1:-1] = words.hashes[1:] == words.hashes[:-1]
     repeats[offsets] = False
-    symbols = symbols_of(coded.dictionary)
-    found = (codes.of(symbols) if codes else symbols)[which]
-    found[repeats[:-1]] = symbols[which[repeats[:-1]]] + _WORD_SHAPES
+    found = (codes or WordCodes()).of(words.hashes)
+    others = np.flatnonzero((found == NOTHING) | repeats[:-1])
+    found[others] = words.symbols(others) + _WORD_SHAPES * repeats[others]
     edges = np.column_stack([offsets[:-1], offsets[1:]]).ravel()
     return np.insert(found, edges, np.tile([BEGIN, END], len(texts))), offsets + 2 * np.arange(len(offsets))
 
@@ -93,9 +135,11 @@ def suffix_keys(grams: Grams) -> Iterator[np.ndarray]:
     keys = np.full_like(grams[0], NOTHING)
     for length, codes in enumerate(reversed(grams), 1):
         room = 63 - length * KEY_FIELD_BITS
-        hashed = np.flatnonzero((keys < 0) | (codes.view(np.uint64) >= 1 << KEY_FIELD_BITS) | (room < 0))
-        shorter, keys = keys, keys | codes << max(room, 0)
-        keys[hashed] = _extend_hashes(shorter[hashed], codes[hashed]) | -1 << 63
+        too_long = 1 << KEY_FIELD_BITS if room >= 0 else 0
+        hashed = np.flatnonzero((keys < 0) | (codes.view(np.uint64) >= too_long))
+        shorter, keys = keys, codes << max(room, 0)
+        keys |= shorter
+        keys[hashed] = _extend_hashes(shorter.take(hashed), codes.take(hashed)) | -1 << 63
         yield keys
 
 
@@ -106,9 +150,15 @@ def key_of(grams: Grams) -> np.ndarray:
 
 def shard_of(grams: Grams, shards: int) -> np.ndarray:
     """By a hash of the last two words, so that an n-gram lies with all its suffixes but the single word."""
-    mixed = sum(codes.view(np.uint64) * prime for codes, prime in zip(reversed(grams), _PRIMES[:2]))
-    mixed = (mixed ^ mixed >> 32) * _PRIMES[2]
-    return ((mixed >> 32) * shards >> 32).astype(np.min_scalar_type(shards))
+    mixed = grams[-1].view(np.uint64) * _PRIMES[0]
+    if len(grams) > 1:
+        mixed += grams[-2].view(np.uint64) * _PRIMES[1]
+    mixed ^= mixed >> 32
+    mixed *= _PRIMES[2]
+    mixed >>= 32
+    mixed *= shards
+    mixed >>= 32
+    return mixed.astype(np.min_scalar_type(shards))
 
 
 def _extend_hashes(keys: np.ndarray, codes: np.ndarray) -> np.ndarray:
@@ -124,6 +174,16 @@ def _extend_hashes(keys: np.ndarray, codes: np.ndarray) -> np.ndarray:
 
 def _shapes(words: pa.Array) -> np.ndarray:
     """Classes by how a word begins, how it ends and whether it is all in capitals."""
+    data, offsets = to_bytes(words)
+    first, last = data.take(offsets[:-1]), data.take(offsets[1:] - 1)
+    begins, ends = (classes.take(edge, mode="clip") for classes, edge in zip(_ascii_edges(), (first, last)))
+    others = np.flatnonzero((first | last) >= 128)
+    begins[others], ends[others] = _edges(words.take(others))
+    return (begins * 5 + ends) * 2 + ~pc.utf8_is_upper(words).to_numpy(zero_copy_only=False)
+
+
+def _edges(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The classes of each word's first and last character."""
 
     def first_match(*tests: pa.Array) -> np.ndarray:
         return np.select([test.to_numpy(zero_copy_only=False) for test in tests], range(len(tests)), len(tests))
@@ -131,9 +191,9 @@ def _shapes(words: pa.Array) -> np.ndarray:
     first, last = pc.utf8_slice_codeunits(words, 0, 1), pc.utf8_slice_codeunits(words, -1)
     begins = first_match(pc.utf8_is_upper(first), pc.utf8_is_alpha(first), pc.utf8_is_numeric(first))
     ends = first_match(pc.utf8_is_alpha(last), pc.utf8_is_numeric(last), pc.equal(last, "."), pc.equal(last, ","))
-    return (begins * 5 + ends) * 2 + first_match(pc.utf8_is_upper(words))
+    return begins, ends
 
 
-def _hashes(words: pa.Array) -> np.ndarray:
-    spellings = words.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(words)).view(np.int64)
+@functools.cache
+def _ascii_edges() -> tuple[np.ndarray, np.ndarray]:
+    return _edges(pa.array([chr(code) for code in range(128)]))
